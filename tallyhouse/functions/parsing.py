@@ -44,7 +44,8 @@ def date_dropping_time(text: Column) -> Column:
 def csv_fields(line: Column, count: int) -> Column:
     """The fields of a comma-separated line, still quoted; null unless there are exactly `count`."""
     well_formed = spells(line, f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}}}")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
+    return F.when(well_formed, F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
 
 
 def csv_value(field: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
     return join_on(rows, keys, keys.columns, "left_anti")
+
+
+def stack(parts: Iterable[DataFrame | None]) -> DataFrame:
+    """The rows of all parts that exist, matched by column name. A column that a part lacks is null in its rows."""
+    present = (part for part in parts if part is not None)
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), present)

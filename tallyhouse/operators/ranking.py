@@ -24,8 +24,6 @@ from tallyhouse.storage.scratch import materialize
 TOP_FROM = Fraction(70, 100)
 MIDDLE_FROM = Fraction(30, 100)
 
-# A block is a range of 4,096 consecutive days, counts or cents, and so holds no more distinct values.
-_BLOCK_BITS = 12
 _NULL_ORDINAL = 2**63 - 1
 _SKETCH_ACCURACY = 2_000
 
@@ -58,8 +56,12 @@ def _ordinal(rows: DataFrame, measure: str) -> Column:
 
 
 def _accumulated(weights: DataFrame, group: Sequence[str]) -> DataFrame:
-    """To one `weight` per group and `ordinal`, add the weight `below` the ordinal and the group's `overall`."""
-    weights = weights.withColumn("block", F.shiftright("ordinal", _BLOCK_BITS))
+    """To one `weight` per group and `ordinal`, add the weight `below` the ordinal and the group's `overall`.
+
+    Values with the same whole square root form a block. That bounds both windows by the root of
+    the value range, however many rows there are: for amounts up to 100 million, 200,000 entries.
+    """
+    weights = weights.withColumn("block", F.floor(F.signum("ordinal") * F.sqrt(F.abs("ordinal"))))
     earlier_blocks = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = weights.groupBy(*group, "block").agg(F.sum("weight").alias("weight"))

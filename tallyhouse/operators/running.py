@@ -124,28 +124,27 @@ def last_of_day(name: str, day: str) -> RunningColumn:
 def with_running_columns(
     rows: DataFrame, key: str, order: Sequence[str], columns: Mapping[str, RunningColumn]
 ) -> DataFrame:
-    """Add `columns`, computed per `key` along `order`, nulls last. A null key is one key.
+    """Add or replace `columns`, computed per `key` along `order`, nulls last. A null key is one key.
 
     `rows` are scanned more than once, so they should be stored or materialized.
     """
     hot_keys = find_hot_keys(rows, key, order)
     if hot_keys is None:
         frames = Frames([key], order)
-        return rows.select("*", *(column.within(frames).alias(name) for name, column in columns.items()))
+        return rows.withColumns({name: column.within(frames) for name, column in columns.items()})
 
     sliced = hot_keys.number_slices(rows)
     in_slice, across_slices = Frames([key, SLICE], order), Frames([key], [SLICE])
-    windowed = sliced.select("*", *(column.within(in_slice).alias(name) for name, column in columns.items()))
+    windowed = sliced.withColumns({name: column.within(in_slice) for name, column in columns.items()})
 
     summaries = (
         sliced.where(F.isnotnull(SLICE))
         .groupBy(key, SLICE)
         .agg(*(column.summary(in_slice.position).alias(name) for name, column in columns.items()))
     )
-    carries = summaries.select(
-        key, SLICE, *(column.carry(F.col(name), across_slices).alias(f"_carry_{name}") for name, column in columns.items())
-    )
+    carried = (column.carry(F.col(name), across_slices).alias(f"_carry_{name}") for name, column in columns.items())
+    carries = summaries.select(key, SLICE, *carried)
     # One row per slice of a hot key, hence at most two per cut.
     joined = join_on(windowed, F.broadcast(carries), [key, SLICE], "left")
-    finished = (column.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, column in columns.items())
-    return joined.select(*rows.columns, *finished)
+    finished = {name: column.combine(F.col(name), F.col(f"_carry_{name}")) for name, column in columns.items()}
+    return joined.withColumns(finished).drop(SLICE, *(f"_carry_{name}" for name in columns))

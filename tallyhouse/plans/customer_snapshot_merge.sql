@@ -1,0 +1,2 @@
+-- uses: customers_of_each_run
+SELECT * EXCLUDE (stays) FROM customers_of_each_run WHERE stays

@@ -1,0 +1,18 @@
+-- uses: customers_of_each_run
+WITH ranked AS (
+    SELECT
+        *,
+        percent_rank() OVER (PARTITION BY run_no ORDER BY last_order_date) AS recency,
+        percent_rank() OVER (PARTITION BY run_no ORDER BY total_orders) AS frequency,
+        percent_rank() OVER (PARTITION BY run_no ORDER BY total_gross_revenue) AS monetary
+    FROM customers_of_each_run
+)
+SELECT
+    customer_id, run_no, last_order_date, total_orders AS order_count, total_gross_revenue,
+    ['Churned', 'Dormant', 'Active'][1 + (recency >= 0.3)::INT + (recency >= 0.7)::INT] AS activity_status,
+    ['One-Time Buyers', 'Regular Buyers', 'Power Buyers']
+        [1 + (frequency >= 0.3)::INT + (frequency >= 0.7)::INT] AS frequency_segment,
+    ['Bargain Shoppers', 'Mid-Tier Customers', 'High-Value Customers']
+        [1 + (monetary >= 0.3)::INT + (monetary >= 0.7)::INT] AS monetary_segment
+FROM ranked
+WHERE stays

@@ -1,0 +1,19 @@
+-- uses: records_past_strict_mark
+-- What each run makes of a customer from its own records, and whether no later run replaces that row.
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY run_no, customer_id ORDER BY order_date, order_id, index_id) AS place
+    FROM records_past_strict_mark
+)
+SELECT
+    customer_id, run_no,
+    sum(order_total) AS total_gross_revenue,
+    sum(platform_commission) AS total_cltv,
+    count(order_id) AS total_orders,
+    first(campaign_name ORDER BY place) AS acquisition_campaign,
+    last(campaign_name ORDER BY place) AS last_campaign_engaged,
+    first(order_date ORDER BY place) AS first_order_date,
+    last(order_date ORDER BY place) AS last_order_date,
+    last(order_id ORDER BY place) AS last_order_id,
+    customer_id IS NULL OR run_no = max(run_no) OVER (PARTITION BY customer_id) AS stays
+FROM placed
+GROUP BY customer_id, run_no

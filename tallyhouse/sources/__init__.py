@@ -1 +1 @@
-"""The declared source layouts, their readers, and the landing of untyped deliveries."""
+"""The declared source layouts and their readers."""

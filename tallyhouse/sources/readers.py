@@ -46,6 +46,16 @@ def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, f"{data_dir}/order_files.parquet", schema.FILE_LINE_SCHEMA)
 
 
+def spread_out(records: DataFrame, by: str = "index_id") -> DataFrame:
+    """Give every core a share of a source that is too small to be split that far.
+
+    Call it on a plain scan ahead of costly per-row work. A source with enough splits, as any
+    large one has, is returned as it is and so is never shuffled.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, by) if records.select(by).rdd.getNumPartitions() < cores else records
+
+
 @dataclass(frozen=True)
 class Delivery:
     """One load of the source table. `run_no` counts the loads from 1."""

@@ -33,7 +33,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path = new_shared_folder(spark, "scratch")
+        self.path = new_shared_folder(spark, "scratch")
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a Parquet scan.
@@ -41,7 +41,7 @@ class Scratch:
         This cuts the lineage as a checkpoint does. It also leaves Spark the true size of the
         result, by which it decides whether a later join may broadcast it.
         """
-        path = f"{self._path}/{uuid.uuid4().hex}"
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -49,7 +49,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        Folder(self._spark, self._path).remove()
+        Folder(self._spark, self.path).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Plain Parquet can't be merged into, nor overwritten while it is read. So Spark writes each
 update to a new folder, and one small version file, which lists the folders that make up the
 table, publishes it. Until then readers see the previous version; a failed write is never
-listed. A table takes one writer at a time.
+listed. A table takes one writer at a time, and no stored file is ever changed or removed.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.ordering import ascending
-from tallyhouse.operators.keyed import repeated_keys, with_keys, without_keys
+from tallyhouse.functions.dates import day_literal
+from tallyhouse.operators.keyed import repeated_keys, without_keys
+from tallyhouse.sources.constants import constant_rows
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import new_shared_folder
 
 _MONTH = "stored_month"
 
-# A table's data folders, each with the month ('YYYY-MM') of its greatest date, or '' without dates.
+# A table's data folders, each with its greatest date as YYYY-MM-DD, or '' if it holds none.
 Folders = dict[str, str]
 
 
@@ -37,8 +38,9 @@ class DuplicateKey(ValueError):
 class TableSpec:
     """Where a table lives and how its files are laid out.
 
-    Reads from a date on skip the folders whose `date_column` ends earlier. With `by_month`,
-    each month gets folders of its own, and a merge rewrites only those it touches.
+    Reads from a date on skip the folders whose `date_column` ends earlier. With `by_month`, each
+    month gets folders of its own, and a merge on the date rewrites only the months it touches.
+    Every file is ordered by `sort_by`, undated rows last.
     """
 
     layer: str
@@ -47,7 +49,7 @@ class TableSpec:
     date_column: str | None = None
     by_month: bool = False
     sort_by: tuple[str, ...] = ()
-    column_notes: Mapping[str, str] = field(default_factory=dict)
+    column_notes: Mapping[str, str] = field(default_factory=dict, hash=False)
 
 
 @dataclass(frozen=True)
@@ -72,19 +74,16 @@ class _Version:
         return StructType.fromJson(self.schema)
 
     def includes(self, run: Run | None) -> bool:
-        return run is not None and self.runs.get(run.name, -1) >= run.step
-
-
-def _month_label(day: datetime.date | None) -> str:
-    return day.isoformat()[:7] if day else ""
+        return run is not None and run.name in self.runs and self.runs[run.name] >= run.step
 
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = path
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self.spark = warehouse.spark
         self.spec = spec
-        self._versions = Folder(spark, f"{path}/versions")
+        self.path = f"{warehouse.path}/{spec.layer}/{spec.name}"
+        self._before_publishing = warehouse.before_publishing
+        self._versions = Folder(self.spark, f"{self.path}/versions")
 
     def version(self) -> int:
         """How many updates the table has taken; 0 if it doesn't exist."""
@@ -94,9 +93,12 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def has_applied(self, run: Run | None) -> bool:
+    def has_applied(self, run: Run) -> bool:
         return self._current().includes(run)
 
+    def last_step(self, run_name: str) -> int | None:
+        return self._current().runs.get(run_name)
+
     def description(self) -> str:
         """The stored description. Those of the columns are the `comment`s of the schema."""
         return self._existing().description
@@ -106,17 +108,29 @@ class Table:
         current = self._existing()
         if since is None:
             return self._scan(current.folders, current.columns)
-        recent = {folder: month for folder, month in current.folders.items() if month >= _month_label(since)}
-        return self._scan(recent, current.columns).where(F.col(self.spec.date_column) >= since)
+        recent = {folder: day for folder, day in current.folders.items() if day >= since.isoformat()}
+        return self._scan(recent, current.columns).where(F.col(self.spec.date_column) >= day_literal(since))
+
+    def read_before(self, run: Run) -> DataFrame | None:
+        """The rows as they stood before `run`; None if the table didn't exist then.
+
+        A job that updates several tables reads its state this way. It can then be repeated after
+        a crash, no matter which of the tables had already taken the update.
+        """
+        version = self._current()
+        while version.includes(run):
+            version = self._numbered(version.number - 1)
+        return self._scan(version.folders, version.columns) if version.number else None
 
     def greatest_date(self) -> datetime.date | None:
-        """The greatest stored date, from a scan of only the folders that reach the last month."""
-        current = self._existing()
-        last_month = max(current.folders.values(), default="")
-        if not last_month:
+        """The greatest stored date. Writes note it, so at most the last month is scanned."""
+        last_day = max(self._existing().folders.values(), default="")
+        if not last_day:
             return None
-        newest = {folder: month for folder, month in current.folders.items() if month == last_month}
-        return self._scan(newest, current.columns).agg(F.max(self.spec.date_column)).first()[0]
+        noted = datetime.date.fromisoformat(last_day)
+        if not self.spec.by_month:
+            return noted
+        return self.read(since=noted.replace(day=1)).agg(F.max(self.spec.date_column)).first()[0]
 
     def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
         """Replace all rows and the schema. `rows` may be computed from the table itself."""
@@ -139,53 +153,57 @@ class Table:
             rows = _conformed(rows, current.columns)
         self._publish(current, rows.schema, current.folders | self._write(rows), run)
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key, which must not be null, isn't stored yet."""
+        self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
+
     def merge(self, rows: DataFrame, key: Sequence[str], run: Run | None = None, nulls_match: bool = True) -> None:
         """Upsert: each row replaces the stored row with its key, or is inserted.
 
         Raises `DuplicateKey` for two rows with one key. Without `nulls_match`, rows with a null
         in the key are always inserted, as in SQL's MERGE.
         """
-        self._exchange(rows, key, run, nulls_match, unique=True)
+
+        def checked(keys: DataFrame) -> DataFrame:
+            keys = keys if nulls_match else keys.dropna()
+            if repeated := repeated_keys(keys, key).take(1):
+                raise DuplicateKey(f"{self.spec.name}: several rows for the key {repeated[0].asDict()}")
+            return keys
+
+        self._exchange(rows, key, run, checked)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], run: Run | None = None) -> None:
+        """`merge` without the check, for rows that come from a grouping by `key`."""
+        self._exchange(rows, key, run, lambda keys: keys)
 
     def replace_groups(self, rows: DataFrame, key: Sequence[str], run: Run | None = None) -> None:
         """Put `rows` in the place of all stored rows that share a key with one of them."""
-        self._exchange(rows, key, run, nulls_match=True, unique=False)
+        self._exchange(rows, key, run, lambda keys: keys.distinct())
+
+    def _exchange(
+        self, rows: DataFrame, key: Sequence[str], run: Run | None, keys_to_drop: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Write `rows`, then copy the stored rows that they don't replace.
 
-    def _exchange(self, rows: DataFrame, key: Sequence[str], run: Run | None, nulls_match: bool, unique: bool) -> None:
+        The keys are read back from the new files. So `rows` are computed once, and Spark knows
+        from the files' size whether it can broadcast the keys instead of shuffling the table.
+        """
         current = self._current()
         if current.includes(run):
             return
         if current.number:
             rows = _conformed(rows, current.columns)
         added = self._write(rows)
-        keys = self._scan(added, rows.schema).select(*key)
-        if not nulls_match:
-            keys = keys.dropna()
-        if not unique:
-            keys = keys.distinct()
-        elif repeated := repeated_keys(keys, key).take(1):
-            raise DuplicateKey(f"{self.spec.name}: several rows for the key {repeated[0].asDict()}")
-
-        touched = self._folders_holding(current, keys, added)
-        folders = {folder: month for folder, month in current.folders.items() if folder not in touched}
+        keys = keys_to_drop(self._scan(added, rows.schema).select(*key))
+
+        touched = current.folders if added else {}
+        if self.spec.by_month and self.spec.date_column in key:
+            touched = {folder: month_end for folder, month_end in touched.items() if month_end in added.values()}
+        folders = {folder: day for folder, day in current.folders.items() if folder not in touched}
         if touched:
             folders |= self._write(without_keys(self._scan(touched, current.columns), keys))
         self._publish(current, rows.schema, folders | added, run)
 
-    def _folders_holding(self, current: _Version, keys: DataFrame, added: Folders) -> Folders:
-        """The stored folders that may hold one of the keys."""
-        candidates = current.folders if added else {}
-        if not self.spec.by_month:
-            return candidates
-        if self.spec.date_column in keys.columns:
-            candidates = {folder: month for folder, month in candidates.items() if month in added.values()}
-        if not candidates:
-            return {}
-        folder_of_row = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
-        stored = self._scan(candidates, current.columns).select(*keys.columns, folder_of_row)
-        matches = with_keys(stored, keys).select("folder").distinct()
-        return {row.folder: candidates[row.folder] for row in matches.collect()}
-
     def _synced(self, current: _Version, layout: StructType) -> _Version:
         """The version adapted to a new layout.
 
@@ -205,27 +223,29 @@ class Table:
         """Write rows to a new folder that no version lists yet."""
         name, spec = uuid.uuid4().hex, self.spec
         path = f"{self.path}/data/{name}"
+        # A window leaves its rows in this order already, in which case Spark skips the sort.
+        order = [F.asc_nulls_last(column) if column == spec.date_column else F.asc(column) for column in spec.sort_by]
         if spec.by_month:
             # Rebalancing splits a hot month over many files and keeps a quiet one in a single file.
-            rows = rows.withColumn(_MONTH, F.trunc(spec.date_column, "month")).hint("rebalance", _MONTH)
-            rows.sortWithinPartitions(_MONTH, *ascending(spec.sort_by)).write.partitionBy(_MONTH).parquet(path)
-            months = (entry.partition("=") for entry in Folder(self.spark, path).names() if "=" in entry)
-            return {f"{name}/{_MONTH}={day}": day[:7] if day[0].isdigit() else "" for _, _, day in months}
+            rows = rows.withColumn(_MONTH, F.last_day(spec.date_column)).hint("rebalance", _MONTH)
+            rows.sortWithinPartitions(_MONTH, *order).write.partitionBy(_MONTH).parquet(path)
+            months = (entry.partition("=")[2] for entry in Folder(self.spark, path).names() if "=" in entry)
+            return {f"{name}/{_MONTH}={month}": month if month[0].isdigit() else "" for month in months}
 
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(*ascending(spec.sort_by))
         written = Observation()
-        last_day = F.max(spec.date_column or F.lit(None).cast("date"))
+        last_day = F.max(spec.date_column or F.lit(None)).cast("string")
+        rows = rows.sortWithinPartitions(*order) if order else rows
         rows.observe(written, F.count("*").alias("rows"), last_day.alias("last_day")).write.parquet(path)
-        return {name: _month_label(written.get["last_day"])} if written.get["rows"] else {}
+        figures = written.get
+        return {name: figures["last_day"] or ""} if figures["rows"] else {}
 
     def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name, metadata=column.metadata) for column in schema]
-            return self.spark.range(1).select(*columns).limit(0)
+            return constant_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _publish(self, current: _Version, schema: StructType, folders: Folders, run: Run | None) -> None:
+        self._before_publishing(self.spec)
         notes = self.spec.column_notes
         described = [
             StructField(column.name, column.dataType, True, {"comment": notes[column.name]})
@@ -243,10 +263,12 @@ class Table:
         )
         self._versions.create_once(f"{following.number:08d}.json", json.dumps(asdict(following), indent=1))
 
-    def _current(self) -> _Version:
-        number = self.version()
+    def _numbered(self, number: int) -> _Version:
         return _Version(**json.loads(self._versions.read_text(f"{number:08d}.json"))) if number else _Version()
 
+    def _current(self) -> _Version:
+        return self._numbered(self.version())
+
     def _existing(self) -> _Version:
         current = self._current()
         if not current.number:
@@ -261,11 +283,27 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """A folder of tables, each stored as `<layer>/<name>`. Without a path, a new one in the shared folder."""
+    """A folder of tables, each stored as `<layer>/<name>`. Without a path, a new one in the shared folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    `before_publishing` is called when a table's new files are complete. If it raises, the update
+    is abandoned and readers never see it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        before_publishing: Callable[[TableSpec], None] = lambda spec: None,
+    ):
         self.spark = spark
         self.path = path or new_shared_folder(spark, "warehouse")
+        self.before_publishing = before_publishing
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.layer}/{spec.name}", spec)
+        return Table(self, spec)
+
+    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace a table by `rows`, and return them as stored."""
+        table = self.table(spec)
+        table.overwrite(rows)
+        return table.read()

@@ -1,0 +1,131 @@
+"""The loaders that only streams use. Each can be repeated after a crash at any point."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.concurrency import side_by_side
+from tallyhouse.functions.dates import day_literal
+from tallyhouse.functions.money import count_or_zero, total
+from tallyhouse.functions.ordering import first_of
+from tallyhouse.functions.orders import has_customer_and_date
+from tallyhouse.loads.load import CARRIED, QUARANTINE, Load
+from tallyhouse.loads.orders import REVISIONS_WITHOUT_ID, version_rank
+from tallyhouse.models import catalog
+from tallyhouse.operators.keyed import stack
+from tallyhouse.storage import Scratch, TableSpec, Warehouse
+
+ORDERS_CLEAN = replace(catalog.ORDERS_CLEAN.spec, layer=CARRIED)
+CURRENT_VERSIONS = TableSpec(CARRIED, "current_versions", "The latest version of every revised order.")
+SEEN_VERSIONS = TableSpec(CARRIED, "seen_versions", "The number of every revision that has been taken.")
+SPELLS = TableSpec(CARRIED, "customer_spells", "Each customer's stretches of activity.")
+OPEN_DAYS = TableSpec(CARRIED, "partner_open_days", "Daily partner sales that can still change.", "order_date")
+CLOSED_DAYS = TableSpec(CARRIED, "partner_closed_days", "Daily partner sales that are final.", "order_date")
+DIVERTED_ORDERS = TableSpec(QUARANTINE, "diverted_orders", "Orders that came undated, or too late for their day.")
+
+LONGEST_PAUSE_DAYS = 30
+ALLOWED_LATENESS_DAYS = 7
+
+_OPENING_ORDER = ("spell_start", "opening_order_id", "opening_index_id")
+
+
+def append_orders(warehouse: Warehouse, load: Load) -> None:
+    warehouse.table(ORDERS_CLEAN).append(load.orders.withColumn("created_at", F.current_timestamp()), load.run)
+
+
+def keep_current_versions(warehouse: Warehouse, load: Load) -> None:
+    """Upsert the orders whose revisions in the load are new, and count their distinct versions."""
+    current, seen = warehouse.table(CURRENT_VERSIONS), warehouse.table(SEEN_VERSIONS)
+    revisions, seen_before = load.orders.distinct(), seen.read_before(load.run)
+    with Scratch(warehouse.spark) as scratch:
+        unseen = scratch.materialize(revisions if seen_before is None else revisions.join(seen_before, "index_id", "anti"))
+        versions = unseen.where(F.isnotnull("order_id")).withColumn("versions", F.lit(1))
+        if current.exists():
+            versions = stack([versions, current.read().join(versions.select("order_id").distinct(), "order_id", "semi")])
+        details = F.struct(*(name for name in unseen.columns if name != "order_id"))
+        orders = versions.groupBy("order_id").agg(
+            F.max_by(details, version_rank()).alias("latest"), count_or_zero("versions").alias("versions")
+        )
+        side_by_side(
+            warehouse.spark,
+            lambda: current.upsert(orders.select("order_id", "latest.*", "versions"), ["order_id"], load.run),
+            lambda: seen.append(unseen.select("index_id"), load.run),
+            lambda: warehouse.table(REVISIONS_WITHOUT_ID).append(unseen.where(F.isnull("order_id")), load.run),
+        )
+
+
+def _joined_spells(spells: DataFrame, *group: str) -> DataFrame:
+    """One spell from all those in each group."""
+    joined = spells.groupBy("customer_id", *group).agg(
+        first_of(*_OPENING_ORDER, "opening_campaign", by=_OPENING_ORDER).alias("opening"),
+        F.max("spell_end").alias("last_day"),
+        count_or_zero("total_orders").alias("total_orders"),
+        total("revenue").alias("revenue"),
+    )
+    return joined.select("customer_id", "opening.*", F.col("last_day").alias("spell_end"), "total_orders", "revenue")
+
+
+def extend_spells(warehouse: Warehouse, load: Load) -> None:
+    """Redraw the spells of the load's customers. A late order can extend a spell or join two.
+
+    Orders are first reduced to a spell per day, so the window sees no more rows than there are days.
+    """
+    table = warehouse.table(SPELLS)
+    single_orders = load.orders.where(has_customer_and_date()).select(
+        "customer_id",
+        F.col("order_date").alias("spell_start"),
+        F.col("order_date").alias("spell_end"),
+        F.col("order_id").alias("opening_order_id"),
+        F.col("index_id").alias("opening_index_id"),
+        F.col("campaign_name").alias("opening_campaign"),
+        F.isnotnull("order_id").cast("bigint").alias("total_orders"),
+        F.col("order_total").alias("revenue"),
+    )
+    pieces = _joined_spells(single_orders, "spell_start")
+    if table.exists():
+        pieces = stack([pieces, table.read().join(single_orders.select("customer_id").distinct(), "customer_id", "semi")])
+
+    in_time = Window.partitionBy("customer_id").orderBy("spell_start", "opening_index_id")
+    active_until = F.max("spell_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("after_pause", F.datediff("spell_start", active_until) > LONGEST_PAUSE_DAYS)
+    numbered = pieces.withColumn("spell_no", F.count_if("after_pause").over(in_time))
+    table.replace_groups(_joined_spells(numbered, "spell_no"), ["customer_id"], load.run)
+
+
+def _is_open(rows: DataFrame | None) -> Column:
+    """Whether a date is recent enough to be counted, once `rows` have been. A null date never is."""
+    latest = None if rows is None else rows.agg(F.max("order_date")).first()[0]
+    too_late = F.datediff(day_literal(latest), "order_date") > ALLOWED_LATENESS_DAYS
+    return F.isnotnull("order_date") & ~F.coalesce(too_late, F.lit(False))
+
+
+def close_partner_days(warehouse: Warehouse, load: Load) -> None:
+    """Add orders to the open days, divert those for closed ones, and close the days that have become too old.
+
+    Spark's own watermark would drop late records unseen, and lags one batch behind. The open days
+    are the only state: a closed day is appended once and never read again.
+    """
+    open_days = warehouse.table(OPEN_DAYS)
+    stored = open_days.read_before(load.run)
+    in_time = _is_open(stored)
+    sales = load.orders.where(in_time).select(
+        "partner_id",
+        "order_date",
+        F.isnotnull("order_id").cast("bigint").alias("total_orders"),
+        F.col("order_total").alias("gross_revenue"),
+        F.col("platform_commission").alias("platform_revenue"),
+    )
+    sums = (total(name).alias(name) for name in ("gross_revenue", "platform_revenue"))
+    days = stack([sales, stored]).groupBy("partner_id", "order_date")
+    with Scratch(warehouse.spark) as scratch:
+        days = scratch.materialize(days.agg(count_or_zero("total_orders").alias("total_orders"), *sums))
+        still_open = _is_open(days)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.table(DIVERTED_ORDERS).append(load.orders.where(~in_time), load.run),
+            lambda: warehouse.table(CLOSED_DAYS).append(days.where(~still_open), load.run),
+            lambda: open_days.overwrite(days.where(still_open), load.run),
+        )
