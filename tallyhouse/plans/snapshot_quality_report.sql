@@ -1,6 +1,6 @@
 -- uses: customer_snapshot
 WITH nulls AS (
-    SELECT count(*) FILTER (COLUMNS('^(customer_id|total_.*|last_order_date|last_order_id)$') IS NULL)
+    SELECT count(*) - count(COLUMNS('^(customer_id|total_.*|last_order_date|last_order_id)$'))
     FROM customer_snapshot
 ), results AS (
     SELECT 'not_null' AS check_name, * FROM nulls UNPIVOT (failures FOR column_name IN (COLUMNS(*)))

@@ -4,7 +4,7 @@ WITH marked AS (
     SELECT
         date,
         in_first_run::INT AS first_run,
-        (SELECT max(date) FROM marked WHERE in_first_run) AS mark,
+        max(date) FILTER (in_first_run) OVER () AS mark,
         coalesce(date >= coalesce(mark, DATE '1900-01-01'), false)::INT AS from_mark,
         coalesce(date > mark, false)::INT AS after_mark
     FROM marked

@@ -33,7 +33,18 @@ GROWTH_MONTHLY = Stream("growth_monthly", growth.carry_growth, (*_ORDER, *_SHARE
 PARTNER_DAYS = Stream("partner_days", state.close_partner_days)
 CUSTOMER_SPELLS = Stream("customer_spells", state.extend_spells, _ORDER)
 
-STREAMS = (ORDERS_CLEAN, ORDER_VERSIONS, CUSTOMER_SNAPSHOT, CAMPAIGN_LEDGER, GROWTH_MONTHLY, PARTNER_DAYS, CUSTOMER_SPELLS)
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        ORDERS_CLEAN,
+        ORDER_VERSIONS,
+        CUSTOMER_SNAPSHOT,
+        CAMPAIGN_LEDGER,
+        GROWTH_MONTHLY,
+        PARTNER_DAYS,
+        CUSTOMER_SPELLS,
+    )
+}
 
 
 def _replay_orders(stream: Stream, spark: SparkSession, data_dir: str) -> Warehouse:
