@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -128,6 +129,6 @@ def test_working_files_lie_in_the_shared_folder_and_scratch_removes_only_its_own
     with Scratch(spark) as scratch:
         dropped = scratch.materialize(kept)
         assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept.inputFiles() + dropped.inputFiles())
-    with pytest.raises(PySparkException):
-        dropped.collect()
+        assert Path(scratch.path).is_dir()
+    assert not Path(scratch.path).exists()
     assert kept.count() == 1
