@@ -5,30 +5,60 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.models.catalog import LAYERS, MODELS, models_tagged
+from tallyhouse.loads.everything import carry_all_tables
+from tallyhouse.loads.load import take_deliveries
+from tallyhouse.models.catalog import LAYERS, MODELS, Model, models_from, models_tagged
 from tallyhouse.plans.loading import WarehouseRun
 from tallyhouse.plans.runs import last_run_number, run_warehouse
 from tallyhouse.quality.checks import check_snapshot
 from tallyhouse.session import build_session
-from tallyhouse.sources.readers import read_raw_orders, spread_out
-from tallyhouse.storage import Warehouse
+from tallyhouse.sources.readers import read_raw_orders, read_source_table, spread_out
+from tallyhouse.storage import Table, Warehouse
 from tallyhouse.streaming.jobs import STREAMS
 
+_SOURCE_HELP = "folder that holds raw_orders.parquet"
+_WAREHOUSE_HELP = "folder of the stored tables"
+_OUTPUT_HELP = "new folder for the result, as Parquet; without it, the first rows are shown"
+
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+    return 0
+
+
+def _selected_models(options: argparse.Namespace) -> Sequence[Model]:
+    if options.layer:
+        return models_tagged(options.layer)
+    if options.start:
+        return models_from(options.start)
+    return [model for model in MODELS if not options.only or model.name in options.only]
+
 
 def _run(options: argparse.Namespace) -> int:
     spark = build_session()
-    warehouse, source = Warehouse(spark, options.warehouse), spread_out(read_raw_orders(spark, options.source))
+    source = read_raw_orders(spark, options.source) if options.source else read_source_table(spark, options.table)
+    warehouse = Warehouse(spark, options.warehouse)
     last = last_run_number(warehouse)
     run = WarehouseRun(last if options.resume and last else last + 1, options.full_refresh)
-    report = run_warehouse(warehouse, source, run, models_tagged(options.layer) if options.layer else MODELS)
+    report = run_warehouse(warehouse, spread_out(source), run, _selected_models(options))
     for name, outcome in report.outcomes.items():
         print(f"run {run.number}  {name:<20}{outcome.status}")
     return 0 if report.succeeded else 1
 
 
+def _load(options: argparse.Namespace) -> int:
+    take_deliveries(build_session(), options.source, options.warehouse, carry_all_tables)
+    return 0
+
+
 def _test(options: argparse.Namespace) -> int:
     report = check_snapshot(Warehouse(build_session(), options.warehouse))
     report.results.orderBy("check_name", "column_name").show(truncate=False)
@@ -41,12 +71,7 @@ def _job(options: argparse.Namespace) -> int:
         if "warehouse_dir" not in inspect.signature(job).parameters:
             options.refuse(f"{options.name} keeps no tables between calls; leave out --warehouse")
         arguments["warehouse_dir"] = options.warehouse
-    result = job(build_session(), options.source, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return 0
+    return _deliver(job(build_session(), options.source, **arguments), options.output)
 
 
 def _stream(options: argparse.Namespace) -> int:
@@ -55,6 +80,41 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(options: argparse.Namespace) -> int:
+    spark = build_session()
+    Warehouse(spark, options.warehouse).create_views()
+    return _deliver(spark.sql(options.statement), options.output)
+
+
+def _stored_tables(options: argparse.Namespace) -> list[Table]:
+    stored = {table.spec.view_name: table for table in Warehouse(build_session(), options.warehouse).stored_tables()}
+    if unknown := set(options.names) - set(stored):
+        options.refuse(f"not stored in {options.warehouse}: {', '.join(sorted(unknown))}")
+    return [stored[name] for name in options.names or stored]
+
+
+def _describe(options: argparse.Namespace) -> int:
+    for table in _stored_tables(options):
+        reach = f", {table.least_date()} to {table.greatest_date()}" if table.greatest_date() else ""
+        print(f"{table.spec.view_name} (version {table.version()}{reach}): {table.description()}")
+        for column in table.read().schema if options.names else ():
+            print(f"  {column.name:<34}{column.dataType.simpleString():<15}{column.metadata.get('comment', '')}")
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    for table in _stored_tables(options):
+        table.compact()
+    return 0
+
+
+def _unused(options: argparse.Namespace) -> int:
+    for table in _stored_tables(options):
+        for folder in table.unused_folders():
+            print(folder)
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, job in all_jobs().items():
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
@@ -64,35 +124,52 @@ def _list(_: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Order, promotion and cashback analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    source_help, warehouse_help = "folder that holds raw_orders.parquet", "folder of the stored tables"
 
-    run = commands.add_parser("run", help="build the eight warehouse tables, or update each by its date mark")
-    run.add_argument("--source", required=True, help=source_help)
-    run.add_argument("--warehouse", required=True, help=warehouse_help)
-    run.add_argument("--layer", choices=LAYERS, help="only the tables of this layer")
+    def command(name: str, action: Callable, summary: str, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(command=action, refuse=added.error)
+        if on_warehouse:
+            added.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
+        return added
+
+    run = command("run", _run, "build the eight warehouse tables, or update each by its date mark")
+    source, selection = run.add_mutually_exclusive_group(required=True), run.add_mutually_exclusive_group()
+    table_name = {"choices": [model.name for model in MODELS], "metavar": "TABLE"}
+    source.add_argument("--source", help=_SOURCE_HELP)
+    source.add_argument("--source-table", dest="table", help="name of the source in one of Spark's catalogs")
+    selection.add_argument("--layer", choices=LAYERS, help="only the tables of this layer")
+    selection.add_argument("--only", nargs="+", help="only these tables", **table_name)
+    selection.add_argument("--from", dest="start", help="only this table and those built from it", **table_name)
     run.add_argument("--full-refresh", action="store_true", help="rebuild from all records, ignoring the marks")
-    run.add_argument("--resume", action="store_true", help="finish the last run instead of starting a new one")
-    run.set_defaults(command=_run)
+    run.add_argument("--resume", action="store_true", help="finish the last run; repeat its other options")
 
-    test = commands.add_parser("test", help="check the stored customer snapshot")
-    test.add_argument("--warehouse", required=True, help=warehouse_help)
-    test.set_defaults(command=_test)
+    load = command("load", _load, "take the new deliveries into the carried tables, which stay exact")
+    load.add_argument("--source", required=True, help=_SOURCE_HELP)
 
-    job = commands.add_parser("job", help="run one job and show or write its result")
-    job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
-    job.add_argument("--source", required=True, help=source_help)
-    job.add_argument("--warehouse", help=f"{warehouse_help}; a new one if left out")
-    job.add_argument("--output", help="new folder for the result, as Parquet")
-    job.set_defaults(command=_job, refuse=job.error)
-
-    stream = commands.add_parser("stream", help="keep a table current from the Parquet files that land in a folder")
+    stream = command("stream", _stream, "keep tables current from the Parquet files that land in a folder")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
-    stream.add_argument("--warehouse", required=True, help=warehouse_help)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.set_defaults(command=_stream)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    command("test", _test, "check the stored customer snapshot")
+
+    job = command("job", _job, "run one job and show or write its result", on_warehouse=False)
+    job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
+    job.add_argument("--source", required=True, help=_SOURCE_HELP)
+    job.add_argument("--warehouse", help=f"{_WAREHOUSE_HELP}; a new one if left out")
+    job.add_argument("--output", help=_OUTPUT_HELP)
+    command("list", _list, "list the jobs", on_warehouse=False)
+
+    sql = command("sql", _sql, "query the stored tables, each named <layer>_<table>")
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+
+    for upkeep in (
+        command("describe", _describe, "list the stored tables, or the columns of the named ones"),
+        command("compact", _compact, "rewrite tables in few, evenly sized files"),
+        command("unused", _unused, "list the data folders that are no longer needed; nothing is deleted"),
+    ):
+        upkeep.add_argument("names", nargs="*", metavar="table", help="such as staging_orders_clean; all if left out")
     return parser
 
 

@@ -35,12 +35,6 @@ def exact_date(text: Column) -> Column:
     return convert(text, DAY, "date")
 
 
-def date_dropping_time(text: Column) -> Column:
-    """Like `exact_date`, but a valid HH:MM:SS may follow after a space."""
-    day = F.substring_index(text, " ", 1)
-    return F.when(spells(text, f"{DAY}( {TIME_OF_DAY})?"), day.try_cast("date"))
-
-
 def csv_fields(line: Column, count: int) -> Column:
     """The fields of a comma-separated line, still quoted; null unless there are exactly `count`."""
     well_formed = spells(line, f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}}}")

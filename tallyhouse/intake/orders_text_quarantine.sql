@@ -16,7 +16,8 @@ WITH fields AS (
                 if(regexp_full_match(text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') AND text >= '0001'
                    AND try_cast(text[:10] AS DATE) IS NOT NULL, NULL, 'bad_date')
             WHEN NOT regexp_full_match(text, '[+-]?\d+(\.\d+)?') THEN 'bad_number'
-            WHEN coalesce(abs(try_cast(text AS DECIMAL(38, 2))) >= if(column_name = 'gmv', 10000000000000000, 100000000), true)
+            WHEN try_cast(text AS DECIMAL(38, 2)) IS NULL
+                OR abs(try_cast(text AS DECIMAL(38, 2))) >= if(column_name = 'gmv', 10000000000000000, 100000000)
                 THEN 'overflow'
         END AS reason
     FROM fields

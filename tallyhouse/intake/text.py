@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.orders import NO_EXPIRY, discount_percentage
-from tallyhouse.functions.parsing import AMOUNT, convert, date_dropping_time, spells
+from tallyhouse.functions.parsing import AMOUNT, DAY, TIME_OF_DAY, spells
 from tallyhouse.loads.load import QUARANTINE
 from tallyhouse.models.catalog import STAGING
 from tallyhouse.models.orders import ORDER_TOTAL, RENAMED, in_clean_layout
@@ -28,16 +28,20 @@ _DATE_COLUMNS = ("date", _EXPIRY)
 _CONVERTED = (*_DATE_COLUMNS, *AMOUNT_COLUMNS)
 
 
+def _well_spelled(name: str) -> Column:
+    return spells(F.trim(name), f"{DAY}( {TIME_OF_DAY})?" if name in _DATE_COLUMNS else AMOUNT)
+
+
 def _value(name: str) -> Column:
-    """The field in its type; null if it doesn't convert."""
+    """A well-spelled field in its type; null for a day that doesn't exist and an amount that doesn't fit."""
     if name in _DATE_COLUMNS:
-        return date_dropping_time(F.trim(name))
-    return convert(F.trim(name), AMOUNT, ORDER_TOTAL if name == "gmv" else SOURCE_SCHEMA[name].dataType)
+        return F.substring_index(F.trim(name), " ", 1).try_cast("date")
+    return F.trim(name).try_cast(ORDER_TOTAL if name == "gmv" else SOURCE_SCHEMA[name].dataType)
 
 
 def _fails(name: str) -> Column:
     given = F.isnotnull(name) & (F.trim(name) != NO_EXPIRY) if name == _EXPIRY else F.isnotnull(name)
-    return given & _value(name).isNull()
+    return given & ~(_well_spelled(name) & _value(name).isNotNull())
 
 
 def _reason(name: str) -> Column:
@@ -45,7 +49,7 @@ def _reason(name: str) -> Column:
     empty = F.when(F.trim(name) == "", "empty")
     if name in _DATE_COLUMNS:
         return empty.otherwise("bad_date")
-    return empty.when(spells(F.trim(name), AMOUNT), "overflow").otherwise("bad_number")
+    return empty.when(_well_spelled(name), "overflow").otherwise("bad_number")
 
 
 def _any_field_fails() -> Column:
@@ -54,7 +58,7 @@ def _any_field_fails() -> Column:
 
 def typed_orders(records: DataFrame) -> DataFrame:
     """The records in which everything converts, as cleaned orders. The percentage uses the unrounded amounts."""
-    unrounded = {name: convert(F.trim(name), AMOUNT, "double") for name in ("discount", "gmv")}
+    unrounded = {name: F.trim(name).try_cast("double") for name in ("discount", "gmv")}
     typed = {RENAMED.get(name, name): _value(name) for name in _CONVERTED}
     typed["discount_percentage"] = discount_percentage(unrounded["discount"], unrounded["gmv"])
     return in_clean_layout(records.where(~_any_field_fails()), typed)

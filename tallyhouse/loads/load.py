@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.orders import clean_orders
-from tallyhouse.sources.readers import read_deliveries
-from tallyhouse.storage import Run, Warehouse
+from tallyhouse.sources.readers import deliveries_of, read_delivered_orders
+from tallyhouse.storage import Run, Scratch, Warehouse
 
 # These tables live apart from their namesakes that are loaded by a date mark.
 CARRIED = "carried"
@@ -28,11 +29,23 @@ class Load:
 Loader = Callable[[Warehouse, Load], None]
 
 
+@contextmanager
+def keys_of(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The distinct keys of a load, written out so that Spark knows their size before it plans a join.
+
+    If they are few enough to broadcast, the stored table that they are looked up in isn't shuffled.
+    """
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.materialize(rows.select(column).distinct())
+
+
 def read_loads(spark: SparkSession, data_dir: str) -> list[Load]:
     """Each delivery's own records, in time order."""
+    records = read_delivered_orders(spark, data_dir)
+    orders = clean_orders(records)
     return [
-        Load(clean_orders(delivery.own_records()), delivery.load_no, Run(f"load {delivery.load_no}"))
-        for delivery in read_deliveries(spark, data_dir)
+        Load(delivery.own(orders), delivery.load_no, Run(f"load {delivery.load_no}"))
+        for delivery in deliveries_of(records)
     ]
 
 

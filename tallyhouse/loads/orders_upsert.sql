@@ -5,6 +5,8 @@ SELECT
     order_date, customer_id, partner_id, order_total, platform_commission, cashback_remaining
 FROM latest_revisions
 UNION ALL
-SELECT order_id, 'kept', index_id, NULL, order_date, customer_id, partner_id, order_total, platform_commission, cashback_remaining
+SELECT
+    order_id, 'kept', index_id, NULL,
+    order_date, customer_id, partner_id, order_total, platform_commission, cashback_remaining
 FROM stored
 WHERE order_id NOT IN (SELECT order_id FROM latest_revisions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import enum
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -127,6 +127,9 @@ CUSTOMER_SNAPSHOT = Model(
     key=("customer_id",),
 )
 
+# Where no ledger is needed, the snapshot is cheaper to aggregate from the orders than to pick from one.
+SNAPSHOT_FROM_ORDERS = replace(CUSTOMER_SNAPSHOT, upstream=ORDERS_CLEAN.spec, build=customers.snapshot_from_orders)
+
 GROWTH_MONTHLY = Model(
     TableSpec(INTERMEDIATE, "growth_monthly", "Customers, orders, revenue and promotion spend per month.", "month"),
     upstream=ORDERS_FACT.spec,
@@ -163,3 +166,14 @@ def models_tagged(layer: str) -> tuple[Model, ...]:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
     return tuple(model for model in MODELS if model.spec.layer == layer)
+
+
+def models_from(name: str) -> tuple[Model, ...]:
+    """The named table and all that are built from it, directly or not."""
+    chosen: list[Model] = []
+    for model in MODELS:
+        if model.name == name or model.upstream in (earlier.spec for earlier in chosen):
+            chosen.append(model)
+    if not chosen:
+        raise ValueError(f"unknown table {name!r}")
+    return tuple(chosen)

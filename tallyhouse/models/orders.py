@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +93,13 @@ def clean_orders(records: DataFrame) -> DataFrame:
     return in_clean_layout(records, derived)
 
 
+def source_columns_for(cleaned_columns: Sequence[str]) -> list[str]:
+    """The source columns from which these cleaned columns are made."""
+    origins = {cleaned: [source] for source, cleaned in RENAMED.items()}
+    origins |= {"partner_id": ["store_name", "branch_name"], "discount_percentage": ["discount", "gmv"]}
+    return sorted({source for name in cleaned_columns for source in origins.get(name, [name])})
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source, cleaned on the fly. Spark reads and derives only the columns that a job goes on to use."""
     return clean_orders(read_raw_orders(spark, data_dir))
@@ -106,6 +116,10 @@ def order_facts(orders: DataFrame) -> DataFrame:
     return orders.select(*(name for name in FACT_COLUMNS if name in present))
 
 
+def last_order_day(orders: DataFrame) -> datetime.date | None:
+    return orders.agg(F.max("order_date")).first()[0]
+
+
 def latest_copies(orders: DataFrame) -> DataFrame:
     """Each order once, as last resent. Records without an order id can't be matched, so they all stay."""
     own_key = F.when(F.isnull("order_id"), F.col("index_id"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.keyed import stack
 from tallyhouse.storage.scratch import Scratch, materialize
 
@@ -55,6 +56,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(final.select("node", F.col("leader").alias("component")))
 
 
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Per edge, between node numbers: the share of the visits to node `number` that move on to `next`."""
+    sources = nodes.select(F.col("node").alias("source"), "number", "outflow")
+    targets = nodes.select(F.col("node").alias("target"), F.col("number").alias("next"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    return edges.join(sources, "source").join(targets, "target").select("number", "next", share)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 0.001) -> DataFrame:
     """The `score` of each stored `node`, from stored edges of (`source`, `target`, `weight`). Scores add up to 1.
 
@@ -63,30 +72,30 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
     factor e of their limit. So the error bound is checked rather than assumed from a step count.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        outflow = scratch.materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-        share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-        shares = scratch.materialize(edges.join(outflow, "source").select(F.col("source").alias("node"), "target", share))
-        restarts = nodes.select("node", F.lit(1.0).alias("visits"))
+        weights = stack([nodes.select("node"), edges.select(F.col("source").alias("node"), "weight")])
+        outflows = weights.groupBy("node").agg(or_zero(F.sum("weight")).alias("outflow"))
+        # The steps join on numbers instead of names. Writing the numbers out fixes them.
+        nodes = scratch.materialize(outflows.withColumn("number", F.monotonically_increasing_id()))
+        shares = scratch.materialize(_shares(edges, nodes, damping))
+        restarts = nodes.select("number", F.lit(1.0).alias("visits"))
 
         def inflow(visits: DataFrame) -> DataFrame:
             passed_on = (F.col("share") * F.col("visits")).alias("visits")
-            return stack([restarts, shares.join(visits, "node").select(F.col("target").alias("node"), passed_on)])
-
-        def step(visits: DataFrame) -> DataFrame:
-            return inflow(visits).groupBy("node").agg(F.sum("visits").alias("visits"))
+            return stack([restarts, shares.join(visits, "number").select(F.col("next").alias("number"), passed_on)])
 
-        # Visits in proportion to the incoming weight are a much closer start than equal ones.
-        visits = step(outflow.select(F.col("source").alias("node"), F.col("outflow").cast("double").alias("visits")))
+        # Visits in proportion to a node's weight are a much closer start than equal ones.
+        count, all_outflow = nodes.agg(F.count("*"), F.sum("outflow")).first()
+        visits_per_weight = count * damping / (1 - damping) / (all_outflow or 1)
+        visits = nodes.select("number", (1 + F.col("outflow") * visits_per_weight).alias("visits"))
         while True:
+            for _ in range(_STEPS_PER_PASS):
+                visits = inflow(visits).groupBy("number").agg(F.sum("visits").alias("visits"))
             visits = scratch.materialize(visits)
-            compared = stack([inflow(visits), visits.withColumnRenamed("visits", "before")]).groupBy("node")
+            compared = stack([inflow(visits), visits.withColumnRenamed("visits", "before")]).groupBy("number")
             misses = compared.agg((F.sum("visits") - F.sum("before")).alias("miss"), F.sum("before").alias("before"))
-            count, mass, net_miss, worst = misses.agg(
-                F.count("*"), F.sum("before"), F.sum("miss"), F.max(F.abs("miss"))
-            ).first()
+            mass, net_miss, worst = misses.agg(F.sum("before"), F.sum("miss"), F.max(F.abs("miss"))).first()
             if not count or worst <= relative_error / (2 + relative_error):
-                return materialize(visits.select("node", (F.col("visits") / F.lit(mass)).alias("score")))
+                score = (F.col("visits") / F.lit(mass)).alias("score")
+                return materialize(nodes.join(visits, "number").select("node", score))
             # A wrong total is the error that fades most slowly, and rescaling removes it at once.
             visits = visits.withColumn("visits", F.col("visits") * (count / (count - net_miss)))
-            for _ in range(_STEPS_PER_PASS):
-                visits = step(visits)

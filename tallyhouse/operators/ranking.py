@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from tallyhouse.functions.money import or_zero, ratio, to_cents
+from tallyhouse.operators.keyed import join_on
 from tallyhouse.storage.scratch import materialize
 
 # The ranks from which the top and the middle tier start.
@@ -73,7 +74,7 @@ def _accumulated(weights: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     earlier_values = Window.partitionBy(*group, "block").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("below_block") + or_zero(F.sum("weight").over(earlier_values))
-    return weights.join(blocks, [*group, "block"]).select(*group, "ordinal", below.alias("below"), "overall")
+    return join_on(weights, blocks, [*group, "block"]).select(*group, "ordinal", below.alias("below"), "overall")
 
 
 def _value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -126,7 +126,7 @@ def with_running_columns(
 ) -> DataFrame:
     """Add or replace `columns`, computed per `key` along `order`, nulls last. A null key is one key.
 
-    `rows` are scanned more than once, so they should be stored or materialized.
+    `rows` are scanned more than once, so they shouldn't be costly to compute.
     """
     hot_keys = find_hot_keys(rows, key, order)
     if hot_keys is None:

@@ -23,7 +23,8 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
-SLICES_PER_PARTITION = 2
+# Slices are hashed to tasks, so they have to be several times smaller than a task to even out.
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 
 # Bounds everything that is collected or broadcast about slices, whatever the size of the data.
@@ -52,16 +53,17 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> HotKeys | None:
-    """The keys with more rows than half an average shuffle partition; None if there are none.
+    """The keys with more rows than an average shuffle partition; None if there are none.
 
-    This counts and samples `rows`, so they should be cheap to scan: stored or materialized.
+    This counts and samples `rows`, so their key and order columns should be cheap to scan.
     """
     spark = rows.sparkSession
     slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
     slice_rows = max(min_slice_rows, math.ceil(row_count / slices))
-    if row_count <= slice_rows:
+    hot_rows = max(2 * slice_rows, SLICES_PER_PARTITION * row_count / slices)
+    if row_count <= hot_rows:
         return None
 
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
@@ -69,6 +71,7 @@ def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> HotKeys |
     place = F.row_number().over(Window.partitionBy(key).orderBy("_cut"))
     cuts = sample.withColumn("_place", place).where(F.col("_place") % spacing == 0).limit(MAX_CUTS)
     per_key = cuts.groupBy(key).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    per_key = per_key.where(F.size("_cuts") >= hot_rows / slice_rows)
 
     # Collected, so that every later scan and every retried task sees the same cuts.
     fixed = per_key.toArrow()

@@ -6,77 +6,83 @@ skips the runs that its tables have taken, so it can simply be started again aft
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.models import catalog
 from tallyhouse.models.catalog import Mark, Model
+from tallyhouse.models.customers import TIERS
 from tallyhouse.models.ledgers import totals_of
-from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders, order_facts
+from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders
 from tallyhouse.plans.loading import WarehouseRun, load_table
 from tallyhouse.plans.runs import run_warehouse
-from tallyhouse.sources.readers import read_deliveries, read_raw_orders, read_second_layout, spread_out
+from tallyhouse.sources.readers import (
+    deliveries_of,
+    read_delivered_orders,
+    read_raw_orders,
+    read_second_layout,
+    spread_out,
+)
 from tallyhouse.storage import Warehouse
 
 
-def runs_per_delivery(spark: SparkSession, data_dir: str) -> Iterator[tuple[WarehouseRun, DataFrame]]:
-    """Each run, with the source records that it sees."""
-    for delivery in read_deliveries(spark, data_dir):
-        yield WarehouseRun(delivery.run_no), delivery.records_so_far()
-
-
-def _load_from_cleaned_source(warehouse: Warehouse, data_dir: str, model: Model) -> DataFrame:
-    """Load a table with a strict mark.
-
-    What a strict mark lets through is the same in the source as in the cleaned table, provided
-    the table has a row for every record. So the cleaned table needn't be stored for it.
-    """
-    for run, records in runs_per_delivery(warehouse.spark, data_dir):
-        load_table(warehouse, model, clean_orders(records), run)
+def _load_from_source(warehouse: Warehouse, data_dir: str, model: Model) -> DataFrame:
+    """Load a table from the orders delivered so far, cleaned on the fly instead of being stored first."""
+    records = read_delivered_orders(warehouse.spark, data_dir)
+    orders = clean_orders(records)
+    for delivery in deliveries_of(records):
+        load_table(warehouse, model, delivery.so_far(orders), WarehouseRun(delivery.run_no))
     return warehouse.table(model.spec).read()
 
 
-def _load_customer_tables(warehouse: Warehouse, data_dir: str, *models: Model) -> DataFrame:
-    """Load the customer ledger and, from what each run adds to it, `models`; return the last of them.
+def _load_in_chain(warehouse: Warehouse, data_dir: str, *models: Model) -> DataFrame:
+    """Load the first table from each delivery's new days, and each other from what the run wrote to the one before.
 
     An undated order hides its customer's dates from the snapshot, whose mark can therefore lag
-    behind the ledger's. Passing on only the run's own rows keeps older ones from being merged again.
+    behind the deliveries. Passing on only the run's own rows keeps older ones from being merged again.
     """
-    for run, records in runs_per_delivery(warehouse.spark, data_dir):
-        table = load_table(warehouse, catalog.CUSTOMER_LEDGER, clean_orders(records), run)
+    records = read_delivered_orders(warehouse.spark, data_dir)
+    orders = clean_orders(records)
+    for delivery in deliveries_of(records):
+        run, rows = WarehouseRun(delivery.run_no), delivery.own(orders)
+        if run.number > 1:
+            rows = rows.where(F.col("order_date") > day_literal(delivery.mark))
         for model in models:
-            own_rows = table.read().where(F.col("run_no") == run.number)
-            table = load_table(warehouse, replace(model, mark=Mark.AFTER_LAST_DAY_IF_ANY), own_rows, run)
-    return table.read()
+            table = load_table(warehouse, replace(model, mark=Mark.AFTER_LAST_DAY_IF_ANY), rows, run)
+            rows = table.read().where(F.col("run_no") == run.number)
+    return warehouse.table(models[-1].spec).read()
 
 
 def orders_clean_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cleaned table under its inclusive mark: the mark's day is stored again, and late records never arrive."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for run, records in runs_per_delivery(spark, data_dir):
-        table = load_table(warehouse, catalog.ORDERS_CLEAN, spread_out(records), run)
-    return table.read().select("run_no", *CLEAN_COLUMNS)
+    warehouse, records = Warehouse(spark, warehouse_dir), read_delivered_orders(spark, data_dir)
+    source = spread_out(records)
+    for delivery in deliveries_of(records):
+        load_table(warehouse, catalog.ORDERS_CLEAN, delivery.so_far(source), WarehouseRun(delivery.run_no))
+    return warehouse.table(catalog.ORDERS_CLEAN.spec).read().select("run_no", *CLEAN_COLUMNS)
 
 
-def orders_fact_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def orders_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table fed by the appended cleaned table, with one more run that finds nothing new.
 
-    Both marks are inclusive, so the copies of an unchanged last day multiply: n, 3n, 6n.
+    Both marks are inclusive, so the copies of an unchanged last day multiply: n, 3n, 6n. The extra
+    run takes the next delivery's number, so this job always starts a new warehouse.
     """
-    warehouse, models = Warehouse(spark, warehouse_dir), (catalog.ORDERS_CLEAN, catalog.ORDERS_FACT)
-    for run, records in runs_per_delivery(spark, data_dir):
-        run_warehouse(warehouse, spread_out(records), run, models).raise_on_failure()
-    run_warehouse(warehouse, records, WarehouseRun(run.number + 1), models).raise_on_failure()
+    warehouse, records = Warehouse(spark), read_delivered_orders(spark, data_dir)
+    source, deliveries = spread_out(records), deliveries_of(records)
+    models = (catalog.ORDERS_CLEAN, catalog.ORDERS_FACT)
+    for run_no, delivery in enumerate([*deliveries, deliveries[-1]], start=1):
+        run_warehouse(warehouse, delivery.so_far(source), WarehouseRun(run_no), models).raise_on_failure()
     shown = ("order_id", "order_date", "order_total", "customer_id", "partner_id", "campaign_name")
     return warehouse.table(catalog.ORDERS_FACT.spec).read().select("run_no", *shown, "platform_commission")
 
 
 def customer_ledger_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The customer ledger under its strict mark: running values start afresh with each run's orders."""
-    return _load_from_cleaned_source(Warehouse(spark, warehouse_dir), data_dir, catalog.CUSTOMER_LEDGER).select(
+    return _load_from_source(Warehouse(spark, warehouse_dir), data_dir, catalog.CUSTOMER_LEDGER).select(
         "index_id",
         "run_no",
         "customer_id",
@@ -93,24 +99,29 @@ def customer_ledger_append(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def partner_ledger_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The partner ledger under its strict mark: running totals start afresh with each run's orders."""
-    ledger = _load_from_cleaned_source(Warehouse(spark, warehouse_dir), data_dir, catalog.PARTNER_LEDGER)
+    ledger = _load_from_source(Warehouse(spark, warehouse_dir), data_dir, catalog.PARTNER_LEDGER)
     return ledger.select("index_id", "run_no", "partner_id", "order_date", *totals_of(ledger))
 
 
 def campaign_ledger_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The campaign ledger, with each run's new days merged in on campaign and date.
 
-    Its mark can trail the cleaned table's, so it reads the stored cleaned table and shares its losses.
+    Its mark can trail the cleaned table's. Records that the cleaned table loses never reach it either.
     """
-    warehouse, models = Warehouse(spark, warehouse_dir), (catalog.ORDERS_CLEAN, catalog.CAMPAIGN_LEDGER)
-    for run, records in runs_per_delivery(spark, data_dir):
-        run_warehouse(warehouse, spread_out(records), run, models).raise_on_failure()
+    warehouse, records = Warehouse(spark, warehouse_dir), read_delivered_orders(spark, data_dir)
+    orders = clean_orders(records)
+    for delivery in deliveries_of(records):
+        rows = delivery.so_far(orders)
+        if delivery.mark:
+            rows = rows.where(F.col("order_date") >= day_literal(delivery.mark))
+        load_table(warehouse, catalog.CAMPAIGN_LEDGER, rows, WarehouseRun(delivery.run_no))
     return warehouse.table(catalog.CAMPAIGN_LEDGER.spec).read().drop("created_at")
 
 
 def customer_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The snapshot, with each run's latest ledger row replacing the customer's: totals cover that run only."""
-    return _load_customer_tables(Warehouse(spark, warehouse_dir), data_dir, catalog.CUSTOMER_SNAPSHOT).select(
+    models = (catalog.CUSTOMER_LEDGER, catalog.CUSTOMER_SNAPSHOT)
+    return _load_in_chain(Warehouse(spark, warehouse_dir), data_dir, *models).select(
         "customer_id",
         "run_no",
         "total_gross_revenue",
@@ -126,25 +137,22 @@ def customer_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def customer_tiers_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The tiers, with each run's customers ranked among themselves and merged in; the others keep theirs."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    tiers = _load_customer_tables(warehouse, data_dir, catalog.CUSTOMER_SNAPSHOT, catalog.CUSTOMER_TIERS)
-    measures = ("last_order_date", "order_count", "total_gross_revenue")
-    return tiers.select("customer_id", "run_no", *measures, "activity_status", "frequency_segment", "monetary_segment")
+    models = (catalog.SNAPSHOT_FROM_ORDERS, catalog.CUSTOMER_TIERS)
+    tiers = _load_in_chain(Warehouse(spark, warehouse_dir), data_dir, *models)
+    return tiers.select("customer_id", "run_no", "last_order_date", "order_count", "total_gross_revenue", *TIERS)
 
 
 def growth_monthly_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The growth table, recomputed in each run from its earliest stored month on, over every record seen."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for run, records in runs_per_delivery(spark, data_dir):
-        table = load_table(warehouse, catalog.GROWTH_MONTHLY, order_facts(clean_orders(records)), run)
+    months = _load_from_source(Warehouse(spark, warehouse_dir), data_dir, catalog.GROWTH_MONTHLY)
     figures = ("active_customers", "new_customers", "total_orders", "total_revenue", "platform_gross_revenue")
-    return table.read().select("month", "run_no", *figures)
+    return months.select("month", "run_no", *figures)
 
 
 def orders_schema_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cleaned table after a delivery in a new layout: `channel` is added, `cuisine` dropped, old rows kept."""
     warehouse = Warehouse(spark, warehouse_dir)
     for layout, read in enumerate((read_raw_orders, read_second_layout), start=1):
-        table = load_table(warehouse, catalog.ORDERS_CLEAN, spread_out(read(spark, data_dir)), WarehouseRun(layout))
-    stored = table.read()
+        load_table(warehouse, catalog.ORDERS_CLEAN, spread_out(read(spark, data_dir)), WarehouseRun(layout))
+    stored = warehouse.table(catalog.ORDERS_CLEAN.spec).read()
     return stored.select(F.col("run_no").alias("layout"), "*").drop("run_no", "created_at")

@@ -1,8 +1,9 @@
--- uses: records_past_strict_mark
+-- uses: cleaned_records, delivery_runs
 -- What each run makes of a customer from its own records, and whether no later run replaces that row.
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY run_no, customer_id ORDER BY order_date, order_id, index_id) AS place
-    FROM records_past_strict_mark
+    FROM cleaned_records JOIN delivery_runs USING (load_no)
+    WHERE run_no = 1 OR order_date > mark
 )
 SELECT
     customer_id, run_no,

@@ -43,7 +43,7 @@ class WarehouseRun:
 def first_day_to_take(table: Table, mark: Mark) -> datetime.date | None:
     """The date from which a run takes input, by what the table holds; None to take nothing."""
     if mark is Mark.FROM_FIRST_DAY:
-        return table.read().agg(F.min(table.spec.date_column)).first()[0]
+        return table.least_date()
     last_day = table.greatest_date()
     if mark is Mark.FROM_LAST_DAY:
         return last_day or EARLIEST_MARK

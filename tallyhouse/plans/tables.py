@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.models import catalog
-from tallyhouse.models.customers import snapshot_from_orders
 from tallyhouse.models.orders import clean_orders, order_facts, read_orders, unreadable_expiry_texts
 from tallyhouse.plans.loading import STAMP_COLUMNS, rebuild_table
 from tallyhouse.quality.checks import QUALITY, check_snapshot
@@ -21,11 +19,6 @@ log = logging.getLogger(__name__)
 
 UNREADABLE_EXPIRY = TableSpec(QUALITY, "unreadable_expiry_texts", "Expiry texts that are neither '0' nor a date.")
 
-# On its own, the snapshot is cheaper to aggregate from the orders than to pick from a ledger.
-_SNAPSHOT_FROM_ORDERS = replace(
-    catalog.CUSTOMER_SNAPSHOT, upstream=catalog.ORDERS_CLEAN.spec, build=snapshot_from_orders
-)
-
 
 def _published(table: Table) -> DataFrame:
     return table.read().drop(*STAMP_COLUMNS)
@@ -76,7 +69,7 @@ def campaign_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def customer_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each customer's lifetime totals, acquisition campaign and latest order."""
     orders = read_orders(spark, data_dir)
-    return _published(rebuild_table(Warehouse(spark, warehouse_dir), _SNAPSHOT_FROM_ORDERS, orders))
+    return _published(rebuild_table(Warehouse(spark, warehouse_dir), catalog.SNAPSHOT_FROM_ORDERS, orders))
 
 
 def growth_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -88,7 +81,7 @@ def growth_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def customer_tiers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and monetary tier: the top 30%, the middle 40% or the rest."""
     warehouse = Warehouse(spark, warehouse_dir)
-    snapshot = rebuild_table(warehouse, _SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
+    snapshot = rebuild_table(warehouse, catalog.SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
     return _published(rebuild_table(warehouse, catalog.CUSTOMER_TIERS, snapshot))
 
 
@@ -96,5 +89,5 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: s
     """The outcome of the snapshot's ten checks. A warehouse that has no snapshot yet gets one first."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table(catalog.CUSTOMER_SNAPSHOT.spec).exists():
-        rebuild_table(warehouse, _SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
+        rebuild_table(warehouse, catalog.SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
     return check_snapshot(warehouse).results

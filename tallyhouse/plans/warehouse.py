@@ -18,13 +18,12 @@ from tallyhouse.models import catalog
 from tallyhouse.models.catalog import MODELS, Model, models_tagged
 from tallyhouse.models.ledgers import CUSTOMER_SEQUENCE
 from tallyhouse.operators.keyed import stack
-from tallyhouse.plans.by_mark import runs_per_delivery
 from tallyhouse.plans.loading import WarehouseRun
 from tallyhouse.plans.runs import FAILED, LOADED, last_run_number, run_warehouse
 from tallyhouse.plans.tables import report_unreadable_expiry
 from tallyhouse.quality.checks import check_snapshot
 from tallyhouse.sources.constants import constant_rows
-from tallyhouse.sources.readers import read_deliveries, read_raw_orders, spread_out
+from tallyhouse.sources.readers import Delivery, deliveries_of, read_delivered_orders, read_raw_orders, spread_out
 from tallyhouse.storage import TableSpec, Warehouse
 
 _ORDER_LEVEL = (catalog.ORDERS_CLEAN, catalog.ORDERS_FACT, catalog.CUSTOMER_LEDGER, catalog.PARTNER_LEDGER)
@@ -55,7 +54,12 @@ class PlannedStop(RuntimeError):
 
 def _run(warehouse: Warehouse, records: DataFrame, run: WarehouseRun, models: Sequence[Model] = MODELS) -> list[str]:
     """Run and return the tables that were loaded; raise if any failed."""
-    return run_warehouse(warehouse, spread_out(records), run, models).raise_on_failure().tables(LOADED)
+    return run_warehouse(warehouse, records, run, models).raise_on_failure().tables(LOADED)
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Delivery]]:
+    records = read_delivered_orders(spark, data_dir)
+    return spread_out(records), deliveries_of(records)
 
 
 def _listing(spark: SparkSession) -> DataFrame:
@@ -90,7 +94,9 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """
     warehouse, records = Warehouse(spark, warehouse_dir), read_raw_orders(spark, data_dir)
     run = WarehouseRun(last_run_number(warehouse) + 1, full_refresh=True)
-    side_by_side(spark, lambda: _run(warehouse, records, run), lambda: report_unreadable_expiry(warehouse, records))
+    side_by_side(
+        spark, lambda: _run(warehouse, spread_out(records), run), lambda: report_unreadable_expiry(warehouse, records)
+    )
     check_snapshot(warehouse)
     parts = stack([_listing(spark), *(_revenue(warehouse, model) for model in MODELS)])
     return parts.groupBy("table_name").agg(
@@ -102,9 +108,10 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a new warehouse after each delivery; return every table's row count and last date after each run."""
+    source, deliveries = _delivered(spark, data_dir)
     warehouse, states = Warehouse(spark), []
-    for delivery in read_deliveries(spark, data_dir):
-        _run(warehouse, delivery.records_so_far(), WarehouseRun(delivery.run_no))
+    for delivery in deliveries:
+        _run(warehouse, delivery.so_far(source), WarehouseRun(delivery.run_no))
         stored = stack([_listing(spark), *(_dates(warehouse, model) for model in MODELS)])
         states.append(stored.withColumn("load_no", F.lit(delivery.load_no)))
     figures = (count_or_zero("rows").alias("row_count"), F.max("date").alias("last_date"))
@@ -122,15 +129,16 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if spec == catalog.CUSTOMER_LEDGER.spec:
             raise PlannedStop(f"stopped on purpose while writing {spec.name}")
 
-    warehouse, last = Warehouse(spark), read_deliveries(spark, data_dir)[-1]
-    _run(warehouse, last.earlier_records(), WarehouseRun(1))
+    source, deliveries = _delivered(spark, data_dir)
+    warehouse, last = Warehouse(spark), deliveries[-1]
+    _run(warehouse, last.earlier(source), WarehouseRun(1))
 
     interrupted = Warehouse(spark, warehouse.path, before_publishing=stop_at_customer_ledger)
-    report = run_warehouse(interrupted, last.records_so_far(), WarehouseRun(2), _ORDER_LEVEL[:3])
+    report = run_warehouse(interrupted, last.so_far(source), WarehouseRun(2), _ORDER_LEVEL[:3])
     if not all(isinstance(report.outcomes[name].error, PlannedStop) for name in report.tables(FAILED)):
         report.raise_on_failure()
 
-    _run(warehouse, last.records_so_far(), WarehouseRun(last_run_number(warehouse)))
+    _run(warehouse, last.so_far(source), WarehouseRun(last_run_number(warehouse)))
     stored = stack(_dates(warehouse, model) for model in _ORDER_LEVEL)
     return stored.groupBy("table_name", F.col("date").alias("order_date")).agg(F.count("*").alias("row_count"))
 
@@ -140,13 +148,14 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The differences are the late records that the marks had lost and the copies that they had made.
     """
-    warehouse = Warehouse(spark)
+    source, deliveries = _delivered(spark, data_dir)
+    warehouse, last = Warehouse(spark), deliveries[-1]
     facts = warehouse.table(catalog.ORDERS_FACT.spec)
-    for run, records in runs_per_delivery(spark, data_dir):
-        _run(warehouse, records, run)
+    for delivery in deliveries:
+        _run(warehouse, delivery.so_far(source), WarehouseRun(delivery.run_no))
     before = facts.read().select("order_date", F.lit(1).alias("rows_before"), F.col("order_total").alias("before"))
 
-    _run(warehouse, records, WarehouseRun(run.number + 1, full_refresh=True))
+    _run(warehouse, last.so_far(source), WarehouseRun(last.run_no + 1, full_refresh=True))
     after = facts.read().select("order_date", F.lit(1).alias("rows_after"), F.col("order_total").alias("after"))
     months = stack([before, after]).groupBy(order_month().alias("month"))
     return months.agg(
@@ -160,9 +169,10 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_layer_run(spark: SparkSession, data_dir: str, layer: str = catalog.STAGING) -> DataFrame:
     """Build a new warehouse up to the last delivery, then rebuild one layer with it; return every table's size."""
     selected = models_tagged(layer)
-    warehouse, last = Warehouse(spark), read_deliveries(spark, data_dir)[-1]
-    _run(warehouse, last.earlier_records(), WarehouseRun(1))
-    rebuilt = _run(warehouse, last.records_so_far(), WarehouseRun(2, full_refresh=True), selected)
+    source, deliveries = _delivered(spark, data_dir)
+    warehouse, last = Warehouse(spark), deliveries[-1]
+    _run(warehouse, last.earlier(source), WarehouseRun(1))
+    rebuilt = _run(warehouse, last.so_far(source), WarehouseRun(2, full_refresh=True), selected)
     stored = stack([_listing(spark), *(_dates(warehouse, model) for model in MODELS)])
     return stored.groupBy("table_name").agg(
         F.max("layer").alias("layer"),

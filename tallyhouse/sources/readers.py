@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,13 @@ def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, f"{data_dir}/raw_orders.parquet", schema.SOURCE_SCHEMA)
 
 
+def read_source_table(spark: SparkSession, name: str) -> DataFrame:
+    """The source columns of a table or view in one of the session's catalogs, such as a database's."""
+    records = spark.table(name)
+    schema.check_schema(records.schema, schema.SOURCE_SCHEMA)
+    return records.select(*schema.SOURCE_SCHEMA.names)
+
+
 def read_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order record, with the `load_no` of the delivery that brought it."""
     return read_declared(spark, f"{data_dir}/raw_orders.parquet", schema.DELIVERED_SCHEMA)
@@ -47,41 +55,50 @@ def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_out(records: DataFrame, by: str = "index_id") -> DataFrame:
-    """Give every core a share of a source that is too small to be split that far.
+    """Give every core a share of a source that has too few files or row groups for that.
 
-    Call it on a plain scan ahead of costly per-row work. A source with enough splits, as any
-    large one has, is returned as it is and so is never shuffled.
+    Call it on a plain scan ahead of costly per-row work. A source with many splits, as any large
+    one has, is returned as it is and so is never shuffled.
     """
     cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores, by) if records.select(by).rdd.getNumPartitions() < cores else records
+    splits = records.select(F.spark_partition_id())
+    busy_splits = splits.rdd.getNumPartitions()
+    if cores / 2 < busy_splits <= 2 * cores:
+        busy_splits = splits.distinct().count()
+    return records.repartition(cores, by) if busy_splits <= cores / 2 else records
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One load of the source table. `run_no` counts the loads from 1."""
+    """One load of the source. Its methods pick from source records or cleaned orders that have a `load_no`."""
 
-    source: DataFrame
     load_no: int
+    # The place of the load in time, from 1.
     run_no: int
+    # The greatest date in earlier loads.
+    mark: datetime.date | None
 
-    def own_records(self) -> DataFrame:
-        """The records that this load brought, with their `load_no`."""
-        return self.source.where(F.col("load_no") == self.load_no)
+    def own(self, rows: DataFrame) -> DataFrame:
+        """What this load brought, with its `load_no`."""
+        return rows.where(F.col("load_no") == self.load_no)
 
-    def records_so_far(self) -> DataFrame:
-        """The source as it stood once this load had arrived."""
-        return self.source.where(F.col("load_no") <= self.load_no).drop("load_no")
+    def so_far(self, rows: DataFrame) -> DataFrame:
+        """The rows as they stood once this load had arrived."""
+        return rows.where(F.col("load_no") <= self.load_no).drop("load_no")
 
-    def earlier_records(self) -> DataFrame:
-        """The source as it stood just before this load arrived."""
-        return self.source.where(F.col("load_no") < self.load_no).drop("load_no")
+    def earlier(self, rows: DataFrame) -> DataFrame:
+        """The rows as they stood just before this load arrived."""
+        return rows.where(F.col("load_no") < self.load_no).drop("load_no")
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+def deliveries_of(records: DataFrame) -> list[Delivery]:
     """The loads of the source in time order.
 
     An empty source counts as one empty load, so that a job still creates its tables.
     """
-    source = read_delivered_orders(spark, data_dir)
-    load_numbers = sorted(row.load_no for row in source.select("load_no").distinct().collect())
-    return [Delivery(source, load_no, run_no) for run_no, load_no in enumerate(load_numbers or [0], start=1)]
+    last_days = sorted(records.groupBy("load_no").agg(F.max("date")).collect()) or [(0, None)]
+    deliveries, mark = [], None
+    for run_no, (load_no, last_day) in enumerate(last_days, start=1):
+        deliveries.append(Delivery(load_no, run_no, mark))
+        mark = max(filter(None, (mark, last_day)), default=None)
+    return deliveries

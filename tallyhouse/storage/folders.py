@@ -1,10 +1,18 @@
-"""The few file operations that have no DataFrame call, on any file system Spark can write to."""
+"""Writing Parquet, and the few file operations that have no DataFrame call, on any file system Spark can use."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tallyhouse.functions.money import TOTAL
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Totals hardly ever repeat, so the writer is spared building a dictionary that it would throw away."""
+    totals = (name for name, kind in rows.dtypes if kind == TOTAL)
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in totals})
 
 
 class Folder:
@@ -19,6 +27,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:

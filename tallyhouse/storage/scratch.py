@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.folders import Folder, parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,7 @@ class Scratch:
         result, by which it decides whether a later join may broadcast it.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        parquet_writer(rows).save(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

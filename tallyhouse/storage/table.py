@@ -9,7 +9,6 @@ listed. A table takes one writer at a time, and no stored file is ever changed o
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -18,17 +17,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.operators.keyed import repeated_keys, without_keys
 from tallyhouse.sources.constants import constant_rows
-from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import new_shared_folder
+from tallyhouse.storage.folders import Folder, parquet_writer
+from tallyhouse.storage.versions import Dates, Folders, Run, Version, Versions
 
 _MONTH = "stored_month"
 
-# A table's data folders, each with its greatest date as YYYY-MM-DD, or '' if it holds none.
-Folders = dict[str, str]
-
 
 class DuplicateKey(ValueError):
     """A merge was given two rows for one key, so its outcome would be arbitrary."""
@@ -38,9 +35,9 @@ class DuplicateKey(ValueError):
 class TableSpec:
     """Where a table lives and how its files are laid out.
 
-    Reads from a date on skip the folders whose `date_column` ends earlier. With `by_month`, each
-    month gets folders of its own, and a merge on the date rewrites only the months it touches.
-    Every file is ordered by `sort_by`, undated rows last.
+    Each folder's range of `date_column` is noted, so that reads from a date on, and merges whose
+    key includes the date, skip the folders that can't match. With `by_month`, each month gets
+    folders of its own. Every file is ordered by `sort_by`, undated rows last.
     """
 
     layer: str
@@ -48,67 +45,45 @@ class TableSpec:
     description: str
     date_column: str | None = None
     by_month: bool = False
-    sort_by: tuple[str, ...] = ()
+    sort_by: Sequence[str] = ()
     column_notes: Mapping[str, str] = field(default_factory=dict, hash=False)
 
-
-@dataclass(frozen=True)
-class Run:
-    """Identifies an update, so that a table takes it only once. Steps of one name ascend."""
-
-    name: str
-    step: int = 0
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    description: str = ""
-    schema: dict = field(default_factory=dict)
-    folders: Folders = field(default_factory=dict)
-    runs: dict[str, int] = field(default_factory=dict)
-    dropped_columns: list[str] = field(default_factory=list)
-
     @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    def includes(self, run: Run | None) -> bool:
-        return run is not None and run.name in self.runs and self.runs[run.name] >= run.step
+    def view_name(self) -> str:
+        return f"{self.layer}_{self.name}"
 
 
 class Table:
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spark = warehouse.spark
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, before_publishing: Callable[[TableSpec], None]):
+        self.spark = spark
+        self.path = path
         self.spec = spec
-        self.path = f"{warehouse.path}/{spec.layer}/{spec.name}"
-        self._before_publishing = warehouse.before_publishing
-        self._versions = Folder(self.spark, f"{self.path}/versions")
+        self._before_publishing = before_publishing
+        self._versions = Versions(spark, path)
 
     def version(self) -> int:
         """How many updates the table has taken; 0 if it doesn't exist."""
-        names = (name.removesuffix(".json") for name in self._versions.names())
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        return self._versions.latest().number
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def has_applied(self, run: Run) -> bool:
-        return self._current().includes(run)
+        return self._versions.latest().includes(run)
 
     def last_step(self, run_name: str) -> int | None:
-        return self._current().runs.get(run_name)
+        return self._versions.latest().runs.get(run_name)
 
     def description(self) -> str:
         """The stored description. Those of the columns are the `comment`s of the schema."""
-        return self._existing().description
+        return self._existing().spec["description"]
 
     def read(self, since: datetime.date | None = None) -> DataFrame:
         """The current rows, or only those dated on or after `since`. Later updates don't affect the result."""
         current = self._existing()
         if since is None:
             return self._scan(current.folders, current.columns)
-        recent = {folder: day for folder, day in current.folders.items() if day >= since.isoformat()}
+        recent = {folder: dates for folder, dates in current.folders.items() if dates.last >= since.isoformat()}
         return self._scan(recent, current.columns).where(F.col(self.spec.date_column) >= day_literal(since))
 
     def read_before(self, run: Run) -> DataFrame | None:
@@ -117,34 +92,45 @@ class Table:
         A job that updates several tables reads its state this way. It can then be repeated after
         a crash, no matter which of the tables had already taken the update.
         """
-        version = self._current()
-        while version.includes(run):
-            version = self._numbered(version.number - 1)
+        version = self._versions.before(run)
         return self._scan(version.folders, version.columns) if version.number else None
 
+    def read_after(self, run: Run) -> DataFrame:
+        """The rows as `run` left them, whatever updates have followed."""
+        version = self._versions.numbered(self._versions.before(run).number + 1)
+        return self._scan(version.folders, version.columns)
+
+    def least_date(self) -> datetime.date | None:
+        return min(self._noted_dates(), default=None)
+
     def greatest_date(self) -> datetime.date | None:
-        """The greatest stored date. Writes note it, so at most the last month is scanned."""
-        last_day = max(self._existing().folders.values(), default="")
-        if not last_day:
-            return None
-        noted = datetime.date.fromisoformat(last_day)
-        if not self.spec.by_month:
-            return noted
-        return self.read(since=noted.replace(day=1)).agg(F.max(self.spec.date_column)).first()[0]
+        """The greatest stored date. Writes note it, so no file is scanned."""
+        return max(self._noted_dates(), default=None)
 
     def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
         """Replace all rows and the schema. `rows` may be computed from the table itself."""
-        current = self._current()
+        current = self._versions.latest()
         if not current.includes(run):
             self._publish(replace(current, dropped_columns=[]), rows.schema, self._write(rows), run)
 
+    def overwrite_months(self, rows: DataFrame, run: Run | None = None) -> None:
+        """In a table stored `by_month`, replace the months in which `rows` lie. Undated rows are one more month."""
+        if not self.spec.by_month:
+            raise ValueError(f"{self.spec.name} is not stored by month")
+        current = self._existing()
+        if not current.includes(run):
+            added = self._write(_conformed(rows, current.columns))
+            months = {dates.first[:7] for dates in added.values()}
+            kept = {folder: dates for folder, dates in current.folders.items() if dates.first[:7] not in months}
+            self._publish(current, current.columns, kept | added, run)
+
     def append(self, rows: DataFrame, run: Run | None = None, sync_schema: bool = False) -> None:
         """Add rows and leave the stored ones as they are.
 
         Columns that the table lacks are ignored. With `sync_schema` the table takes on the
         layout of `rows` instead: new columns are null in old rows, absent ones disappear.
         """
-        current = self._current()
+        current = self._versions.latest()
         if current.includes(run):
             return
         if current.number and sync_schema:
@@ -176,9 +162,27 @@ class Table:
         """`merge` without the check, for rows that come from a grouping by `key`."""
         self._exchange(rows, key, run, lambda keys: keys)
 
-    def replace_groups(self, rows: DataFrame, key: Sequence[str], run: Run | None = None) -> None:
-        """Put `rows` in the place of all stored rows that share a key with one of them."""
-        self._exchange(rows, key, run, lambda keys: keys.distinct())
+    def restate(self, keys: DataFrame, rows: DataFrame, run: Run | None = None) -> None:
+        """Upsert whole groups: `rows` take the place of all stored rows that agree with one of the distinct `keys`."""
+        current = self._existing()
+        if current.includes(run):
+            return
+        others = without_keys(self._scan(current.folders, current.columns), keys)
+        kept, added = side_by_side(
+            self.spark, lambda: self._write(others), lambda: self._write(_conformed(rows, current.columns))
+        )
+        self._publish(current, current.columns, kept | added, run)
+
+    def compact(self) -> None:
+        """Rewrite the table in few, evenly sized files, as is due after many small appends."""
+        self.overwrite(self.read() if self.spec.by_month else self.read().hint("rebalance"))
+
+    def unused_folders(self, versions_to_keep: int = 2) -> list[str]:
+        """The data folders that none of the latest versions needs. They may be deleted while no job is running."""
+        numbers = range(self._existing().number, 0, -1)[: max(versions_to_keep, 1)]
+        used = {folder.partition("/")[0] for number in numbers for folder in self._versions.numbered(number).folders}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in sorted(Folder(self.spark, data).names()) if name not in used]
 
     def _exchange(
         self, rows: DataFrame, key: Sequence[str], run: Run | None, keys_to_drop: Callable[[DataFrame], DataFrame]
@@ -188,7 +192,7 @@ class Table:
         The keys are read back from the new files. So `rows` are computed once, and Spark knows
         from the files' size whether it can broadcast the keys instead of shuffling the table.
         """
-        current = self._current()
+        current = self._versions.latest()
         if current.includes(run):
             return
         if current.number:
@@ -196,15 +200,16 @@ class Table:
         added = self._write(rows)
         keys = keys_to_drop(self._scan(added, rows.schema).select(*key))
 
-        touched = current.folders if added else {}
-        if self.spec.by_month and self.spec.date_column in key:
-            touched = {folder: month_end for folder, month_end in touched.items() if month_end in added.values()}
-        folders = {folder: day for folder, day in current.folders.items() if folder not in touched}
+        def may_match(stored: Dates) -> bool:
+            return any(self.spec.date_column not in key or stored.overlap(dates) for dates in added.values())
+
+        touched = {folder: dates for folder, dates in current.folders.items() if may_match(dates)}
+        folders = {folder: dates for folder, dates in current.folders.items() if folder not in touched}
         if touched:
             folders |= self._write(without_keys(self._scan(touched, current.columns), keys))
         self._publish(current, rows.schema, folders | added, run)
 
-    def _synced(self, current: _Version, layout: StructType) -> _Version:
+    def _synced(self, current: Version, layout: StructType) -> Version:
         """The version adapted to a new layout.
 
         Parquet is read by column name, so adding or dropping a column rewrites nothing. Only a
@@ -220,90 +225,70 @@ class Table:
         return replace(current, folders=self._write(_conformed(old_rows, layout)), dropped_columns=[])
 
     def _write(self, rows: DataFrame) -> Folders:
-        """Write rows to a new folder that no version lists yet."""
-        name, spec = uuid.uuid4().hex, self.spec
-        path = f"{self.path}/data/{name}"
-        # A window leaves its rows in this order already, in which case Spark skips the sort.
-        order = [F.asc_nulls_last(column) if column == spec.date_column else F.asc(column) for column in spec.sort_by]
+        """Write rows to a new folder that no version lists yet, and note their dates on the way."""
+        name, spec, written = uuid.uuid4().hex, self.spec, Observation()
+        path, months = f"{self.path}/data/{name}", [_MONTH] if spec.by_month else []
+        day = F.col(spec.date_column) if spec.date_column else day_literal(None)
         if spec.by_month:
             # Rebalancing splits a hot month over many files and keeps a quiet one in a single file.
-            rows = rows.withColumn(_MONTH, F.last_day(spec.date_column)).hint("rebalance", _MONTH)
-            rows.sortWithinPartitions(_MONTH, *order).write.partitionBy(_MONTH).parquet(path)
-            months = (entry.partition("=")[2] for entry in Folder(self.spark, path).names() if "=" in entry)
-            return {f"{name}/{_MONTH}={month}": month if month[0].isdigit() else "" for month in months}
-
-        written = Observation()
-        last_day = F.max(spec.date_column or F.lit(None)).cast("string")
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        rows.observe(written, F.count("*").alias("rows"), last_day.alias("last_day")).write.parquet(path)
-        figures = written.get
-        return {name: figures["last_day"] or ""} if figures["rows"] else {}
+            rows = rows.withColumn(_MONTH, F.last_day(day)).hint("rebalance", _MONTH)
+        rows = rows.observe(
+            written,
+            F.coalesce(F.min(day).cast("string"), F.lit("")).alias("first"),
+            F.coalesce(F.max(day).cast("string"), F.lit("")).alias("last"),
+            (F.count("*") > F.count(day)).alias("undated"),
+        )
+        # A window leaves its rows in this order already, in which case Spark skips the sort.
+        order = [F.asc_nulls_last(column) if column == spec.date_column else F.asc(column) for column in spec.sort_by]
+        rows = rows.sortWithinPartitions(*months, *order) if months or order else rows
+        parquet_writer(rows).partitionBy(*months).save(path)
+
+        dates = Dates(**written.get)
+        if not spec.by_month:
+            return {name: dates} if any(dates) else {}
+        entries = (entry for entry in Folder(self.spark, path).names() if entry.startswith(_MONTH))
+        return {f"{name}/{entry}": _within_month(dates, entry.partition("=")[2]) for entry in entries}
 
     def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
             return constant_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
-    def _publish(self, current: _Version, schema: StructType, folders: Folders, run: Run | None) -> None:
+    def _publish(self, current: Version, schema: StructType, folders: Folders, run: Run | None) -> None:
         self._before_publishing(self.spec)
-        notes = self.spec.column_notes
+        notes = {name: {"comment": note} for name, note in self.spec.column_notes.items()}
         described = [
-            StructField(column.name, column.dataType, True, {"comment": notes[column.name]})
-            if column.name in notes
-            else StructField(column.name, column.dataType, True, column.metadata)
+            StructField(column.name, column.dataType, metadata=notes.get(column.name, column.metadata))
             for column in schema
         ]
         following = replace(
             current,
             number=current.number + 1,
-            description=self.spec.description,
+            spec=asdict(self.spec),
             schema=StructType(described).jsonValue(),
             folders=folders,
             runs=current.runs | ({run.name: run.step} if run else {}),
         )
-        self._versions.create_once(f"{following.number:08d}.json", json.dumps(asdict(following), indent=1))
-
-    def _numbered(self, number: int) -> _Version:
-        return _Version(**json.loads(self._versions.read_text(f"{number:08d}.json"))) if number else _Version()
+        self._versions.add(following)
 
-    def _current(self) -> _Version:
-        return self._numbered(self.version())
+    def _noted_dates(self) -> list[datetime.date]:
+        ranges = self._existing().folders.values()
+        return [datetime.date.fromisoformat(day) for dates in ranges for day in (dates.first, dates.last) if day]
 
-    def _existing(self) -> _Version:
-        current = self._current()
+    def _existing(self) -> Version:
+        current = self._versions.latest()
         if not current.number:
             raise FileNotFoundError(f"table {self.spec.layer}.{self.spec.name} has not been built in {self.path}")
         return current
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    if rows.dtypes == [(column.name, column.dataType.simpleString()) for column in schema]:
-        return rows
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
-
-
-class Warehouse:
-    """A folder of tables, each stored as `<layer>/<name>`. Without a path, a new one in the shared folder.
+def _within_month(dates: Dates, month_end: str) -> Dates:
+    """The part of a write's dates that went to one month's folder, or to that of the undated rows."""
+    if not month_end[0].isdigit():
+        return Dates("", "", undated=True)
+    return Dates(max(dates.first, f"{month_end[:7]}-01"), min(dates.last, month_end), undated=False)
 
-    `before_publishing` is called when a table's new files are complete. If it raises, the update
-    is abandoned and readers never see it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None = None,
-        before_publishing: Callable[[TableSpec], None] = lambda spec: None,
-    ):
-        self.spark = spark
-        self.path = path or new_shared_folder(spark, "warehouse")
-        self.before_publishing = before_publishing
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self, spec)
-
-    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace a table by `rows`, and return them as stored."""
-        table = self.table(spec)
-        table.overwrite(rows)
-        return table.read()
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    wanted = [(column.name, column.dataType.simpleString()) for column in schema]
+    return rows if rows.dtypes == wanted else rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in wanted))

@@ -8,21 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.ordering import ORDER_SEQUENCE
-from tallyhouse.loads import customers, growth, ledgers
+from tallyhouse.loads import customers, everything, growth, ledgers
 from tallyhouse.models.customers import LIFETIME_TOTALS
 from tallyhouse.models.orders import CLEAN_COLUMNS
-from tallyhouse.sources.readers import read_deliveries, read_raw_orders, read_revisions
+from tallyhouse.sources.readers import deliveries_of, read_delivered_orders, read_raw_orders, read_revisions
 from tallyhouse.sources.schema import REVISION_SCHEMA
 from tallyhouse.storage import Warehouse
-from tallyhouse.streaming import state
+from tallyhouse.streaming import partner_days, revisions, spells
 from tallyhouse.streaming.stream import Stream, in_halves
 
 _ORDER = (*ORDER_SEQUENCE, "customer_id", "campaign_name", "order_total")
 _INCENTIVES = ("platform_commission", "discount", "cashback_gained")
 _SHARES = ("platform_discount_share", "platform_cashback_share", "merchant_discount_share", "merchant_cashback_share")
 
-ORDERS_CLEAN = Stream("orders_clean", state.append_orders)
-ORDER_VERSIONS = Stream("order_versions", state.keep_current_versions, schema=REVISION_SCHEMA)
+WAREHOUSE = Stream("warehouse", everything.carry_all_tables)
+ORDERS_CLEAN = Stream("orders_clean", everything.append_orders)
+ORDER_VERSIONS = Stream("order_versions", revisions.keep_current_versions, schema=REVISION_SCHEMA)
 CUSTOMER_SNAPSHOT = Stream(
     "customer_snapshot",
     customers.carry_customer_snapshot,
@@ -30,12 +31,13 @@ CUSTOMER_SNAPSHOT = Stream(
 )
 CAMPAIGN_LEDGER = Stream("campaign_ledger", ledgers.carry_campaign_ledger, (*_ORDER, *_INCENTIVES))
 GROWTH_MONTHLY = Stream("growth_monthly", growth.carry_growth, (*_ORDER, *_SHARES, "platform_commission"))
-PARTNER_DAYS = Stream("partner_days", state.close_partner_days)
-CUSTOMER_SPELLS = Stream("customer_spells", state.extend_spells, _ORDER)
+PARTNER_DAYS = Stream("partner_days", partner_days.close_partner_days)
+CUSTOMER_SPELLS = Stream("customer_spells", spells.extend_spells, _ORDER)
 
 STREAMS = {
     stream.name: stream
     for stream in (
+        WAREHOUSE,
         ORDERS_CLEAN,
         ORDER_VERSIONS,
         CUSTOMER_SNAPSHOT,
@@ -53,14 +55,15 @@ def _replay_orders(stream: Stream, spark: SparkSession, data_dir: str) -> Wareho
 
 def stream_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table, with each record appended exactly once as it lands."""
-    return _replay_orders(ORDERS_CLEAN, spark, data_dir).table(state.ORDERS_CLEAN).read().select(*CLEAN_COLUMNS)
+    return _replay_orders(ORDERS_CLEAN, spark, data_dir).table(everything.ORDERS_CLEAN).read().select(*CLEAN_COLUMNS)
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every revised order, and how many distinct versions it has had."""
     warehouse = ORDER_VERSIONS.replay(Warehouse(spark), in_halves(read_revisions(spark, data_dir)))
     details = ("order_date", "customer_id", "partner_id", "order_total", "cashback_remaining")
-    return warehouse.table(state.CURRENT_VERSIONS).read().select("order_id", "index_id", "revised_at", "versions", *details)
+    current = warehouse.table(revisions.CURRENT_VERSIONS).read()
+    return current.select("order_id", "index_id", "revised_at", "versions", *details)
 
 
 def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +88,13 @@ def stream_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's daily sales, closed and open, from one batch per delivery. Orders may be seven days late."""
-    batches = (delivery.own_records().drop("load_no") for delivery in read_deliveries(spark, data_dir))
+    records = read_delivered_orders(spark, data_dir)
+    batches = (delivery.own(records).drop("load_no") for delivery in deliveries_of(records))
     warehouse = PARTNER_DAYS.replay(Warehouse(spark), batches)
-    return warehouse.table(state.CLOSED_DAYS).read().unionByName(warehouse.table(state.OPEN_DAYS).read())
+    return warehouse.table(partner_days.CLOSED_DAYS).read().unionByName(warehouse.table(partner_days.OPEN_DAYS).read())
 
 
 def stream_customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of activity; one ends after more than 30 days without an order."""
-    spells = _replay_orders(CUSTOMER_SPELLS, spark, data_dir).table(state.SPELLS).read()
-    return spells.select("customer_id", "spell_start", "spell_end", "total_orders", "revenue", "opening_campaign")
+    stored = _replay_orders(CUSTOMER_SPELLS, spark, data_dir).table(spells.SPELLS).read()
+    return stored.select("customer_id", "spell_start", "spell_end", "total_orders", "revenue", "opening_campaign")

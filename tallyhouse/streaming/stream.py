@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.loads.load import Load, Loader
-from tallyhouse.models.orders import clean_orders
+from tallyhouse.models.orders import clean_orders, source_columns_for
 from tallyhouse.sources.readers import spread_out
 from tallyhouse.sources.schema import SOURCE_SCHEMA
 from tallyhouse.storage import Run, Scratch, Warehouse
@@ -57,7 +57,8 @@ class Stream:
         """Backfill a new warehouse: land each batch of stored records, run the stream over it, and stop."""
         with Scratch(warehouse.spark) as scratch:
             for records in batches:
-                spread_out(records).write.mode("append").parquet(scratch.path)
+                needed = spread_out(records).select(*source_columns_for(self.columns))
+                needed.write.mode("append").parquet(scratch.path)
                 self.start(warehouse, scratch.path).awaitTermination()
         return warehouse
 

@@ -15,7 +15,8 @@ from tests.samples import as_line, as_text, day, frame, odd_orders, order, rows_
 
 
 def upload(folder, lines: list[str | None]) -> str:
-    rows = [{"file_name": "a.csv", "line_no": number, "line": line} for number, line in enumerate(["header", *lines], 1)]
+    numbered = enumerate(["header", *lines], start=1)
+    rows = [{"file_name": "a.csv", "line_no": number, "line": line} for number, line in numbered]
     return write_table(folder, "order_files", rows + rows[:3], FILE_LINE_SCHEMA)
 
 
@@ -43,7 +44,8 @@ def test_lines_that_do_not_fit_are_quarantined_and_a_second_ingest_adds_nothing(
     for _ in range(2):
         ingested = files.order_files_ingest(spark, data_dir, warehouse.path)
         assert [status for _, status in rows_of(ingested, "line_no", "status")] == expected
-    assert [line for _, line in rows_of(warehouse.table(files.REJECTED_LINES).read(), "line_no", "line")] == bad_shape + bad_value
+    rejected = rows_of(warehouse.table(files.REJECTED_LINES).read(), "line_no", "line")
+    assert [line for _, line in rejected] == bad_shape + bad_value
     assert ingested.where("status != 'loaded' and index_id is not null").isEmpty()
 
 

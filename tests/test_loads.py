@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import sql
-from tallyhouse.loads import customers, growth, ledgers, orders
-from tallyhouse.loads.load import Load
+from tallyhouse import cli, sql
+from tallyhouse.loads import customers, everything, growth, ledgers, orders
+from tallyhouse.loads.load import CARRIED, Load, read_loads, take_deliveries
+from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.orders import clean_orders
 from tallyhouse.sources.schema import DELIVERED_SCHEMA, REVISION_SCHEMA, SOURCE_SCHEMA
 from tallyhouse.storage import Run, Warehouse
-from tallyhouse.streaming import jobs, state
+from tallyhouse.streaming import jobs, partner_days, spells
+from tallyhouse.streaming.revisions import CURRENT_VERSIONS
 from tests.comparison import connect, differences
 from tests.samples import day, frame, odd_orders, odd_revisions, order, rows_of, write_table
 
@@ -64,6 +67,26 @@ def test_repeating_loads_changes_nothing(warehouse, load, loaders, spec):
     assert states[0] and states[0] == states[1]
 
 
+def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, warehouse):
+    first, *later = read_loads(spark, odd_dir)
+    with pytest.raises(OSError):
+        everything.carry_all_tables(crashing_once(warehouse, customers.CUSTOMER_SNAPSHOT), first)
+    assert later and cli.main(["load", "--source", odd_dir, "--warehouse", warehouse.path]) == 0
+
+    connection = connect(odd_dir)
+    for model in MODELS:
+        statement = sql.statement("growth_monthly_carry" if model.name == "growth_monthly" else model.name)
+        stored = warehouse.table(replace(model.spec, layer=CARRIED)).read()
+        assert differences(connection, stored.select(*connection.sql(statement).columns), statement) == "", model.name
+
+
+def test_a_history_started_late_is_rebuilt_from_the_states_that_each_load_left(spark, source, warehouse):
+    data_dir = source([order("2024-02-10"), order("2024-01-10", customer_id=2, gmv=1, load_no=2)])
+    take_deliveries(spark, data_dir, warehouse.path, customers.carry_customer_snapshot, growth.carry_growth)
+    for job in (customers.customer_tier_history, growth.growth_monthly_restatements):
+        assert differences(connect(data_dir), job(spark, data_dir, warehouse.path), sql.statement(job.__name__)) == ""
+
+
 def test_customers_without_new_orders_keep_their_ledger_rows(warehouse, load):
     ledgers.carry_customer_ledger(warehouse, load(1, order(), order(customer_id=2)))
     before = rows_of(warehouse.table(ledgers.CUSTOMER_LEDGER).read().where("customer_id = 2"))
@@ -88,7 +111,8 @@ def test_growth_survives_a_crash_between_its_two_tables(warehouse, load, lost):
         growth.carry_growth(crashing_once(warehouse, lost), earlier_order)
     for batch in (earlier_order, load(3, order("2024-01-20"))):
         growth.carry_growth(warehouse, batch)
-    months = rows_of(warehouse.table(growth.GROWTH_MONTHLY).read(), "month", "active_customers", "new_customers", "total_orders")
+    stored = warehouse.table(growth.GROWTH_MONTHLY).read()
+    months = rows_of(stored, "month", "active_customers", "new_customers", "total_orders")
     assert months == [(day("2024-01-01"), 1, 1, 2), (day("2024-02-01"), 1, 0, 1)]
 
 
@@ -98,7 +122,8 @@ def test_revisions_apply_once_and_never_go_back(spark, warehouse):
         versions = [order(index_id=100 * hour + (key or 0), order_id=key, revised_at=revised_at) for key in order_ids]
         return clean_orders(frame(spark, versions, REVISION_SCHEMA))
 
-    orders.store_revisable_orders(warehouse, clean_orders(frame(spark, [order(index_id=key, order_id=key) for key in (1, 2)])))
+    records = frame(spark, [order(index_id=key, order_id=key) for key in (1, 2)])
+    orders.store_revisable_orders(warehouse, clean_orders(records))
     for batch in (revisions(9, 2, 3, None, None), revisions(9, 2, 3, None), revisions(8, 2)):
         orders.apply_revisions(warehouse, batch)
     stored = rows_of(warehouse.table(orders.REVISED_ORDERS).read(), "order_id", "action", "index_id")
@@ -109,12 +134,12 @@ def test_revisions_apply_once_and_never_go_back(spark, warehouse):
 @pytest.mark.parametrize(
     ("stream", "spec", "statement"),
     [
-        (jobs.ORDERS_CLEAN, state.ORDERS_CLEAN, "stream_orders_clean"),
-        (jobs.ORDER_VERSIONS, state.CURRENT_VERSIONS, "stream_orders_upsert"),
+        (jobs.ORDERS_CLEAN, everything.ORDERS_CLEAN, "stream_orders_clean"),
+        (jobs.ORDER_VERSIONS, CURRENT_VERSIONS, "stream_orders_upsert"),
         (jobs.CUSTOMER_SNAPSHOT, customers.CUSTOMER_SNAPSHOT, "stream_customer_snapshot"),
         (jobs.CAMPAIGN_LEDGER, ledgers.CAMPAIGN_LEDGER, "stream_campaign_ledger"),
         (jobs.GROWTH_MONTHLY, growth.GROWTH_MONTHLY, "stream_growth_monthly"),
-        (jobs.CUSTOMER_SPELLS, state.SPELLS, "stream_customer_spells"),
+        (jobs.CUSTOMER_SPELLS, spells.SPELLS, "stream_customer_spells"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -142,7 +167,7 @@ def test_a_stream_that_crashes_midway_loses_and_repeats_nothing(warehouse, tmp_p
 
 def test_a_batch_that_was_stored_but_not_confirmed_is_not_stored_again(warehouse, tmp_path):
     def store_then_crash(target, batch):
-        state.append_orders(target, batch)
+        everything.append_orders(target, batch)
         raise OSError("made to fail")
 
     landing = tmp_path / "landing"
@@ -151,26 +176,28 @@ def test_a_batch_that_was_stored_but_not_confirmed_is_not_stored_again(warehouse
     with pytest.raises(StreamingQueryException):
         jobs.Stream(jobs.ORDERS_CLEAN.name, store_then_crash).start(warehouse, str(landing)).awaitTermination()
     jobs.ORDERS_CLEAN.start(warehouse, str(landing)).awaitTermination()
-    assert warehouse.table(state.ORDERS_CLEAN).read().count() == 1
+    assert warehouse.table(everything.ORDERS_CLEAN).read().count() == 1
 
 
 def test_a_closed_day_leaves_the_state_and_its_late_orders_are_diverted(warehouse, load):
     def stored(spec, *columns):
         return rows_of(warehouse.table(spec).read(), *columns)
 
-    state.close_partner_days(warehouse, load(1, order("2024-01-02"), order("2024-01-03"), order("2024-01-10")))
+    partner_days.close_partner_days(warehouse, load(1, order("2024-01-02"), order("2024-01-03"), order("2024-01-10")))
     second = load(2, order("2024-01-02"), order("2024-01-03"), order(None), order("2024-01-11"))
     with pytest.raises(OSError):
-        state.close_partner_days(crashing_once(warehouse, state.CLOSED_DAYS), second)
-    state.close_partner_days(warehouse, second)
-    assert stored(state.CLOSED_DAYS, "order_date", "total_orders") == [(day("2024-01-02"), 1), (day("2024-01-03"), 2)]
-    assert stored(state.OPEN_DAYS, "order_date") == [(day("2024-01-10"),), (day("2024-01-11"),)]
-    assert stored(state.DIVERTED_ORDERS, "order_date") == [(day("2024-01-02"),), (None,)]
+        partner_days.close_partner_days(crashing_once(warehouse, partner_days.CLOSED_DAYS), second)
+    partner_days.close_partner_days(warehouse, second)
+    closed = stored(partner_days.CLOSED_DAYS, "order_date", "total_orders")
+    assert closed == [(day("2024-01-02"), 1), (day("2024-01-03"), 2)]
+    assert stored(partner_days.OPEN_DAYS, "order_date") == [(day("2024-01-10"),), (day("2024-01-11"),)]
+    assert stored(partner_days.DIVERTED_ORDERS, "order_date") == [(day("2024-01-02"),), (None,)]
 
 
 def test_a_late_order_joins_two_spells(warehouse, load):
-    table = warehouse.table(state.SPELLS)
-    state.extend_spells(warehouse, load(1, order("2024-01-01"), order("2024-03-01")))
+    table = warehouse.table(spells.SPELLS)
+    spells.extend_spells(warehouse, load(1, order("2024-01-01"), order("2024-03-01")))
     assert table.read().count() == 2
-    state.extend_spells(warehouse, load(2, order("2024-01-31")))
-    assert rows_of(table.read(), "spell_start", "spell_end", "total_orders") == [(day("2024-01-01"), day("2024-03-01"), 3)]
+    spells.extend_spells(warehouse, load(2, order("2024-01-31")))
+    joined = rows_of(table.read(), "spell_start", "spell_end", "total_orders")
+    assert joined == [(day("2024-01-01"), day("2024-03-01"), 3)]

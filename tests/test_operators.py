@@ -38,6 +38,7 @@ def test_running_columns_equal_plain_windows(spark, seed):
     assert find_hot_keys(orders, "customer_id", ORDER_SEQUENCE)
     so_far = Window.partitionBy("customer_id").orderBy(*ascending(ORDER_SEQUENCE))
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     same_day = whole.partitionBy("customer_id", "order_date")
     pairs = [
         (running.running_sum("discount"), F.sum("discount").over(so_far)),
@@ -46,7 +47,7 @@ def test_running_columns_equal_plain_windows(spark, seed):
         (running.overall_max("order_date"), F.max("order_date").over(whole)),
         (running.first_value("zone"), F.first("zone").over(so_far)),
         (running.last_known("zone"), F.last("zone", True).over(so_far)),
-        (running.last_known("zone", True), F.last("zone", True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))),
+        (running.last_known("zone", True), F.last("zone", True).over(before)),
         (running.last_of_day("zone", "order_date"), F.last("zone").over(same_day)),
     ]
     sliced, plain = ({f"column_{place}": pair[side] for place, pair in enumerate(pairs)} for side in (0, 1))
@@ -58,7 +59,8 @@ def test_running_columns_equal_plain_windows(spark, seed):
 def test_ranks_and_tiers_follow_their_definition(spark, count):
     draw = random.Random(count)
     choices = [None, 0, 0, -1, 10**15, -(10**15)]
-    cents = list(range(count)) if count <= 11 else [draw.choice([*choices, *draw.sample(range(9000), 6)]) for _ in range(count)]
+    scattered = [draw.choice([*choices, *draw.sample(range(9000), 6)]) for _ in range(count)]
+    cents = list(range(count)) if count <= 11 else scattered
     amounts = [(number, None if value is None else Decimal(value) / 100) for number, value in enumerate(cents)]
     rows = constant_rows(spark, amounts, "id int, amount decimal(28,2)")
 
@@ -72,8 +74,10 @@ def test_ranks_and_tiers_follow_their_definition(spark, count):
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(f"chain {number}", f"chain {number + 1}") for number in range(200)]
     star = [("hub", f"spoke {number}") for number in range(200)]
-    links = constant_rows(spark, [*chain, *star, ("a", "b"), ("b", "a"), ("alone", "alone")], "left string, right string")
-    components = connected_components(links).groupBy("component").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    others = [("a", "b"), ("b", "a"), ("alone", "alone")]
+    links = constant_rows(spark, chain + star + others, "left string, right string")
+    members = connected_components(links).groupBy("component")
+    components = members.agg(F.count("*").alias("size"), F.min("node").alias("least"))
     assert rows_of(components, "least", "size") == [("a", 2), ("chain 0", 201), ("hub", 201)]
 
 

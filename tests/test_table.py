@@ -17,7 +17,8 @@ SPEC = TableSpec("layer", "things", "Things by day.", "day", column_notes={"id":
 @pytest.fixture
 def things(spark):
     def frame(*rows):
-        return constant_rows(spark, [(key, day(date), value) for key, date, value in rows], "id int, day date, value int")
+        dated = [(key, day(date), value) for key, date, value in rows]
+        return constant_rows(spark, dated, "id int, day date, value int")
 
     return frame
 
@@ -58,6 +59,7 @@ def test_a_run_is_taken_once_and_the_state_before_it_stays_readable(warehouse, t
         table.append(things((step, None, 0)), Run("load", step))
     assert rows_of(table.read(), "id") == [(-1,), (0,), (1,)]
     assert rows_of(table.read_before(Run("load", 0)), "id") == [(-1,)]
+    assert rows_of(table.read_after(Run("load", 0)), "id") == [(-1,), (0,)]
     assert table.read_before(Run("load", -1)) is None
 
 
@@ -88,15 +90,50 @@ def test_merge_refuses_two_rows_for_one_key(warehouse, things):
     assert rows_of(table.read(), "value") == [(1,)]
 
 
-def test_replacing_groups_rewrites_only_the_months_they_are_in(warehouse, things):
+def test_an_upsert_on_the_date_rewrites_only_the_months_it_touches(warehouse, things):
     table = warehouse.table(replace(SPEC, by_month=True))
     table.overwrite(things((1, "2024-01-05", 1), (1, "2024-02-05", 1), (1, "2024-02-05", 2), (2, "2024-02-05", 1)))
     january = {path for path in table.read().inputFiles() if "2024-01" in path}
-    table.replace_groups(things((1, "2024-02-05", 9), (1, None, 9)), ["id", "day"])
+    table.upsert(things((1, "2024-02-05", 9), (1, None, 9)), ["id", "day"])
     assert rows_of(table.read(), "id", "value") == [(1, 1), (1, 9), (1, 9), (2, 1)]
     assert january and january <= set(table.read().inputFiles())
 
 
+def test_a_merge_of_later_days_rewrites_nothing_but_still_matches_undated_rows(warehouse, things):
+    table = warehouse.table(SPEC)
+    table.overwrite(things((1, "2024-01-05", 1), (1, None, 1)))
+    stored_files = set(table.read().inputFiles())
+    table.merge(things((1, "2024-01-06", 2)), ["id", "day"])
+    assert stored_files < set(table.read().inputFiles())
+    table.merge(things((1, None, 3)), ["id", "day"])
+    assert rows_of(table.read(), "day", "value") == [(day("2024-01-05"), 1), (day("2024-01-06"), 2), (None, 3)]
+
+
+def test_overwriting_months_replaces_each_of_them_whole(warehouse, things):
+    table = warehouse.table(replace(SPEC, by_month=True))
+    table.overwrite(things((1, "2024-01-05", 0), (2, "2024-02-25", 0), (3, None, 0)))
+    table.overwrite_months(things((4, "2024-02-03", 0), (5, None, 0)))
+    assert rows_of(table.read(), "id") == [(1,), (4,), (5,)]
+    assert (table.least_date(), table.greatest_date()) == (day("2024-01-05"), day("2024-02-03"))
+
+
+def test_restating_replaces_whole_groups_and_can_empty_them(spark, warehouse, things):
+    table = warehouse.table(SPEC)
+    table.overwrite(things((1, None, 1), (1, None, 2), (2, None, 3), (3, None, 4), (None, None, 5)))
+    table.restate(constant_rows(spark, [(1,), (2,), (None,)], "id int"), things((1, None, 6), (None, None, 7)))
+    assert rows_of(table.read(), "id", "value") == [(1, 6), (3, 4), (None, 7)]
+
+
+def test_compacting_keeps_rows_and_runs_and_frees_the_small_folders(warehouse, things):
+    for step in range(3):
+        warehouse.table(SPEC).append(things((step, "2024-01-05", 0)), Run("load", step))
+    (table,) = warehouse.stored_tables()
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and rows_of(table.read(), "id") == [(0,), (1,), (2,)]
+    assert table.has_applied(Run("load", 2)) and table.greatest_date() == day("2024-01-05")
+    assert table.unused_folders() == [] and len(table.unused_folders(versions_to_keep=1)) == 3
+
+
 def test_appending_ignores_new_columns_unless_the_schema_is_synced(warehouse, things):
     table = warehouse.table(SPEC)
     table.append(things((1, None, 1)))

@@ -6,10 +6,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse import cli
 from tallyhouse.models import catalog
 from tallyhouse.models.catalog import MODELS
 from tallyhouse.plans import by_mark, tables
@@ -51,7 +49,8 @@ def brute_force_runs(records: list[dict]) -> list[tuple]:
         days = {(row["promo_name"], row["date"]) for row in taken("campaign_ledger", clean)}
         update("campaign_ledger", [{"date": date} for name, date in days if name not in (None, "NO PROMO")])
         in_time = sorted(taken("customer_snapshot", ledger), key=lambda row: row["date"] or datetime.date.max)
-        snapshot = update("customer_snapshot", list({row["customer_id"]: row for row in in_time}.values()), "customer_id")
+        latest = {row["customer_id"]: row for row in in_time}
+        snapshot = update("customer_snapshot", list(latest.values()), "customer_id")
         update("customer_tiers", taken("customer_tiers", snapshot), "customer_id")
         months = {row["date"] and row["date"].replace(day=1) for row in facts}
         if "growth_monthly" in stored:
@@ -125,20 +124,21 @@ def test_an_unknown_layer_is_rejected(spark, odd_dir):
         warehouse_layer_run(spark, odd_dir, "stageing")
 
 
-class TestBuiltWarehouse:
-    @pytest.fixture(scope="class")
-    def built(self, spark, odd_dir, tmp_path_factory):
-        warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-        warehouse_build(spark, odd_dir, warehouse.path)
-        return warehouse
+@pytest.fixture(scope="module")
+def built(spark, odd_dir, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
+    warehouse_build(spark, odd_dir, warehouse.path)
+    return warehouse
+
 
+class TestBuiltWarehouse:
     def test_every_table_lies_in_its_layer(self, built):
         assert all(Path(built.path, model.spec.layer, model.name).is_dir() for model in MODELS)
 
     @pytest.mark.parametrize("model", [catalog.CUSTOMER_LEDGER, catalog.PARTNER_LEDGER, catalog.CAMPAIGN_LEDGER])
     def test_ledger_files_are_ordered(self, built, model):
         for path in Path(built.table(model.spec).path).rglob("*.parquet"):
-            rows = [tuple(row.values()) for row in pq.read_table(path, columns=model.spec.sort_by).to_pylist()]
+            rows = [tuple(row.values()) for row in pq.read_table(path, columns=list(model.spec.sort_by)).to_pylist()]
             keys = [[(value is not None, value) for value in row[:-1]] + [row[-1] or datetime.date.max] for row in rows]
             assert keys == sorted(keys)
 
@@ -163,23 +163,3 @@ def test_a_uniqueness_check_counts_repeated_values_but_not_nulls(spark, warehous
     report = check_table(warehouse, spec, unique=["customer_id", "index_id"], not_null=[])
     assert rows_of(report.results, "column_name", "failures") == [("customer_id", 1), ("index_id", 0)]
     assert report.offending_rows.count() == 3
-
-
-def test_the_command_line_runs_resumes_refreshes_and_tests(spark, source, warehouse, tmp_path, capsys):
-    amounts = dict.fromkeys(("cashback_gained", "cashback_redeemed", "discount", "platform_commission"), 1)
-    data_dir = source([order(**amounts)])
-    run = ["run", "--source", data_dir, "--warehouse", warehouse.path]
-
-    def cleaned_rows() -> int:
-        return warehouse.table(catalog.ORDERS_CLEAN.spec).read().count()
-
-    assert (cli.main(run), cleaned_rows()) == (0, 1)
-    assert (cli.main([*run, "--resume"]), cleaned_rows()) == (0, 1)
-    assert (cli.main([*run, "--layer", "staging"]), cleaned_rows()) == (0, 2)
-    assert (cli.main([*run, "--layer", "staging", "--full-refresh"]), cleaned_rows()) == (0, 1)
-    assert warehouse.table(catalog.CUSTOMER_TIERS.spec).version() == 1
-    assert cli.main(["test", "--warehouse", warehouse.path]) == 0
-
-    assert cli.main(["job", "cohort_retention", "--source", data_dir, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).agg(F.sum("cohort_size")).first()[0] == 1
-    assert cli.main(["list"]) == 0 and "cashback_wallet" in capsys.readouterr().out
