@@ -38,7 +38,9 @@ def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
         F.percentile_approx(to_cents("order_total"), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cents"),
         F.max("order_total").alias("max_total"),
     )
-    quantiles = (from_cents(F.get("cents", place)).cast(ORDER_TOTAL).alias(name) for place, name in enumerate(QUANTILES))
+    quantiles = (
+        from_cents(F.get("cents", place)).cast(ORDER_TOTAL).alias(name) for place, name in enumerate(QUANTILES)
+    )
     return groups.select("month", "cuisine", "records", "min_total", *quantiles, "max_total")
 
 

@@ -55,7 +55,9 @@ def promotion_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("customer", "partner")
     )
     orders = latest_copies(read_orders(spark, data_dir)).select(
-        *(sign.alias(name) for name, sign in signs.items()), known_platform_spend().alias("spend"), F.inline(F.array(*parties))
+        *(sign.alias(name) for name, sign in signs.items()),
+        known_platform_spend().alias("spend"),
+        F.inline(F.array(*parties)),
     )
     counts = orders.where(F.isnotnull("party_id")).groupBy("party_type", "party_id").agg(
         F.count("*").alias("orders"),
@@ -63,12 +65,11 @@ def promotion_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.count_if(name).alias(name) for name in signs),
     )
     counts = materialize(counts)
-    usual = counts.groupBy("party_type").agg(*((F.sum(name) / F.sum("orders")).alias(f"usual_{name}") for name in signs))
+    shares = ((F.sum(name) / F.sum("orders")).alias(f"usual_{name}") for name in signs)
+    usual = counts.groupBy("party_type").agg(*shares)
 
-    findings = (
-        F.struct(_evidence(F.col(name), F.col("orders"), F.col(f"usual_{name}")).alias("score"), F.lit(name).alias("sign"))
-        for name in signs
-    )
+    evidence = {name: _evidence(F.col(name), F.col("orders"), F.col(f"usual_{name}")) for name in signs}
+    findings = (F.struct(score.alias("score"), F.lit(name).alias("sign")) for name, score in evidence.items())
     # There are two rows of usual shares, one per type of party.
     judged = counts.join(F.broadcast(usual), "party_type").withColumn("strongest", F.array_max(F.array(*findings)))
     score = or_zero(F.col("strongest.score"))

@@ -67,7 +67,8 @@ def churn_scores(
     earlier, current = _examples(read_customer_histories(spark, data_dir), cutoff)
     features = _activity_features()
     model = regression.fit(earlier, F.col("churned"), features, regression.LOGISTIC)
-    scores = current.select("customer_id", "recency_days", "churned", model.predict(features).alias("churn_probability"))
+    probability = model.predict(features).alias("churn_probability")
+    scores = current.select("customer_id", "recency_days", "churned", probability)
     tested = metrics.probability_metrics(scores, "churned", "churn_probability")
     metrics.report(Warehouse(spark, warehouse_dir), "churn", tested)
     return scores
@@ -81,7 +82,8 @@ def customer_value_forecast(
     commission_per_order = F.greatest(F.col("cltv").cast("double") / F.col("orders"), F.lit(0.0))
     features = {**_activity_features(), "commission_per_order": F.log1p(commission_per_order)}
     model = regression.fit(earlier, F.greatest("actual_cltv", F.lit(0)), features, regression.POISSON)
-    forecast = current.select("customer_id", "recent_cltv", "actual_cltv", model.predict(features).alias("predicted_cltv"))
+    predicted = model.predict(features).alias("predicted_cltv")
+    forecast = current.select("customer_id", "recent_cltv", "actual_cltv", predicted)
     tested = metrics.forecast_metrics(forecast, "actual_cltv", "predicted_cltv", "recent_cltv")
     metrics.report(Warehouse(spark, warehouse_dir), "customer_value", tested)
     return forecast

@@ -42,7 +42,8 @@ def probability_metrics(rows: DataFrame, outcome: str, probability: str) -> Data
 
 def forecast_metrics(rows: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """One row: the totals, and the mean errors of the forecast beside those of a simple baseline."""
-    error, baseline_error = (F.col(name).cast("double") - F.col(actual).cast("double") for name in (predicted, baseline))
+    truth = F.col(actual).cast("double")
+    error, baseline_error = (F.col(name).cast("double") - truth for name in (predicted, baseline))
     return rows.agg(
         F.count("*").alias("rows"),
         F.sum(actual).cast("double").alias("actual_total"),

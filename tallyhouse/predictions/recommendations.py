@@ -20,6 +20,8 @@ from tallyhouse.storage import materialize
 CUTOFF = datetime.date(2024, 9, 30)
 RECOMMENDATIONS = 5
 
+_POSITIONS_PER_PAGE = 10_000
+
 
 def _charts(tried: DataFrame, customers: DataFrame) -> DataFrame:
     """Each store's `position` and `score` in each chart: one per home zone, and the platform's, which is null.
@@ -29,11 +31,20 @@ def _charts(tried: DataFrame, customers: DataFrame) -> DataFrame:
     local = tried.join(customers.where(F.isnotnull("chart")), "customer_id").select("chart", "store_name")
     counts = materialize(stack([local, tried.select("store_name")]).groupBy("chart", "store_name").count())
     along_chart = {"position": running_count("store_name"), "best": overall_max("count")}
-    charts = with_running_columns(counts.withColumn("rarity", -F.col("count")), "chart", ("rarity", "store_name"), along_chart)
+    counts = counts.withColumn("rarity", -F.col("count"))
+    charts = with_running_columns(counts, "chart", ("rarity", "store_name"), along_chart)
     score = F.isnotnull("chart").cast("int") + F.col("count") / F.col("best")
     return charts.select("chart", "position", "store_name", score.alias("score"))
 
 
+def _positions_to_look_at(customers: DataFrame) -> DataFrame:
+    """A row per customer and chart `position`, spread in pages because one account may have tried every store."""
+    last, first = F.col("tried") + RECOMMENDATIONS, F.col("first_of_page")
+    pages = customers.withColumn("first_of_page", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_PAGE))))
+    on_page = F.sequence(first, F.least(last, first + _POSITIONS_PER_PAGE - 1))
+    return pages.repartition("customer_id", first).select("customer_id", "chart", F.explode(on_page).alias("position"))
+
+
 def store_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """For each customer known at the cutoff, the five best stores that they hadn't tried by then.
 
@@ -46,7 +57,7 @@ def store_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime.d
     customers, tried = materialize(customers), visits.drop("zone")
     charts = materialize(_charts(tried, customers))
 
-    wanted = customers.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("tried") + RECOMMENDATIONS)))
+    wanted = _positions_to_look_at(customers)
     local = wanted.join(charts, ["chart", "position"])
     platform = wanted.drop("chart").join(charts.where(F.isnull("chart")), "position")
     offers = stack([local, platform, tried.withColumn("was_tried", F.lit(True))]).groupBy("customer_id", "store_name")

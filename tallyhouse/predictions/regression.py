@@ -48,7 +48,8 @@ class Regression:
 
 def fit(rows: DataFrame, label: Column, features: Mapping[str, Column], family: str) -> Regression:
     """Fit `label` to `features`, none of them null. With too few or uniform rows, the model is their mean."""
-    examples = rows.select(label.cast("double").alias("label"), *(value.alias(name) for name, value in features.items()))
+    inputs = (value.alias(name) for name, value in features.items())
+    examples = rows.select(label.cast("double").alias("label"), *inputs)
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     examples = examples.select("label", "features").persist()
     try:

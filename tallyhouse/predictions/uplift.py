@@ -37,13 +37,14 @@ def _customer_months(uses: DataFrame, last_day: Column) -> DataFrame:
     """Each month in which a customer ordered and whose follow-up is complete, with its stratum and outcomes."""
     months = uses.groupBy("customer_id", "month_no").agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
     in_time = Window.partitionBy("customer_id").orderBy("month_no")
+    history, follow_up = in_time.rangeBetween(-HISTORY_MONTHS, -1), in_time.rangeBetween(1, FOLLOW_UP_MONTHS)
     placed = months.select(
         "customer_id",
         "month_no",
         _size_class(F.col("orders")).alias("activity"),
-        _size_class(or_zero(F.sum("orders").over(in_time.rangeBetween(-HISTORY_MONTHS, -1)))).alias("history"),
+        _size_class(or_zero(F.sum("orders").over(history))).alias("history"),
         (F.row_number().over(in_time) == 1).alias("is_new"),
-        *(or_zero(F.sum(name).over(in_time.rangeBetween(1, FOLLOW_UP_MONTHS))).cast("double").alias(name) for name in _OUTCOMES),
+        *(or_zero(F.sum(name).over(follow_up)).cast("double").alias(name) for name in _OUTCOMES),
     )
     return placed.where(F.col("month_no") + FOLLOW_UP_MONTHS < _month_no(F.date_add(last_day, 1)))
 
@@ -87,4 +88,5 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         count_or_zero(treated).alias("users"), or_zero(over_matched(treated)).alias("matched_users"), *effects
     )
     is_clear = F.coalesce(F.abs("extra_orders") > 2 * F.col("extra_orders_error"), F.lit(False))
-    return campaigns.withColumns({"extra_orders_per_user": ratio("extra_orders", "matched_users"), "is_clear": is_clear})
+    per_user = ratio("extra_orders", "matched_users")
+    return campaigns.withColumns({"extra_orders_per_user": per_user, "is_clear": is_clear})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, count_or_zero, or_zero, to_cents, total_or_zero
+from tallyhouse.functions.money import TOTAL, count_or_zero, or_zero, ratio, to_cents, total_or_zero
 from tallyhouse.functions.orders import partner_id
 from tallyhouse.models.orders import read_orders
 from tallyhouse.operators.keyed import repeated_keys
@@ -24,7 +24,9 @@ def _cell(place: int, name: str) -> Column:
         number = to_cents(name)
     else:
         number = F.col(name) if name in ID_COLUMNS else F.unix_date(name)
-    return F.struct(F.lit(place).alias("place"), number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+    return F.struct(
+        F.lit(place).alias("place"), number.cast("bigint").alias("number"), text.cast("string").alias("text")
+    )
 
 
 def raw_orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def raw_orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = list(enumerate(SOURCE_SCHEMA.names))
     records = spread_out(read_raw_orders(spark, data_dir))
-    values = records.select(F.inline(F.array(*(_cell(*column) for column in columns)))).groupBy("place", "number", "text")
+    cells = records.select(F.inline(F.array(*(_cell(*column) for column in columns))))
+    values = cells.groupBy("place", "number", "text")
 
     def records_where(condition: Column) -> Column:
         return F.when(condition, F.col("count"))
@@ -100,19 +103,34 @@ def cost_share_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = (F.col("actual") - F.col("expected")).cast("decimal(18,2)")
     broken = checked.where((difference > 0) | ((difference < 0) & (F.col("rule_name") != "cashback_remaining")))
     partner = partner_id().alias("partner_id")
-    return broken.select("index_id", "rule_name", "order_id", partner, "expected", "actual", difference.alias("difference"))
-
+    amounts = ("expected", "actual", difference.alias("difference"))
+    return broken.select("index_id", "rule_name", "order_id", partner, *amounts)
 
-def load_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery: the records and revenue that a date mark would lose, and those it would store twice.
 
-    After the first aggregate there is only a row per load and day.
-    """
+def _days_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records and revenue per load and day, and each load's mark: the greatest date in earlier loads."""
     by_day = read_delivered_orders(spark, data_dir).groupBy("load_no", "date")
     days = materialize(by_day.agg(F.count("*").alias("records"), F.sum("gmv").alias("revenue")))
     earlier_loads = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.groupBy("load_no").agg(F.max(F.max("date")).over(earlier_loads).alias("mark"))
+    return days, days.groupBy("load_no").agg(F.max(F.max("date")).over(earlier_loads).alias("mark"))
+
 
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per number of days by which records trail their load's mark: how many do, and the share that is no later.
+
+    It tells how long a day must stay open, or how far a load must look back, to catch a given share.
+    """
+    days, marks = _days_and_marks(spark, data_dir)
+    judged = days.join(marks, "load_no").dropna(subset=["date", "mark"])
+    delays = judged.groupBy(F.greatest(F.datediff("mark", "date"), F.lit(0)).alias("days_late"))
+    delays = delays.agg(F.sum("records").alias("records"), total_or_zero("revenue").alias("revenue"))
+    no_later, overall = (F.sum("records").over(frame) for frame in (Window.orderBy("days_late"), Window.partitionBy()))
+    return delays.withColumn("share_arrived", ratio(no_later, overall))
+
+
+def load_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: the records and revenue that a date mark would lose, and those it would store twice."""
+    days, marks = _days_and_marks(spark, data_dir)
     day, mark, own = F.col("date"), F.col("mark"), F.col("delivered_in") == F.col("load_no")
     delivered = days.withColumnRenamed("load_no", "delivered_in")
     own_days = marks.join(delivered, own)

@@ -13,7 +13,8 @@ SELECT
     (row_count - coalesce(sum(records), 0))::BIGINT AS null_count,
     count(text) AS distinct_count,
     coalesce(max(records), 0) AS top_count,
-    if(column_type = 'VARCHAR', coalesce(sum(records) FILTER (text <> trim(text, ' ')), 0), NULL)::BIGINT AS padded_count,
+    if(column_type = 'VARCHAR', coalesce(sum(records) FILTER (text <> trim(text, ' ')), 0), NULL)::BIGINT
+        AS padded_count,
     if(column_type = 'VARCHAR', max(length(text)), NULL)::INT AS max_length,
     if(column_type LIKE 'DECIMAL%', coalesce(sum(records) FILTER (text LIKE '-%'), 0), NULL)::BIGINT AS negative_count
 FROM columns LEFT JOIN cells USING (column_name)

@@ -34,7 +34,10 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     spans["new_30d"] = F.when(is_first, F.date_add(day, _NEW_WITHIN_DAYS))
     exits = visits.select(day, *(until.alias(name) for name, until in spans.items()))
     exits = exits.unpivot("day", list(spans), "count_name", "until").where(F.isnotnull("until"))
-    steps = (F.struct(F.col(at).alias("order_date"), F.lit(step).alias("step")) for at, step in (("day", 1), ("until", -1)))
+    steps = (
+        F.struct(F.col("day").alias("order_date"), F.lit(1).alias("step")),
+        F.struct(F.col("until").alias("order_date"), F.lit(-1).alias("step")),
+    )
     changes = exits.select("count_name", F.inline(F.array(*steps))).groupBy("order_date")
     changes = changes.agg(
         *(count_or_zero(F.when(F.col("count_name") == name, F.col("step"))).alias(name) for name in spans)

@@ -2,7 +2,8 @@
 WITH gaps AS (
     SELECT
         month,
-        if(cashback_gained IS NULL, 'No Cashback', if(cashback_remaining < cashback_gained, 'Used The Promo', 'Not Used'))
+        if(cashback_gained IS NULL, 'No Cashback',
+           if(cashback_remaining < cashback_gained, 'Used The Promo', 'Not Used'))
             AS cashback_promo_status,
         date_diff('day', order_date, lead(order_date) OVER (PARTITION BY customer_id ORDER BY place))::INT AS gap
     FROM customer_histories

@@ -48,11 +48,13 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_gross_revenue": F.sum("total_gross_revenue").over(in_time).cast(TOTAL),
     }
     states = fill_forward(quarters.withColumns(so_far), "customer_id", "quarter", periods_of(orders, quarter))
-    tiered = with_tiers(materialize(states), {name: Tiering(measure) for name, measure in _MEASURES.items()}, ["quarter"])
+    tiers = {name: Tiering(measure) for name, measure in _MEASURES.items()}
+    tiered = with_tiers(materialize(states), tiers, by=["quarter"])
 
     moves = {
         name: F.struct(F.lag(name, default="new").over(in_time).alias("from_tier"), F.col(name).alias("to_tier"))
         for name in _MEASURES
     }
     by_measure = tiered.withColumns(moves).unpivot("quarter", list(_MEASURES), "measure", "move")
-    return by_measure.groupBy("quarter", "measure", "move.from_tier", "move.to_tier").agg(F.count("*").alias("customers"))
+    paths = by_measure.groupBy("quarter", "measure", "move.from_tier", "move.to_tier")
+    return paths.agg(F.count("*").alias("customers"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import comparable_name
@@ -15,13 +15,20 @@ _PAIR = ("store_name", "branch_name")
 
 def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store and branch with its id, its usual zone and cuisine, and how many pairs of names share that id."""
-    pairs = read_orders(spark, data_dir).where(has_partner()).groupBy(*_PAIR).agg(
-        F.count("*").alias("records"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.mode("zone", deterministic=True).alias("zone"),
-        F.mode("cuisine", deterministic=True).alias("cuisine"),
+    first_day, last_day = "first_order_date", "last_order_date"
+    cells = read_orders(spark, data_dir).where(has_partner()).groupBy(*_PAIR, "zone", "cuisine").agg(
+        F.count("*").alias("records"), F.min("order_date").alias(first_day), F.max("order_date").alias(last_day)
     )
+    days = (F.min(first_day).alias(first_day), F.max(last_day).alias(last_day))
+    traits = cells.unpivot([*_PAIR, "records", first_day, last_day], ["zone", "cuisine"], "trait", "value")
+    values = traits.groupBy(*_PAIR, "trait", "value").agg(F.sum("records").alias("records"), *days)
+
+    def most_frequent(trait: str) -> Column:
+        is_candidate = (F.col("trait") == trait) & F.isnotnull("value")
+        return F.min_by("value", F.when(is_candidate, F.struct(-F.col("records"), "value"))).alias(trait)
+
+    records = F.sum(F.when(F.col("trait") == "zone", F.col("records"))).alias("records")
+    pairs = values.groupBy(*_PAIR).agg(records, *days, most_frequent("zone"), most_frequent("cuisine"))
     # A text can be cut into store and branch in no more ways than it has characters.
     sharing = F.count("*").over(Window.partitionBy("partner_id")).alias("pairs_sharing_id")
     details = (name for name in pairs.columns if name not in _PAIR)
@@ -37,4 +44,5 @@ def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     partners = spellings.groupBy(*partner).agg(
         F.min_by("partner_id", most_used_first).alias("main_partner_id"), F.count("*").alias("spellings")
     )
-    return spellings.join(partners, list(partner)).select(*_PAIR, "partner_id", "main_partner_id", "records", "spellings")
+    mapped = spellings.join(partners, list(partner))
+    return mapped.select(*_PAIR, "partner_id", "main_partner_id", "records", "spellings")

@@ -117,7 +117,8 @@ def zone_cuisine_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = orders.groupBy(*cell).agg(
         F.count("order_id").alias("total_orders"), *(F.sum(amount).alias(name) for name, amount in sums.items())
     )
-    amounts = cells.groupingSets(grains, *cell).agg(grain, *(F.sum(name).alias(name) for name in ["total_orders", *sums]))
+    subtotals = (F.sum(name).alias(name) for name in ["total_orders", *sums])
+    amounts = cells.groupingSets(grains, *cell).agg(grain, *subtotals)
     customers = orders.groupingSets(grains, *cell).agg(grain, F.count_distinct("customer_id").alias("active_customers"))
     rollup = stack([amounts, customers]).groupBy("month", "grain", "zone", "cuisine").agg(
         *(count_or_zero(name).alias(name) for name in ("active_customers", "total_orders")),

@@ -27,7 +27,8 @@ def campaign_families(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "campaign_name")
 
     names = uses.groupBy("campaign_name").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-    names = names.join(components, "campaign_name", "left").withColumn("component", F.coalesce("component", "campaign_name"))
+    names = names.join(components, "campaign_name", "left")
+    names = names.withColumn("component", F.coalesce("component", "campaign_name"))
     families = names.groupBy("component").agg(
         F.min("campaign_name").alias("family"),
         F.count("*").alias("family_names"),
@@ -66,7 +67,7 @@ def campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acquisition_campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign of the first order: what its customers earned and cost, and the age from which they have paid off."""
+    """Per campaign of the first order: what its customers earned and cost, and from what age they have paid off."""
     days = read_customer_histories(spark, data_dir).groupBy("customer_id", "order_date").agg(
         first_of("campaign_name", by=("order_id", "index_id"))["campaign_name"].alias("campaign_name"),
         total_or_zero("platform_commission").alias("cltv"),

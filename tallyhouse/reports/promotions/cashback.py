@@ -5,19 +5,21 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents, to_cents, total_or_zero
+from tallyhouse.functions.money import TOTAL, from_cents, to_cents, total_or_zero
 from tallyhouse.functions.ordering import ORDER_SEQUENCE, ascending
 from tallyhouse.functions.orders import has_customer_and_date
 from tallyhouse.models.orders import latest_copies, read_orders
 from tallyhouse.operators.keyed import stack
 from tallyhouse.operators.slicing import SLICE, find_hot_keys
 from tallyhouse.reports.promotions import wallet
+from tallyhouse.storage import materialize
 
 _EVENT = ["customer_id", "day", "redeemed", "gained", "expiry"]
 _BALANCES = ["gained", "redeemed", "uncovered", "expired", "balance"]
+_FLOWS = ["granted", "spent", "lapsed"]
 _SEQUENCE = ("day", "order_id", "index_id")
 
 
@@ -57,22 +59,41 @@ def _replayed(events: DataFrame, key: list[str], replay: Callable, result: list[
     return rows.mapInArrow(wallet.over_batches(replay, result), ", ".join(f"{name} bigint" for name in result))
 
 
-def cashback_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's true balance, and what they redeemed without cover, from replaying their orders.
+def _per_wallet(orders: DataFrame, replay: Callable, result: list[str]) -> DataFrame:
+    """Stream every customer's events through `replay`, which also takes the report day.
 
-    A redemption spends the unexpired grants that expire soonest. The orders of a hot customer are
-    first condensed slice by slice, in parallel, to a few events per day and expiry date.
+    The orders of a hot customer are first condensed slice by slice, in parallel, to a few events
+    per day and expiry date.
     """
-    orders = read_orders(spark, data_dir)
     report_day = orders.agg(F.max(F.unix_date("order_date"))).first()[0]
     events = _as_events(latest_copies(orders).where(has_customer_and_date()))
     if hot_keys := find_hot_keys(orders.where(has_customer_and_date()), "customer_id", ORDER_SEQUENCE):
-        sliced = hot_keys.number_slices(events).select(SLICE, *_EVENT, "order_id", "index_id")
+        sliced = materialize(hot_keys.number_slices(events).select(SLICE, *_EVENT, "order_id", "index_id"))
         # Slice and step take the place of the two ids in putting a day's condensed events in sequence.
         hot = sliced.where(F.isnotnull(SLICE))
         condensed = _replayed(hot, [SLICE, "customer_id"], wallet.condense, ["order_id", "index_id", *_EVENT])
         events = stack([sliced.where(F.isnull(SLICE)), condensed])
+    return _replayed(events, ["customer_id"], functools.partial(replay, report_day=report_day), result)
+
+
+def cashback_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's true balance, and what they redeemed without cover, from replaying their orders.
 
-    settle = functools.partial(wallet.settle, report_day=report_day)
-    balances = _replayed(events, ["customer_id"], settle, ["customer_id", *_BALANCES])
+    A redemption spends the unexpired grants that expire soonest.
+    """
+    balances = _per_wallet(read_orders(spark, data_dir), wallet.settle, ["customer_id", *_BALANCES])
     return balances.select("customer_id", *(from_cents(name).alias(name) for name in _BALANCES))
+
+
+def cashback_liability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: the cashback owed to customers at its start and end, and what was granted, spent and lapsed between.
+
+    A grant lapses on the day after its expiry. The last closing balance is the sum of all wallets' balances.
+    """
+    days = _per_wallet(read_orders(spark, data_dir), wallet.daily_flows, ["day", *_FLOWS])
+    month = F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month").alias("month")
+    months = days.groupBy(month).agg(*(total_or_zero(from_cents(name)).alias(name) for name in _FLOWS))
+    change = F.col("granted") - F.col("spent") - F.col("lapsed")
+    closing = F.sum(change).over(Window.orderBy("month"))
+    opening = (closing - change).cast(TOTAL).alias("opening_balance")
+    return months.select("month", opening, *_FLOWS, closing.cast(TOTAL).alias("closing_balance"))

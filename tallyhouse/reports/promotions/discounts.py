@@ -34,10 +34,11 @@ def discount_depth_response(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(or_zero("platform_commission") - known_platform_spend()).alias("margin"),
     )
     in_time, last_day = Window.partitionBy("customer_id").orderBy("day"), orders.agg(F.max("order_date")).scalar()
-    days = days.withColumns(
+    next_day = F.max("day_of_next_row").over(in_time)
+    days = days.withColumn("day_of_next_row", F.lead("day").over(in_time)).withColumns(
         {
             "first_day": F.rank().over(in_time) == 1,
-            "came_back": F.count("*").over(in_time.rangeBetween(1, RETURN_WITHIN_DAYS)) > 0,
+            "came_back": (next_day - F.col("day")).between(1, RETURN_WITHIN_DAYS),
             "observed": F.when(F.col("day") + RETURN_WITHIN_DAYS <= F.unix_date(last_day), F.col("records")),
         }
     )

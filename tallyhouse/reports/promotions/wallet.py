@@ -2,7 +2,7 @@
 
 An event is (customer, day, redeemed, gained, expiry) in days and cents: first redeem, then grant.
 Which grant a redemption spends depends on all earlier events, so no window function can express
-it. Both generators stream over sorted events and hold one wallet at a time.
+it. The generators stream over sorted events and hold one wallet at a time.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ _ROWS_PER_BATCH = 10_000
 
 
 class Wallet:
-    """Unspent cashback by expiry day. It grows with the distinct days, not with the number of grants."""
+    """Unspent and lapsed cashback by expiry day. It grows with the distinct days, not with the number of grants."""
 
     def __init__(self) -> None:
         self.unspent: dict[int, int] = {}
-        self.lapsed = 0
+        self.lapsed: dict[int, int] = {}
         self._expiries: list[int] = []
 
     def grant(self, amount: int, expiry: int) -> None:
@@ -39,7 +39,8 @@ class Wallet:
 
     def lapse_before(self, day: int) -> None:
         while self._expiries and self._expiries[0] < day:
-            self.lapsed += self.unspent.pop(heapq.heappop(self._expiries))
+            expiry = heapq.heappop(self._expiries)
+            self.lapsed[expiry] = self.lapsed.get(expiry, 0) + self.unspent.pop(expiry)
 
     def redeem(self, amount: int, day: int) -> int:
         """Spend what expires soonest; return the part that the wallet can't cover."""
@@ -66,7 +67,22 @@ def settle(events: Iterable[tuple], report_day: int) -> Iterator[tuple]:
                 wallet.grant(gained, expiry)
                 all_gained += gained
         wallet.lapse_before(report_day)
-        yield customer, all_gained, all_redeemed, uncovered, wallet.lapsed, sum(wallet.unspent.values())
+        yield customer, all_gained, all_redeemed, uncovered, sum(wallet.lapsed.values()), sum(wallet.unspent.values())
+
+
+def daily_flows(events: Iterable[tuple], report_day: int) -> Iterator[tuple]:
+    """Per day, over all these customers: (day, granted, spent, lapsed). What is granted expired lapses at once."""
+    granted, spent, lapsed = Counter(), Counter(), Counter()
+    for _, history in itertools.groupby(events, key=lambda event: event[0]):
+        wallet = Wallet()
+        for _, day, redeemed, gained, expiry in history:
+            spent[day] += redeemed - wallet.redeem(redeemed, day)
+            granted[day] += gained
+            wallet.grant(gained, max(expiry, day - 1))
+        wallet.lapse_before(report_day)
+        lapsed.update({expiry + 1: amount for expiry, amount in wallet.lapsed.items()})
+    for day in granted + spent + lapsed:
+        yield day, granted[day], spent[day], lapsed[day]
 
 
 def condense(events: Iterable[tuple]) -> Iterator[tuple]:

@@ -60,7 +60,8 @@ def test_active_customers(spark, data_dir):
 def test_repeating_and_reordering_records_changes_no_estimate(spark, crowded_dir, tmp_path):
     records = spark.read.parquet(f"{crowded_dir}/raw_orders.parquet")
     records.union(records).repartition(7).write.parquet(str(tmp_path / "raw_orders.parquet"))
-    once, twice = (audiences.active_customers_approx(spark, path).drop("records") for path in (crowded_dir, str(tmp_path)))
+    folders = (crowded_dir, str(tmp_path))
+    once, twice = (audiences.active_customers_approx(spark, folder).drop("records") for folder in folders)
     assert rows_of(once) == rows_of(twice)
 
 

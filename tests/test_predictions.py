@@ -88,7 +88,11 @@ def test_the_zone_forecast_beats_repeating_the_last_week(spark, sample_dir):
         (customers.churn_scores, customers.CUTOFF, ["customer_id", "churn_probability"]),
         (customers.customer_value_forecast, customers.CUTOFF, ["customer_id", "predicted_cltv"]),
         (demand.zone_order_forecast, demand.CUTOFF, ["zone", "order_date", "predicted_orders"]),
-        (recommendations.store_recommendations, recommendations.CUTOFF, ["customer_id", "place", "store_name", "score"]),
+        (
+            recommendations.store_recommendations,
+            recommendations.CUTOFF,
+            ["customer_id", "place", "store_name", "score"],
+        ),
     ],
 )
 def test_forecasts_ignore_everything_after_their_cutoff(spark, data_root, source, job, cutoff, columns):
@@ -106,7 +110,8 @@ def test_cashback_scores_ignore_what_was_left_after_the_cutoff(spark, data_root,
         for row in records
     ]
     shown, blind = (cashback_use.cashback_use_scores(spark, source(rows)) for rows in (records, hidden))
-    assert dict(rows_of(shown, "index_id", "use_probability")) == pytest.approx(dict(rows_of(blind, "index_id", "use_probability")))
+    columns = ("index_id", "use_probability")
+    assert dict(rows_of(shown, *columns)) == pytest.approx(dict(rows_of(blind, *columns)))
 
 
 def recommended_and_tried(spark, data_dir: str) -> tuple[dict, dict, dict]:
@@ -132,17 +137,20 @@ def test_recommendations_beat_the_most_popular_stores(spark, sample_dir):
     recommended, tried, later = recommended_and_tried(spark, sample_dir)
     popularity = Counter(store for stores in tried.values() for store in stores)
     popular = sorted(popularity, key=lambda store: (-popularity[store], store))
-    baseline = sum(len(later[key] & set([store for store in popular if store not in own][:5])) for key, own in tried.items())
+    plain_offers = {key: [store for store in popular if store not in own][:5] for key, own in tried.items()}
+    baseline = sum(store in later[key] for key, offers in plain_offers.items() for store in offers)
     assert sum(store in later[key] for key, offers in recommended.items() for _, store, _ in offers) > 1.5 * baseline
 
 
 def test_clusters_are_settled_and_tighter_than_any_split_along_one_measure(spark, sample_dir):
     result = segments.rfm_clusters(spark, sample_dir).toPandas().sort_values("customer_id").astype(float)
-    points = np.column_stack([result.recency_days, np.log1p(result.order_count), np.log1p(result.revenue.clip(lower=0))])
+    revenue = result.revenue.clip(lower=0)
+    points = np.column_stack([result.recency_days, np.log1p(result.order_count), np.log1p(revenue)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(labels: np.ndarray) -> np.ndarray:
-        return np.column_stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(5)])
+        means = [points[labels == label].mean(axis=0) for label in range(5)]
+        return np.column_stack([((points - mean) ** 2).sum(axis=1) for mean in means])
 
     def spread(labels: np.ndarray) -> float:
         return distances(labels)[np.arange(len(points)), labels].sum()
@@ -154,7 +162,8 @@ def test_clusters_are_settled_and_tighter_than_any_split_along_one_measure(spark
 
 
 def test_fewer_distinct_customers_than_segments_still_cluster(spark, source):
-    result = segments.rfm_clusters(spark, source([order(customer_id=key, gmv=value) for key, value in enumerate([5, 5, 90])]))
+    data_dir = source([order(customer_id=key, gmv=value) for key, value in enumerate([5, 5, 90])])
+    result = segments.rfm_clusters(spark, data_dir)
     assert rows_of(result, "customer_id", "segment") == [(0, 0), (1, 0), (2, 1)]
 
 
@@ -177,7 +186,9 @@ def test_uplift_finds_a_planted_effect_and_not_the_keenness_of_heavy_buyers(spar
 def test_abuse_scores_single_out_habits_and_not_one_odd_order(spark, source):
     draw = random.Random(1)
     ordinary = [
-        order(customer_id=draw.randrange(300), branch_name=draw.choice("ABCDE"), gmv=-10 if draw.random() < 0.02 else 10)
+        order(
+            customer_id=draw.randrange(300), branch_name=draw.choice("ABCDE"), gmv=-10 if draw.random() < 0.02 else 10
+        )
         for _ in range(3000)
     ]
     refunder = [order(customer_id=1000, branch_name=draw.choice("ABCDE"), gmv=-10) for _ in range(8)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime
 import hashlib
 import itertools
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.reports.partners.flow import partner_flow_rank
 from tallyhouse.reports.promotions import wallet
-from tallyhouse.reports.promotions.cashback import cashback_wallet
+from tallyhouse.reports.promotions.cashback import cashback_liability_monthly, cashback_wallet
 from tests.samples import day, rows_of
 from tests.test_operators import exact_page_rank
 
@@ -32,7 +33,8 @@ def records_in(data_dir: str) -> list[dict]:
 def histories(records: list[dict]) -> dict[int, list[dict]]:
     placed = [record for record in records if record["customer_id"] is not None and record["date"]]
     by_customer = defaultdict(list)
-    for record in sorted(placed, key=lambda row: (row["date"], row["order_id"] is None, row["order_id"], row["index_id"])):
+    placed.sort(key=lambda row: (row["date"], row["order_id"] is None, row["order_id"], row["index_id"]))
+    for record in placed:
         by_customer[record["customer_id"]].append(record)
     return by_customer
 
@@ -44,13 +46,16 @@ def expiry_of(record: dict) -> datetime.date:
         return datetime.date.max
 
 
-def brute_force_wallets(records: list[dict]) -> list[tuple]:
-    report_day = max(record["date"] for record in records if record["date"])
+def latest_copies(records: list[dict]) -> list[dict]:
     latest = {}
     for record in sorted(records, key=lambda row: row["index_id"]):
         latest[record["order_id"], record["order_id"] is None and record["index_id"]] = record
+    return list(latest.values())
+
+
+def brute_force_wallets(records: list[dict], report_day: datetime.date) -> list[tuple]:
     wallets = []
-    for customer, history in histories(list(latest.values())).items():
+    for customer, history in histories(records).items():
         grants, gained, redeemed, uncovered = [], 0, 0, 0
         for record in history:
             due, granted = (max(record[name] or 0, 0) for name in ("cashback_redeemed", "cashback_gained"))
@@ -66,16 +71,37 @@ def brute_force_wallets(records: list[dict]) -> list[tuple]:
 
 
 def test_wallets_equal_a_grant_by_grant_replay(spark, data_dir):
-    assert rows_of(cashback_wallet(spark, data_dir)) == brute_force_wallets(records_in(data_dir))
+    records = records_in(data_dir)
+    report_day = max(record["date"] for record in records if record["date"])
+    assert rows_of(cashback_wallet(spark, data_dir)) == brute_force_wallets(latest_copies(records), report_day)
+
+
+def test_the_liability_equals_all_wallets_replayed_to_each_months_end(spark, data_dir):
+    records = records_in(data_dir)
+    report_day = max(record["date"] for record in records if record["date"])
+    dated = [record for record in latest_copies(records) if record["date"]]
+    balance, flows_so_far = 0, (0, 0, 0)
+    for month, opening, *flows, closing in rows_of(cashback_liability_monthly(spark, data_dir)):
+        end = min(report_day, month.replace(day=calendar.monthrange(month.year, month.month)[1]))
+        wallets = brute_force_wallets([record for record in dated if record["date"] <= end], end)
+        _, gained, redeemed, uncovered, expired, owed = map(sum, zip(*wallets))
+        flows_so_far = tuple(map(sum, zip(flows_so_far, flows)))
+        assert (opening, flows_so_far, closing) == (balance, (gained, redeemed - uncovered, expired), owed)
+        balance = closing
+    assert balance == sum(row[-1] for row in brute_force_wallets(dated, report_day)) > 0
 
 
 @settings(max_examples=500, database=None, deadline=None)
-@given(st.lists(st.tuples(*(st.integers(0, most) for most in (4, 9, 9, 6))), min_size=1, max_size=40), st.integers(1, 15))
+@given(
+    history=st.lists(st.tuples(*(st.integers(0, most) for most in (4, 9, 9, 6))), min_size=1, max_size=40),
+    slice_length=st.integers(1, 15),
+)
 def test_condensed_events_have_the_same_effect_however_they_are_sliced(history, slice_length):
     events = [(1, *event) for event in sorted(history, key=lambda event: event[0])]
     condensed = wallet.condense((place // slice_length, *event) for place, event in enumerate(events))
     in_sequence = [row[2:] for row in sorted(condensed, key=lambda row: (row[3], row[0], row[1]))]
-    assert list(wallet.settle(in_sequence, report_day=4)) == list(wallet.settle(events, report_day=4))
+    for replay in (wallet.settle, wallet.daily_flows):
+        assert sorted(replay(in_sequence, report_day=4)) == sorted(replay(events, report_day=4))
 
 
 def test_flow_rank_equals_the_solved_walk(spark, data_dir):
@@ -87,7 +113,8 @@ def test_flow_rank_equals_the_solved_walk(spark, data_dir):
     partners = sorted(set(itertools.chain(*walks)))
     moves = [move for walk in walks for move in itertools.pairwise(walk) if move[0] != move[1]]
     moves_out, moves_in = Counter(source for source, _ in moves), Counter(target for _, target in moves)
-    scores = exact_page_rank(len(partners), [(partners.index(source), partners.index(target), 1) for source, target in moves])
+    edges = [(partners.index(source), partners.index(target), 1) for source, target in moves]
+    scores = exact_page_rank(len(partners), edges)
 
     result = rows_of(partner_flow_rank(spark, data_dir))
     assert [row[:3] for row in result] == [(partner, moves_in[partner], moves_out[partner]) for partner in partners]
