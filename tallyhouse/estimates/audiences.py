@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.estimates.merging import sketch_per_group
 from tallyhouse.functions.orders import has_campaign, order_month
 from tallyhouse.models.orders import read_customer_histories, read_orders
 from tallyhouse.sources.constants import constant_rows
@@ -25,8 +26,12 @@ GRAINS = ("month", "quarter", "year")
 LARGEST_CAMPAIGNS = 20
 
 
-def _sketch_of_customers() -> Column:
-    return F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+def _merged_sketch() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_BITS)
+
+
+def _customer_sketches(orders: DataFrame, *group: str) -> DataFrame:
+    return sketch_per_group(orders, group, F.theta_sketch_agg("customer_id", SKETCH_BITS), _merged_sketch())
 
 
 def _estimate_of_union(left: str, right: str) -> Column:
@@ -47,14 +52,14 @@ def active_customers_from_sketches(sketches: DataFrame) -> DataFrame:
     scoped = sketches.select("records", "sketch", F.inline(F.array(*scopes)))
     return scoped.groupBy("grain", "period_start", "all_zones", "zone").agg(
         F.sum("records").alias("records"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("active_customers"),
+        F.theta_sketch_estimate(_merged_sketch()).alias("active_customers"),
     )
 
 
 def active_customers_approx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated active customers per zone and month, quarter and year, and for all zones together."""
-    zone_months = read_customer_histories(spark, data_dir).groupBy(order_month().alias("month"), "zone")
-    sketches = zone_months.agg(F.count("*").alias("records"), _sketch_of_customers())
+    orders = read_customer_histories(spark, data_dir).withColumn("month", order_month())
+    sketches = _customer_sketches(orders, "month", "zone")
     return active_customers_from_sketches(Warehouse(spark, warehouse_dir).store(ZONE_MONTH_SKETCHES, sketches))
 
 
@@ -63,12 +68,11 @@ def campaign_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_orders(spark, data_dir).where(has_campaign() & F.isnotnull("customer_id"))
     largest = orders.groupBy("campaign_name").count().orderBy(F.desc("count"), "campaign_name").take(LARGEST_CAMPAIGNS)
     names = sorted(row.campaign_name for row in largest)
-    campaigns = orders.where(F.col("campaign_name").isin(names)).groupBy("campaign_name")
-    sketches = materialize(campaigns.agg(_sketch_of_customers()))
+    sketches = materialize(_customer_sketches(orders.where(F.col("campaign_name").isin(names)), "campaign_name"))
 
     pairs = constant_rows(spark, list(itertools.combinations(names, 2)), "campaign_a string, campaign_b string")
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.toDF(f"campaign_{side}", side), f"campaign_{side}")
+        pairs = pairs.join(sketches.drop("records").toDF(f"campaign_{side}", side), f"campaign_{side}")
     in_a, in_b, in_either = _estimate_of_union("a", "a"), _estimate_of_union("b", "b"), _estimate_of_union("a", "b")
     return pairs.select(
         "campaign_a",

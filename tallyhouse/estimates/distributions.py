@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.estimates.merging import sketch_per_group
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.functions.orders import has_partner, order_month
 from tallyhouse.models.customers import TIERS, customer_measures
@@ -47,8 +48,10 @@ def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 def heavy_partners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners that take a large share of a zone's records: all from 2% up, and none below 1%."""
     orders = read_orders(spark, data_dir).where(has_partner() & F.isnotnull("zone"))
-    heaviest = F.call_function("approx_top_k", F.col("partner_id"), F.lit(MOST_HEAVY_PARTNERS), F.lit(TRACKED_PARTNERS))
-    zones = orders.groupBy("zone").agg(F.count("*").alias("zone_records"), heaviest.alias("heaviest"))
-    partners = zones.select("zone", "zone_records", F.inline("heaviest").alias("partner_id", "estimated_records"))
+    build = F.call_function("approx_top_k_accumulate", F.col("partner_id"), F.lit(TRACKED_PARTNERS))
+    merge = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_PARTNERS))
+    zones = sketch_per_group(orders, ["zone"], build, merge).withColumnRenamed("records", "zone_records")
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(MOST_HEAVY_PARTNERS))
+    partners = zones.select("zone", "zone_records", F.inline(heaviest).alias("partner_id", "estimated_records"))
     heavy = partners.where(F.col("estimated_records") >= HEAVY_SHARE * F.col("zone_records"))
     return heavy.select("zone", "partner_id", "zone_records", "estimated_records")

@@ -1,0 +1,21 @@
+"""Merging sketches in two steps.
+
+Every input task sends one sketch per group. At a million tasks, that is too much for the one task
+that would merge a large group's sketches, so they are first merged in bundles.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TASKS_PER_BUNDLE = 1_000
+
+
+def sketch_per_group(rows: DataFrame, group: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Each group's `records` and `sketch`. `build` aggregates rows, and `merge` a column named `sketch`."""
+    bundles = rows.withColumn("bundle", F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)).groupBy(*group, "bundle")
+    partial = bundles.agg(F.count("*").alias("records"), build.alias("sketch"))
+    return partial.groupBy(*group).agg(F.sum("records").alias("records"), merge.alias("sketch"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,6 @@ def comparable_name(name: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def composed_lower_case(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
+        return names.map(lambda text: unicodedata.normalize("NFC", text).lower(), na_action="ignore")
 
     return F.trim(F.regexp_replace(composed_lower_case(name), r"[ \t\r\n]+", " "))

@@ -6,9 +6,10 @@ conversion first checks the spelling and only then casts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -25,19 +26,19 @@ def spells(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def convert(text: Column, pattern: str, data_type: DataType | str) -> Column:
-    """The value of text that spells `pattern` and fits the type. Decimals round half away from zero."""
-    return F.when(spells(text, pattern), text.try_cast(data_type))
-
-
 def exact_date(text: Column) -> Column:
     """The date of text that is exactly a real YYYY-MM-DD date."""
-    return convert(text, DAY, "date")
+    return F.when(spells(text, DAY), text.try_cast("date"))
+
+
+def csv_line(spellings: Iterable[str | None]) -> str:
+    """The pattern of a line whose fields, unless empty, have these spellings. None allows any text."""
+    return ",".join(f'(?:{spelling}|"(?:{spelling})?")?+' if spelling else CSV_FIELD for spelling in spellings)
 
 
 def csv_fields(line: Column, count: int) -> Column:
     """The fields of a comma-separated line, still quoted; null unless there are exactly `count`."""
-    well_formed = spells(line, f"{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}}}")
+    well_formed = spells(line, csv_line([None] * count))
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
     return F.when(well_formed, F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
 

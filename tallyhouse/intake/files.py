@@ -6,12 +6,12 @@ must not slip through that way, so lines are checked against RFC 4180 and fields
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructField
+from pyspark.sql.types import DateType, DecimalType, LongType
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.parsing import AMOUNT_IN_CENTS, DAY, INTEGER, convert, csv_fields, csv_value
+from tallyhouse.functions.parsing import AMOUNT_IN_CENTS, DAY, INTEGER, csv_fields, csv_line, csv_value, spells
 from tallyhouse.loads.load import QUARANTINE
 from tallyhouse.operators.keyed import stack
 from tallyhouse.sources.readers import read_file_lines
@@ -27,20 +27,19 @@ _LINE_KEY = ["file_name", "line_no"]
 _SPELLINGS = {LongType: INTEGER, DateType: DAY, DecimalType: AMOUNT_IN_CENTS}
 
 
-def _typed(text: Column, column: StructField) -> Column:
-    spelling = _SPELLINGS.get(type(column.dataType))
-    return convert(text, spelling, column.dataType) if spelling else text
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line's `status` and typed source columns. The line itself is kept only if it is rejected."""
-    split = lines.select(*_LINE_KEY, "line", csv_fields(F.col("line"), len(SOURCE_SCHEMA)).alias("fields"))
-    texts = {f"text_{name}": csv_value(F.get("fields", place)) for place, name in enumerate(SOURCE_SCHEMA.names)}
-    values = {column.name: _typed(F.col(f"text_{column.name}"), column) for column in SOURCE_SCHEMA}
-    unconverted = F.greatest(*(F.isnotnull(f"text_{name}") & F.isnull(name) for name in values))
-    status = F.when(F.isnull("fields"), BAD_SHAPE).when(unconverted, BAD_VALUE).otherwise(LOADED)
-    judged = split.withColumns(texts).withColumns(values).withColumn("status", status)
-    return judged.select(*_LINE_KEY, "status", F.when(F.col("status") != LOADED, F.col("line")).alias("line"), *values)
+    """Each line's `status` and typed source columns. The line itself is kept only if it is rejected.
+
+    Spelling and quoting are handled per line. Doing so per field would generate a method too large for the JIT.
+    """
+    line, columns = F.col("line"), list(enumerate(SOURCE_SCHEMA))
+    split = lines.select(*_LINE_KEY, line, F.transform(csv_fields(line, len(columns)), csv_value).alias("texts"))
+    values = {column.name: F.get("texts", place).try_cast(column.dataType) for place, column in columns}
+    well_spelled = spells(line, csv_line(_SPELLINGS.get(type(column.dataType)) for column in SOURCE_SCHEMA))
+    unconverted = F.greatest(*(F.get("texts", place).isNotNull() & F.isnull(column.name) for place, column in columns))
+    status = F.when(F.isnull("texts"), BAD_SHAPE).when(~well_spelled | unconverted, BAD_VALUE).otherwise(LOADED)
+    judged = split.withColumns(values).withColumn("status", status)
+    return judged.select(*_LINE_KEY, "status", F.when(F.col("status") != LOADED, line).alias("line"), *values)
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:

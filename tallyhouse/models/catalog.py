@@ -110,7 +110,7 @@ CAMPAIGN_LEDGER = Model(
     upstream=ORDERS_CLEAN.spec,
     build=ledgers.campaign_running_totals,
     mark=Mark.AFTER_LAST_DAY,
-    key=("campaign_name", "order_date"),
+    key=ledgers.CAMPAIGN_DAY,
 )
 
 CUSTOMER_SNAPSHOT = Model(

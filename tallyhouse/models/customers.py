@@ -38,6 +38,10 @@ SNAPSHOT_COLUMNS = (
     "cashback_promo_status",
 )
 
+# What the tier table takes from the snapshot.
+TIERED_COLUMNS = ("customer_id", "acquisition_campaign", "last_order_date", "total_orders", "total_gross_revenue")
+
+# Each tier column, with its measure and the names of its top, middle and bottom tier.
 TIERS = {
     "activity_status": Tiering("last_order_date", "Active", "Dormant", "Churned"),
     "frequency_segment": Tiering("order_count", "Power Buyers", "Regular Buyers", "One-Time Buyers"),
@@ -122,8 +126,4 @@ def customer_measures(orders: DataFrame, *also: Column) -> DataFrame:
 
 def engagement_tiers(snapshot: DataFrame) -> DataFrame:
     """Recency, frequency and monetary tier of every row of a stored snapshot, from exact ranks among them."""
-    order_count = F.col("total_orders").alias("order_count")
-    measures = snapshot.select(
-        "customer_id", "acquisition_campaign", "last_order_date", order_count, "total_gross_revenue"
-    )
-    return with_tiers(measures, TIERS)
+    return with_tiers(snapshot.select(*TIERED_COLUMNS).withColumnRenamed("total_orders", "order_count"), TIERS)

@@ -2,13 +2,13 @@
 
 Running sums skip nulls and are null until the first value. Rows run by date, order id and record
 number, nulls last. Each ledger is made in two steps: its entries hold what one order or day adds
-to each total, and accumulating them gives the totals so far. The customer and partner ledgers
+to each total, and accumulating them adds the totals so far. The customer and partner ledgers
 slice their hot keys; the campaign ledger has an entry per day, so its windows never see orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,121 +19,146 @@ from tallyhouse.functions.orders import cashback_status, has_campaign
 from tallyhouse.operators import running
 from tallyhouse.operators.running import RunningColumn, with_running_columns
 
-CUSTOMER_SEQUENCE = ("order_date", "last_order_id", "index_id")
-
-_ORDER_COUNTS = ("running_total_orders", "running_total_conversions")
-
+_ORDERS = "counted_orders"
+
+# Each ledger's running totals, with the entry column that they add up.
+CUSTOMER_TOTALS = {
+    "running_gross_revenue": "order_total",
+    "running_cashback_earned": "cashback_gained",
+    "running_discount_applied": "discount",
+    "running_cltv": "platform_commission",
+    "running_cashback_redeemed": "cashback_redeemed",
+    "running_platform_discount_share": "platform_discount_share",
+    "running_merchant_discount_share": "merchant_discount_share",
+    "running_platform_cashback_share": "platform_cashback_share",
+    "running_merchant_cashback_share": "merchant_cashback_share",
+    "running_total_orders": _ORDERS,
+}
+PARTNER_TOTALS = {
+    "running_gross_revenue": "order_total",
+    "running_partner_net_revenue": "net_revenue",
+    "running_platform_revenue": "platform_commission",
+    "running_cashback_redeemed": "cashback_redeemed",
+    "running_total_discounts": "discount",
+    "running_total_orders": _ORDERS,
+    "running_platform_discount_cost": "platform_discount_share",
+    "running_partner_discount_cost": "merchant_discount_share",
+    "running_platform_cashback_cost": "platform_cashback_share",
+    "running_partner_cashback_cost": "merchant_cashback_share",
+}
+CAMPAIGN_TOTALS = {
+    "running_total_conversions": _ORDERS,
+    "running_total_revenue": "order_total",
+    "running_total_ad_profit": "platform_commission",
+    "running_total_ad_spend": "discount",
+    "running_total_incentives": "cashback_gained",
+    "running_total_campaign_cost": "campaign_cost",
+}
+
+CUSTOMER_LEDGER_COLUMNS = (
+    "index_id",
+    "customer_id",
+    "order_date",
+    *CUSTOMER_TOTALS,
+    "acquisition_campaign",
+    "last_campaign_engaged",
+    "last_order_id",
+    "last_partner_id",
+    "first_order_date",
+    "last_order_date",
+    "days_since_last_order",
+    "cashback_promo_status",
+)
 
-def totals_of(ledger: DataFrame) -> list[str]:
-    """The running totals among the columns of a ledger or its entries."""
-    return [name for name in ledger.columns if name.startswith("running_")]
+CUSTOMER_SEQUENCE = ("order_date", "last_order_id", "index_id")
+CAMPAIGN_DAY = ("campaign_name", "order_date")
 
 
-def as_published(name: str, total: Column) -> Column:
-    """A running total in its type: order counts are integers, all others money."""
-    return total.cast("bigint" if name in _ORDER_COUNTS else TOTAL)
+def _typed(amount: str, total: Column) -> Column:
+    return total.cast("bigint" if amount == _ORDERS else TOTAL)
 
 
-def _counted_order() -> Column:
-    return F.isnotnull("order_id").cast("bigint")
+def _with_amounts(orders: DataFrame) -> DataFrame:
+    """An order adds to the net revenue or the campaign cost only if it has both of their parts."""
+    return orders.withColumns(
+        {
+            _ORDERS: F.isnotnull("order_id").cast("bigint"),
+            "net_revenue": F.col("order_total") - F.col("platform_commission"),
+            "campaign_cost": F.col("discount") + F.col("cashback_gained"),
+        }
+    )
 
 
-def _accumulated(entries: DataFrame, key: str, order: Sequence[str], also: Mapping[str, RunningColumn]) -> DataFrame:
-    totals = totals_of(entries)
-    ledger = with_running_columns(entries, key, order, {name: running.running_sum(name) for name in totals} | also)
-    return ledger.withColumns({name: as_published(name, F.col(name)) for name in totals})
+def _accumulated(
+    entries: DataFrame, key: str, order: tuple[str, ...], totals: Mapping[str, str], also: Mapping[str, RunningColumn]
+) -> DataFrame:
+    sums = {name: running.running_sum(amount) for name, amount in totals.items()}
+    ledger = with_running_columns(entries, key, order, sums | also)
+    return ledger.withColumns({name: _typed(amount, F.col(name)) for name, amount in totals.items()})
 
 
 def customer_entries(orders: DataFrame) -> DataFrame:
-    """Each order as the ledger row of a customer who placed only that one.
-
-    The lifetime value (cltv) of a customer is the commission that their orders have earned.
-    """
-    return orders.select(
+    return _with_amounts(orders).select(
         "index_id",
         "customer_id",
         "order_date",
-        F.col("order_total").alias("running_gross_revenue"),
-        F.col("cashback_gained").alias("running_cashback_earned"),
-        F.col("discount").alias("running_discount_applied"),
-        F.col("platform_commission").alias("running_cltv"),
-        F.col("cashback_redeemed").alias("running_cashback_redeemed"),
-        F.col("platform_discount_share").alias("running_platform_discount_share"),
-        F.col("merchant_discount_share").alias("running_merchant_discount_share"),
-        F.col("platform_cashback_share").alias("running_platform_cashback_share"),
-        F.col("merchant_cashback_share").alias("running_merchant_cashback_share"),
-        _counted_order().alias("running_total_orders"),
-        F.col("campaign_name").alias("acquisition_campaign"),
-        F.col("campaign_name").alias("last_campaign_engaged"),
+        *CUSTOMER_TOTALS.values(),
+        "campaign_name",
         F.col("order_id").alias("last_order_id"),
         F.col("partner_id").alias("last_partner_id"),
-        F.col("order_date").alias("first_order_date"),
-        F.col("order_date").alias("last_order_date"),
-        F.lit(None).cast("int").alias("days_since_last_order"),
         cashback_status().alias("cashback_promo_status"),
     )
 
 
 def accumulate_customers(entries: DataFrame, **also: RunningColumn) -> DataFrame:
-    """The ledger from its entries, with the further running columns in `also`."""
+    """Add the ledger's columns to its entries, and the further running columns in `also`."""
     along_history = {
-        "acquisition_campaign": running.first_value("acquisition_campaign"),
-        "last_campaign_engaged": running.last_of_day("last_campaign_engaged", "order_date"),
+        "acquisition_campaign": running.first_value("campaign_name"),
+        "last_campaign_engaged": running.last_of_day("campaign_name", "order_date"),
         "first_order_date": running.first_value("order_date"),
         "last_order_date": running.overall_max("order_date"),
         "previous_order_date": running.last_known("order_date", before_this_row=True),
     }
-    ledger = _accumulated(entries, "customer_id", CUSTOMER_SEQUENCE, along_history | also)
+    ledger = _accumulated(entries, "customer_id", CUSTOMER_SEQUENCE, CUSTOMER_TOTALS, along_history | also)
     gap = F.datediff("order_date", "previous_order_date")
     return ledger.withColumn("days_since_last_order", gap).drop("previous_order_date")
 
 
 def customer_running_totals(orders: DataFrame) -> DataFrame:
-    """The customer ledger: each order with its customer's state at that point."""
-    return accumulate_customers(customer_entries(orders))
+    """The customer ledger: each order with its customer's state at that point.
+
+    The lifetime value (cltv) of a customer is the commission that their orders have earned.
+    """
+    return accumulate_customers(customer_entries(orders)).select(*CUSTOMER_LEDGER_COLUMNS)
 
 
 def partner_entries(orders: DataFrame) -> DataFrame:
-    """`order_id` is kept as well, since without it the stored rows of a day couldn't be put in sequence."""
-    return orders.select(
-        "index_id",
-        "partner_id",
-        "order_date",
-        F.col("order_total").alias("running_gross_revenue"),
-        (F.col("order_total") - F.col("platform_commission")).alias("running_partner_net_revenue"),
-        F.col("platform_commission").alias("running_platform_revenue"),
-        F.col("cashback_redeemed").alias("running_cashback_redeemed"),
-        F.col("discount").alias("running_total_discounts"),
-        _counted_order().alias("running_total_orders"),
-        F.col("platform_discount_share").alias("running_platform_discount_cost"),
-        F.col("merchant_discount_share").alias("running_partner_discount_cost"),
-        F.col("platform_cashback_share").alias("running_platform_cashback_cost"),
-        F.col("merchant_cashback_share").alias("running_partner_cashback_cost"),
-        "order_id",
-    )
+    return _with_amounts(orders).select("partner_id", *ORDER_SEQUENCE, *PARTNER_TOTALS.values())
 
 
 def accumulate_partners(entries: DataFrame, **also: RunningColumn) -> DataFrame:
-    """The ledger from its entries, with the further running columns in `also`."""
-    return _accumulated(entries, "partner_id", ORDER_SEQUENCE, also)
+    """Add the ledger's totals to its entries, and the further running columns in `also`."""
+    return _accumulated(entries, "partner_id", ORDER_SEQUENCE, PARTNER_TOTALS, also)
 
 
 def partner_running_totals(orders: DataFrame) -> DataFrame:
-    """The partner ledger: each order with its partner's revenue, order count and promotion costs so far."""
-    return accumulate_partners(partner_entries(orders))
+    """The partner ledger: each order with its partner's revenue, order count and promotion costs so far.
+
+    `order_id` is kept as well, since without it the stored rows of a day couldn't be put in sequence.
+    """
+    ledger = accumulate_partners(partner_entries(orders))
+    return ledger.select("index_id", "partner_id", "order_date", *PARTNER_TOTALS, "order_id")
 
 
 def campaign_entries(orders: DataFrame) -> DataFrame:
-    """One entry per campaign and day. An order counts towards the cost only if it has both amounts."""
-    days = orders.where(has_campaign()).groupBy("campaign_name", "order_date")
-    return days.agg(
-        F.count("order_id").alias("running_total_conversions"),
-        F.sum("order_total").alias("running_total_revenue"),
-        F.sum("platform_commission").alias("running_total_ad_profit"),
-        F.sum("discount").alias("running_total_ad_spend"),
-        F.sum("cashback_gained").alias("running_total_incentives"),
-        F.sum(F.col("discount") + F.col("cashback_gained")).alias("running_total_campaign_cost"),
-    )
+    """One entry per campaign order; `campaign_days` adds them up."""
+    return _with_amounts(orders.where(has_campaign())).select(*CAMPAIGN_DAY, *CAMPAIGN_TOTALS.values())
+
+
+def campaign_days(entries: DataFrame, *also: Column) -> DataFrame:
+    """One entry per campaign and day, with the aggregates in `also`."""
+    sums = (F.sum(amount).alias(amount) for amount in CAMPAIGN_TOTALS.values())
+    return entries.groupBy(*CAMPAIGN_DAY).agg(*sums, *also)
 
 
 def campaign_days_so_far() -> WindowSpec:
@@ -141,7 +166,12 @@ def campaign_days_so_far() -> WindowSpec:
     return days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def accumulate_campaigns(days: DataFrame) -> DataFrame:
+    so_far = campaign_days_so_far()
+    totals = {name: _typed(amount, F.sum(amount).over(so_far)) for name, amount in CAMPAIGN_TOTALS.items()}
+    return days.withColumns(totals)
+
+
 def campaign_running_totals(orders: DataFrame) -> DataFrame:
     """The campaign ledger: each campaign's results through each day on which it has orders."""
-    entries, so_far = campaign_entries(orders), campaign_days_so_far()
-    return entries.withColumns({name: as_published(name, F.sum(name).over(so_far)) for name in totals_of(entries)})
+    return accumulate_campaigns(campaign_days(campaign_entries(orders))).select(*CAMPAIGN_DAY, *CAMPAIGN_TOTALS)

@@ -76,11 +76,13 @@ def in_clean_layout(records: DataFrame, derived: dict[str, Column]) -> DataFrame
     The result follows the layout of `records`: columns that they lack are left out, and further
     ones, such as `load_no` or `channel`, come last.
     """
-    columns = {RENAMED.get(name, name): F.col(name) for name in records.columns}
-    columns |= {**derived, "partner_id": partner_id()}
+    made = {RENAMED[name]: F.col(name) for name in records.columns if name in RENAMED}
+    made |= {**derived, "partner_id": partner_id()}
+    columns = {name: name for name in records.columns if name not in RENAMED}
+    columns |= {name: value.alias(name) for name, value in made.items()}
     names = [name for name in CLEAN_COLUMNS if name in columns]
     names += [name for name in columns if name not in CLEAN_COLUMNS]
-    return records.select(*(columns[name].alias(name) for name in names))
+    return records.select(*(columns[name] for name in names))
 
 
 def clean_orders(records: DataFrame) -> DataFrame:

@@ -5,9 +5,17 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS_SETTING = "spark.tallyhouse.maxBroadcastKeys"
+DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
+
+
+def fits_broadcast(spark: SparkSession, key_count: int) -> bool:
+    """Whether this many keys of a fixed, small width may be broadcast."""
+    return key_count <= int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
 
 def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row by `order`.
@@ -31,7 +39,10 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys` in all its columns."""
+    """The rows that agree with a row of `keys` in all its columns.
+
+    No later step reuses the partitioning of a null-safe join, which would keep Spark from splitting a hot key.
+    """
     return join_on(rows, keys, keys.columns, "left_semi")
 
 

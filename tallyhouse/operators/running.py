@@ -138,7 +138,7 @@ def with_running_columns(
     windowed = sliced.withColumns({name: column.within(in_slice) for name, column in columns.items()})
 
     summaries = (
-        sliced.where(F.isnotnull(SLICE))
+        hot_keys.number_slices(rows, only_hot=True)
         .groupBy(key, SLICE)
         .agg(*(column.summary(in_slice.position).alias(name) for name, column in columns.items()))
     )

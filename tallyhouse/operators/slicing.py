@@ -40,9 +40,13 @@ class HotKeys:
     cuts: DataFrame
     most_cuts: int
 
-    def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`: it ascends along a hot key's order, and is null for all other keys."""
-        rows = join_on(rows, F.broadcast(self.cuts), [self.key], "left")
+    def number_slices(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
+        """Add `SLICE`: it ascends along a hot key's order, and is null for all other keys.
+
+        Use `only_hot` instead of a filter on `SLICE`. Spark would push that filter down through
+        the steps of the search, tripling its size with each.
+        """
+        rows = join_on(rows, F.broadcast(self.cuts), [self.key], "inner" if only_hot else "left")
         rows = rows.withColumn(SLICE, F.when(F.isnotnull("_cuts"), 0))
         # A binary search for the number of cuts at or before the row, one projection per halving.
         here, found = position(self.order), F.col(SLICE)

@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import day_literal
 from tallyhouse.models import catalog
 from tallyhouse.models.catalog import Mark, Model
 from tallyhouse.models.customers import TIERS
-from tallyhouse.models.ledgers import totals_of
+from tallyhouse.models.ledgers import PARTNER_TOTALS
 from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders
 from tallyhouse.plans.loading import WarehouseRun, load_table
 from tallyhouse.plans.runs import run_warehouse
@@ -100,7 +100,7 @@ def customer_ledger_append(spark: SparkSession, data_dir: str, warehouse_dir: st
 def partner_ledger_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The partner ledger under its strict mark: running totals start afresh with each run's orders."""
     ledger = _load_from_source(Warehouse(spark, warehouse_dir), data_dir, catalog.PARTNER_LEDGER)
-    return ledger.select("index_id", "run_no", "partner_id", "order_date", *totals_of(ledger))
+    return ledger.select("index_id", "run_no", "partner_id", "order_date", *PARTNER_TOTALS)
 
 
 def campaign_ledger_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

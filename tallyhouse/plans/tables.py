@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.models import catalog
+from tallyhouse.models.customers import TIERED_COLUMNS, snapshot_from_orders
 from tallyhouse.models.orders import clean_orders, order_facts, read_orders, unreadable_expiry_texts
 from tallyhouse.plans.loading import STAMP_COLUMNS, rebuild_table
 from tallyhouse.quality.checks import QUALITY, check_snapshot
 from tallyhouse.sources.readers import read_raw_orders, spread_out
-from tallyhouse.storage import Table, TableSpec, Warehouse
+from tallyhouse.storage import Scratch, Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -80,9 +81,10 @@ def growth_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def customer_tiers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and monetary tier: the top 30%, the middle 40% or the rest."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    snapshot = rebuild_table(warehouse, catalog.SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
-    return _published(rebuild_table(warehouse, catalog.CUSTOMER_TIERS, snapshot))
+    snapshot = snapshot_from_orders(read_orders(spark, data_dir))
+    with Scratch(spark) as scratch:
+        measured = scratch.materialize(snapshot.select(*TIERED_COLUMNS))
+        return _published(rebuild_table(Warehouse(spark, warehouse_dir), catalog.CUSTOMER_TIERS, measured))
 
 
 def snapshot_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -90,4 +92,6 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: s
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table(catalog.CUSTOMER_SNAPSHOT.spec).exists():
         rebuild_table(warehouse, catalog.SNAPSHOT_FROM_ORDERS, read_orders(spark, data_dir))
-    return check_snapshot(warehouse).results
+    report = check_snapshot(warehouse)
+    log.info("the customer snapshot %s its checks", "passed" if report.passed else "failed")
+    return report.results

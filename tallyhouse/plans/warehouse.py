@@ -113,7 +113,7 @@ def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries:
         _run(warehouse, delivery.so_far(source), WarehouseRun(delivery.run_no))
         stored = stack([_listing(spark), *(_dates(warehouse, model) for model in MODELS)])
-        states.append(stored.withColumn("load_no", F.lit(delivery.load_no)))
+        states.append(stored.withColumn("load_no", F.lit(delivery.load_no)).where(F.lit(delivery.records > 0)))
     figures = (count_or_zero("rows").alias("row_count"), F.max("date").alias("last_date"))
     return stack(states).groupBy("load_no", "table_name").agg(*figures)
 

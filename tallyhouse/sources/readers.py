@@ -77,6 +77,7 @@ class Delivery:
     run_no: int
     # The greatest date in earlier loads.
     mark: datetime.date | None
+    records: int
 
     def own(self, rows: DataFrame) -> DataFrame:
         """What this load brought, with its `load_no`."""
@@ -96,9 +97,9 @@ def deliveries_of(records: DataFrame) -> list[Delivery]:
 
     An empty source counts as one empty load, so that a job still creates its tables.
     """
-    last_days = sorted(records.groupBy("load_no").agg(F.max("date")).collect()) or [(0, None)]
+    loads = sorted(records.groupBy("load_no").agg(F.count("*"), F.max("date")).collect()) or [(0, 0, None)]
     deliveries, mark = [], None
-    for run_no, (load_no, last_day) in enumerate(last_days, start=1):
-        deliveries.append(Delivery(load_no, run_no, mark))
+    for run_no, (load_no, count, last_day) in enumerate(loads, start=1):
+        deliveries.append(Delivery(load_no, run_no, mark, count))
         mark = max(filter(None, (mark, last_day)), default=None)
     return deliveries

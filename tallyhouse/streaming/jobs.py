@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.ordering import ORDER_SEQUENCE
 from tallyhouse.loads import customers, everything, growth, ledgers
 from tallyhouse.models.customers import LIFETIME_TOTALS
+from tallyhouse.models.ledgers import CAMPAIGN_DAY, CAMPAIGN_TOTALS
 from tallyhouse.models.orders import CLEAN_COLUMNS
 from tallyhouse.sources.readers import deliveries_of, read_delivered_orders, read_raw_orders, read_revisions
 from tallyhouse.sources.schema import REVISION_SCHEMA
@@ -76,7 +77,8 @@ def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_campaign_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative campaign results per day; a late order restates all later days of its campaign."""
-    return _replay_orders(CAMPAIGN_LEDGER, spark, data_dir).table(ledgers.CAMPAIGN_LEDGER).read().drop("totals_as_of")
+    ledger = _replay_orders(CAMPAIGN_LEDGER, spark, data_dir).table(ledgers.CAMPAIGN_LEDGER).read()
+    return ledger.select(*CAMPAIGN_DAY, *CAMPAIGN_TOTALS)
 
 
 def stream_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.loads import customers, everything, growth, ledgers, orders
 from tallyhouse.loads.load import CARRIED, Load, read_loads, take_deliveries
 from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.orders import clean_orders
+from tallyhouse.operators.keyed import MAX_BROADCAST_KEYS_SETTING
 from tallyhouse.sources.schema import DELIVERED_SCHEMA, REVISION_SCHEMA, SOURCE_SCHEMA
 from tallyhouse.storage import Run, Warehouse
 from tallyhouse.streaming import jobs, partner_days, spells
@@ -30,6 +31,14 @@ def load(spark):
     return make
 
 
+@pytest.fixture(params=["few keys", "too many keys to broadcast"])
+def either_size(request, spark):
+    if request.param != "few keys":
+        spark.conf.set(MAX_BROADCAST_KEYS_SETTING, 0)
+    yield
+    spark.conf.unset(MAX_BROADCAST_KEYS_SETTING)
+
+
 def crashing_once(warehouse: Warehouse, spec) -> Warehouse:
     """The same warehouse, but its next update of one table dies just before it is published."""
     pending = [spec]
@@ -67,7 +76,7 @@ def test_repeating_loads_changes_nothing(warehouse, load, loaders, spec):
     assert states[0] and states[0] == states[1]
 
 
-def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, warehouse):
+def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, warehouse, either_size):
     first, *later = read_loads(spark, odd_dir)
     with pytest.raises(OSError):
         everything.carry_all_tables(crashing_once(warehouse, customers.CUSTOMER_SNAPSHOT), first)
@@ -87,14 +96,14 @@ def test_a_history_started_late_is_rebuilt_from_the_states_that_each_load_left(s
         assert differences(connect(data_dir), job(spark, data_dir, warehouse.path), sql.statement(job.__name__)) == ""
 
 
-def test_customers_without_new_orders_keep_their_ledger_rows(warehouse, load):
+def test_customers_without_new_orders_keep_their_ledger_rows(warehouse, load, either_size):
     ledgers.carry_customer_ledger(warehouse, load(1, order(), order(customer_id=2)))
     before = rows_of(warehouse.table(ledgers.CUSTOMER_LEDGER).read().where("customer_id = 2"))
     ledgers.carry_customer_ledger(warehouse, load(2, order("2023-01-01")))
     assert rows_of(warehouse.table(ledgers.CUSTOMER_LEDGER).read().where("customer_id = 2")) == before
 
 
-def test_a_late_order_leaves_a_partners_earlier_months_unwritten(warehouse, load):
+def test_a_late_order_leaves_a_partners_earlier_months_unwritten(warehouse, load, either_size):
     table = warehouse.table(ledgers.PARTNER_LEDGER)
     ledgers.carry_partner_ledger(warehouse, load(1, order("2024-01-10"), order("2024-03-10")))
     january = {path for path in table.read().inputFiles() if "2024-01" in path}

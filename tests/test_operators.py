@@ -13,7 +13,7 @@ from tallyhouse.models.orders import clean_orders
 from tallyhouse.operators import running
 from tallyhouse.operators.graph import connected_components, page_rank
 from tallyhouse.operators.ranking import Tiering, with_percent_ranks, with_tiers
-from tallyhouse.operators.slicing import SLICE, find_hot_keys
+from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, find_hot_keys
 from tallyhouse.sources.constants import constant_rows
 from tests.samples import frame, odd_orders, order, rows_of
 
@@ -55,6 +55,18 @@ def test_running_columns_equal_plain_windows(spark, seed):
     assert rows_of(result, "index_id", *plain) == rows_of(orders.withColumns(plain), "index_id", *plain)
 
 
+def test_thousands_of_cuts_keep_the_plan_small_and_the_totals_exact(spark, capsys):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", 1000)
+    cluster.conf.set(MIN_SLICE_ROWS_SETTING, 4)
+    rows = cluster.range(30_000).withColumn("key", F.greatest("id", F.lit(20_000)))
+    assert find_hot_keys(rows, "key", ["id"]).most_cuts > 4096
+    totals = running.with_running_columns(rows, "key", ["id"], {"total": running.running_sum("id")})
+    totals.explain()
+    assert len(capsys.readouterr().out) < 30_000
+    assert totals.where("total <> if(id > 20000, id, id * (id + 1) / 2)").isEmpty()
+
+
 @pytest.mark.parametrize("count", [1, 2, 11, 500])
 def test_ranks_and_tiers_follow_their_definition(spark, count):
     draw = random.Random(count)
