@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import position
@@ -30,6 +30,8 @@ SAMPLES_PER_SLICE = 32
 # Bounds everything that is collected or broadcast about slices, whatever the size of the data.
 MAX_CUTS = 100_000
 
+_STEPS_PER_BARRIER = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,19 +43,21 @@ class HotKeys:
     most_cuts: int
 
     def number_slices(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
-        """Add `SLICE`: it ascends along a hot key's order, and is null for all other keys.
-
-        Use `only_hot` instead of a filter on `SLICE`. Spark would push that filter down through
-        the steps of the search, tripling its size with each.
-        """
+        """Add `SLICE`: it ascends along a hot key's order. Other keys' rows get null, or are left out."""
         rows = join_on(rows, F.broadcast(self.cuts), [self.key], "inner" if only_hot else "left")
-        rows = rows.withColumn(SLICE, F.when(F.isnotnull("_cuts"), 0))
+        rows = rows.withColumns({SLICE: F.when(F.isnotnull("_cuts"), 0), "_here": position(self.order)})
         # A binary search for the number of cuts at or before the row, one projection per halving.
-        here, found = position(self.order), F.col(SLICE)
+        here, found = F.col("_here"), F.col(SLICE)
         for power in reversed(range(self.most_cuts.bit_length())):
             further = found + 2**power
-            rows = rows.withColumn(SLICE, F.when(F.get("_cuts", further - 1) <= here, further).otherwise(found))
-        return rows.drop("_cuts")
+            step = F.when(F.get("_cuts", further - 1) <= here, further).otherwise(found)
+            rows = rows.withColumn(SLICE, step if power % _STEPS_PER_BARRIER else _opaque(step))
+        return rows.drop("_cuts", "_here")
+
+
+def _opaque(value: Column) -> Column:
+    """The value, in a form that the optimizer doesn't inline. Each inlined step would triple the search's size."""
+    return F.explode(F.array(value))
 
 
 def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> HotKeys | None:

@@ -67,12 +67,11 @@ def _listing(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, [(model.name, model.spec.layer) for model in MODELS], "table_name string, layer string")
 
 
-def _dates(warehouse: Warehouse, model: Model) -> DataFrame:
-    """The date of each row that the table holds now."""
-    stored = warehouse.table(model.spec).read()
-    return stored.select(
-        F.lit(model.name).alias("table_name"), F.col(model.spec.date_column).alias("date"), F.lit(1).alias("rows")
-    )
+def _rows_of(warehouse: Warehouse, models: Sequence[Model], *columns: str) -> DataFrame:
+    """A row to count for each that the tables hold now. Without `columns`, Spark reads only the files' footers."""
+    stored = {model.name: warehouse.table(model.spec).read() for model in models}
+    one = F.lit(1).alias("rows")
+    return stack(rows.select(F.lit(name).alias("table_name"), one, *columns) for name, rows in stored.items())
 
 
 def _revenue(warehouse: Warehouse, model: Model) -> DataFrame:
@@ -109,13 +108,15 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a new warehouse after each delivery; return every table's row count and last date after each run."""
     source, deliveries = _delivered(spark, data_dir)
-    warehouse, states = Warehouse(spark), []
-    for delivery in deliveries:
+    warehouse, last_dates, rows = Warehouse(spark), [], []
+    for delivery in (delivery for delivery in deliveries if delivery.records):
         _run(warehouse, delivery.so_far(source), WarehouseRun(delivery.run_no))
-        stored = stack([_listing(spark), *(_dates(warehouse, model) for model in MODELS)])
-        states.append(stored.withColumn("load_no", F.lit(delivery.load_no)).where(F.lit(delivery.records > 0)))
-    figures = (count_or_zero("rows").alias("row_count"), F.max("date").alias("last_date"))
-    return stack(states).groupBy("load_no", "table_name").agg(*figures)
+        for model in MODELS:
+            last_dates.append((delivery.load_no, model.name, warehouse.table(model.spec).greatest_date()))
+        rows.append(_rows_of(warehouse, MODELS).withColumn("load_no", F.lit(delivery.load_no)))
+    listing = constant_rows(spark, last_dates, "load_no int, table_name string, last_date date")
+    states = stack([listing.withColumn("rows", F.lit(0)), *rows]).groupBy("load_no", "table_name")
+    return states.agg(F.sum("rows").alias("row_count"), F.max("last_date").alias("last_date"))
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,8 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         report.raise_on_failure()
 
     _run(warehouse, last.so_far(source), WarehouseRun(last_run_number(warehouse)))
-    stored = stack(_dates(warehouse, model) for model in _ORDER_LEVEL)
-    return stored.groupBy("table_name", F.col("date").alias("order_date")).agg(F.count("*").alias("row_count"))
+    stored = _rows_of(warehouse, _ORDER_LEVEL, "order_date")
+    return stored.groupBy("table_name", "order_date").agg(F.count("*").alias("row_count"))
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def warehouse_layer_run(spark: SparkSession, data_dir: str, layer: str = catalog
     warehouse, last = Warehouse(spark), deliveries[-1]
     _run(warehouse, last.earlier(source), WarehouseRun(1))
     rebuilt = _run(warehouse, last.so_far(source), WarehouseRun(2, full_refresh=True), selected)
-    stored = stack([_listing(spark), *(_dates(warehouse, model) for model in MODELS)])
+    stored = stack([_listing(spark), _rows_of(warehouse, MODELS)])
     return stored.groupBy("table_name").agg(
         F.max("layer").alias("layer"),
         F.col("table_name").isin(rebuilt).alias("rebuilt"),

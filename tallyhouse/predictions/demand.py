@@ -1,8 +1,8 @@
 """Daily orders per zone, four weeks ahead.
 
-A forecast is the platform's recent level, times the zone's share of it, times the weekday's share
-of the zone's week. Each factor comes from as many orders as it can, which is what beats repeating
-last week: one zone's single day is mostly noise.
+A forecast is the platform's recent level, times the turn that the season took a year ago, times the
+zone's share, times the weekday's share of the zone's week. Each factor comes from as many orders as
+it can, which is what beats repeating last week: one zone's single day is mostly noise.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from tallyhouse.storage import Warehouse, materialize
 CUTOFF = datetime.date(2024, 12, 3)
 WEEK = 7
 HORIZON_DAYS = 4 * WEEK
+YEAR = 52 * WEEK
 
 # The weight of a past week halves after this many: quickly for the level, slowly for the two shares.
 _LEVEL_HALF_LIFE = 2
 _SHARE_HALF_LIFE = 10
 # A zone's weekly pattern starts out as the platform's, as if from this many orders.
 _PRIOR_ORDERS = 2_000
+_LARGEST_SEASONAL_CHANGE = 1.3
 
 
 def _weekly_slots(orders: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -33,20 +35,28 @@ def _weekly_slots(orders: DataFrame, cutoff: datetime.date) -> DataFrame:
     days = orders.groupBy("zone", F.datediff("order_date", F.lit(cutoff)).alias("day")).count()
     day, count = F.col("day"), F.col("count")
 
-    def weighted(half_life: int) -> Column:
-        """The mean per week, where the weights of all past weeks add up to 1."""
+    def weighted(half_life: int, until: int = 0) -> Column:
+        """The mean per week, where the weights of all weeks up to that day add up to 1."""
         decay = 0.5 ** (1 / half_life)
-        return F.sum(F.when(day <= 0, count * (1 - decay) * F.pow(F.lit(decay), F.floor(-day / WEEK))))
+        return F.sum(F.when(day <= until, count * (1 - decay) * F.pow(F.lit(decay), F.floor((until - day) / WEEK))))
 
     in_week = [count_or_zero(F.when(F.ceil(day / WEEK) == week, count)) for week in range(HORIZON_DAYS // WEEK + 1)]
     return days.groupBy("zone", F.pmod(day - 1, F.lit(WEEK)).alias("slot")).agg(
         or_zero(weighted(_LEVEL_HALF_LIFE)).alias("level"),
         or_zero(weighted(_SHARE_HALF_LIFE)).alias("usual"),
+        weighted(_LEVEL_HALF_LIFE, until=-YEAR).alias("level_last_year"),
+        F.sum(F.when((day + YEAR).between(1, HORIZON_DAYS), count * WEEK / HORIZON_DAYS)).alias("next_last_year"),
         F.array(*in_week).alias("weeks"),
         (F.min(day) <= 0).alias("known"),
     )
 
 
+def _season(level_last_year: float, next_last_year: float) -> float:
+    """Half of last year's change over the same weeks, within limits: it may have been a launch or an outage."""
+    change = next_last_year / level_last_year if level_last_year else 1.0
+    return min(max(change, 1 / _LARGEST_SEASONAL_CHANGE), _LARGEST_SEASONAL_CHANGE) ** 0.5
+
+
 def zone_order_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
@@ -54,8 +64,9 @@ def zone_order_forecast(
     complete = F.isnotnull("order_date") & F.isnotnull("zone") & F.isnotnull("order_id")
     slots = materialize(_weekly_slots(read_orders(spark, data_dir).where(complete), cutoff))
     by_slot = (F.sum(F.when(F.col("slot") == slot, F.col("usual"))) for slot in range(WEEK))
-    level, *usual = (value or 0.0 for value in slots.agg(F.sum("level"), *by_slot).first())
-    momentum = level / sum(usual) if sum(usual) else 0.0
+    levels = (F.sum(name) for name in ("level", "level_last_year", "next_last_year"))
+    level, level_last_year, next_last_year, *usual = (value or 0.0 for value in slots.agg(*levels, *by_slot).first())
+    momentum = level * _season(level_last_year, next_last_year) / sum(usual) if sum(usual) else 0.0
     platform_pattern = [orders / sum(usual) if sum(usual) else 1 / WEEK for orders in usual]
 
     zones = slots.groupBy("zone").agg(F.sum("usual").alias("zone_usual"), F.max("known").alias("zone_known"))

@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # So that even small tables have their hot keys sliced.
         MIN_SLICE_ROWS_SETTING: "20",
     }
-    session = build_session("local[4]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,17 +6,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse import sql
 from tallyhouse.models import catalog
 from tallyhouse.models.catalog import MODELS
+from tallyhouse.models.orders import clean_orders
 from tallyhouse.plans import by_mark, tables
-from tallyhouse.plans.loading import WarehouseRun, load_table
+from tallyhouse.plans.loading import STAMP_COLUMNS, WarehouseRun, load_table
 from tallyhouse.plans.runs import ALREADY_LOADED, FAILED, LOADED, SKIPPED, RunFailed, run_warehouse
 from tallyhouse.plans.warehouse import warehouse_build, warehouse_incremental_runs, warehouse_layer_run
 from tallyhouse.quality.checks import check_snapshot, check_table
+from tallyhouse.sources.readers import read_raw_orders
 from tallyhouse.sources.schema import DELIVERED_SCHEMA, SchemaMismatch
 from tallyhouse.storage import TableSpec, Warehouse
+from tests.comparison import connect, differences
 from tests.samples import day, frame, odd_orders, order, rows_of, write_table
 
 
@@ -110,6 +116,25 @@ def test_a_failed_table_stops_only_its_dependents_and_a_restart_does_the_rest(sp
     assert [warehouse.table(model.spec).read().count() for model in MODELS] == [1] * 8
 
 
+def test_tasks_that_die_midway_and_are_retried_leave_exact_tables(spark, odd_dir, warehouse):
+    deaths = Path(warehouse.path).parent
+
+    @F.udf("bigint", useArrow=False)
+    def fatal_at_first(record: int) -> int:
+        task = TaskContext.get()
+        if record % 50 == 0 and task.attemptNumber() == 0:
+            (deaths / f"death-{task.taskAttemptId()}").touch()
+            raise OSError("made to fail")
+        return record
+
+    records = read_raw_orders(spark, odd_dir).withColumn("index_id", fatal_at_first("index_id"))
+    for model, rows in ((catalog.ORDERS_CLEAN, records), (catalog.CUSTOMER_LEDGER, clean_orders(records))):
+        stored = load_table(warehouse, model, rows, WarehouseRun()).read()
+        assert stored.select("created_at").distinct().count() == 1
+        assert differences(connect(odd_dir), stored.drop(*STAMP_COLUMNS), sql.statement(model.name)) == ""
+    assert len(list(deaths.glob("death-*"))) >= 3
+
+
 @pytest.mark.parametrize("replacement", [[], [StructField("gmv", StringType())]])
 def test_a_source_with_a_missing_or_mistyped_column_writes_nothing(spark, tmp_path, replacement):
     layout = StructType([column for column in DELIVERED_SCHEMA if column.name != "gmv"] + replacement)
