@@ -1,15 +1,18 @@
-"""The command line. Exit status 0 means success, 1 a failed table or check, and 2 a wrong call."""
+"""The command line. Exit status 0 means success, 1 a failed table, source or check, and 2 a wrong call."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.intake.files import ingest_folder
 from tallyhouse.jobs import all_jobs
+from tallyhouse.loads.customers import CUSTOMER_SNAPSHOT as CARRIED_SNAPSHOT
 from tallyhouse.loads.everything import carry_all_tables
 from tallyhouse.loads.load import take_deliveries
 from tallyhouse.models.catalog import LAYERS, MODELS, Model, models_from, models_tagged
@@ -18,6 +21,7 @@ from tallyhouse.plans.runs import last_run_number, run_warehouse
 from tallyhouse.quality.checks import check_snapshot
 from tallyhouse.session import build_session
 from tallyhouse.sources.readers import read_raw_orders, read_source_table, spread_out
+from tallyhouse.sources.schema import SchemaMismatch
 from tallyhouse.storage import Table, Warehouse
 from tallyhouse.streaming.jobs import STREAMS
 
@@ -44,8 +48,12 @@ def _selected_models(options: argparse.Namespace) -> Sequence[Model]:
 
 def _run(options: argparse.Namespace) -> int:
     spark = build_session()
-    source = read_raw_orders(spark, options.source) if options.source else read_source_table(spark, options.table)
     warehouse = Warehouse(spark, options.warehouse)
+    if options.source:
+        source = read_raw_orders(spark, options.source)
+    else:
+        warehouse.create_views()
+        source = read_source_table(spark, options.table)
     last = last_run_number(warehouse)
     run = WarehouseRun(last if options.resume and last else last + 1, options.full_refresh)
     report = run_warehouse(warehouse, spread_out(source), run, _selected_models(options))
@@ -54,13 +62,19 @@ def _run(options: argparse.Namespace) -> int:
     return 0 if report.succeeded else 1
 
 
+def _ingest(options: argparse.Namespace) -> int:
+    ingest_folder(Warehouse(build_session(), options.warehouse), options.uploads)
+    return 0
+
+
 def _load(options: argparse.Namespace) -> int:
     take_deliveries(build_session(), options.source, options.warehouse, carry_all_tables)
     return 0
 
 
 def _test(options: argparse.Namespace) -> int:
-    report = check_snapshot(Warehouse(build_session(), options.warehouse))
+    warehouse = Warehouse(build_session(), options.warehouse)
+    report = check_snapshot(warehouse, CARRIED_SNAPSHOT) if options.carried else check_snapshot(warehouse)
     report.results.orderBy("check_name", "column_name").show(truncate=False)
     return 0 if report.passed else 1
 
@@ -76,7 +90,7 @@ def _job(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), options.warehouse)
-    STREAMS[options.name].start(warehouse, options.landing, options.every).awaitTermination()
+    STREAMS[options.name].start(warehouse, options.landing, options.every, options.max_batch_bytes).awaitTermination()
     return 0
 
 
@@ -136,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     source, selection = run.add_mutually_exclusive_group(required=True), run.add_mutually_exclusive_group()
     table_name = {"choices": [model.name for model in MODELS], "metavar": "TABLE"}
     source.add_argument("--source", help=_SOURCE_HELP)
-    source.add_argument("--source-table", dest="table", help="name of the source in one of Spark's catalogs")
+    source.add_argument("--source-table", dest="table", help="a table of this warehouse or of a Spark catalog")
     selection.add_argument("--layer", choices=LAYERS, help="only the tables of this layer")
     selection.add_argument("--only", nargs="+", help="only these tables", **table_name)
     selection.add_argument("--from", dest="start", help="only this table and those built from it", **table_name)
@@ -150,8 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--max-batch-bytes", type=int, help="take a backlog in batches of about this size")
+
+    ingest = command("ingest", _ingest, "land comma-separated order files in source_uploaded_orders")
+    ingest.add_argument("--uploads", required=True, help="folder of the files")
 
-    command("test", _test, "check the stored customer snapshot")
+    test = command("test", _test, "check the stored customer snapshot")
+    test.add_argument("--carried", action="store_true", help="the snapshot that load and stream keep")
 
     job = command("job", _job, "run one job and show or write its result", on_warehouse=False)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
@@ -177,4 +196,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (FileNotFoundError, SchemaMismatch) as error:
+        print(f"tallyhouse: {error}", file=sys.stderr)
+        return 1

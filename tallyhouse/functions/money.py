@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
-    """Exact quotient, cut towards zero."""
+    """Exact quotient, cut towards zero. Per order, pass cents: dividing decimals is many times slower."""
     return F.call_function("div", numerator, denominator)
 
 
@@ -60,4 +62,4 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column | str) -> Column:
-    return (_column(cents).cast("decimal(20,0)") / 100).cast(TOTAL)
+    return (_column(cents) * Decimal("0.01")).cast(TOTAL)

@@ -14,6 +14,7 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.parsing import AMOUNT_IN_CENTS, DAY, INTEGER, csv_fields, csv_line, csv_value, spells
 from tallyhouse.loads.load import QUARANTINE
 from tallyhouse.operators.keyed import stack
+from tallyhouse.operators.running import running_count, with_running_columns
 from tallyhouse.sources.readers import read_file_lines
 from tallyhouse.sources.schema import SOURCE_SCHEMA
 from tallyhouse.storage import Scratch, TableSpec, Warehouse
@@ -59,6 +60,20 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         )
 
 
+def ingest_folder(warehouse: Warehouse, folder: str) -> None:
+    """Land the comma-separated files in a folder. A file's path identifies it, and even one huge file is split."""
+    text = warehouse.spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    with Scratch(warehouse.spark) as scratch:
+        numbering = {"line_no": running_count("place")}
+        lines = with_running_columns(scratch.materialize(text), "file_name", ("block", "place"), numbering)
+        ingest_lines(warehouse, lines.select(*_LINE_KEY, "line"))
+
+
 def order_files_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What became of every uploaded line: its status and, if it was loaded, its source columns."""
     warehouse = Warehouse(spark, warehouse_dir)

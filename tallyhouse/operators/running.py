@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import add_totals
@@ -19,19 +20,39 @@ from tallyhouse.operators.keyed import join_on
 from tallyhouse.operators.slicing import SLICE, find_hot_keys
 
 
+@dataclass(frozen=True)
 class Frames:
     """The window frames over one partitioning and order."""
 
-    def __init__(self, partition: Sequence[str], order: Sequence[str]):
-        partitioned = Window.partitionBy(*partition)
-        forwards = partitioned.orderBy(*ascending(order))
-        self.position = position(order)
-        self.through = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self.before = forwards.rowsBetween(Window.unboundedPreceding, -1)
-        self.whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        # Reversed, because Spark evaluates a frame that ends at the last row in quadratic time.
-        self.after = partitioned.orderBy(*descending(order)).rowsBetween(Window.unboundedPreceding, -1)
-        self.through_ties = partitioned.orderBy(*ascending(order[:1]))
+    partition: Sequence[str]
+    order: Sequence[str]
+
+    @cached_property
+    def position(self) -> Column:
+        return position(self.order)
+
+    @cached_property
+    def through(self) -> WindowSpec:
+        rows = Window.partitionBy(*self.partition).orderBy(*ascending(self.order))
+        return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    @cached_property
+    def through_ties(self) -> WindowSpec:
+        """Up to the last row that equals this one in the first order column."""
+        return Window.partitionBy(*self.partition).orderBy(*ascending(self.order[:1]))
+
+    @cached_property
+    def before(self) -> WindowSpec:
+        return self.through.rowsBetween(Window.unboundedPreceding, -1)
+
+    @cached_property
+    def after(self) -> WindowSpec:
+        """Reversed, because Spark evaluates a frame that ends at the last row in quadratic time."""
+        return self.before.orderBy(*descending(self.order))
+
+    @cached_property
+    def whole(self) -> WindowSpec:
+        return self.through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)

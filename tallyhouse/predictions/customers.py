@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total_or_zero
+from tallyhouse.functions.money import ratio, total_or_zero
 from tallyhouse.models.orders import read_customer_histories
 from tallyhouse.predictions import metrics, regression
 from tallyhouse.storage import Warehouse, materialize
@@ -20,6 +20,8 @@ CUTOFF = datetime.date(2024, 9, 30)
 HORIZON_DAYS = 90
 
 _LOOKBACK_DAYS = (30, 90, 180, 365)
+# A customer's commission per order starts out as the platform's, as if from this many orders.
+_PRIOR_ORDERS = 3
 
 
 def _examples(orders: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +42,7 @@ def _examples(orders: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, Data
         commission_of(past).alias("cltv"),
         commission_of(age.between(0, HORIZON_DAYS - 1)).alias("recent_cltv"),
         commission_of(following).alias("actual_cltv"),
+        F.count_if(following).alias("actual_orders"),
         (F.count_if(following) == 0).alias("churned"),
     )
     known = materialize(customers.where(F.col("orders") > 0))
@@ -77,12 +80,17 @@ def churn_scores(
 def customer_value_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """The commission each customer is expected to bring in the 90 days after the cutoff, and what they did bring."""
+    """The commission each customer is expected to bring in the 90 days after the cutoff, and what they did bring.
+
+    It is their expected orders times their commission per order. Fitting only the orders keeps a
+    few huge amounts from unsettling the model.
+    """
     earlier, current = _examples(read_customer_histories(spark, data_dir), cutoff)
-    commission_per_order = F.greatest(F.col("cltv").cast("double") / F.col("orders"), F.lit(0.0))
-    features = {**_activity_features(), "commission_per_order": F.log1p(commission_per_order)}
-    model = regression.fit(earlier, F.greatest("actual_cltv", F.lit(0)), features, regression.POISSON)
-    predicted = model.predict(features).alias("predicted_cltv")
+    features = _activity_features()
+    model = regression.fit(earlier, F.col("actual_orders"), features, regression.POISSON)
+    usual = current.agg(ratio(F.sum("cltv"), F.sum("orders"))).scalar()
+    per_order = ratio(F.col("cltv") + usual * _PRIOR_ORDERS, F.col("orders") + _PRIOR_ORDERS)
+    predicted = (model.predict(features) * F.greatest(per_order, F.lit(0.0))).alias("predicted_cltv")
     forecast = current.select("customer_id", "recent_cltv", "actual_cltv", predicted)
     tested = metrics.forecast_metrics(forecast, "actual_cltv", "predicted_cltv", "recent_cltv")
     metrics.report(Warehouse(spark, warehouse_dir), "customer_value", tested)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import count_or_zero, or_zero, ratio
@@ -28,19 +28,23 @@ _SHARE_HALF_LIFE = 10
 # A zone's weekly pattern starts out as the platform's, as if from this many orders.
 _PRIOR_ORDERS = 2_000
 _LARGEST_SEASONAL_CHANGE = 1.3
+# What exceeds this multiple of a zone's busy days, such as a backfill under one date, isn't expected to recur.
+_SPIKE_FACTOR = 3
 
 
 def _weekly_slots(orders: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Per zone and weekday `slot`: its weighted past orders, those of the last week, and those that followed."""
     days = orders.groupBy("zone", F.datediff("order_date", F.lit(cutoff)).alias("day")).count()
-    day, count = F.col("day"), F.col("count")
+    day, actual, count = F.col("day"), F.col("count"), F.col("usual_count")
+    busy_day = F.percentile(F.when(day <= 0, actual), 0.9).over(Window.partitionBy("zone"))
+    days = days.withColumn("usual_count", F.least(actual, busy_day * _SPIKE_FACTOR))
 
     def weighted(half_life: int, until: int = 0) -> Column:
         """The mean per week, where the weights of all weeks up to that day add up to 1."""
         decay = 0.5 ** (1 / half_life)
         return F.sum(F.when(day <= until, count * (1 - decay) * F.pow(F.lit(decay), F.floor((until - day) / WEEK))))
 
-    in_week = [count_or_zero(F.when(F.ceil(day / WEEK) == week, count)) for week in range(HORIZON_DAYS // WEEK + 1)]
+    in_week = [count_or_zero(F.when(F.ceil(day / WEEK) == week, actual)) for week in range(HORIZON_DAYS // WEEK + 1)]
     return days.groupBy("zone", F.pmod(day - 1, F.lit(WEEK)).alias("slot")).agg(
         or_zero(weighted(_LEVEL_HALF_LIFE)).alias("level"),
         or_zero(weighted(_SHARE_HALF_LIFE)).alias("usual"),

@@ -15,11 +15,12 @@ SEGMENTS = 5
 
 
 def _standardized(customers: DataFrame, axes: dict[str, Column]) -> dict[str, Column]:
-    """Each axis at mean 0 and variance 1 over the customers; 0 if it is constant."""
+    """Each axis at mean 0 and variance 1 over the customers. Constant ones, which separate nobody, are left out."""
     moments = (F.struct(F.avg(axis), F.when(F.max(axis) > F.min(axis), F.stddev_pop(axis))) for axis in axes.values())
     return {
-        name: (axis - mean) / deviation if deviation else F.lit(0.0)
+        name: (axis - mean) / deviation
         for (name, axis), (mean, deviation) in zip(axes.items(), customers.agg(*moments).first())
+        if deviation
     }
 
 
@@ -36,15 +37,15 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         total_or_zero("order_total").alias("revenue"),
     )
     customers = materialize(totals.select("customer_id", recency, "order_count", "revenue"))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     axes = {
         "revenue": F.log1p(F.greatest("revenue", F.lit(0))),
         "frequency": F.log1p("order_count"),
         "recency": F.col("recency_days").cast("double"),
     }
     point = _standardized(customers, axes)
+    if not point:
+        return customers.withColumn("segment", F.lit(0))
+
     points = customers.select(*(value.alias(name) for name, value in point.items()))
     points = VectorAssembler(inputCols=list(point), outputCol="features").transform(points).select("features")
     centres = KMeans(k=SEGMENTS, maxIter=100, tol=0.003, seed=1).fit(points).clusterCenters()

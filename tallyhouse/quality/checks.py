@@ -68,6 +68,6 @@ def check_table(warehouse: Warehouse, spec: TableSpec, unique: Sequence[str], no
     return CheckReport(warehouse.store(results_spec, results), offending)
 
 
-def check_snapshot(warehouse: Warehouse) -> CheckReport:
-    """The ten checks that the customer snapshot must pass."""
-    return check_table(warehouse, CUSTOMER_SNAPSHOT.spec, SNAPSHOT_UNIQUE, SNAPSHOT_NOT_NULL)
+def check_snapshot(warehouse: Warehouse, snapshot: TableSpec = CUSTOMER_SNAPSHOT.spec) -> CheckReport:
+    """The ten checks that a customer snapshot must pass."""
+    return check_table(warehouse, snapshot, SNAPSHOT_UNIQUE, SNAPSHOT_NOT_NULL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, or_zero, ratio, whole_quotient
+from tallyhouse.functions.money import TOTAL, from_cents, or_zero, ratio, to_cents, whole_quotient
 from tallyhouse.functions.orders import has_partner
 from tallyhouse.models.orders import read_orders
 from tallyhouse.storage import materialize
@@ -51,13 +51,14 @@ def commission_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     The source doesn't say what was agreed. A partner's usual rate is the whole percentage that
     most of its sales were charged; partners without such a majority aren't judged.
     """
-    value, commission = F.col("order_total"), or_zero("platform_commission")
-    sales = read_orders(spark, data_dir).where(has_partner() & (value > 0))
+    value, commission = to_cents("order_total"), or_zero(to_cents("platform_commission"))
+    sales = read_orders(spark, data_dir).where(has_partner() & (F.col("order_total") > 0))
     nearest_percent = whole_quotient(commission * 200 + value, value * 2).alias("percent")
     rates = sales.groupBy("partner_id", nearest_percent).count().groupBy("partner_id")
     has_majority = (F.max("count") >= FEWEST_ORDERS_AT_USUAL_RATE) & (F.max("count") * 2 > F.sum("count"))
     usual = materialize(rates.agg(F.when(has_majority, F.max_by("percent", "count")).alias("usual_percent")).dropna())
 
-    shortfall = ((value * F.col("usual_percent") / 100).cast(TOTAL) - commission).cast(TOTAL).alias("shortfall")
+    due = (F.col("order_total") * from_cents("usual_percent")).cast(TOTAL)
+    shortfall = (due - or_zero("platform_commission")).cast(TOTAL).alias("shortfall")
     shown = ("index_id", "order_id", "partner_id", "order_total", "platform_commission", "usual_percent")
     return sales.join(usual, "partner_id").select(*shown, shortfall).where(F.abs("shortfall") * 100 > 1)

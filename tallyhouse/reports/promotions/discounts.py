@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import count_or_zero, or_zero, ratio, total_or_zero, whole_quotient
+from tallyhouse.functions.money import count_or_zero, or_zero, ratio, to_cents, total_or_zero, whole_quotient
 from tallyhouse.functions.orders import known_platform_spend
 from tallyhouse.models.orders import read_customer_histories
 
@@ -15,7 +15,7 @@ RETURN_WITHIN_DAYS = 30
 
 def _band() -> Column:
     """The discount percentage rounded down to its band, by integer division: 15% must not fall to 10."""
-    discount, value = F.col("discount"), F.col("order_total")
+    discount, value = to_cents("discount"), to_cents("order_total")
     band = whole_quotient(discount * (100 // BAND_WIDTH), value) * BAND_WIDTH
     limited = F.when(discount.isNotNull(), F.least(F.greatest(band, F.lit(0)), F.lit(100)))
     return F.when(value > 0, limited).otherwise(0).cast("int")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.models import catalog
-from tests.samples import frame, order, rows_of
+from tests.samples import as_line, frame, order, rows_of
 
 
 def test_the_command_line_runs_resumes_refreshes_and_tests(spark, source, warehouse, tmp_path, capsys):
@@ -53,3 +53,13 @@ def test_a_table_selects_all_that_are_built_from_it():
     chosen = catalog.models_from("customer_ledger")
     assert chosen == (catalog.CUSTOMER_LEDGER, catalog.CUSTOMER_SNAPSHOT, catalog.CUSTOMER_TIERS)
     assert catalog.models_from("orders_clean") == catalog.MODELS
+
+
+def test_uploaded_files_feed_a_run_and_a_missing_table_is_a_plain_error(warehouse, tmp_path, capsys):
+    inbox, at = tmp_path / "inbox", ["--warehouse", warehouse.path]
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join(["header", as_line(order(gmv=4)), "cut,off"]))
+    assert cli.main(["ingest", "--uploads", str(inbox), *at]) == 0
+    assert cli.main(["run", "--source-table", "source_uploaded_orders", "--only", "orders_clean", *at]) == 0
+    assert rows_of(warehouse.table(catalog.ORDERS_CLEAN.spec).read(), "order_total") == [(4,)]
+    assert cli.main(["test", "--carried", *at]) == 1 and "carried.customer_snapshot" in capsys.readouterr().err

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from tallyhouse.intake import files, text
 from tallyhouse.sources.readers import read_untyped_orders
 from tallyhouse.sources.schema import AMOUNT_COLUMNS, FILE_LINE_SCHEMA, ID_COLUMNS, SOURCE_SCHEMA, UNTYPED_SCHEMA
+from tallyhouse.storage import Warehouse
 from tests.samples import as_line, as_text, day, frame, odd_orders, order, rows_of, write_table
 
 
@@ -49,6 +50,19 @@ def test_lines_that_do_not_fit_are_quarantined_and_a_second_ingest_adds_nothing(
     assert ingested.where("status != 'loaded' and index_id is not null").isEmpty()
 
 
+def test_the_lines_of_a_file_keep_their_numbers_when_it_is_read_in_pieces(spark, tmp_path):
+    in_pieces = spark.newSession()
+    in_pieces.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    warehouse, inbox = Warehouse(in_pieces, str(tmp_path / "warehouse")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, last_line, line_end in (("long.csv", 500, "\r\n"), ("short.csv", 4, "\n")):
+        lines = ["header", "", *(as_line(order(order_id=line_no)) for line_no in range(3, last_line + 1))]
+        (inbox / name).write_bytes(line_end.join(lines).encode())
+        files.ingest_folder(warehouse, str(inbox))
+    numbers = rows_of(warehouse.table(files.UPLOADED_ORDERS).read(), "line_no", "order_id")
+    assert numbers == [(line_no, line_no) for line_no in sorted([3, 4, *range(3, 501)])]
+
+
 def brute_force_ingest(line: str) -> tuple:
     def value(column, field):
         if column.name in ID_COLUMNS:

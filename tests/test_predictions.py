@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pytest
 from tallyhouse.models.orders import clean_orders
 from tallyhouse.predictions import abuse, cashback_use, customers, demand, metrics, recommendations, segments, uplift
 from tests.comparison import connect
-from tests.samples import frame, order, rows_of
+from tests.samples import frame, odd_orders, order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,13 @@ def test_the_value_forecast_beats_repeating_the_last_period(spark, sample_dir):
     assert forecast.predicted_cltv.sum() == pytest.approx(forecast.actual_cltv.sum(), rel=0.2)
 
 
+def test_huge_amounts_leave_the_value_forecast_finite(spark, source):
+    draw, most = random.Random(3), Decimal("99999999.99")
+    records = [row | {"platform_commission": draw.choice([most, -most, 1, 1, 1, None])} for row in odd_orders()]
+    forecast = customers.customer_value_forecast(spark, source(records))
+    assert forecast.where("predicted_cltv between 0 and 1e15").count() == forecast.count() > 50
+
+
 def test_the_facts_beside_the_customer_predictions_are_exact(spark, odd_dir):
     facts = """SELECT customer_id, min(age) FILTER (age >= 0), count(*) FILTER (age BETWEEN -90 AND -1) = 0,
             coalesce(sum(platform_commission) FILTER (age BETWEEN 0 AND 89), 0),
@@ -82,6 +90,13 @@ def test_the_zone_forecast_beats_repeating_the_last_week(spark, sample_dir):
         assert row.baseline_orders == counts[row.zone, row.order_date - weeks_back]
 
 
+def test_one_days_spike_is_not_forecast_to_recur(spark, source):
+    days = [str(demand.CUTOFF - datetime.timedelta(days=back)) for back in range(140)]
+    records = [order(date, zone=zone) for date in days for zone in "AB" for _ in range(5)]
+    forecast = demand.zone_order_forecast(spark, source(records + [order(days[40], zone="A") for _ in range(700)]))
+    assert [value for (value,) in rows_of(forecast, "predicted_orders")] == pytest.approx([5] * 56, rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "columns"),
     [
@@ -161,10 +176,10 @@ def test_clusters_are_settled_and_tighter_than_any_split_along_one_measure(spark
     assert spread(labels) <= 0.8 * min(map(spread, fifths))
 
 
-def test_fewer_distinct_customers_than_segments_still_cluster(spark, source):
-    data_dir = source([order(customer_id=key, gmv=value) for key, value in enumerate([5, 5, 90])])
-    result = segments.rfm_clusters(spark, data_dir)
-    assert rows_of(result, "customer_id", "segment") == [(0, 0), (1, 0), (2, 1)]
+@pytest.mark.parametrize(("values", "expected"), [([5, 5, 90], [0, 0, 1]), ([5, 5], [0, 0]), ([5], [0])])
+def test_fewer_distinct_customers_than_segments_still_cluster(spark, source, values, expected):
+    data_dir = source([order(customer_id=key, gmv=value) for key, value in enumerate(values)])
+    assert rows_of(segments.rfm_clusters(spark, data_dir), "customer_id", "segment") == list(enumerate(expected))
 
 
 def test_uplift_finds_a_planted_effect_and_not_the_keenness_of_heavy_buyers(spark, source):
