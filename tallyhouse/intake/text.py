@@ -35,7 +35,8 @@ def _well_spelled(name: str) -> Column:
 def _value(name: str) -> Column:
     """A well-spelled field in its type; null for a day that doesn't exist and an amount that doesn't fit."""
     if name in _DATE_COLUMNS:
-        return F.substring_index(F.trim(name), " ", 1).try_cast("date")
+        # A cast that fails costs an exception, which is too slow for something as common as no expiry.
+        return F.when(F.trim(name) != NO_EXPIRY, F.substring_index(F.trim(name), " ", 1).try_cast("date"))
     return F.trim(name).try_cast(ORDER_TOTAL if name == "gmv" else SOURCE_SCHEMA[name].dataType)
 
 

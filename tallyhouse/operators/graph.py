@@ -6,6 +6,8 @@ pass at most, and tells Spark when a side has become small enough to broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +66,23 @@ def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return edges.join(sources, "source").join(targets, "target").select("number", "next", share)
 
 
+def _error_bound(node_count: int, damping: float) -> Column:
+    """Aggregate: the most by which any node's visits can be off their limit, as a share of it.
+
+    Misses of at most e leave an error of at most e. That is hard on a node with many visits, which
+    may also miss by a share of them: such a miss fades within `horizon` steps, however large it is.
+    """
+    horizon = 1 + math.log((1 - damping) / max(node_count, 1), damping) + 1 / (1 - damping)
+    scaled = F.max(F.abs("miss") / (1 + F.col("before") / horizon))
+    return F.least(F.max(F.abs("miss")), F.when(scaled < 1, 2 * scaled / (1 - scaled)))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 0.001) -> DataFrame:
     """The `score` of each stored `node`, from stored edges of (`source`, `target`, `weight`). Scores add up to 1.
 
     Solves visits = 1 + damping * (visits that flow in); the scores are those visits, normalized.
-    If no node misses this equation by more than some e, then every node's visits are within the
-    factor e of their limit. So the error bound is checked rather than assumed from a step count.
+    How far the nodes miss this equation bounds their error, so that is checked rather than assumed
+    from a step count.
     """
     with Scratch(nodes.sparkSession) as scratch:
         weights = stack([nodes.select("node"), edges.select(F.col("source").alias("node"), "weight")])
@@ -93,8 +106,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
             visits = scratch.materialize(visits)
             compared = stack([inflow(visits), visits.withColumnRenamed("visits", "before")]).groupBy("number")
             misses = compared.agg((F.sum("visits") - F.sum("before")).alias("miss"), F.sum("before").alias("before"))
-            mass, net_miss, worst = misses.agg(F.sum("before"), F.sum("miss"), F.max(F.abs("miss"))).first()
-            if not count or worst <= relative_error / (2 + relative_error):
+            mass, net_miss, error = misses.agg(F.sum("before"), F.sum("miss"), _error_bound(count, damping)).first()
+            if not count or error <= relative_error / (2 + relative_error):
                 score = (F.col("visits") / F.lit(mass)).alias("score")
                 return materialize(nodes.join(visits, "number").select("node", score))
             # A wrong total is the error that fades most slowly, and rescaling removes it at once.

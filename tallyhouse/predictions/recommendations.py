@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.models.orders import read_customer_histories
 from tallyhouse.operators.keyed import stack
 from tallyhouse.operators.running import overall_max, running_count, with_running_columns
@@ -57,9 +58,10 @@ def store_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime.d
     customers, tried = materialize(customers), visits.drop("zone")
     charts = materialize(_charts(tried, customers))
 
-    wanted = _positions_to_look_at(customers)
-    local = wanted.join(charts, ["chart", "position"])
-    platform = wanted.drop("chart").join(charts.where(F.isnull("chart")), "position")
+    local = _positions_to_look_at(customers).join(charts, ["chart", "position"])
+    lengths = charts.groupBy("chart").agg(F.max("position").alias("length"))
+    may_run_out = customers.join(lengths, "chart", "left").where(or_zero("length") < F.col("tried") + RECOMMENDATIONS)
+    platform = _positions_to_look_at(may_run_out).drop("chart").join(charts.where(F.isnull("chart")), "position")
     offers = stack([local, platform, tried.withColumn("was_tried", F.lit(True))]).groupBy("customer_id", "store_name")
     untried = offers.agg(F.max("score").alias("score"), F.count("was_tried").alias("was_tried")).where("was_tried = 0")
 
