@@ -52,7 +52,7 @@ def _run(options: argparse.Namespace) -> int:
     if options.source:
         source = read_raw_orders(spark, options.source)
     else:
-        warehouse.create_views()
+        warehouse.create_views(named_in=options.table)
         source = read_source_table(spark, options.table)
     last = last_run_number(warehouse)
     run = WarehouseRun(last if options.resume and last else last + 1, options.full_refresh)
@@ -90,13 +90,13 @@ def _job(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), options.warehouse)
-    STREAMS[options.name].start(warehouse, options.landing, options.every, options.max_batch_bytes).awaitTermination()
+    STREAMS[options.name].start(warehouse, options.landing, options.every, options.max_batch_files).awaitTermination()
     return 0
 
 
 def _sql(options: argparse.Namespace) -> int:
     spark = build_session()
-    Warehouse(spark, options.warehouse).create_views()
+    Warehouse(spark, options.warehouse).create_views(named_in=options.statement)
     return _deliver(spark.sql(options.statement), options.output)
 
 
@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--max-batch-bytes", type=int, help="take a backlog in batches of about this size")
+    stream.add_argument("--max-batch-files", type=int, help="take a backlog in batches of this many files")
 
     ingest = command("ingest", _ingest, "land comma-separated order files in source_uploaded_orders")
     ingest.add_argument("--uploads", required=True, help="folder of the files")

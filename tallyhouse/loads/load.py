@@ -44,7 +44,7 @@ def read_loads(spark: SparkSession, data_dir: str) -> list[Load]:
     records = read_delivered_orders(spark, data_dir)
     orders = clean_orders(records)
     return [
-        Load(delivery.own(orders), delivery.load_no, Run(f"load {delivery.load_no}"))
+        Load(delivery.own(orders), delivery.load_no, Run(f"load {delivery.load_no}", feed="deliveries"))
         for delivery in deliveries_of(records)
     ]
 

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import schema
 
 
+def source_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet under a declared schema.
 
@@ -23,7 +27,7 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
 
 def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of every order record."""
-    return read_declared(spark, f"{data_dir}/raw_orders.parquet", schema.SOURCE_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "raw_orders"), schema.SOURCE_SCHEMA)
 
 
 def read_source_table(spark: SparkSession, name: str) -> DataFrame:
@@ -35,23 +39,23 @@ def read_source_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order record, with the `load_no` of the delivery that brought it."""
-    return read_declared(spark, f"{data_dir}/raw_orders.parquet", schema.DELIVERED_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "raw_orders"), schema.DELIVERED_SCHEMA)
 
 
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, f"{data_dir}/order_revisions.parquet", schema.REVISION_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "order_revisions"), schema.REVISION_SCHEMA)
 
 
 def read_second_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, f"{data_dir}/raw_orders_v2.parquet", schema.SECOND_LAYOUT_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "raw_orders_v2"), schema.SECOND_LAYOUT_SCHEMA)
 
 
 def read_untyped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, f"{data_dir}/raw_orders_text.parquet", schema.UNTYPED_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "raw_orders_text"), schema.UNTYPED_SCHEMA)
 
 
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, f"{data_dir}/order_files.parquet", schema.FILE_LINE_SCHEMA)
+    return read_declared(spark, source_path(data_dir, "order_files"), schema.FILE_LINE_SCHEMA)
 
 
 def spread_out(records: DataFrame, by: str = "index_id") -> DataFrame:

@@ -178,7 +178,7 @@ class Table:
         self.overwrite(self.read() if self.spec.by_month else self.read().hint("rebalance"))
 
     def unused_folders(self, versions_to_keep: int = 2) -> list[str]:
-        """The data folders that none of the latest versions needs. They may be deleted while no job is running."""
+        """The data folders that the latest versions don't need. They may be deleted once all runs are finished."""
         numbers = range(self._existing().number, 0, -1)[: max(versions_to_keep, 1)]
         used = {folder.partition("/")[0] for number in numbers for folder in self._versions.numbered(number).folders}
         data = f"{self.path}/data"
@@ -255,6 +255,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _publish(self, current: Version, schema: StructType, folders: Folders, run: Run | None) -> None:
+        feed = run.feed if run else current.feed
+        if current.runs and feed != current.feed:
+            raise ValueError(f"{self.spec.name} is fed by {current.feed!r}; {feed!r} would count its records again")
         self._before_publishing(self.spec)
         notes = {name: {"comment": note} for name, note in self.spec.column_notes.items()}
         described = [
@@ -267,6 +270,7 @@ class Table:
             spec=asdict(self.spec),
             schema=StructType(described).jsonValue(),
             folders=folders,
+            feed=feed,
             runs=current.runs | ({run.name: run.step} if run else {}),
         )
         self._versions.add(following)

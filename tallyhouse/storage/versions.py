@@ -29,10 +29,14 @@ Folders = dict[str, Dates]
 
 @dataclass(frozen=True)
 class Run:
-    """Identifies an update, so that a table takes it only once. Steps of one name ascend."""
+    """Identifies an update, so that a table takes it only once. Steps of one name ascend.
+
+    A table sticks to the first `feed` that it sees, since another would bring the same records under other names.
+    """
 
     name: str
     step: int = 0
+    feed: str = ""
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ class Version:
     folders: Folders = field(default_factory=dict)
     # The latest step that the table has taken of each run name.
     runs: dict[str, int] = field(default_factory=dict)
+    feed: str = ""
     # Columns that have left the schema, but whose values are still in the files.
     dropped_columns: list[str] = field(default_factory=list)
 

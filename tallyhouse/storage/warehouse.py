@@ -45,7 +45,11 @@ class Warehouse:
         versions = (Versions(self.spark, path).latest() for path in paths)
         return [self.table(TableSpec(**version.spec)) for version in versions if version.number]
 
-    def create_views(self) -> None:
-        """Make the tables as they are now available to `spark.sql`, each as `<layer>_<name>`."""
+    def create_views(self, named_in: str | None = None) -> None:
+        """Make the tables as they are now available to `spark.sql`, each as `<layer>_<name>`.
+
+        A view lists its table's files, so given a statement, only the tables named in it get one.
+        """
         for table in self.stored_tables():
-            table.read().createOrReplaceTempView(table.spec.view_name)
+            if named_in is None or table.spec.view_name in named_in.lower():
+                table.read().createOrReplaceTempView(table.spec.view_name)

@@ -12,11 +12,11 @@ from tallyhouse.loads import customers, everything, growth, ledgers
 from tallyhouse.models.customers import LIFETIME_TOTALS
 from tallyhouse.models.ledgers import CAMPAIGN_DAY, CAMPAIGN_TOTALS
 from tallyhouse.models.orders import CLEAN_COLUMNS
-from tallyhouse.sources.readers import deliveries_of, read_delivered_orders, read_raw_orders, read_revisions
+from tallyhouse.sources.readers import deliveries_of, read_delivered_orders, source_path
 from tallyhouse.sources.schema import REVISION_SCHEMA
 from tallyhouse.storage import Warehouse
 from tallyhouse.streaming import partner_days, revisions, spells
-from tallyhouse.streaming.stream import Stream, in_halves
+from tallyhouse.streaming.stream import Stream
 
 _ORDER = (*ORDER_SEQUENCE, "customer_id", "campaign_name", "order_total")
 _INCENTIVES = ("platform_commission", "discount", "cashback_gained")
@@ -50,18 +50,18 @@ STREAMS = {
 }
 
 
-def _replay_orders(stream: Stream, spark: SparkSession, data_dir: str) -> Warehouse:
-    return stream.replay(Warehouse(spark), in_halves(read_raw_orders(spark, data_dir)))
+def _backfilled(stream: Stream, spark: SparkSession, data_dir: str) -> Warehouse:
+    return stream.backfill(Warehouse(spark), source_path(data_dir, "raw_orders"))
 
 
 def stream_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table, with each record appended exactly once as it lands."""
-    return _replay_orders(ORDERS_CLEAN, spark, data_dir).table(everything.ORDERS_CLEAN).read().select(*CLEAN_COLUMNS)
+    return _backfilled(ORDERS_CLEAN, spark, data_dir).table(everything.ORDERS_CLEAN).read().select(*CLEAN_COLUMNS)
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every revised order, and how many distinct versions it has had."""
-    warehouse = ORDER_VERSIONS.replay(Warehouse(spark), in_halves(read_revisions(spark, data_dir)))
+    warehouse = ORDER_VERSIONS.backfill(Warehouse(spark), source_path(data_dir, "order_revisions"))
     details = ("order_date", "customer_id", "partner_id", "order_total", "cashback_remaining")
     current = warehouse.table(revisions.CURRENT_VERSIONS).read()
     return current.select("order_id", "index_id", "revised_at", "versions", *details)
@@ -69,7 +69,7 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime totals and latest order, from a fixed amount of state per customer."""
-    snapshot = _replay_orders(CUSTOMER_SNAPSHOT, spark, data_dir).table(customers.CUSTOMER_SNAPSHOT).read()
+    snapshot = _backfilled(CUSTOMER_SNAPSHOT, spark, data_dir).table(customers.CUSTOMER_SNAPSHOT).read()
     campaigns = ("acquisition_campaign", "last_campaign_engaged")
     orders = ("first_order_date", "last_order_date", "last_order_id", "days_since_last_order")
     return snapshot.select("customer_id", *LIFETIME_TOTALS, "total_orders", *campaigns, *orders)
@@ -77,13 +77,13 @@ def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_campaign_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative campaign results per day; a late order restates all later days of its campaign."""
-    ledger = _replay_orders(CAMPAIGN_LEDGER, spark, data_dir).table(ledgers.CAMPAIGN_LEDGER).read()
+    ledger = _backfilled(CAMPAIGN_LEDGER, spark, data_dir).table(ledgers.CAMPAIGN_LEDGER).read()
     return ledger.select(*CAMPAIGN_DAY, *CAMPAIGN_TOTALS)
 
 
 def stream_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact active and new customers, orders and the platform's margin per month."""
-    months = _replay_orders(GROWTH_MONTHLY, spark, data_dir).table(growth.GROWTH_MONTHLY).read()
+    months = _backfilled(GROWTH_MONTHLY, spark, data_dir).table(growth.GROWTH_MONTHLY).read()
     margin = ("platform_gross_revenue", "total_platform_spend", "platform_net_revenue")
     return months.select("month", "active_customers", "new_customers", "total_orders", "total_revenue", *margin)
 
@@ -98,5 +98,5 @@ def stream_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of activity; one ends after more than 30 days without an order."""
-    stored = _replay_orders(CUSTOMER_SPELLS, spark, data_dir).table(spells.SPELLS).read()
+    stored = _backfilled(CUSTOMER_SPELLS, spark, data_dir).table(spells.SPELLS).read()
     return stored.select("customer_id", "spell_start", "spell_end", "total_orders", "revenue", "opening_campaign")

@@ -8,20 +8,24 @@ fixed at the first start, and takes records of any age, which a watermark would
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.loads.load import Load, Loader
 from tallyhouse.models.orders import clean_orders, source_columns_for
-from tallyhouse.sources.readers import spread_out
+from tallyhouse.sources.readers import read_declared, spread_out
 from tallyhouse.sources.schema import SOURCE_SCHEMA
 from tallyhouse.storage import Run, Scratch, Warehouse
 
+# A stream takes its first batch at once, and the next only after its interval.
+_NO_SECOND_BATCH = "100000 days"
+_POLL_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -33,37 +37,52 @@ class Stream:
     schema: StructType = field(default_factory=lambda: SOURCE_SCHEMA)
 
     def start(
-        self, warehouse: Warehouse, landing_dir: str, interval: str | None = None, max_batch_bytes: int | None = None
+        self, warehouse: Warehouse, landing_dir: str, interval: str | None = None, max_batch_files: int | None = None
     ) -> StreamingQuery:
         """Resume from the progress saved in the warehouse.
 
         With an `interval` such as '1 minute' the stream keeps running. Without one, it takes the
         files that have landed and stops.
         """
+        feed = f"stream {self.name}"
 
         def take(orders: DataFrame, batch_no: int) -> None:
-            self.loader(warehouse, Load(orders, batch_no, Run(f"stream {self.name}", batch_no)))
+            self.loader(warehouse, Load(orders, batch_no, Run(feed, batch_no, feed)))
 
         files = warehouse.spark.readStream.schema(self.schema)
-        if max_batch_bytes:
-            files = files.option("maxBytesPerTrigger", max_batch_bytes)
+        if max_batch_files:
+            files = files.option("maxFilesPerTrigger", max_batch_files)
         # Columns are pruned here because Spark can't push a batch's projections into the file scan.
         orders = clean_orders(files.parquet(landing_dir)).select(*self.columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         sink = orders.writeStream.foreachBatch(take).trigger(**trigger)
         return sink.option("checkpointLocation", f"{warehouse.path}/stream_progress/{self.name}").start()
 
+    def backfill(self, warehouse: Warehouse, source_path: str) -> Warehouse:
+        """Fill a new warehouse from a stored table: take half of its files, stop, then resume and take the rest.
+
+        The files are read where they lie. Only a table that is a single file is first copied into several.
+        """
+        records = read_declared(warehouse.spark, source_path, self.schema)
+        with Scratch(warehouse.spark) as scratch:
+            if len(records.inputFiles()) == 1:
+                self._land(records, scratch.path)
+                source_path, records = scratch.path, warehouse.spark.read.schema(self.schema).parquet(scratch.path)
+            half = math.ceil(len(records.inputFiles()) / 2)
+            first_half = self.start(warehouse, source_path, _NO_SECOND_BATCH, half)
+            while first_half.lastProgress is None and not first_half.awaitTermination(_POLL_SECONDS):
+                pass
+            first_half.stop()
+            self.start(warehouse, source_path).awaitTermination()
+        return warehouse
+
     def replay(self, warehouse: Warehouse, batches: Iterable[DataFrame]) -> Warehouse:
-        """Backfill a new warehouse: land each batch of stored records, run the stream over it, and stop."""
+        """Fill a new warehouse from given batches of records: land each one, run the stream over it, and stop."""
         with Scratch(warehouse.spark) as scratch:
             for records in batches:
-                needed = spread_out(records).select(*source_columns_for(self.columns))
-                needed.write.mode("append").parquet(scratch.path)
+                self._land(records, scratch.path)
                 self.start(warehouse, scratch.path).awaitTermination()
         return warehouse
 
-
-def in_halves(records: DataFrame) -> list[DataFrame]:
-    """All records in two batches of like size, without regard to time. A replay so stops midway and resumes."""
-    in_first = F.xxhash64("index_id") < 0
-    return [records.where(in_first), records.where(~in_first)]
+    def _land(self, records: DataFrame, landing_dir: str) -> None:
+        spread_out(records).select(*source_columns_for(self.columns)).write.mode("append").parquet(landing_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,9 @@ from tallyhouse import cli, sql
 from tallyhouse.loads import customers, everything, growth, ledgers, orders
 from tallyhouse.loads.load import CARRIED, Load, read_loads, take_deliveries
 from tallyhouse.models.catalog import MODELS
-from tallyhouse.models.orders import clean_orders
+from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders
 from tallyhouse.operators.keyed import MAX_BROADCAST_KEYS_SETTING
+from tallyhouse.sources.readers import source_path
 from tallyhouse.sources.schema import DELIVERED_SCHEMA, REVISION_SCHEMA, SOURCE_SCHEMA
 from tallyhouse.storage import Run, Warehouse
 from tallyhouse.streaming import jobs, partner_days, spells
@@ -166,14 +168,35 @@ def test_a_stream_that_crashes_midway_loses_and_repeats_nothing(warehouse, tmp_p
     for part in (1, 2):
         write_table(landing, f"part-{part}", arriving[part::3], stream.schema)
     with pytest.raises(StreamingQueryException):
-        stream.start(crashing_once(warehouse, spec), str(landing), max_batch_bytes=1).awaitTermination()
-    stream.start(warehouse, str(landing), max_batch_bytes=1).awaitTermination()
+        stream.start(crashing_once(warehouse, spec), str(landing), max_batch_files=1).awaitTermination()
+    stream.start(warehouse, str(landing), max_batch_files=1).awaitTermination()
 
     table, columns = warehouse.table(spec), connection.sql(sql.statement(statement)).columns
     assert table.version() == 3
     assert differences(connection, table.read().select(*columns), sql.statement(statement)) == ""
 
 
+@pytest.mark.parametrize("partitioned", [False, True], ids=["one file", "a folder per load"])
+def test_a_backfill_stops_midway_and_copies_only_a_single_file(spark, odd_dir, tmp_path, warehouse, partitioned):
+    path = source_path(odd_dir, "raw_orders")
+    if partitioned:
+        spark.read.parquet(path).write.partitionBy("load_no").parquet(str(tmp_path / "by_load"))
+        path = str(tmp_path / "by_load")
+    table = jobs.ORDERS_CLEAN.backfill(warehouse, path).table(everything.ORDERS_CLEAN)
+    assert table.version() == 2 and not spark.streams.active
+    assert differences(connect(odd_dir), table.read().select(*CLEAN_COLUMNS), sql.statement("orders_clean")) == ""
+    first_batch = Path(warehouse.path, "stream_progress", "orders_clean", "sources", "0", "0").read_text()
+    assert (path in first_batch) == partitioned
+
+
+def test_a_table_refuses_a_second_feed(spark, source, warehouse):
+    data_dir = source([order()])
+    customers.customer_snapshot_carry(spark, data_dir, warehouse.path)
+    with pytest.raises(StreamingQueryException, match="fed by 'deliveries'"):
+        jobs.CUSTOMER_SNAPSHOT.backfill(warehouse, source_path(data_dir, "raw_orders"))
+    assert rows_of(warehouse.table(customers.CUSTOMER_SNAPSHOT).read(), "total_orders") == [(1,)]
+
+
 def test_a_batch_that_was_stored_but_not_confirmed_is_not_stored_again(warehouse, tmp_path):
     def store_then_crash(target, batch):
         everything.append_orders(target, batch)
