@@ -59,7 +59,7 @@ def store_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime.d
     charts = materialize(_charts(tried, customers))
 
     local = _positions_to_look_at(customers).join(charts, ["chart", "position"])
-    lengths = charts.groupBy("chart").agg(F.max("position").alias("length"))
+    lengths = materialize(charts.groupBy("chart").agg(F.max("position").alias("length")))
     may_run_out = customers.join(lengths, "chart", "left").where(or_zero("length") < F.col("tried") + RECOMMENDATIONS)
     platform = _positions_to_look_at(may_run_out).drop("chart").join(charts.where(F.isnull("chart")), "position")
     offers = stack([local, platform, tried.withColumn("was_tried", F.lit(True))]).groupBy("customer_id", "store_name")

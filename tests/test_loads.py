@@ -127,6 +127,11 @@ def test_growth_survives_a_crash_between_its_two_tables(warehouse, load, lost):
     assert months == [(day("2024-01-01"), 1, 1, 2), (day("2024-02-01"), 1, 0, 1)]
 
 
+def test_adjustments_are_the_same_for_few_and_many_revised_orders(spark, odd_dir, either_size):
+    adjustments = orders.partner_revision_adjustments(spark, odd_dir)
+    assert differences(connect(odd_dir), adjustments, sql.statement("partner_revision_adjustments")) == ""
+
+
 def test_revisions_apply_once_and_never_go_back(spark, warehouse):
     def revisions(hour: int, *order_ids: int | None):
         revised_at = datetime.datetime(2025, 1, 1, hour)
