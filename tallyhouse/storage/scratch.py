@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.folders import Folder, parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,6 +31,19 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a write when it ends, instead of at some later garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 class Scratch:
     """A new folder for intermediate results. Used in a `with` block, it is removed at the end."""
 
@@ -42,7 +58,8 @@ class Scratch:
         result, by which it decides whether a later join may broadcast it.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        parquet_writer(rows).save(path)
+        with freeing_shuffle_files(self._spark):
+            parquet_writer(rows).save(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
