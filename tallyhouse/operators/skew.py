@@ -12,7 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MIN_LANE_ROWS = 100
+from tallyhouse.operators.keyed import join_on
+
+_MIN_HOT_ROWS = 100
+# Lanes are hashed to tasks, so they have to be several times smaller than a task to even out.
+_LANES_PER_SHARE = 4
 _LANE = "_hot_key_lane"
 
 
@@ -31,10 +35,11 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: Sequence[str], weight: str | None = None) -> HotKeys:
         """Count all `rows`. If they are counts already, `weight` names the column that holds them."""
         counted = rows.select(F.xxhash64(*key).alias("hash"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
-        share = F.greatest(F.sum("rows") / shuffle_partitions(rows.sparkSession), F.lit(_MIN_LANE_ROWS))
+        share = F.greatest(F.sum("rows") / shuffle_partitions(rows.sparkSession), F.lit(_MIN_HOT_ROWS))
         totals = counted.groupBy("hash").agg(F.sum("rows").alias("rows"))
-        lanes = totals.select("hash", F.ceil(F.col("rows") / totals.select(share).scalar()).alias("lanes"))
-        return cls(key, dict(lanes.where(F.col("lanes") > 1).collect()))
+        shares = totals.select("hash", (F.col("rows") / counted.select(share).scalar()).alias("shares"))
+        hot = shares.where(F.col("shares") > 1).select("hash", F.ceil(F.col("shares") * _LANES_PER_SHARE))
+        return cls(key, dict(hot.collect()))
 
     @property
     def lanes(self) -> Column:
@@ -45,15 +50,25 @@ class HotKeys:
         key_hash = F.xxhash64(*self.key)
         return F.when(key_hash.isin(*self.lanes_by_hash), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, spread_by: Column | str, how: str = "inner", nulls_match: bool = False
+    ) -> DataFrame:
         """An inner, left, semi or anti join on the key. `spread_by` must vary among a hot key's `rows`."""
-        dealt = rows.withColumn(_LANE, F.pmod(F.hash(spread_by), self.lanes))
-        repeated = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), self.lanes - 1)))
-        return dealt.join(repeated, [*self.key, _LANE], how).drop(_LANE)
+        key = list(self.key)
+        if self.lanes_by_hash:
+            rows = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by), self.lanes).cast("int"))
+            table = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), self.lanes - 1)))
+            key.append(_LANE)
+        return (join_on(rows, table, key, how) if nulls_match else rows.join(table, key, how)).drop(_LANE)
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """`HotKeys.join`, after one pass over the key columns of `rows` to find their hot keys."""
-    return HotKeys.of(rows, key).join(rows, table, spread_by, how)
+    return HotKeys.of(rows, key).join(rows, table, spread_by, how, nulls_match)

@@ -34,7 +34,7 @@ _STEPS_PER_BARRIER = 4
 
 
 @dataclass(frozen=True)
-class HotKeys:
+class KeyCuts:
     """The cut points of the keys that need slicing: at most `MAX_CUTS` in all."""
 
     key: str
@@ -60,7 +60,7 @@ def _opaque(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> KeyCuts | None:
     """The keys with more rows than an average shuffle partition; None if there are none.
 
     This counts and samples `rows`, so their key and order columns should be cheap to scan.
@@ -86,4 +86,4 @@ def find_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> HotKeys |
     if fixed.num_rows == 0:
         return None
     most_cuts = max(len(key_cuts) for key_cuts in fixed["_cuts"])
-    return HotKeys(key, order, spark.createDataFrame(fixed, per_key.schema), most_cuts)
+    return KeyCuts(key, order, spark.createDataFrame(fixed, per_key.schema), most_cuts)
