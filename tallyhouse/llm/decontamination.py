@@ -54,7 +54,7 @@ class LeakRules:
     min_fixed_tokens: int = 3
     # This many unchanged tokens of an item make a leak, however long the item is.
     min_verbatim_tokens: int = 13
-    # Or this share of an item's template, if this share of its slots is filled consistently.
+    # Or this share of an item's template, if this share of its slot values is exchanged consistently.
     min_coverage: float = 0.8
     min_consistency: float = 0.9
 
@@ -135,17 +135,23 @@ def _judge_occurrences(aligned: DataFrame, rules: LeakRules) -> DataFrame:
         values = F.transform(tokens, lambda token: F.concat_ws(" ", *(token[field] for field in fields)))
         return F.size(F.array_distinct(values))
 
-    slots = F.filter("rows", lambda token: token["slot"].isNotNull())
-    names = F.filter("rows", lambda token: token["slot"] == _NAME)
-    # A value must become the same value wherever it stands, and two names must not become one.
-    conflicts = distinct(slots, "was", "became") - distinct(slots, "was")
-    conflicts += distinct(names, "was", "became") - distinct(names, "became")
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("rows", lambda token: token["slot"].isin(*kinds))
+
+    def ambiguities(slots: Column, side: str) -> Column:
+        return distinct(slots, "was", "became") - distinct(slots, side)
+
+    # A value must become the same value wherever it stands, and two names must not become one. Two
+    # numbers of an item may be equal by chance, so it weighs less if they part.
+    conflicts = ambiguities(of_kind(_NAME, _UNIT), "was") + ambiguities(of_kind(_NAME), "became")
+    conflicts += ambiguities(of_kind(_NUMBER), "was") / 2
+    slots = of_kind(_NUMBER, _UNIT, _NAME)
     measured = occurrences.select(
         *("key", "item_id"),
         (distinct(F.col("rows"), "place") / F.col("item_length")).alias("coverage"),
         distinct(F.filter("rows", lambda token: token["verbatim"]), "place").alias("verbatim_tokens"),
         distinct(F.filter(slots, lambda token: token["was"] != token["became"]), "place").alias("changed_slots"),
-        F.greatest(1 - conflicts / F.greatest(F.size(slots), F.lit(1)), F.lit(0.0)).alias("consistency"),
+        F.greatest(1 - conflicts / F.greatest(distinct(slots, "was"), F.lit(1)), F.lit(0.0)).alias("consistency"),
     )
     reworded = (F.col("coverage") >= rules.min_coverage) & (F.col("consistency") >= rules.min_consistency)
     return measured.where(reworded | (F.col("verbatim_tokens") >= rules.min_verbatim_tokens))
