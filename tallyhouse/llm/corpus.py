@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The input's columns, which were kept apart from the working columns in the struct `row`, and the `added` ones."""
+    replaced = {name.lower() for name in added}
+    passed_on = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names if name.lower() not in replaced}
+    return rows.select(*(value.alias(name) for name, value in {**passed_on, **added}.items()))
+
+
 def number_array(numbers: Iterable[float], kind: str) -> Column:
     """A constant array that reaches Spark as one literal, however long it is."""
     return F.split(F.lit(" ".join(map(str, numbers))), " ").cast(f"array<{kind}>")

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_documents, row_key, whole_text, word_count
+from tallyhouse.llm.corpus import read_documents, row_key, unpacked, whole_text, word_count
 from tallyhouse.storage.scratch import Scratch, materialize
 
 # The weight of each source, or a rule that makes the weights from the sorted names of all sources.
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
-# The driver holds one number per pair of constraints that share a document. More pairs are refused.
+# The solver holds one number per pair of constraints that share a document. More pairs are refused.
 MAX_CONSTRAINT_PAIRS = 500_000
 _MAX_EVALUATIONS = 200
 _TOLERANCE = 1e-5
@@ -260,9 +260,7 @@ def plan_mix(
     copies. Equal rows get equal copies, and so does a document in every run with the same `seed`.
     """
     planned = _plan(documents, weights, total_share, max_copies, balance, seed)
-    added = planned.columns[1:]
-    passed_on = (name for name in documents.columns if name.lower() not in added)
-    return planned.select(*(F.col("row")[name].alias(name) for name in passed_on), *added)
+    return unpacked(planned, {name: F.col(name) for name in planned.drop("row").columns})
 
 
 def mix_documents(

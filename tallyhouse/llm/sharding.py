@@ -19,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_table, whole_text
+from tallyhouse.llm.corpus import number_array, read_table, unpacked, whole_text
 from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch, freeing_shuffle_files, new_shared_folder
 
-# The driver holds a few numbers per slot and lane.
+# The planning process holds a few numbers per slot.
 MAX_SLOTS = 65_536
-# A slot's rows are numbered in this many lanes, so that several tasks can share a crowded slot.
-_LANES = 16
+# A crowded slot is dealt into lanes, this many to a task's share of the bytes, so that several tasks can share it.
+_LANES_PER_TASK = 8
 # Equal texts stay together unless they would fill more than this share of a shard.
-_MAX_GROUP_SHARE = 1 / 8
+_MAX_GROUP_SHARE = 1 / 2
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,27 @@ def record_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def _virtual_slot(text_hash: Column, slots: int, spread_texts: Sequence[int]) -> Column:
-    spread_by = F.when(text_hash.isin(*spread_texts), F.col("doc_id"))
-    return F.pmod(F.xxhash64(text_hash, spread_by), F.lit(slots)).cast("int")
+def _hashed(documents: DataFrame, *also: Column) -> DataFrame:
+    return documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *also)
+
+
+def _virtual_slot(slots: int, spread_texts: Sequence[int]) -> Column:
+    spread_by = F.when(F.col("text_hash").isin(*spread_texts), F.col("doc_id"))
+    return F.pmod(F.xxhash64("text_hash", spread_by), F.lit(slots)).cast("int")
+
+
+def _slot_bytes(sizes: DataFrame, slots: int, spread_texts: Sequence[int]) -> np.ndarray:
+    slot_bytes = np.zeros(slots)
+    for slot, size in sizes.groupBy(_virtual_slot(slots, spread_texts)).sum("size").collect():
+        slot_bytes[slot] = size
+    return slot_bytes
+
+
+def _oversized_groups(sizes: DataFrame, shards: int) -> tuple[int, ...]:
+    """Fewer than two per shard."""
+    most = _MAX_GROUP_SHARE * sizes.agg(F.sum("size")).scalar() / shards
+    groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("size")).where(F.col("size") > most)
+    return tuple(sorted(group["text_hash"] for group in groups.collect()))
 
 
 def balance_slots(slot_bytes: np.ndarray, shards: int, earlier: Sequence[int] | None, tolerance: float) -> np.ndarray:
@@ -96,35 +114,6 @@ def balance_slots(slot_bytes: np.ndarray, shards: int, earlier: Sequence[int] |
     return owners
 
 
-def plan_slots(
-    documents: DataFrame, shards: int, earlier: SlotMap | None = None, slots: int = 4096, tolerance: float = 0.01
-) -> SlotMap:
-    """A first map of `slots` slots for these documents, or the `earlier` map rebalanced for them and `shards`.
-
-    Rebalancing keeps every record in its slot, and returns the earlier map itself if no slot has to move.
-    """
-    slots = len(earlier.shard_of_slot) if earlier else slots
-    if not 1 <= shards <= slots <= MAX_SLOTS:
-        raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}")
-    with Scratch(documents.sparkSession) as scratch:
-        sizes = documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), record_size().alias("size"))
-        if earlier:
-            spread_texts = earlier.spread_texts
-        else:
-            sizes = scratch.materialize(sizes)
-            most = _MAX_GROUP_SHARE * (sizes.agg(F.sum("size")).first()[0] or 0) / shards
-            groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("size")).where(F.col("size") > most)
-            spread_texts = tuple(sorted(group["text_hash"] for group in groups.collect()))
-        slot_bytes = np.zeros(slots)
-        for slot, size in sizes.groupBy(_virtual_slot(F.col("text_hash"), slots, spread_texts)).sum("size").collect():
-            slot_bytes[slot] = size
-
-    owners = tuple(balance_slots(slot_bytes, shards, earlier and earlier.shard_of_slot, tolerance).tolist())
-    if earlier and (shards, owners) == (earlier.shards, earlier.shard_of_slot):
-        return earlier
-    return SlotMap(earlier.version + 1 if earlier else 1, shards, owners, spread_texts)
-
-
 def _layout(lanes: pd.DataFrame, slot_map: SlotMap, tasks: int) -> pa.Table:
     """Cut the shards into parts of about equal bytes: per lane its `shard`, its `part` and the part's first place."""
     lanes["shard"] = np.array(slot_map.shard_of_slot, np.int32)[lanes["virtual_slot"]]
@@ -137,41 +126,54 @@ def _layout(lanes: pd.DataFrame, slot_map: SlotMap, tasks: int) -> pa.Table:
     return pa.Table.from_pandas(lanes.drop(columns=["rows", "bytes"]), preserve_index=False)
 
 
-def place_documents(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Every document with its `virtual_slot`, its `shard` and its `place` in the shard, gapless from 0.
-
-    The rows are shuffled once, into parts of about equal bytes that each hold a stretch of one shard
-    in order. Equal texts share a slot, and so a shard, unless the map spreads them. A null text is
-    an empty one. Repeated rows take neighbouring places, and null ids sort first.
+def _place(documents: DataFrame, sizes: DataFrame, slot_map: SlotMap, slot_bytes: np.ndarray) -> DataFrame:
+    """The layout has a row per slot, and at most `_LANES_PER_TASK` more per task."""
+    spark, tasks = documents.sparkSession, shuffle_partitions(documents.sparkSession)
+    lane_counts = 1 + (_LANES_PER_TASK * tasks * slot_bytes / max(slot_bytes.sum(), 1)).astype(int)
+    slot = _virtual_slot(len(slot_bytes), slot_map.spread_texts)
+    keys = {"virtual_slot": slot, "lane": F.pmod(F.hash("doc_id", "text_hash"), number_array(lane_counts, "int")[slot])}
+    lanes = sizes.withColumns(keys).groupBy(*keys).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    layout = _layout(lanes.toArrow().to_pandas(), slot_map, tasks)
+
+    keyed = _hashed(documents, F.struct("*").alias("row")).withColumns(keys)
+    laid_out = keyed.join(F.broadcast(spark.createDataFrame(layout)), list(keys))
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy(*keys, "doc_id", "text_hash"))
+    added = {
+        "virtual_slot": F.col("virtual_slot"),
+        "shard": F.col("shard"),
+        "place": F.col("first_place") + in_part - 1,
+        "map_version": F.lit(slot_map.version),
+    }
+    return unpacked(laid_out.repartitionById(max(layout["part"].to_pylist(), default=0) + 1, "part"), added)
+
+
+def shard_documents(
+    documents: DataFrame, shards: int, map_path: str, slots: int = 4096, tolerance: float = 0.01
+) -> DataFrame:
+    """Every document with its `virtual_slot`, its `shard`, its `place` there (gapless from 0) and the `map_version`.
+
+    The first call makes a map of `slots` slots in `map_path`. Later calls keep every record in its
+    slot, and store an edited map if `shards` has changed or the shards' bytes differ by more than
+    `tolerance`. The rows are shuffled once, into even parts that each hold a stretch of one shard.
+
+    Equal texts share a slot, and so a shard, unless they would fill half of it. A null text is an
+    empty one. Repeated rows take neighbouring places, and null ids sort first. One very long text
+    can make its shard the largest, since no record is cut.
     """
     spark = documents.sparkSession
-    keyed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"), "text")
-    keyed = keyed.withColumns(
-        {
-            "virtual_slot": _virtual_slot(F.col("text_hash"), len(slot_map.shard_of_slot), slot_map.spread_texts),
-            "lane": F.pmod(F.hash("doc_id", "text_hash"), F.lit(_LANES)),
-        }
-    )
-    lanes = keyed.groupBy("virtual_slot", "lane").agg(F.count("*").alias("rows"), F.sum(record_size()).alias("bytes"))
-    layout = _layout(lanes.toArrow().to_pandas(), slot_map, shuffle_partitions(spark))
-
-    parts = max(layout["part"].to_pylist(), default=0) + 1
-    laid_out = keyed.drop("text").join(F.broadcast(spark.createDataFrame(layout)), ["virtual_slot", "lane"])
-    in_part = F.row_number().over(Window.partitionBy("part").orderBy("virtual_slot", "lane", "doc_id", "text_hash"))
-    added = {"virtual_slot": F.col("virtual_slot"), "shard": F.col("shard"), "place": F.col("first_place") + in_part - 1}
-    passed_on = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
-    columns = (value.alias(name) for name, value in (passed_on | added).items())
-    return laid_out.repartitionById(parts, "part").select(*columns)
-
-
-def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFrame:
-    """`place_documents` by the map in `map_path`, which is first made or rebalanced; adds its `map_version`."""
-    spark = documents.sparkSession
-    earlier = SlotMap.load(spark, map_path)
-    slot_map = plan_slots(documents, shards, earlier)
-    if slot_map != earlier:
-        slot_map.save(spark, map_path)
-    return place_documents(documents, slot_map).withColumn("map_version", F.lit(slot_map.version))
+    slot_map = SlotMap.load(spark, map_path)
+    slots = len(slot_map.shard_of_slot) if slot_map else slots
+    if not 1 <= shards <= slots <= MAX_SLOTS:
+        raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}")
+    with Scratch(spark) as scratch:
+        sizes = scratch.materialize(_hashed(documents, record_size().alias("size")))
+        spread_texts = slot_map.spread_texts if slot_map else _oversized_groups(sizes, shards)
+        slot_bytes = _slot_bytes(sizes, slots, spread_texts)
+        owners = tuple(balance_slots(slot_bytes, shards, slot_map and slot_map.shard_of_slot, tolerance).tolist())
+        if not slot_map or (shards, owners) != (slot_map.shards, slot_map.shard_of_slot):
+            slot_map = SlotMap(slot_map.version + 1 if slot_map else 1, shards, owners, spread_texts)
+            slot_map.save(spark, map_path)
+        return _place(documents, sizes, slot_map, slot_bytes)
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.llm.corpus import bounded_sample, let, read_documents, read_table, whole_text, with_fields, words_of
+from tallyhouse.llm.corpus import (
+    bounded_sample,
+    let,
+    read_documents,
+    read_table,
+    unpacked,
+    whole_text,
+    with_fields,
+    words_of,
+)
 from tallyhouse.operators.keyed import first_per_key, stack
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch
@@ -157,8 +166,7 @@ class ToxicityChain:
         for category, link in zip(self.categories, self.links):
             scored, probability = link.predict(scored), F.col(_probability(link.number))
             added |= {category: probability > threshold, f"{category}_probability": probability}
-        passed_on = {name: F.col("row")[name] for name in documents.columns if name.lower() not in map(str.lower, added)}
-        return scored.select(*(value.alias(name) for name, value in (passed_on | added).items()))
+        return unpacked(scored, added)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the chain in a new folder."""
