@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.models.orders import clean_orders
+from tallyhouse.operators.keyed import stack
 from tallyhouse.sources.readers import deliveries_of, read_delivered_orders
 from tallyhouse.storage import Run, Scratch, Warehouse
 
@@ -19,11 +21,27 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class Load:
-    """Cleaned orders that no earlier load held. Tables note `run`, so that they take the load only once."""
+    """Cleaned orders that no earlier load held. Tables note `run`, so that they take the load only once.
+
+    A load of revisions also names the stored versions that are `withdrawn`. It needs no run, since
+    each of its orders takes the place of whatever is stored under its id.
+    """
 
     orders: DataFrame
     number: int
-    run: Run
+    run: Run | None
+    withdrawn: DataFrame | None = None
+
+    @property
+    def touched(self) -> DataFrame:
+        """The orders that come and those that go."""
+        return stack([self.orders, self.withdrawn])
+
+    def still_valid(self, stored: DataFrame, order_id: str = "order_id") -> DataFrame:
+        """The stored rows whose orders this load doesn't revise."""
+        if self.withdrawn is None:
+            return stored
+        return stored.join(self.orders.select(F.col("order_id").alias(order_id)), order_id, "left_anti")
 
 
 Loader = Callable[[Warehouse, Load], None]

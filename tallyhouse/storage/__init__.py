@@ -1,8 +1,8 @@
 """Parquet tables that change all at once, and working space in the cluster's shared folder."""
 
 from tallyhouse.storage.scratch import Scratch, materialize
-from tallyhouse.storage.table import DuplicateKey, Table, TableSpec
+from tallyhouse.storage.table import ADDRESS, DuplicateKey, Table, TableSpec
 from tallyhouse.storage.versions import Run
 from tallyhouse.storage.warehouse import Warehouse
 
-__all__ = ["DuplicateKey", "Run", "Scratch", "Table", "TableSpec", "Warehouse", "materialize"]
+__all__ = ["ADDRESS", "DuplicateKey", "Run", "Scratch", "Table", "TableSpec", "Warehouse", "materialize"]

@@ -38,7 +38,11 @@ class Folder:
             stream.close()
 
     def create_once(self, name: str, text: str) -> None:
-        """Make a file appear whole, by a rename. Raises `FileExistsError` if the name is taken."""
+        """Make a file appear whole, by a rename. Raises `FileExistsError` if the name is taken.
+
+        Two writers at once are told apart only where a rename refuses to overwrite, as on HDFS and
+        ADLS. On S3 or a local disk both may succeed, so there the caller must keep to one writer.
+        """
         draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
         target = self._hadoop_path(self._path, name)
         stream = self._files.create(draft, False)

@@ -4,27 +4,34 @@ Plain Parquet can't be merged into, nor overwritten while it is read. So Spark w
 update to a new folder, and one small version file, which lists the folders that make up the
 table, publishes it. Until then readers see the previous version; a failed write is never
 listed. A table takes one writer at a time, and no stored file is ever changed or removed.
+
+A keyed update writes only its new rows and the addresses of those that they replace. Readers drop
+the replaced rows by an anti-join, which has no hot keys because it is on addresses.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import day_literal
-from tallyhouse.operators.keyed import repeated_keys, without_keys
+from tallyhouse.operators.keyed import repeated_keys, with_keys, without_keys
 from tallyhouse.sources.constants import constant_rows
 from tallyhouse.storage.folders import Folder, parquet_writer
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.versions import Dates, Folders, Run, Version, Versions
 
 _MONTH = "stored_month"
+# A row's address: its file, its block of 64 rows in the file, and its bit in the block.
+ADDRESS = ("stored_file", "stored_block", "stored_bit")
+_REPLACED = "file bigint, block bigint, bits bigint"
 
 
 class DuplicateKey(ValueError):
@@ -80,11 +87,15 @@ class Table:
 
     def read(self, since: datetime.date | None = None) -> DataFrame:
         """The current rows, or only those dated on or after `since`. Later updates don't affect the result."""
-        current = self._existing()
         if since is None:
-            return self._scan(current.folders, current.columns)
-        recent = {folder: dates for folder, dates in current.folders.items() if dates.last >= since.isoformat()}
-        return self._scan(recent, current.columns).where(F.col(self.spec.date_column) >= day_literal(since))
+            return self._rows(self._existing())
+        recent = self._rows(self._existing().only(lambda dates: dates.last >= since.isoformat()))
+        return recent.where(F.col(self.spec.date_column) >= day_literal(since))
+
+    def read_addressed(self, before: Run | None = None, since: datetime.date | None = None) -> DataFrame:
+        """The rows with the `ADDRESS` that `exchange` needs. Files of only days before `since` are skipped."""
+        version, first_day = self._versions.before(before), since.isoformat() if since else ""
+        return self._rows(version.only(lambda dates: dates.undated or dates.last >= first_day), addressed=True)
 
     def read_before(self, run: Run) -> DataFrame | None:
         """The rows as they stood before `run`; None if the table didn't exist then.
@@ -93,36 +104,24 @@ class Table:
         a crash, no matter which of the tables had already taken the update.
         """
         version = self._versions.before(run)
-        return self._scan(version.folders, version.columns) if version.number else None
+        return self._rows(version) if version.number else None
 
     def read_after(self, run: Run) -> DataFrame:
         """The rows as `run` left them, whatever updates have followed."""
-        version = self._versions.numbered(self._versions.before(run).number + 1)
-        return self._scan(version.folders, version.columns)
+        return self._rows(self._versions.numbered(self._versions.before(run).number + 1))
 
     def least_date(self) -> datetime.date | None:
-        return min(self._noted_dates(), default=None)
+        return min(self._outer_dates(), default=None)
 
     def greatest_date(self) -> datetime.date | None:
-        """The greatest stored date. Writes note it, so no file is scanned."""
-        return max(self._noted_dates(), default=None)
+        """The greatest stored date. Writes note it, so no file is scanned unless rows have been replaced."""
+        return max(self._outer_dates(), default=None)
 
     def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
         """Replace all rows and the schema. `rows` may be computed from the table itself."""
         current = self._versions.latest()
         if not current.includes(run):
-            self._publish(replace(current, dropped_columns=[]), rows.schema, self._write(rows), run)
-
-    def overwrite_months(self, rows: DataFrame, run: Run | None = None) -> None:
-        """In a table stored `by_month`, replace the months in which `rows` lie. Undated rows are one more month."""
-        if not self.spec.by_month:
-            raise ValueError(f"{self.spec.name} is not stored by month")
-        current = self._existing()
-        if not current.includes(run):
-            added = self._write(_conformed(rows, current.columns))
-            months = {dates.first[:7] for dates in added.values()}
-            kept = {folder: dates for folder, dates in current.folders.items() if dates.first[:7] not in months}
-            self._publish(current, current.columns, kept | added, run)
+            self._publish(self._extended(current.emptied(), rows), run)
 
     def append(self, rows: DataFrame, run: Run | None = None, sync_schema: bool = False) -> None:
         """Add rows and leave the stored ones as they are.
@@ -137,7 +136,7 @@ class Table:
             current = self._synced(current, rows.schema)
         elif current.number:
             rows = _conformed(rows, current.columns)
-        self._publish(current, rows.schema, current.folders | self._write(rows), run)
+        self._publish(self._extended(current, rows), run)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key, which must not be null, isn't stored yet."""
@@ -156,58 +155,74 @@ class Table:
                 raise DuplicateKey(f"{self.spec.name}: several rows for the key {repeated[0].asDict()}")
             return keys
 
-        self._exchange(rows, key, run, checked)
+        self._upsert(rows, key, run, checked)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], run: Run | None = None) -> None:
         """`merge` without the check, for rows that come from a grouping by `key`."""
-        self._exchange(rows, key, run, lambda keys: keys)
+        self._upsert(rows, key, run, lambda keys: keys)
 
     def restate(self, keys: DataFrame, rows: DataFrame, run: Run | None = None) -> None:
-        """Upsert whole groups: `rows` take the place of all stored rows that agree with one of the distinct `keys`."""
+        """Upsert small groups: `rows` take the place of all stored rows that agree with one of the distinct `keys`."""
+        self.exchange(with_keys(self.read_addressed(), keys), rows, run)
+
+    def exchange(self, outdated: DataFrame, rows: DataFrame, run: Run | None = None) -> None:
+        """Put `rows` in the place of the `outdated` ones, which were picked from `read_addressed`."""
         current = self._existing()
-        if current.includes(run):
-            return
-        others = without_keys(self._scan(current.folders, current.columns), keys)
-        kept, added = side_by_side(
-            self.spark, lambda: self._write(others), lambda: self._write(_conformed(rows, current.columns))
-        )
-        self._publish(current, current.columns, kept | added, run)
+        if not current.includes(run):
+            added, replaced = side_by_side(
+                self.spark,
+                lambda: self._extended(current.emptied(), _conformed(rows, current.columns)),
+                lambda: self._write_addresses(outdated),
+            )
+            self._publish(self._exchanged(current, replaced, added), run)
+
+    def update_to(self, rows: DataFrame) -> None:
+        """Make a table of distinct rows hold just `rows`, writing only those that differ."""
+        with Scratch(self.spark) as scratch:
+            rows = scratch.materialize(_conformed(rows, self._existing().columns))
+            self.exchange(without_keys(self.read_addressed(), rows), without_keys(rows, self.read()))
 
     def compact(self) -> None:
-        """Rewrite the table in few, evenly sized files, as is due after many small appends."""
+        """Rewrite the table in few, evenly sized files, without replaced rows, as is due after many updates."""
         self.overwrite(self.read() if self.spec.by_month else self.read().hint("rebalance"))
 
     def unused_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that the latest versions don't need. They may be deleted once all runs are finished."""
         numbers = range(self._existing().number, 0, -1)[: max(versions_to_keep, 1)]
-        used = {folder.partition("/")[0] for number in numbers for folder in self._versions.numbered(number).folders}
+        versions = map(self._versions.numbered, numbers)
+        used = {folder.partition("/")[0] for version in versions for folder in version.folders | version.replaced}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in sorted(Folder(self.spark, data).names()) if name not in used]
 
-    def _exchange(
+    def _upsert(
         self, rows: DataFrame, key: Sequence[str], run: Run | None, keys_to_drop: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Write `rows`, then copy the stored rows that they don't replace.
+        """Write `rows`, then look up the stored rows with their keys.
 
         The keys are read back from the new files. So `rows` are computed once, and Spark knows
-        from the files' size whether it can broadcast the keys instead of shuffling the table.
+        from the files' size whether it can broadcast the keys instead of shuffling the table's.
         """
         current = self._versions.latest()
         if current.includes(run):
             return
-        if current.number:
-            rows = _conformed(rows, current.columns)
-        added = self._write(rows)
-        keys = keys_to_drop(self._scan(added, rows.schema).select(*key))
+        added = self._extended(current.emptied(), _conformed(rows, current.columns) if current.number else rows)
+        keys = keys_to_drop(self._rows(added).select(*key))
 
         def may_match(stored: Dates) -> bool:
-            return any(self.spec.date_column not in key or stored.overlap(dates) for dates in added.values())
+            return any(self.spec.date_column not in key or stored.overlap(dates) for dates in added.folders.values())
 
-        touched = {folder: dates for folder, dates in current.folders.items() if may_match(dates)}
-        folders = {folder: dates for folder, dates in current.folders.items() if folder not in touched}
-        if touched:
-            folders |= self._write(without_keys(self._scan(touched, current.columns), keys))
-        self._publish(current, rows.schema, folders | added, run)
+        touched, replaced = current.only(may_match), {}
+        if touched.folders:
+            replaced = self._write_addresses(with_keys(self._rows(touched, addressed=True), keys))
+        self._publish(self._exchanged(current, replaced, added), run)
+
+    def _exchanged(self, current: Version, replaced: dict[str, int], added: Version) -> Version:
+        """Once most stored rows are replaced, the others are copied. That never writes more than was replaced."""
+        kept = replace(current, replaced=current.replaced | replaced)
+        if kept.replaced and 2 * sum(kept.replaced.values()) > kept.stored_rows:
+            kept = self._extended(kept.emptied(), self._rows(kept))
+        stored_rows = kept.stored_rows + added.stored_rows
+        return replace(kept, schema=added.schema, folders=kept.folders | added.folders, stored_rows=stored_rows)
 
     def _synced(self, current: Version, layout: StructType) -> Version:
         """The version adapted to a new layout.
@@ -221,11 +236,16 @@ class Table:
             dropped = [name for name in stored if name not in layout.names]
             return replace(current, dropped_columns=current.dropped_columns + dropped)
         added = {column.name: F.lit(None) for column in layout if column.name not in stored}
-        old_rows = self._scan(current.folders, current.columns).withColumns(added)
-        return replace(current, folders=self._write(_conformed(old_rows, layout)), dropped_columns=[])
+        return self._extended(current.emptied(), _conformed(self._rows(current).withColumns(added), layout))
+
+    def _extended(self, version: Version, rows: DataFrame) -> Version:
+        """The version with `rows` added, and with their schema."""
+        folders, count = self._write(rows)
+        extended = {"folders": version.folders | folders, "stored_rows": version.stored_rows + count}
+        return replace(version, schema=rows.schema.jsonValue(), **extended)
 
-    def _write(self, rows: DataFrame) -> Folders:
-        """Write rows to a new folder that no version lists yet, and note their dates on the way."""
+    def _write(self, rows: DataFrame) -> tuple[Folders, int]:
+        """Write rows to a new folder that no version lists yet, and note their dates and number on the way."""
         name, spec, written = uuid.uuid4().hex, self.spec, Observation()
         path, months = f"{self.path}/data/{name}", [_MONTH] if spec.by_month else []
         day = F.col(spec.date_column) if spec.date_column else day_literal(None)
@@ -237,24 +257,45 @@ class Table:
             F.coalesce(F.min(day).cast("string"), F.lit("")).alias("first"),
             F.coalesce(F.max(day).cast("string"), F.lit("")).alias("last"),
             (F.count("*") > F.count(day)).alias("undated"),
+            F.count("*").alias("rows"),
         )
         # A window leaves its rows in this order already, in which case Spark skips the sort.
         order = [F.asc_nulls_last(column) if column == spec.date_column else F.asc(column) for column in spec.sort_by]
         rows = rows.sortWithinPartitions(*months, *order) if months or order else rows
         parquet_writer(rows).partitionBy(*months).save(path)
 
-        dates = Dates(**written.get)
+        noted = written.get
+        dates = Dates(*(noted[note] for note in Dates._fields))
         if not spec.by_month:
-            return {name: dates} if any(dates) else {}
+            return {name: dates} if noted["rows"] else {}, noted["rows"]
         entries = (entry for entry in Folder(self.spark, path).names() if entry.startswith(_MONTH))
-        return {f"{name}/{entry}": _within_month(dates, entry.partition("=")[2]) for entry in entries}
-
-    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
-        if not folders:
-            return constant_rows(self.spark, [], schema)
+        return {f"{name}/{entry}": _within_month(dates, entry.partition("=")[2]) for entry in entries}, noted["rows"]
+
+    def _write_addresses(self, outdated: DataFrame) -> dict[str, int]:
+        """Write the rows' addresses to a new folder, one mask per block; return its entry of `Version.replaced`."""
+        name, written = uuid.uuid4().hex, Observation()
+        masks = outdated.groupBy(*ADDRESS[:2]).agg(F.bit_or(ADDRESS[2])).toDF("file", "block", "bits")
+        masks.observe(written, F.sum(F.bit_count("bits")).alias("rows")).write.parquet(f"{self.path}/data/{name}")
+        return {name: count} if (count := written.get["rows"]) else {}
+
+    def _rows(self, version: Version, addressed: bool = False) -> DataFrame:
+        if not version.folders:
+            nowhere = dict.fromkeys(ADDRESS if addressed else (), F.lit(0).cast("bigint"))
+            return constant_rows(self.spark, [], version.columns).withColumns(nowhere)
+        rows = self._scan(version.folders, version.columns)
+        if not version.replaced:
+            return rows.withColumns(_address()) if addressed else rows
+        file, block, bit = map(F.col, ADDRESS)
+        masks = self._scan(version.replaced, _REPLACED)
+        is_listed = (file == masks["file"]) & (block == masks["block"]) & (bit.bitwiseAND(masks["bits"]) != 0)
+        rows = rows.withColumns(_address()).join(masks, is_listed, "left_anti")
+        return rows if addressed else rows.drop(*ADDRESS)
+
+    def _scan(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
-    def _publish(self, current: Version, schema: StructType, folders: Folders, run: Run | None) -> None:
+    def _publish(self, current: Version, run: Run | None) -> None:
+        """Make the changed `current` version the next one."""
         feed = run.feed if run else current.feed
         if current.runs and feed != current.feed:
             raise ValueError(f"{self.spec.name} is fed by {current.feed!r}; {feed!r} would count its records again")
@@ -262,22 +303,24 @@ class Table:
         notes = {name: {"comment": note} for name, note in self.spec.column_notes.items()}
         described = [
             StructField(column.name, column.dataType, metadata=notes.get(column.name, column.metadata))
-            for column in schema
+            for column in current.columns
         ]
         following = replace(
             current,
             number=current.number + 1,
             spec=asdict(self.spec),
             schema=StructType(described).jsonValue(),
-            folders=folders,
             feed=feed,
             runs=current.runs | ({run.name: run.step} if run else {}),
         )
         self._versions.add(following)
 
-    def _noted_dates(self) -> list[datetime.date]:
-        ranges = self._existing().folders.values()
-        return [datetime.date.fromisoformat(day) for dates in ranges for day in (dates.first, dates.last) if day]
+    def _outer_dates(self) -> list[datetime.date]:
+        current = self._existing()
+        days = [day for dates in current.folders.values() for day in (dates.first, dates.last)]
+        if current.replaced and self.spec.date_column:
+            days = self.read().agg(*(end(self.spec.date_column).cast("string") for end in (F.min, F.max))).first()
+        return [datetime.date.fromisoformat(day) for day in days if day]
 
     def _existing(self) -> Version:
         current = self._versions.latest()
@@ -286,6 +329,13 @@ class Table:
         return current
 
 
+def _address() -> dict[str, Column]:
+    """A file is known by its own and its folder's name, so a warehouse can be moved."""
+    file, row = F.substring_index("_metadata.file_path", "/", -2), F.col("_metadata.row_index")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 64).cast("int"))
+    return dict(zip(ADDRESS, (F.xxhash64(file), F.shiftright(row, 6), bit)))
+
+
 def _within_month(dates: Dates, month_end: str) -> Dates:
     """The part of a write's dates that went to one month's folder, or to that of the undated rows."""
     if not month_end[0].isdigit():

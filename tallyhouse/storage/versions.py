@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -52,11 +53,22 @@ class Version:
     feed: str = ""
     # Columns that have left the schema, but whose values are still in the files.
     dropped_columns: list[str] = field(default_factory=list)
+    # How many rows `folders` hold, the replaced ones included.
+    stored_rows: int = 0
+    # The folders that list replaced rows, each with how many.
+    replaced: dict[str, int] = field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def only(self, wanted: Callable[[Dates], bool]) -> Version:
+        """The part of the table in the folders with wanted dates."""
+        return replace(self, folders={folder: dates for folder, dates in self.folders.items() if wanted(dates)})
+
+    def emptied(self) -> Version:
+        return replace(self, folders={}, dropped_columns=[], stored_rows=0, replaced={})
+
     def includes(self, run: Run | None) -> bool:
         return run is not None and run.name in self.runs and self.runs[run.name] >= run.step
 

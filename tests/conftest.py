@@ -34,9 +34,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def untuned(spark: SparkSession) -> SparkSession:
+    """A session in which Spark neither broadcasts, nor splits hot keys, nor merges its 16 partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small source tables full of nulls, ties, resent orders and hot keys."""

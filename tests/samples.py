@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import csv
 import datetime
 import io
@@ -10,14 +11,21 @@ import random
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.sources import schema
+from tallyhouse.storage import TableSpec, Warehouse
+
+SECOND_LAYOUT = StructType(
+    [*(column for column in schema.SOURCE_SCHEMA if column.name != "cuisine"), StructField("channel", StringType())]
+)
 
 _record_numbers = itertools.count(1)
 
@@ -58,6 +66,30 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def rows_in_files(files: Iterable[str], having: str) -> int:
+    """How many rows lie in those of the local Parquet files that have the named column."""
+    footers = (pq.read_metadata(unquote(urlparse(file).path)) for file in files)
+    return sum(footer.num_rows for footer in footers if having in footer.schema.names)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage gives."""
+    tasks = collections.Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def crashing_once(warehouse: Warehouse, spec: TableSpec) -> Warehouse:
+    """The same warehouse, but its next update of one table dies just before it is published."""
+    pending = [spec]
+
+    def crash(publishing):
+        if publishing in pending:
+            pending.clear()
+            raise OSError("made to fail")
+
+    return Warehouse(warehouse.spark, warehouse.path, before_publishing=crash)
+
+
 def odd_orders(seed: int = 1, count: int = 600) -> list[dict]:
     """Records in which a third share one customer, partner, campaign or day, and any column may be null."""
     draw = random.Random(seed)
@@ -142,7 +174,7 @@ def write_odd_tables(folder: Path) -> str:
     lines = ["header", *map(as_line, orders[:50]), None, "", "1,2,3"]
     uploads = [{"file_name": "a.csv", "line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
     write_table(folder, "order_revisions", odd_revisions(orders), schema.REVISION_SCHEMA)
-    write_table(folder, "raw_orders_v2", later, schema.SECOND_LAYOUT_SCHEMA)
+    write_table(folder, "raw_orders_v2", later, SECOND_LAYOUT)
     write_table(folder, "raw_orders_text", odd_text_orders(), schema.UNTYPED_SCHEMA)
     write_table(folder, "order_files", uploads + uploads[:5], schema.FILE_LINE_SCHEMA)
     return write_orders(folder, orders)
@@ -150,7 +182,7 @@ def write_odd_tables(folder: Path) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     write_table(folder, "order_revisions", [], schema.REVISION_SCHEMA)
-    write_table(folder, "raw_orders_v2", [], schema.SECOND_LAYOUT_SCHEMA)
+    write_table(folder, "raw_orders_v2", [], SECOND_LAYOUT)
     write_table(folder, "raw_orders_text", [], schema.UNTYPED_SCHEMA)
     write_table(folder, "order_files", [], schema.FILE_LINE_SCHEMA)
     return write_orders(folder, [])

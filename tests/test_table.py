@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.constants import constant_rows
 from tallyhouse.storage import DuplicateKey, Run, Scratch, TableSpec, Warehouse, materialize
-from tests.samples import day, rows_of
+from tests.samples import day, rows_in_files, rows_of
 
 SPEC = TableSpec("layer", "things", "Things by day.", "day", column_notes={"id": "The thing."})
 
@@ -90,7 +91,7 @@ def test_merge_refuses_two_rows_for_one_key(warehouse, things):
     assert rows_of(table.read(), "value") == [(1,)]
 
 
-def test_an_upsert_on_the_date_rewrites_only_the_months_it_touches(warehouse, things):
+def test_an_upsert_on_the_date_leaves_the_other_months_files_alone(warehouse, things):
     table = warehouse.table(replace(SPEC, by_month=True))
     table.overwrite(things((1, "2024-01-05", 1), (1, "2024-02-05", 1), (1, "2024-02-05", 2), (2, "2024-02-05", 1)))
     january = {path for path in table.read().inputFiles() if "2024-01" in path}
@@ -109,12 +110,24 @@ def test_a_merge_of_later_days_rewrites_nothing_but_still_matches_undated_rows(w
     assert rows_of(table.read(), "day", "value") == [(day("2024-01-05"), 1), (day("2024-01-06"), 2), (None, 3)]
 
 
-def test_overwriting_months_replaces_each_of_them_whole(warehouse, things):
+def test_replaced_rows_leave_the_dates_and_stay_away_when_the_warehouse_is_copied(spark, warehouse, things, tmp_path):
     table = warehouse.table(replace(SPEC, by_month=True))
     table.overwrite(things((1, "2024-01-05", 0), (2, "2024-02-25", 0), (3, None, 0)))
-    table.overwrite_months(things((4, "2024-02-03", 0), (5, None, 0)))
-    assert rows_of(table.read(), "id") == [(1,), (4,), (5,)]
+    table.exchange(table.read_addressed().where("id = 2"), things((4, "2024-02-03", 0), (5, None, 0)))
+    copy = Warehouse(spark, str(shutil.copytree(warehouse.path, tmp_path / "copy"))).table(table.spec)
+    assert rows_of(table.read(), "id") == rows_of(copy.read(), "id") == [(1,), (3,), (4,), (5,)]
     assert (table.least_date(), table.greatest_date()) == (day("2024-01-05"), day("2024-02-03"))
+    assert table.unused_folders(versions_to_keep=1) == []
+
+
+def test_a_table_sheds_its_replaced_rows_once_they_are_the_majority(warehouse, things):
+    table, stored = warehouse.table(SPEC), []
+    table.overwrite(things(*((key, None, 0) for key in range(200))))
+    for value in (1, 2, 3):
+        table.upsert(things(*((key, None, value) for key in range(80))), ["id"])
+        stored.append(rows_in_files(table.read().inputFiles(), "value"))
+    assert stored == [200 + 80, 120 + 80, 200 + 80]
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 120), (3, 80)]
 
 
 def test_restating_replaces_whole_groups_and_can_empty_them(spark, warehouse, things):
