@@ -3,26 +3,41 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import schema
+from tallyhouse.sources import footers, schema
 
 
 def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet under a declared schema.
+def read_declared(spark: SparkSession, path: str, declared: StructType, files: Sequence[str] = ()) -> DataFrame:
+    """Read a Parquet table, or only some `files` of it, after checking that every file has the declared columns."""
+    paths, options = [footers.literal_path(file) for file in files] or [path], {}
+    found = footers.columns_in_any_file(spark, paths)
+    in_files = StructType([column for column in declared if column.name in found.names])
+    if len(in_files) < len(declared):
+        # The other columns may be spelled in the names of folders.
+        options = {"basePath": path} if any("=" in file for file in files) else {}
+        found = spark.read.options(**options).parquet(*paths, mergeSchema=True).schema
+    schema.check_schema(found, declared)
+    footers.check_in_every_file(spark, paths, in_files)
+    return spark.read.options(**options).schema(declared).parquet(*paths)
 
-    The stored layout is checked first, because Spark would fill a missing column with nulls.
-    """
-    schema.check_schema(spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+
+def read_changed_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Order records with whatever columns they have, as long as those that the tables compute from are among them."""
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    dropped = set(schema.DESCRIPTIVE_COLUMNS) - set(found.names)
+    kept = [column for column in schema.SOURCE_SCHEMA if column.name not in dropped]
+    added = [column for column in found if column.name not in schema.DELIVERED_SCHEMA.names]
+    return read_declared(spark, path, StructType(kept + added))
 
 
 def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +62,7 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_second_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, source_path(data_dir, "raw_orders_v2"), schema.SECOND_LAYOUT_SCHEMA)
+    return read_changed_layout(spark, source_path(data_dir, "raw_orders_v2"))
 
 
 def read_untyped_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,18 +54,13 @@ SOURCE_SCHEMA = StructType(
 ID_COLUMNS = tuple(field.name for field in SOURCE_SCHEMA if field.dataType == _ID)
 TEXT_COLUMNS = tuple(field.name for field in SOURCE_SCHEMA if field.dataType == _TEXT)
 AMOUNT_COLUMNS = tuple(field.name for field in SOURCE_SCHEMA if isinstance(field.dataType, DecimalType))
+# No warehouse table computes anything from these, so a changed layout may drop them.
+DESCRIPTIVE_COLUMNS = ("zone", "cuisine", "promo_id")
 
 DELIVERED_SCHEMA = StructType([*SOURCE_SCHEMA, _field("load_no", IntegerType(), "The delivery that brought it.")])
 
 REVISION_SCHEMA = StructType([*SOURCE_SCHEMA, _field("revised_at", TimestampType(), "When the version was made.")])
 
-SECOND_LAYOUT_SCHEMA = StructType(
-    [
-        *(field for field in SOURCE_SCHEMA if field.name != "cuisine"),
-        _field("channel", _TEXT, "How the order was placed."),
-    ]
-)
-
 UNTYPED_SCHEMA = StructType(
     [StructField(field.name, _ID if field.name in ID_COLUMNS else _TEXT) for field in SOURCE_SCHEMA]
 )

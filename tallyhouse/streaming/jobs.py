@@ -6,8 +6,8 @@ In production, call `start` on a stream with the folder in which order files lan
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.ordering import ORDER_SEQUENCE
 from tallyhouse.loads import customers, everything, growth, ledgers
 from tallyhouse.models.customers import LIFETIME_TOTALS
 from tallyhouse.models.ledgers import CAMPAIGN_DAY, CAMPAIGN_TOTALS
@@ -18,22 +18,14 @@ from tallyhouse.storage import Warehouse
 from tallyhouse.streaming import partner_days, revisions, spells
 from tallyhouse.streaming.stream import Stream
 
-_ORDER = (*ORDER_SEQUENCE, "customer_id", "campaign_name", "order_total")
-_INCENTIVES = ("platform_commission", "discount", "cashback_gained")
-_SHARES = ("platform_discount_share", "platform_cashback_share", "merchant_discount_share", "merchant_cashback_share")
-
 WAREHOUSE = Stream("warehouse", everything.carry_all_tables)
 ORDERS_CLEAN = Stream("orders_clean", everything.append_orders)
 ORDER_VERSIONS = Stream("order_versions", revisions.keep_current_versions, schema=REVISION_SCHEMA)
-CUSTOMER_SNAPSHOT = Stream(
-    "customer_snapshot",
-    customers.carry_customer_snapshot,
-    (*_ORDER, *_INCENTIVES, "cashback_redeemed", "cashback_remaining", "partner_id"),
-)
-CAMPAIGN_LEDGER = Stream("campaign_ledger", ledgers.carry_campaign_ledger, (*_ORDER, *_INCENTIVES))
-GROWTH_MONTHLY = Stream("growth_monthly", growth.carry_growth, (*_ORDER, *_SHARES, "platform_commission"))
+CUSTOMER_SNAPSHOT = Stream("customer_snapshot", customers.carry_customer_snapshot)
+CAMPAIGN_LEDGER = Stream("campaign_ledger", ledgers.carry_campaign_ledger)
+GROWTH_MONTHLY = Stream("growth_monthly", growth.carry_growth)
 PARTNER_DAYS = Stream("partner_days", partner_days.close_partner_days)
-CUSTOMER_SPELLS = Stream("customer_spells", spells.extend_spells, _ORDER)
+CUSTOMER_SPELLS = Stream("customer_spells", spells.extend_spells)
 
 STREAMS = {
     stream.name: stream
@@ -82,10 +74,11 @@ def stream_campaign_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact active and new customers, orders and the platform's margin per month."""
+    """Exact active and new customers, orders and the platform's margin per calendar month."""
     months = _backfilled(GROWTH_MONTHLY, spark, data_dir).table(growth.GROWTH_MONTHLY).read()
     margin = ("platform_gross_revenue", "total_platform_spend", "platform_net_revenue")
-    return months.select("month", "active_customers", "new_customers", "total_orders", "total_revenue", *margin)
+    dated = months.where(F.isnotnull("month"))
+    return dated.select("month", "active_customers", "new_customers", "total_orders", "total_revenue", *margin)
 
 
 def stream_partner_daily(spark: SparkSession, data_dir: str) -> DataFrame:

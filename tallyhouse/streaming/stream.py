@@ -4,85 +4,84 @@ Spark's checkpoint decides which files make up a batch, and hands the same batch
 a crash. Each table notes the batch number with the rows it publishes, so the repeat changes
 nothing. The state of a stream is thus ordinary tables: it can be queried, has no partition count
 fixed at the first start, and takes records of any age, which a watermark would have to drop.
+
+The stream itself only names the new files. Each batch of them is checked and then read like any
+source, so a file with a missing column stops the stream, and a loader's filters reach the scan.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.loads.load import Load, Loader
-from tallyhouse.models.orders import clean_orders, source_columns_for
+from tallyhouse.models.orders import clean_orders
 from tallyhouse.sources.readers import read_declared, spread_out
 from tallyhouse.sources.schema import SOURCE_SCHEMA
 from tallyhouse.storage import Run, Scratch, Warehouse
 
-# A stream takes its first batch at once, and the next only after its interval.
-_NO_SECOND_BATCH = "100000 days"
-_POLL_SECONDS = 0.1
+BATCH_BYTES = 256 << 30
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_PLANNED_STOP = "stopped on purpose after the first batch"
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A loader, the declared schema of the files it is fed from, and the cleaned columns it needs."""
+    """A loader, and the declared schema of the files it is fed from."""
 
     name: str
     loader: Loader
-    columns: tuple[str, ...] = ("*",)
     schema: StructType = field(default_factory=lambda: SOURCE_SCHEMA)
 
     def start(
-        self, warehouse: Warehouse, landing_dir: str, interval: str | None = None, max_batch_files: int | None = None
+        self, warehouse: Warehouse, landing_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
     ) -> StreamingQuery:
-        """Resume from the progress saved in the warehouse.
+        """Resume from the progress saved in the warehouse, in batches of whole files up to `batch_bytes`.
 
         With an `interval` such as '1 minute' the stream keeps running. Without one, it takes the
         files that have landed and stops.
         """
-        feed = f"stream {self.name}"
+        spark, feed = warehouse.spark, f"stream {self.name}"
 
-        def take(orders: DataFrame, batch_no: int) -> None:
-            self.loader(warehouse, Load(orders, batch_no, Run(feed, batch_no, feed)))
+        def take(batch: DataFrame, batch_no: int) -> None:
+            if files := [file.path for file in batch.collect()]:
+                orders = clean_orders(read_declared(spark, landing_dir, self.schema, files))
+                self.loader(warehouse, Load(orders, batch_no, Run(feed, batch_no, feed)))
 
-        files = warehouse.spark.readStream.schema(self.schema)
-        if max_batch_files:
-            files = files.option("maxFilesPerTrigger", max_batch_files)
-        # Columns are pruned here because Spark can't push a batch's projections into the file scan.
-        orders = clean_orders(files.parquet(landing_dir)).select(*self.columns)
+        listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
+        landed = listing.option("maxBytesPerTrigger", batch_bytes).load(landing_dir).select("path")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        sink = orders.writeStream.foreachBatch(take).trigger(**trigger)
+        sink = landed.writeStream.foreachBatch(take).trigger(**trigger)
         return sink.option("checkpointLocation", f"{warehouse.path}/stream_progress/{self.name}").start()
 
-    def backfill(self, warehouse: Warehouse, source_path: str) -> Warehouse:
-        """Fill a new warehouse from a stored table: take half of its files, stop, then resume and take the rest.
+    def backfill(self, warehouse: Warehouse, source_path: str, batch_bytes: int = BATCH_BYTES) -> Warehouse:
+        """Fill a new warehouse from the files of a stored table, where they lie, and rehearse a restart on the way.
 
-        The files are read where they lie. Only a table that is a single file is first copied into several.
+        The stream stops at the worst moment: when its first batch is stored, but not yet confirmed.
         """
-        records = read_declared(warehouse.spark, source_path, self.schema)
-        with Scratch(warehouse.spark) as scratch:
-            if len(records.inputFiles()) == 1:
-                self._land(records, scratch.path)
-                source_path, records = scratch.path, warehouse.spark.read.schema(self.schema).parquet(scratch.path)
-            half = math.ceil(len(records.inputFiles()) / 2)
-            first_half = self.start(warehouse, source_path, _NO_SECOND_BATCH, half)
-            while first_half.lastProgress is None and not first_half.awaitTermination(_POLL_SECONDS):
-                pass
-            first_half.stop()
-            self.start(warehouse, source_path).awaitTermination()
+
+        def load_and_stop(target: Warehouse, load: Load) -> None:
+            self.loader(target, load)
+            raise InterruptedError(_PLANNED_STOP)
+
+        try:
+            replace(self, loader=load_and_stop).start(warehouse, source_path, None, batch_bytes).awaitTermination()
+        except StreamingQueryException as stop:
+            if _PLANNED_STOP not in str(stop):
+                raise
+        self.start(warehouse, source_path, None, batch_bytes).awaitTermination()
         return warehouse
 
     def replay(self, warehouse: Warehouse, batches: Iterable[DataFrame]) -> Warehouse:
         """Fill a new warehouse from given batches of records: land each one, run the stream over it, and stop."""
         with Scratch(warehouse.spark) as scratch:
             for records in batches:
-                self._land(records, scratch.path)
-                self.start(warehouse, scratch.path).awaitTermination()
+                spread_out(records).write.mode("append").parquet(scratch.path)
+                self.start(warehouse, scratch.path, batch_bytes=2**63 - 1).awaitTermination()
         return warehouse
-
-    def _land(self, records: DataFrame, landing_dir: str) -> None:
-        spread_out(records).select(*source_columns_for(self.columns)).write.mode("append").parquet(landing_dir)
