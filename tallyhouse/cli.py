@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.intake.files import ingest_folder
+from tallyhouse.intake.text import from_text, set_aside_untypable
 from tallyhouse.jobs import all_jobs
 from tallyhouse.loads.customers import CUSTOMER_SNAPSHOT as CARRIED_SNAPSHOT
 from tallyhouse.loads.everything import carry_all_tables
@@ -20,10 +21,17 @@ from tallyhouse.plans.loading import WarehouseRun
 from tallyhouse.plans.runs import last_run_number, run_warehouse
 from tallyhouse.quality.checks import check_snapshot
 from tallyhouse.session import build_session
-from tallyhouse.sources.readers import read_raw_orders, read_source_table, spread_out
-from tallyhouse.sources.schema import SchemaMismatch
+from tallyhouse.sources.readers import (
+    read_changed_layout,
+    read_declared,
+    read_raw_orders,
+    read_source_table,
+    spread_out,
+)
+from tallyhouse.sources.schema import UNTYPED_SCHEMA, SchemaMismatch
 from tallyhouse.storage import Table, Warehouse
 from tallyhouse.streaming.jobs import STREAMS
+from tallyhouse.streaming.stream import BATCH_BYTES
 
 _SOURCE_HELP = "folder that holds raw_orders.parquet"
 _WAREHOUSE_HELP = "folder of the stored tables"
@@ -48,15 +56,20 @@ def _selected_models(options: argparse.Namespace) -> Sequence[Model]:
 
 def _run(options: argparse.Namespace) -> int:
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse, models = Warehouse(spark, options.warehouse), _selected_models(options)
     if options.source:
         source = read_raw_orders(spark, options.source)
+    elif options.changed_source:
+        source = read_changed_layout(spark, options.changed_source)
+    elif options.text_source:
+        source, models = read_declared(spark, options.text_source, UNTYPED_SCHEMA), from_text(models)
+        set_aside_untypable(warehouse, source)
     else:
         warehouse.create_views(named_in=options.table)
         source = read_source_table(spark, options.table)
     last = last_run_number(warehouse)
     run = WarehouseRun(last if options.resume and last else last + 1, options.full_refresh)
-    report = run_warehouse(warehouse, spread_out(source), run, _selected_models(options))
+    report = run_warehouse(warehouse, spread_out(source), run, models)
     for name, outcome in report.outcomes.items():
         print(f"run {run.number}  {name:<20}{outcome.status}")
     return 0 if report.succeeded else 1
@@ -90,7 +103,7 @@ def _job(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), options.warehouse)
-    STREAMS[options.name].start(warehouse, options.landing, options.every, options.max_batch_files).awaitTermination()
+    STREAMS[options.name].start(warehouse, options.landing, options.every, options.batch_bytes).awaitTermination()
     return 0
 
 
@@ -151,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     table_name = {"choices": [model.name for model in MODELS], "metavar": "TABLE"}
     source.add_argument("--source", help=_SOURCE_HELP)
     source.add_argument("--source-table", dest="table", help="a table of this warehouse or of a Spark catalog")
+    source.add_argument("--text-source", help="Parquet file or folder whose dates and amounts are still text")
+    source.add_argument("--changed-source", help="Parquet file or folder with added or dropped columns")
     selection.add_argument("--layer", choices=LAYERS, help="only the tables of this layer")
     selection.add_argument("--only", nargs="+", help="only these tables", **table_name)
     selection.add_argument("--from", dest="start", help="only this table and those built from it", **table_name)
@@ -164,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--max-batch-files", type=int, help="take a backlog in batches of this many files")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="take a backlog in batches of this size")
 
     ingest = command("ingest", _ingest, "land comma-separated order files in source_uploaded_orders")
     ingest.add_argument("--uploads", required=True, help="folder of the files")

@@ -6,6 +6,9 @@ that is dropped. An amount is a plain decimal number, rounded to cents with halv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.orders import NO_EXPIRY, discount_percentage
 from tallyhouse.functions.parsing import AMOUNT, DAY, TIME_OF_DAY, spells
 from tallyhouse.loads.load import QUARANTINE
-from tallyhouse.models.catalog import STAGING
+from tallyhouse.models.catalog import STAGING, Model
 from tallyhouse.models.orders import ORDER_TOTAL, RENAMED, in_clean_layout
 from tallyhouse.sources.readers import read_untyped_orders, spread_out
 from tallyhouse.sources.schema import AMOUNT_COLUMNS, SOURCE_SCHEMA
@@ -76,13 +79,23 @@ def failing_fields(records: DataFrame) -> DataFrame:
     return findings.where(F.isnotnull("reason"))
 
 
+def set_aside_untypable(warehouse: Warehouse, records: DataFrame) -> None:
+    """Make the quarantine hold the records that `typed_orders` leaves out, unchanged."""
+    warehouse.table(REJECTED_RECORDS).overwrite(records.where(_any_field_fails()))
+
+
+def from_text(models: Sequence[Model]) -> list[Model]:
+    """The same warehouse tables, for a run whose source is still text."""
+    return [model if model.upstream else replace(model, build=typed_orders) for model in models]
+
+
 def orders_text_cast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The typed records of the text delivery. One condition splits them from the rejected, so none is lost."""
     warehouse, records = Warehouse(spark, warehouse_dir), spread_out(read_untyped_orders(spark, data_dir))
     typed, _ = side_by_side(
         spark,
         lambda: warehouse.store(TYPED_ORDERS, typed_orders(records)),
-        lambda: warehouse.store(REJECTED_RECORDS, records.where(_any_field_fails())),
+        lambda: set_aside_untypable(warehouse, records),
     )
     return typed
 

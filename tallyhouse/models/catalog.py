@@ -19,7 +19,6 @@ class Mark(enum.Enum):
 
     FROM_LAST_DAY = "dated on or after the greatest stored date; from 1900 on if there is none"
     AFTER_LAST_DAY = "dated after the greatest stored date; nothing if there is none"
-    AFTER_LAST_DAY_IF_ANY = "dated after the greatest stored date; anything dated if there is none"
     FROM_FIRST_DAY = "all of it, to recompute the rows from the least stored date on"
 
 

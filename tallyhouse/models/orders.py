@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +68,9 @@ FACT_COLUMNS = (
     "merchant_cashback_share",
 )
 
+# What loaders note about a row, as opposed to what the source says about an order.
+LOADING_COLUMNS = ("load_no", "run_no", "created_at", "revised_at", "action")
+
 
 def in_clean_layout(records: DataFrame, derived: dict[str, Column]) -> DataFrame:
     """Rename the source columns, add `derived` and the partner id, and put all in published order.
@@ -95,13 +97,6 @@ def clean_orders(records: DataFrame) -> DataFrame:
     return in_clean_layout(records, derived)
 
 
-def source_columns_for(cleaned_columns: Sequence[str]) -> list[str]:
-    """The source columns from which these cleaned columns are made."""
-    origins = {cleaned: [source] for source, cleaned in RENAMED.items()}
-    origins |= {"partner_id": ["store_name", "branch_name"], "discount_percentage": ["discount", "gmv"]}
-    return sorted({source for name in cleaned_columns for source in origins.get(name, [name])})
-
-
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source, cleaned on the fly. Spark reads and derives only the columns that a job goes on to use."""
     return clean_orders(read_raw_orders(spark, data_dir))
@@ -113,9 +108,9 @@ def read_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
-    """The keys, amounts and cost shares of cleaned orders, as far as their layout has them."""
-    present = set(orders.columns)
-    return orders.select(*(name for name in FACT_COLUMNS if name in present))
+    """The keys, amounts and cost shares of cleaned orders as far as their layout has them, and what it has added."""
+    added = (name for name in orders.columns if name not in (*CLEAN_COLUMNS, *LOADING_COLUMNS))
+    return orders.select(*(name for name in FACT_COLUMNS if name in orders.columns), *added)
 
 
 def last_order_day(orders: DataFrame) -> datetime.date | None:

@@ -6,14 +6,12 @@ skips the runs that its tables have taken, so it can simply be started again aft
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.models import catalog
-from tallyhouse.models.catalog import Mark, Model
+from tallyhouse.models.catalog import Model
 from tallyhouse.models.customers import TIERS
 from tallyhouse.models.ledgers import PARTNER_TOTALS
 from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders
@@ -29,31 +27,15 @@ from tallyhouse.sources.readers import (
 from tallyhouse.storage import Warehouse
 
 
-def _load_from_source(warehouse: Warehouse, data_dir: str, model: Model) -> DataFrame:
-    """Load a table from the orders delivered so far, cleaned on the fly instead of being stored first."""
-    records = read_delivered_orders(warehouse.spark, data_dir)
-    orders = clean_orders(records)
-    for delivery in deliveries_of(records):
-        load_table(warehouse, model, delivery.so_far(orders), WarehouseRun(delivery.run_no))
-    return warehouse.table(model.spec).read()
-
-
-def _load_in_chain(warehouse: Warehouse, data_dir: str, *models: Model) -> DataFrame:
-    """Load the first table from each delivery's new days, and each other from what the run wrote to the one before.
-
-    An undated order hides its customer's dates from the snapshot, whose mark can therefore lag
-    behind the deliveries. Passing on only the run's own rows keeps older ones from being merged again.
-    """
+def _load_from_source(warehouse: Warehouse, data_dir: str, *chain: Model) -> DataFrame:
+    """Load the first table from the orders delivered so far, cleaned on the fly, and each other from the one before."""
     records = read_delivered_orders(warehouse.spark, data_dir)
     orders = clean_orders(records)
     for delivery in deliveries_of(records):
-        run, rows = WarehouseRun(delivery.run_no), delivery.own(orders)
-        if run.number > 1:
-            rows = rows.where(F.col("order_date") > day_literal(delivery.mark))
-        for model in models:
-            table = load_table(warehouse, replace(model, mark=Mark.AFTER_LAST_DAY_IF_ANY), rows, run)
-            rows = table.read().where(F.col("run_no") == run.number)
-    return warehouse.table(models[-1].spec).read()
+        run, upstream = WarehouseRun(delivery.run_no), delivery.so_far(orders)
+        for model in chain:
+            upstream = load_table(warehouse, model, upstream, run)
+    return warehouse.table(chain[-1].spec).read()
 
 
 def orders_clean_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -119,9 +101,12 @@ def campaign_ledger_merge(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def customer_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The snapshot, with each run's latest ledger row replacing the customer's: totals cover that run only."""
+    """The snapshot, with each run's latest ledger row replacing the customer's: totals cover one run only.
+
+    An undated order hides its customer's dates, so the snapshot's mark can trail the ledger's and take old rows.
+    """
     models = (catalog.CUSTOMER_LEDGER, catalog.CUSTOMER_SNAPSHOT)
-    return _load_in_chain(Warehouse(spark, warehouse_dir), data_dir, *models).select(
+    return _load_from_source(Warehouse(spark, warehouse_dir), data_dir, *models).select(
         "customer_id",
         "run_no",
         "total_gross_revenue",
@@ -137,14 +122,18 @@ def customer_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def customer_tiers_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The tiers, with each run's customers ranked among themselves and merged in; the others keep theirs."""
-    models = (catalog.SNAPSHOT_FROM_ORDERS, catalog.CUSTOMER_TIERS)
-    tiers = _load_in_chain(Warehouse(spark, warehouse_dir), data_dir, *models)
+    models = (catalog.CUSTOMER_LEDGER, catalog.CUSTOMER_SNAPSHOT, catalog.CUSTOMER_TIERS)
+    tiers = _load_from_source(Warehouse(spark, warehouse_dir), data_dir, *models)
     return tiers.select("customer_id", "run_no", "last_order_date", "order_count", "total_gross_revenue", *TIERS)
 
 
 def growth_monthly_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The growth table, recomputed in each run from its earliest stored month on, over every record seen."""
-    months = _load_from_source(Warehouse(spark, warehouse_dir), data_dir, catalog.GROWTH_MONTHLY)
+    """The growth table, recomputed in each run from its earliest month on, over the fact table with all its copies."""
+    warehouse, records = Warehouse(spark, warehouse_dir), read_delivered_orders(spark, data_dir)
+    source, models = spread_out(records), (catalog.ORDERS_CLEAN, catalog.ORDERS_FACT, catalog.GROWTH_MONTHLY)
+    for delivery in deliveries_of(records):
+        run_warehouse(warehouse, delivery.so_far(source), WarehouseRun(delivery.run_no), models).raise_on_failure()
+    months = warehouse.table(catalog.GROWTH_MONTHLY.spec).read()
     figures = ("active_customers", "new_customers", "total_orders", "total_revenue", "platform_gross_revenue")
     return months.select("month", "run_no", *figures)
 

@@ -1,12 +1,20 @@
--- uses: growth_monthly, delivery_runs
-WITH first_load AS (SELECT * FROM raw_orders WHERE load_no = (SELECT min(load_no) FROM raw_orders))
+-- uses: orders_fact_append, delivery_runs
+WITH facts AS (
+    SELECT
+        *,
+        date_trunc('month', order_date)::DATE AS month,
+        order_date = min(order_date) OVER (PARTITION BY customer_id) AS on_first_day
+    FROM orders_fact_append
+    WHERE run_no IN (SELECT run_no FROM delivery_runs)
+)
 SELECT
-    month, (SELECT max(run_no) FROM delivery_runs) AS run_no,
-    active_customers, new_customers, total_orders, total_revenue, platform_gross_revenue
-FROM growth_monthly
-WHERE month >= (SELECT date_trunc('month', min(date)) FROM first_load)
-UNION ALL
-SELECT NULL, 1, count(DISTINCT customer_id), 0, count(order_id), sum(gmv), sum(platform_commission)
-FROM first_load
-WHERE date IS NULL
-HAVING count(*) > 0
+    month,
+    if(month IS NULL, 1, (SELECT max(run_no) FROM delivery_runs)) AS run_no,
+    count(DISTINCT customer_id) AS active_customers,
+    count(DISTINCT customer_id) FILTER (on_first_day) AS new_customers,
+    count(order_id) AS total_orders,
+    sum(order_total) AS total_revenue,
+    sum(platform_commission) AS platform_gross_revenue
+FROM facts
+WHERE month IS NULL OR month >= (SELECT min(month) FROM facts WHERE run_no = 1)
+GROUP BY month

@@ -47,9 +47,7 @@ def first_day_to_take(table: Table, mark: Mark) -> datetime.date | None:
     last_day = table.greatest_date()
     if mark is Mark.FROM_LAST_DAY:
         return last_day or EARLIEST_MARK
-    if last_day is None:
-        return datetime.date.min if mark is Mark.AFTER_LAST_DAY_IF_ANY else None
-    return last_day + datetime.timedelta(days=1) if last_day < datetime.date.max else None
+    return last_day + datetime.timedelta(days=1) if last_day and last_day < datetime.date.max else None
 
 
 def _whole(upstream: Table | DataFrame) -> DataFrame:
@@ -61,13 +59,13 @@ def _dated_from(rows: DataFrame, date_column: str, first_day: datetime.date | No
 
 
 def _new_rows(model: Model, upstream: Table | DataFrame, first_day: datetime.date | None) -> DataFrame:
-    if model.mark is Mark.FROM_FIRST_DAY:
-        # Whether a customer is new depends on all their orders, so the result is cut, not the input.
+    # The result is cut, not the input, where the input's dates aren't typed yet, or where all of it
+    # matters, as for whether a customer is new. Spark pushes the cut down as far as it can go.
+    if not model.upstream or model.mark is Mark.FROM_FIRST_DAY:
         return _dated_from(model.build(_whole(upstream)), model.spec.date_column, first_day)
     if isinstance(upstream, Table) and first_day:
         return model.build(upstream.read(since=first_day))
-    date_column = model.upstream.date_column if model.upstream else "date"
-    return model.build(_dated_from(_whole(upstream), date_column, first_day))
+    return model.build(_dated_from(_whole(upstream), model.upstream.date_column, first_day))
 
 
 def load_table(warehouse: Warehouse, model: Model, upstream: Table | DataFrame, run: WarehouseRun) -> Table:

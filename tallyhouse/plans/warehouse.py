@@ -1,4 +1,4 @@
-"""Operating the whole warehouse: first build, later runs, restart, full refresh and one layer.
+"""Operating the whole warehouse: first build, later runs, restart, full refresh, one layer, and other source layouts.
 
 Every figure that these jobs return is read from the stored tables.
 """
@@ -14,6 +14,7 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import count_or_zero, total
 from tallyhouse.functions.ordering import ORDER_SEQUENCE, last_of
 from tallyhouse.functions.orders import order_month
+from tallyhouse.intake.text import REJECTED_RECORDS, from_text, set_aside_untypable
 from tallyhouse.models import catalog
 from tallyhouse.models.catalog import MODELS, Model, models_tagged
 from tallyhouse.models.ledgers import CUSTOMER_SEQUENCE
@@ -22,24 +23,21 @@ from tallyhouse.plans.loading import WarehouseRun
 from tallyhouse.plans.runs import FAILED, LOADED, last_run_number, run_warehouse
 from tallyhouse.plans.tables import report_unreadable_expiry
 from tallyhouse.quality.checks import check_snapshot
+from tallyhouse.quality.figures import REVENUE, monthly_figures
 from tallyhouse.sources.constants import constant_rows
-from tallyhouse.sources.readers import Delivery, deliveries_of, read_delivered_orders, read_raw_orders, spread_out
+from tallyhouse.sources.readers import (
+    Delivery,
+    deliveries_of,
+    read_delivered_orders,
+    read_raw_orders,
+    read_second_layout,
+    read_untyped_orders,
+    spread_out,
+)
 from tallyhouse.storage import TableSpec, Warehouse
 
 _ORDER_LEVEL = (catalog.ORDERS_CLEAN, catalog.ORDERS_FACT, catalog.CUSTOMER_LEDGER, catalog.PARTNER_LEDGER)
 
-# The revenue column of each table.
-_REVENUE = {
-    "orders_clean": "order_total",
-    "orders_fact": "order_total",
-    "customer_ledger": "running_gross_revenue",
-    "partner_ledger": "running_gross_revenue",
-    "campaign_ledger": "running_total_revenue",
-    "customer_snapshot": "total_gross_revenue",
-    "growth_monthly": "total_revenue",
-    "customer_tiers": "total_gross_revenue",
-}
-
 # The key of each ledger, and the columns that put a key's rows in sequence.
 _LEDGER_SEQUENCES = {
     "customer_ledger": ("customer_id", CUSTOMER_SEQUENCE),
@@ -57,6 +55,10 @@ def _run(warehouse: Warehouse, records: DataFrame, run: WarehouseRun, models: Se
     return run_warehouse(warehouse, records, run, models).raise_on_failure().tables(LOADED)
 
 
+def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {model.name: warehouse.table(model.spec).read() for model in MODELS}
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Delivery]]:
     records = read_delivered_orders(spark, data_dir)
     return spread_out(records), deliveries_of(records)
@@ -76,7 +78,7 @@ def _rows_of(warehouse: Warehouse, models: Sequence[Model], *columns: str) -> Da
 
 def _revenue(warehouse: Warehouse, model: Model) -> DataFrame:
     """Rows and revenue that add up to the table's. In a ledger, each key's last row holds its revenue."""
-    stored, revenue = warehouse.table(model.spec).read(), _REVENUE[model.name]
+    stored, revenue = warehouse.table(model.spec).read(), REVENUE[model.name]
     if model.name in _LEDGER_SEQUENCES:
         key, sequence = _LEDGER_SEQUENCES[model.name]
         closing = last_of(revenue, by=sequence)[revenue]
@@ -180,3 +182,30 @@ def warehouse_layer_run(spark: SparkSession, data_dir: str, layer: str = catalog
         F.col("table_name").isin(rebuilt).alias("rebuilt"),
         count_or_zero("rows").alias("row_count"),
     )
+
+
+def warehouse_from_text(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build and check all eight tables from the text delivery; return their and the quarantine's monthly figures."""
+    warehouse, records = Warehouse(spark, warehouse_dir), spread_out(read_untyped_orders(spark, data_dir))
+    run = WarehouseRun(last_run_number(warehouse) + 1, full_refresh=True)
+    side_by_side(
+        spark, lambda: _run(warehouse, records, run, from_text(MODELS)), lambda: set_aside_untypable(warehouse, records)
+    )
+    check_snapshot(warehouse)
+    return monthly_figures(_stored(warehouse) | {"quarantine": warehouse.table(REJECTED_RECORDS).read()})
+
+
+def warehouse_layout_change(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build all eight tables, then run them over a delivery in another layout; return their figures and columns.
+
+    The cleaned and the fact table follow the new layout and keep their old rows. The others stay as they are.
+    """
+    warehouse, sources = Warehouse(spark, warehouse_dir), (read_raw_orders, read_second_layout)
+    for number, records in enumerate([read(spark, data_dir) for read in sources], start=1):
+        _run(warehouse, spread_out(records), WarehouseRun(number))
+    tables = _stored(warehouse)
+    having = {
+        f"has_{column}": F.col("table_name").isin([name for name, rows in tables.items() if column in rows.columns])
+        for column in ("cuisine", "channel")
+    }
+    return monthly_figures(tables, by=["channel"]).drop("new_customers", "high_value").withColumns(having)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -21,14 +22,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _kind(type_name: object) -> str:
+    """A type without its width, in which the two engines differ: any integer is one kind, a decimal keeps its scale."""
+    return re.sub(r"^\w*INT(EGER)?$|(?<=DECIMAL\()\d+| WITH TIME ZONE", "", str(type_name)) or "INTEGER"
+
+
 def differences(connection: duckdb.DuckDBPyConnection, result: DataFrame, statement: str) -> str:
-    """How the two differ as multisets of rows, or '' if they don't. Only doubles may differ, by rounding."""
+    """How the two differ in columns, types or multisets of rows; '' if they don't, or only by rounding of doubles."""
     connection.register("actual", result.toArrow())
     connection.sql(f"CREATE OR REPLACE TEMP TABLE expected AS {statement}")
     expected_columns = connection.sql("SELECT * FROM expected").columns
     if list(expected_columns) != result.columns:
         return f"columns {result.columns}, expected {expected_columns}"
 
+    types = zip(expected_columns, *(connection.sql(f"FROM {side}").types for side in ("actual", "expected")))
+    mistyped = [f"{name} is {found}, not {wanted}" for name, found, wanted in types if _kind(found) != _kind(wanted)]
+    if mistyped:
+        return "; ".join(mistyped)
+
     exact = [f'"{name}"' for name, kind in result.dtypes if kind != "double"]
     rounded = [f'"{name}"' for name, kind in result.dtypes if kind == "double"]
     numbered = f"SELECT *, row_number() OVER (ORDER BY {', '.join(exact + rounded)}) AS _place FROM"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import random
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +14,13 @@ from tallyhouse.loads import customers, everything, growth, ledgers, orders
 from tallyhouse.loads.load import CARRIED, Load, read_loads, take_deliveries
 from tallyhouse.models.catalog import MODELS
 from tallyhouse.models.orders import CLEAN_COLUMNS, clean_orders
-from tallyhouse.operators.keyed import MAX_BROADCAST_KEYS_SETTING
 from tallyhouse.sources.readers import source_path
 from tallyhouse.sources.schema import DELIVERED_SCHEMA, REVISION_SCHEMA, SOURCE_SCHEMA
-from tallyhouse.storage import Run, Warehouse
+from tallyhouse.storage import Run
 from tallyhouse.streaming import jobs, partner_days, spells
 from tallyhouse.streaming.revisions import CURRENT_VERSIONS
 from tests.comparison import connect, differences
-from tests.samples import day, frame, odd_orders, odd_revisions, order, rows_of, write_table
+from tests.samples import crashing_once, day, frame, odd_orders, odd_revisions, order, rows_of, write_table
 
 
 @pytest.fixture
@@ -33,26 +31,6 @@ def load(spark):
     return make
 
 
-@pytest.fixture(params=["few keys", "too many keys to broadcast"])
-def either_size(request, spark):
-    if request.param != "few keys":
-        spark.conf.set(MAX_BROADCAST_KEYS_SETTING, 0)
-    yield
-    spark.conf.unset(MAX_BROADCAST_KEYS_SETTING)
-
-
-def crashing_once(warehouse: Warehouse, spec) -> Warehouse:
-    """The same warehouse, but its next update of one table dies just before it is published."""
-    pending = [spec]
-
-    def crash(publishing):
-        if publishing in pending:
-            pending.clear()
-            raise OSError("made to fail")
-
-    return Warehouse(warehouse.spark, warehouse.path, before_publishing=crash)
-
-
 @pytest.mark.parametrize(
     ("loaders", "spec"),
     [
@@ -78,7 +56,7 @@ def test_repeating_loads_changes_nothing(warehouse, load, loaders, spec):
     assert states[0] and states[0] == states[1]
 
 
-def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, warehouse, either_size):
+def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, warehouse):
     first, *later = read_loads(spark, odd_dir)
     with pytest.raises(OSError):
         everything.carry_all_tables(crashing_once(warehouse, customers.CUSTOMER_SNAPSHOT), first)
@@ -86,7 +64,7 @@ def test_one_load_keeps_all_eight_tables_equal_to_a_full_build(spark, odd_dir, w
 
     connection = connect(odd_dir)
     for model in MODELS:
-        statement = sql.statement("growth_monthly_carry" if model.name == "growth_monthly" else model.name)
+        statement = sql.statement(model.name)
         stored = warehouse.table(replace(model.spec, layer=CARRIED)).read()
         assert differences(connection, stored.select(*connection.sql(statement).columns), statement) == "", model.name
 
@@ -98,14 +76,14 @@ def test_a_history_started_late_is_rebuilt_from_the_states_that_each_load_left(s
         assert differences(connect(data_dir), job(spark, data_dir, warehouse.path), sql.statement(job.__name__)) == ""
 
 
-def test_customers_without_new_orders_keep_their_ledger_rows(warehouse, load, either_size):
+def test_customers_without_new_orders_keep_their_ledger_rows(warehouse, load):
     ledgers.carry_customer_ledger(warehouse, load(1, order(), order(customer_id=2)))
     before = rows_of(warehouse.table(ledgers.CUSTOMER_LEDGER).read().where("customer_id = 2"))
     ledgers.carry_customer_ledger(warehouse, load(2, order("2023-01-01")))
     assert rows_of(warehouse.table(ledgers.CUSTOMER_LEDGER).read().where("customer_id = 2")) == before
 
 
-def test_a_late_order_leaves_a_partners_earlier_months_unwritten(warehouse, load, either_size):
+def test_a_late_order_leaves_a_partners_earlier_months_unwritten(warehouse, load):
     table = warehouse.table(ledgers.PARTNER_LEDGER)
     ledgers.carry_partner_ledger(warehouse, load(1, order("2024-01-10"), order("2024-03-10")))
     january = {path for path in table.read().inputFiles() if "2024-01" in path}
@@ -114,6 +92,18 @@ def test_a_late_order_leaves_a_partners_earlier_months_unwritten(warehouse, load
     assert january and january <= set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("lost", [ledgers.PARTNER_LEDGER, ledgers.PARTNER_MONTH_ENDS], ids=lambda spec: spec.name)
+def test_the_partner_ledger_survives_a_crash_between_its_two_tables(warehouse, load, lost):
+    ledgers.carry_partner_ledger(warehouse, load(1, order("2024-01-10"), order("2024-02-10")))
+    late_order = load(2, order("2024-01-20", gmv=5))
+    with pytest.raises(OSError):
+        ledgers.carry_partner_ledger(crashing_once(warehouse, lost), late_order)
+    for batch in (late_order, load(3, order("2024-03-01", gmv=1))):
+        ledgers.carry_partner_ledger(warehouse, batch)
+    stored = warehouse.table(ledgers.PARTNER_LEDGER).read()
+    assert rows_of(stored, "running_gross_revenue", "totals_as_of") == [(10, 1), (15, 2), (25, 2), (26, 3)]
+
+
 @pytest.mark.parametrize("lost", [growth.GROWTH_MONTHLY, growth.CUSTOMER_MONTHS], ids=lambda spec: spec.name)
 def test_growth_survives_a_crash_between_its_two_tables(warehouse, load, lost):
     growth.carry_growth(warehouse, load(1, order("2024-02-10")))
@@ -127,8 +117,8 @@ def test_growth_survives_a_crash_between_its_two_tables(warehouse, load, lost):
     assert months == [(day("2024-01-01"), 1, 1, 2), (day("2024-02-01"), 1, 0, 1)]
 
 
-def test_adjustments_are_the_same_for_few_and_many_revised_orders(spark, odd_dir, either_size):
-    adjustments = orders.partner_revision_adjustments(spark, odd_dir)
+def test_adjustments_need_no_broadcast(untuned, odd_dir):
+    adjustments = orders.partner_revision_adjustments(untuned, odd_dir)
     assert differences(connect(odd_dir), adjustments, sql.statement("partner_revision_adjustments")) == ""
 
 
@@ -154,7 +144,7 @@ def test_revisions_apply_once_and_never_go_back(spark, warehouse):
         (jobs.ORDER_VERSIONS, CURRENT_VERSIONS, "stream_orders_upsert"),
         (jobs.CUSTOMER_SNAPSHOT, customers.CUSTOMER_SNAPSHOT, "stream_customer_snapshot"),
         (jobs.CAMPAIGN_LEDGER, ledgers.CAMPAIGN_LEDGER, "stream_campaign_ledger"),
-        (jobs.GROWTH_MONTHLY, growth.GROWTH_MONTHLY, "stream_growth_monthly"),
+        (jobs.GROWTH_MONTHLY, growth.GROWTH_MONTHLY, "growth_monthly"),
         (jobs.CUSTOMER_SPELLS, spells.SPELLS, "stream_customer_spells"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -173,8 +163,8 @@ def test_a_stream_that_crashes_midway_loses_and_repeats_nothing(warehouse, tmp_p
     for part in (1, 2):
         write_table(landing, f"part-{part}", arriving[part::3], stream.schema)
     with pytest.raises(StreamingQueryException):
-        stream.start(crashing_once(warehouse, spec), str(landing), max_batch_files=1).awaitTermination()
-    stream.start(warehouse, str(landing), max_batch_files=1).awaitTermination()
+        stream.start(crashing_once(warehouse, spec), str(landing), batch_bytes=1).awaitTermination()
+    stream.start(warehouse, str(landing), batch_bytes=1).awaitTermination()
 
     table, columns = warehouse.table(spec), connection.sql(sql.statement(statement)).columns
     assert table.version() == 3
@@ -182,16 +172,15 @@ def test_a_stream_that_crashes_midway_loses_and_repeats_nothing(warehouse, tmp_p
 
 
 @pytest.mark.parametrize("partitioned", [False, True], ids=["one file", "a folder per load"])
-def test_a_backfill_stops_midway_and_copies_only_a_single_file(spark, odd_dir, tmp_path, warehouse, partitioned):
+def test_a_backfill_stops_midway_and_takes_each_batch_once(spark, odd_dir, tmp_path, warehouse, partitioned):
     path = source_path(odd_dir, "raw_orders")
     if partitioned:
         spark.read.parquet(path).write.partitionBy("load_no").parquet(str(tmp_path / "by_load"))
         path = str(tmp_path / "by_load")
-    table = jobs.ORDERS_CLEAN.backfill(warehouse, path).table(everything.ORDERS_CLEAN)
-    assert table.version() == 2 and not spark.streams.active
+    table = jobs.ORDERS_CLEAN.backfill(warehouse, path, batch_bytes=1).table(everything.ORDERS_CLEAN)
+    assert table.version() == (3 if partitioned else 1) and not spark.streams.active
     assert differences(connect(odd_dir), table.read().select(*CLEAN_COLUMNS), sql.statement("orders_clean")) == ""
-    first_batch = Path(warehouse.path, "stream_progress", "orders_clean", "sources", "0", "0").read_text()
-    assert (path in first_batch) == partitioned
+    assert path in (tmp_path / "warehouse/stream_progress/orders_clean/sources/0/0").read_text()
 
 
 def test_a_table_refuses_a_second_feed(spark, source, warehouse):

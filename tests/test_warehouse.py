@@ -83,10 +83,11 @@ def test_copies_of_an_unchanged_last_day_multiply(spark, source):
     assert rows_of(copies) == [(day("2024-01-09"), 1), (day("2024-01-10"), 6)]
 
 
-def test_a_snapshot_whose_mark_lags_merges_only_the_runs_own_customers(spark, source):
-    data_dir = source([order("2024-01-09"), order(None), order("2024-02-01", customer_id=2, load_no=2)])
+def test_a_snapshot_whose_mark_lags_takes_old_ledger_rows_again(spark, source):
+    first_load = [order("2024-01-09"), order(None), order("2024-01-01", customer_id=3)]
+    data_dir = source([*first_load, order("2024-02-01", customer_id=2, load_no=2)])
     merged = rows_of(by_mark.customer_snapshot_merge(spark, data_dir), "customer_id", "run_no", "total_orders")
-    assert merged == [(1, 1, 2), (2, 2, 1)]
+    assert merged == [(1, 2, 1), (2, 2, 1), (3, 1, 1)]
 
 
 def test_each_run_stamps_its_rows_once_and_leaves_stored_files_alone(spark, warehouse):
