@@ -1,8 +1,9 @@
 """Customers and partners whose use of promotions is hard to put down to chance.
 
-For each warning sign, the share of someone's orders that show it is compared with the platform's.
-The evidence is the log-likelihood ratio of the two shares. Chance alone reaches an evidence of e
-with a probability below exp(-e), so one odd order says little and a habit says a lot.
+For each warning sign, the share of someone's orders that show it is compared with a tolerated share,
+which lies well above the platform's because honest parties differ too. The evidence is the
+log-likelihood ratio of the two shares. Chance alone reaches an evidence of e with a probability below
+exp(-e), so one odd order says little and a habit says a lot, while size alone says nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tallyhouse.storage import materialize
 
 # The chance that ordinary behaviour is put up for review is below this.
 FALSE_ALARM_RATE = 1e-4
+# Up to this many times the platform's odds of a sign are ordinary, over however many orders.
+TOLERATED_ODDS = 2.0
 
 
 def _warning_signs() -> dict[str, Column]:
@@ -34,14 +37,20 @@ def _warning_signs() -> dict[str, Column]:
     }
 
 
-def _evidence(flagged: Column, orders: Column, usual_share: Column) -> Column:
-    """The log-likelihood ratio for a share above the usual one; 0 for any other."""
+def _tolerated_share(sign: str) -> Column:
+    """Aggregate: the share of orders at `TOLERATED_ODDS` times the group's odds of the sign."""
+    weighted = TOLERATED_ODDS * F.sum(sign)
+    return weighted / (weighted + F.sum("orders") - F.sum(sign))
+
+
+def _evidence(flagged: Column, orders: Column, tolerated: Column) -> Column:
+    """The log-likelihood ratio for a share above the tolerated one; 0 for any other."""
 
     def term(count: Column, share: Column) -> Column:
         return F.when(count > 0, count * F.log(count / (orders * share))).otherwise(0.0)
 
-    ratio = term(flagged, usual_share) + term(orders - flagged, 1 - usual_share)
-    return F.when((flagged > orders * usual_share) & (usual_share > 0), F.greatest(ratio, F.lit(0.0))).otherwise(0.0)
+    ratio = term(flagged, tolerated) + term(orders - flagged, 1 - tolerated)
+    return F.when((flagged > orders * tolerated) & (tolerated > 0), F.greatest(ratio, F.lit(0.0))).otherwise(0.0)
 
 
 def promotion_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +74,12 @@ def promotion_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.count_if(name).alias(name) for name in signs),
     )
     counts = materialize(counts)
-    shares = ((F.sum(name) / F.sum("orders")).alias(f"usual_{name}") for name in signs)
-    usual = counts.groupBy("party_type").agg(*shares)
+    tolerated = counts.groupBy("party_type").agg(*(_tolerated_share(name).alias(f"tolerated_{name}") for name in signs))
 
-    evidence = {name: _evidence(F.col(name), F.col("orders"), F.col(f"usual_{name}")) for name in signs}
+    evidence = {name: _evidence(F.col(name), F.col("orders"), F.col(f"tolerated_{name}")) for name in signs}
     findings = (F.struct(score.alias("score"), F.lit(name).alias("sign")) for name, score in evidence.items())
-    # There are two rows of usual shares, one per type of party.
-    judged = counts.join(F.broadcast(usual), "party_type").withColumn("strongest", F.array_max(F.array(*findings)))
+    # There are two rows of tolerated shares, one per type of party.
+    judged = counts.join(F.broadcast(tolerated), "party_type").withColumn("strongest", F.array_max(F.array(*findings)))
     score = or_zero(F.col("strongest.score"))
     return judged.select(
         *counts.columns,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.orders import cashback_was_used
 from tallyhouse.models.orders import read_customer_histories
+from tallyhouse.operators.skew import look_up
 from tallyhouse.predictions import metrics, regression
 from tallyhouse.predictions.metrics import PREDICTIONS
 from tallyhouse.storage import TableSpec, Warehouse
@@ -47,7 +48,7 @@ def learn_cashback_use(warehouse: Warehouse, orders: DataFrame) -> None:
     """Fit the model to the grants among `orders`, and store all that scoring needs."""
     grants, used = _grants(orders), F.col("used").cast("int")
     per_customer = grants.groupBy("customer_id").agg(F.count("*").alias("grants"), F.sum(used).alias("grants_used"))
-    examples = grants.join(warehouse.store(TRACK_RECORDS, per_customer), "customer_id")
+    examples = look_up(grants, warehouse.store(TRACK_RECORDS, per_customer), ["customer_id"], spread_by="index_id")
     # A grant is left out of its own track record, or the feature would give the answer away.
     features = _features(F.col("grants") - 1, F.col("grants_used") - used)
     model = regression.fit(examples, used, features, regression.LOGISTIC)
@@ -57,7 +58,7 @@ def learn_cashback_use(warehouse: Warehouse, orders: DataFrame) -> None:
 def score_grants(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """The grants among `orders`, with a `use_probability` from the stored model. Unseen customers get one too."""
     model = regression.Regression.from_table(warehouse.table(USE_MODEL).read())
-    grants = _grants(orders).join(warehouse.table(TRACK_RECORDS).read(), "customer_id", "left")
+    grants = look_up(_grants(orders), warehouse.table(TRACK_RECORDS).read(), ["customer_id"], "index_id", "left")
     probability = model.predict(_features(or_zero("grants"), or_zero("grants_used")))
     return grants.select("index_id", "customer_id", "cashback_gained", "used", probability.alias("use_probability"))
 

@@ -16,7 +16,6 @@ from tallyhouse.sources.constants import constant_rows
 LOGISTIC, POISSON = "binomial", "poisson"
 
 _INTERCEPT = "intercept"
-_FEWEST_ROWS = 50
 # Keeps a prediction finite for inputs far outside those it was learned from.
 _LARGEST_EXPONENT = 30.0
 
@@ -47,14 +46,17 @@ class Regression:
 
 
 def fit(rows: DataFrame, label: Column, features: Mapping[str, Column], family: str) -> Regression:
-    """Fit `label` to `features`, none of them null. With too few or uniform rows, the model is their mean."""
+    """Fit `label` to `features`, none of them null. The fit is regularized, so any number of rows will do.
+
+    Without rows, or with a single label value, there is nothing to fit, and the model is a smoothed mean.
+    """
     inputs = (value.alias(name) for name, value in features.items())
     examples = rows.select(label.cast("double").alias("label"), *inputs)
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     examples = examples.select("label", "features").persist()
     try:
         count, total, spread = examples.agg(F.count("*"), F.sum("label"), F.max("label") - F.min("label")).first()
-        if count < _FEWEST_ROWS or not spread:
+        if not spread:
             mean = ((total or 0.0) + 0.5) / (count + 1)
             return Regression(family, {_INTERCEPT: math.log(mean / (1 - mean) if family == LOGISTIC else mean)})
         model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3, maxIter=25).fit(examples)

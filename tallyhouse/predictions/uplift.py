@@ -18,10 +18,11 @@ from tallyhouse.storage import materialize
 
 HISTORY_MONTHS = 6
 FOLLOW_UP_MONTHS = 2
-FEWEST_CONTROLS = 5
 
 _OUTCOMES = ("orders", "commission")
 _STRATUM = ["month_no", "activity", "history", "is_new"]
+# Users without a like non-user are compared within ever coarser strata, and at last with all other months.
+_LEVELS = [_STRATUM, _STRATUM[:2], _STRATUM[:1], []]
 
 
 def _month_no(day: Column | str) -> Column:
@@ -41,6 +42,7 @@ def _customer_months(uses: DataFrame, last_day: Column) -> DataFrame:
     placed = months.select(
         "customer_id",
         "month_no",
+        F.lit(True).alias("followed"),
         _size_class(F.col("orders")).alias("activity"),
         _size_class(or_zero(F.sum("orders").over(history))).alias("history"),
         (F.row_number().over(in_time) == 1).alias("is_new"),
@@ -49,12 +51,31 @@ def _customer_months(uses: DataFrame, last_day: Column) -> DataFrame:
     return placed.where(F.col("month_no") + FOLLOW_UP_MONTHS < _month_no(F.date_add(last_day, 1)))
 
 
+def _with_comparison(cells: DataFrame, months: DataFrame, level: list[str]) -> DataFrame:
+    """Give the cells that have no `comparison` yet that of the campaign's non-users at this level, if there are any."""
+    strata = months.groupBy("followed", *level).agg(
+        F.count("*").alias("everyone"),
+        *(F.sum(name).alias(f"all_{name}") for name in _OUTCOMES),
+        *(F.var_samp(name).alias(f"variance_{name}") for name in _OUTCOMES),
+    )
+    alike = Window.partitionBy("campaign_name", "followed", *level)
+    treated = F.sum("users").over(alike)
+    controls, per_user = F.col("everyone") - treated, []
+    for name in _OUTCOMES:
+        per_user.append(ratio(F.col(f"all_{name}") - F.sum(name).over(alike), controls).alias(name))
+        per_user.append((F.col(f"variance_{name}") * (1 + ratio(treated, controls))).alias(f"variance_{name}"))
+    here = F.when(controls > 0, F.struct(*per_user))
+    comparison = F.coalesce("comparison", here) if "comparison" in cells.columns else here
+    compared = cells.join(strata, ["followed", *level], "left").withColumn("comparison", comparison)
+    return compared.select(*dict.fromkeys([*cells.columns, "comparison"]))
+
+
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: the extra orders and commission of its users in the next two months, with standard errors.
 
-    `users` counts customers once per month of use. Those without a full follow-up or five like
-    non-users aren't `matched_users` and add nothing. A stratum's non-users are its total less the
-    campaign's users, so customers are never paired. `is_clear` marks effects on orders beyond two errors.
+    `users` counts customers once per month of use. All whose follow-up is complete are
+    `matched_users`, unless nobody ever went without the campaign. A stratum's non-users are its total less
+    the campaign's users, so customers are never paired. `is_clear` marks effects on orders beyond two errors.
     """
     records = read_orders(spark, data_dir).where(has_customer_and_date())
     orders = latest_copies(read_orders(spark, data_dir)).where(has_customer_and_date())
@@ -63,30 +84,19 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = materialize(uses.agg(F.count("*").alias("orders"), F.sum("platform_commission").alias("commission")))
     months = materialize(_customer_months(uses, records.agg(F.max("order_date")).scalar()))
 
-    strata = months.groupBy(*_STRATUM).agg(
-        F.count("*").alias("everyone"),
-        *(F.sum(name).alias(f"all_{name}") for name in _OUTCOMES),
-        *(F.var_samp(name).alias(f"variance_{name}") for name in _OUTCOMES),
-    )
     users = uses.where(F.isnotnull("campaign_name")).drop(*_OUTCOMES).join(months, ["customer_id", "month_no"], "left")
-    cells = users.groupBy("campaign_name", *_STRATUM).agg(
+    cells = users.groupBy("campaign_name", "followed", *_STRATUM).agg(
         F.count("*").alias("users"), *(F.sum(name).alias(name) for name in _OUTCOMES)
     )
-    treated, controls = F.col("users"), F.col("everyone") - F.col("users")
-
-    def over_matched(value: Column) -> Column:
-        return F.sum(F.when(controls >= FEWEST_CONTROLS, value))
+    for level in _LEVELS:
+        cells = _with_comparison(cells, months, level)
 
-    effects = []
+    treated, comparison, effects = F.col("users"), F.col("comparison"), []
     for name in _OUTCOMES:
-        expected = treated * ratio(F.col(f"all_{name}") - F.col(name), controls)
-        variance = treated * F.col(f"variance_{name}") * (1 + ratio(treated, controls))
-        effects.append(over_matched(F.col(name) - expected).alias(f"extra_{name}"))
-        effects.append(F.sqrt(over_matched(variance)).alias(f"extra_{name}_error"))
-    campaigns = cells.join(strata, _STRATUM, "left").groupBy("campaign_name")
-    campaigns = campaigns.agg(
-        count_or_zero(treated).alias("users"), or_zero(over_matched(treated)).alias("matched_users"), *effects
-    )
+        effects.append(F.sum(F.col(name) - treated * comparison[name]).alias(f"extra_{name}"))
+        effects.append(F.sqrt(F.sum(treated * comparison[f"variance_{name}"])).alias(f"extra_{name}_error"))
+    matched = count_or_zero(F.when(comparison.isNotNull(), treated)).alias("matched_users")
+    campaigns = cells.groupBy("campaign_name").agg(count_or_zero(treated).alias("users"), matched, *effects)
     is_clear = F.coalesce(F.abs("extra_orders") > 2 * F.col("extra_orders_error"), F.lit(False))
     per_user = ratio("extra_orders", "matched_users")
     return campaigns.withColumns({"extra_orders_per_user": per_user, "is_clear": is_clear})

@@ -25,9 +25,12 @@ SELECT
     acquisition_campaign,
     sum(customers)::BIGINT AS customers,
     sum(returned)::BIGINT AS returned,
-    coalesce(max(share_back) FILTER (days <= 7), 0) AS back_within_7d,
-    coalesce(max(share_back) FILTER (days <= 30), 0) AS back_within_30d,
-    coalesce(max(share_back) FILTER (days <= 90), 0) AS back_within_90d,
+    if(max(days) >= 7 OR bool_and(returned = customers), coalesce(max(share_back) FILTER (days <= 7), 0), NULL)
+        AS back_within_7d,
+    if(max(days) >= 30 OR bool_and(returned = customers), coalesce(max(share_back) FILTER (days <= 30), 0), NULL)
+        AS back_within_30d,
+    if(max(days) >= 90 OR bool_and(returned = customers), coalesce(max(share_back) FILTER (days <= 90), 0), NULL)
+        AS back_within_90d,
     (min(days) FILTER (share_back >= 0.5))::INT AS median_days
 FROM curves
 GROUP BY acquisition_campaign

@@ -16,7 +16,8 @@ def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign of the first order: the share of customers who order on a second day within 7, 30 and 90 days.
 
     A plain share would wrong recent campaigns, whose customers haven't had the time yet. These are
-    Kaplan-Meier estimates: a customer counts only for as long as the data follows them.
+    Kaplan-Meier estimates: a customer counts only for as long as the data follows them. A share is
+    null if nobody was followed that long, unless everyone had returned before.
     """
     orders = read_customer_histories(spark, data_dir)
     customers = orders.groupBy("customer_id").agg(
@@ -39,7 +40,9 @@ def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = steps.withColumn("share_back", F.round(1 - not_back, 12))
 
     def back_within(days: int) -> Column:
-        return or_zero(F.max(F.when(F.col("days") <= days, F.col("share_back")))).alias(f"back_within_{days}d")
+        is_known = (F.max("days") >= days) | (F.sum("returned") == F.sum("customers"))
+        share = or_zero(F.max(F.when(F.col("days") <= days, F.col("share_back"))))
+        return F.when(is_known, share).alias(f"back_within_{days}d")
 
     return steps.groupBy("acquisition_campaign").agg(
         *(F.sum(name).alias(name) for name in ("customers", "returned")),

@@ -2,35 +2,54 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.functions.money import TOTAL, from_cents, or_zero, ratio, to_cents, whole_quotient
 from tallyhouse.functions.orders import has_partner
 from tallyhouse.models.orders import read_orders
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage import materialize
 
 RECENT_DAYS = 28
 EARLIER_DAYS = 84
 # In standard deviations. Chance alone gives about one partner in 700 such a drop.
 CLEAR_DROP = 3
+# A day with less than this share of the median day's orders, or with a single one, holds only misdated records.
+TRADING_DAY_SHARE = 0.1
+
+
+def last_trading_day(orders: DataFrame) -> datetime.date | None:
+    """The last day with ordinary business, which a stray record can't move; the median day if there is none."""
+    days = materialize(orders.where(F.isnotnull("order_date")).groupBy("order_date").count())
+    fewest = days.agg(F.greatest(TRADING_DAY_SHARE * F.median("count"), F.lit(2))).scalar()
+    trading = days.withColumn("trading_day", F.when(F.col("count") >= fewest, F.col("order_date")))
+    median_day = F.date_from_unix_date(F.floor(F.median(F.unix_date("order_date"))).cast("int"))
+    day = trading.agg(F.coalesce(F.max("trading_day"), median_day).cast("string")).first()[0]
+    return day and datetime.date.fromisoformat(day)
 
-FEWEST_ORDERS_AT_USUAL_RATE = 10
 
+def orders_by_period(orders: DataFrame, as_of: datetime.date | None) -> DataFrame:
+    """Each partner's `earlier_orders` and `recent_orders`. Both date bounds reach the scan."""
+    last_day, day = day_literal(as_of), F.col("order_date")
+    watched = orders.where((day > F.date_sub(last_day, RECENT_DAYS + EARLIER_DAYS)) & (day <= last_day))
+    is_recent = day > F.date_sub(last_day, RECENT_DAYS)
+    partners = watched.where(has_partner() & F.isnotnull("order_id")).groupBy("partner_id")
+    return partners.agg(F.count_if(~is_recent).alias("earlier_orders"), F.count_if(is_recent).alias("recent_orders"))
 
-def partner_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def partner_sales_alerts(spark: SparkSession, data_dir: str, as_of: datetime.date | None = None) -> DataFrame:
     """Per partner: its orders in the last four weeks, beside what its twelve weeks before would suggest.
 
-    The expectation follows the whole platform, so a quiet season alarms nobody. `drop_score` is the
-    shortfall in standard deviations, which keeps the noise of small partners from doing so.
+    The weeks end on `as_of`, by default the last trading day. The expectation follows the whole
+    platform, so a quiet season alarms nobody. `drop_score` is the shortfall in standard deviations,
+    which keeps the noise of small partners from doing so.
     """
-    orders = read_orders(spark, data_dir).where(has_partner() & F.isnotnull("order_id"))
-    aged = orders.withColumn("age", F.datediff(orders.agg(F.max("order_date")).scalar(), "order_date"))
-    is_recent = F.col("age") < RECENT_DAYS
-    partners = aged.where(F.col("age") < RECENT_DAYS + EARLIER_DAYS).groupBy("partner_id")
-    partners = materialize(
-        partners.agg(F.count_if(~is_recent).alias("earlier_orders"), F.count_if(is_recent).alias("recent_orders"))
-    )
+    orders = read_orders(spark, data_dir)
+    partners = materialize(orders_by_period(orders, as_of or last_trading_day(orders)))
 
     earlier, recent = F.col("earlier_orders"), F.col("recent_orders")
     both = earlier + recent
@@ -49,16 +68,19 @@ def commission_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record whose commission is missing, or more than a cent off its partner's usual rate.
 
     The source doesn't say what was agreed. A partner's usual rate is the whole percentage that
-    most of its sales were charged; partners without such a majority aren't judged.
+    most of its sales with a commission were charged. Without such a majority the rate and the
+    shortfall are null, and only a missing commission is listed; so too for refunds.
     """
-    value, commission = to_cents("order_total"), or_zero(to_cents("platform_commission"))
-    sales = read_orders(spark, data_dir).where(has_partner() & (F.col("order_total") > 0))
+    orders, is_sale = read_orders(spark, data_dir), F.col("order_total") > 0
+    value, commission = to_cents("order_total"), to_cents("platform_commission")
     nearest_percent = whole_quotient(commission * 200 + value, value * 2).alias("percent")
-    rates = sales.groupBy("partner_id", nearest_percent).count().groupBy("partner_id")
-    has_majority = (F.max("count") >= FEWEST_ORDERS_AT_USUAL_RATE) & (F.max("count") * 2 > F.sum("count"))
-    usual = materialize(rates.agg(F.when(has_majority, F.max_by("percent", "count")).alias("usual_percent")).dropna())
+    charged = orders.where(has_partner() & is_sale & F.isnotnull("platform_commission"))
+    rates = charged.groupBy("partner_id", nearest_percent).count().groupBy("partner_id")
+    has_majority = F.max("count") * 2 > F.sum("count")
+    usual = materialize(rates.agg(F.when(has_majority, F.max_by("percent", "count")).alias("usual_percent")))
 
-    due = (F.col("order_total") * from_cents("usual_percent")).cast(TOTAL)
+    due = F.when(is_sale, F.col("order_total") * from_cents("usual_percent")).cast(TOTAL)
     shortfall = (due - or_zero("platform_commission")).cast(TOTAL).alias("shortfall")
     shown = ("index_id", "order_id", "partner_id", "order_total", "platform_commission", "usual_percent")
-    return sales.join(usual, "partner_id").select(*shown, shortfall).where(F.abs("shortfall") * 100 > 1)
+    judged = look_up(orders, usual, ["partner_id"], "index_id", "left").select(*shown, shortfall)
+    return judged.where(F.isnull("platform_commission") | (F.abs("shortfall") * 100 > 1))

@@ -11,11 +11,23 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.orders import clean_orders
-from tallyhouse.predictions import abuse, cashback_use, customers, demand, metrics, recommendations, segments, uplift
+from tallyhouse.predictions import (
+    abuse,
+    cashback_use,
+    customers,
+    demand,
+    metrics,
+    recommendations,
+    regression,
+    segments,
+    uplift,
+)
+from tallyhouse.storage import Warehouse
 from tests.comparison import connect
-from tests.samples import frame, odd_orders, order, rows_of
+from tests.samples import frame, largest_task_share, odd_orders, order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +88,41 @@ def test_cashback_use_is_predicted_and_the_stored_model_scores_new_orders(spark,
     assert 0 < cashback_use.score_grants(warehouse, stranger).first().use_probability < 1
 
 
+def test_every_grant_after_the_cutoff_is_scored_beside_whether_it_was_used(spark, odd_dir):
+    grants = """SELECT index_id, customer_id, cashback_gained,
+            coalesce(cashback_remaining_snapshot < cashback_gained, false)
+        FROM raw_orders WHERE customer_id IS NOT NULL AND date > DATE '2024-06-30' AND cashback_gained > 0 ORDER BY 1"""
+    scores = cashback_use.cashback_use_scores(spark, odd_dir).where("use_probability between 0 and 1")
+    assert rows_of(scores.drop("use_probability")) == connect(odd_dir).sql(grants).fetchall()
+
+
+def test_a_shared_accounts_grants_are_learned_from_and_scored_in_many_tasks(untuned, tmp_path, monkeypatch):
+    records = [order(customer_id=max(key, 0), cashback_gained=2) for key in range(-1500, 100)]
+    warehouse, orders, shares = Warehouse(untuned, str(tmp_path)), clean_orders(frame(untuned, records)), []
+
+    def watch_fit(examples, label, features, family):
+        shares.append(largest_task_share(examples))
+        return regression.Regression(family, {"intercept": 0.0})
+
+    monkeypatch.setattr(regression, "fit", watch_fit)
+    cashback_use.learn_cashback_use(warehouse, orders)
+    assert max(*shares, largest_task_share(cashback_use.score_grants(warehouse, orders))) < 0.3
+
+
+@pytest.mark.parametrize("rows", [2, 49])
+@pytest.mark.parametrize("family", [regression.LOGISTIC, regression.POISSON])
+def test_a_few_rows_still_give_a_fitted_model(spark, rows, family):
+    features = {"place": F.col("id") / rows, "constant": F.lit(1.0)}
+    assert regression.fit(spark.range(rows), F.col("id") >= rows // 2, features, family).weights["place"] > 1
+
+
+def test_the_measures_beside_the_clusters_are_exact(spark, odd_dir):
+    measures = """SELECT customer_id, date_diff('day', max(date), max(max(date)) OVER ()), count(order_id),
+            coalesce(sum(gmv), 0)
+        FROM raw_orders WHERE customer_id IS NOT NULL AND date IS NOT NULL GROUP BY customer_id ORDER BY 1"""
+    assert rows_of(segments.rfm_clusters(spark, odd_dir).drop("segment")) == connect(odd_dir).sql(measures).fetchall()
+
+
 def test_the_zone_forecast_beats_repeating_the_last_week(spark, sample_dir):
     forecast = demand.zone_order_forecast(spark, sample_dir).toPandas()
     errors = (forecast[["predicted_orders", "baseline_orders"]].sub(forecast.actual_orders, axis=0) ** 2).sum()
@@ -198,6 +245,30 @@ def test_uplift_finds_a_planted_effect_and_not_the_keenness_of_heavy_buyers(spar
     assert effects["Favours the keen"].extra_orders_per_user == pytest.approx(0, abs=0.1)
 
 
+def test_uplift_matches_users_whose_own_stratum_has_few_or_no_controls(spark, source):
+    def customer(key: int, march: int, april: int, campaign: str | None = None) -> list[dict]:
+        promoted = [order("2024-03-10", customer_id=key, promo_name=campaign) for _ in range(march)]
+        return promoted + [order("2024-04-10", customer_id=key) for _ in range(april)]
+
+    with_one_control, without_any = customer(1, 1, 3, "Offer") + customer(2, 1, 1), customer(3, 9, 5, "Offer")
+    records = [*with_one_control, *without_any, order("2024-05-31", customer_id=4)]
+    result = uplift.campaign_uplift(spark, source(records))
+    assert rows_of(result, "users", "matched_users", "extra_orders") == [(2, 2, (3 - 1) + (5 - 1))]
+
+
+def test_a_very_large_partner_slightly_above_the_mean_is_not_put_up_for_review(spark, tmp_path):
+    refund_percent = {"Large": 14, "Other": 12, "Abusive": 60}
+    patterns = [
+        order(order_id=None, branch_name=branch, gmv=-10 if place < percent else 10)
+        for branch, percent in refund_percent.items()
+        for place in range(100)
+    ]
+    copies = F.sequence(F.lit(1), F.when(F.col("branch_name") == "Abusive", 1).otherwise(500))
+    records = frame(spark, patterns).withColumn("copy", F.explode(copies))
+    records.withColumn("index_id", F.monotonically_increasing_id()).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    assert rows_of(abuse.promotion_abuse_scores(spark, str(tmp_path)).where("needs_review"), "orders") == [(100,)]
+
+
 def test_abuse_scores_single_out_habits_and_not_one_odd_order(spark, source):
     draw = random.Random(1)
     ordinary = [

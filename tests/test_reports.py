@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from tallyhouse.models.orders import read_orders
 from tallyhouse.reports.customers.survival import second_order_survival
-from tallyhouse.reports.partners.watch import commission_deviations, partner_sales_alerts
-from tests.samples import order, rows_of
+from tallyhouse.reports.partners.watch import commission_deviations, orders_by_period, partner_sales_alerts
+from tests.samples import day, largest_task_share, order, rows_of
 
 
 def test_customers_who_have_had_no_time_to_return_do_not_lower_the_share(spark, source):
@@ -17,6 +18,25 @@ def test_customers_who_have_had_no_time_to_return_do_not_lower_the_share(spark,
     assert rows_of(result) == [(None, 12, 1, 0.0, 0.5, 0.5, 20)]
 
 
+def test_a_share_is_unknown_beyond_the_longest_follow_up_unless_everyone_is_back(spark, source):
+    recent = [order("2024-06-15", customer_id=key, promo_name="Recent") for key in (1, 2)] + [order("2024-06-18")]
+    all_back = [order(date, customer_id=3, promo_name="All back") for date in ("2024-06-20", "2024-06-30")]
+    shares = second_order_survival(spark, source(recent + all_back)).drop("customers", "returned", "median_days")
+    assert rows_of(shares) == [("All back", 0.0, 1.0, 1.0), ("Recent", 0.5, None, None)]
+
+
+def test_a_stray_future_date_changes_no_alert(spark, source):
+    records = [order(date, branch_name=branch) for date in ("2024-02-01", "2024-04-01") for branch in "AABC"]
+    plain, strayed = (partner_sales_alerts(spark, source(rows)) for rows in (records, [*records, order("2042-01-01")]))
+    assert rows_of(plain) == rows_of(strayed) and plain.count() == 3
+
+
+def test_the_watched_weeks_bound_the_scan(spark, odd_dir, capsys):
+    orders_by_period(read_orders(spark, odd_dir), day("2024-12-31")).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThan(date,2024-09-10)" in pushed and "LessThanOrEqual(date,2024-12-31)" in pushed
+
+
 def test_a_slump_alerts_only_where_it_is_deeper_than_the_platforms(spark, source):
     counts = {"Steady": (600, 100), "Also steady": (300, 50), "Gone": (120, 0), "Too small to tell": (3, 0)}
     records = [
@@ -35,3 +55,15 @@ def test_commission_is_judged_by_the_partners_own_rate_and_rounding_is_forgiven(
     without_a_rate = [order(branch_name="New", gmv=100, platform_commission=amount) for amount in range(20)]
     found = commission_deviations(spark, source(usual + odd + without_a_rate))
     assert rows_of(found, "usual_percent", "shortfall") == [(12, Decimal(amount)) for amount in (-3, 4, 12)]
+
+
+def test_every_missing_commission_is_listed_even_without_a_usual_rate(spark, source):
+    small = [order(gmv=100, platform_commission=amount) for amount in (9, 9, None)]
+    unknown = [order(branch_name="New", gmv=50), order(branch_name=None, gmv=60), order(gmv=-70)]
+    found = rows_of(commission_deviations(spark, source(small + unknown)), "order_total", "usual_percent", "shortfall")
+    assert found == [(-70, 9, None), (50, None, None), (60, None, None), (100, 9, 9)]
+
+
+def test_a_hot_partners_commissions_are_judged_in_many_tasks(untuned, source):
+    records = [order() for _ in range(1500)] + [order(branch_name=str(key), platform_commission=1) for key in range(99)]
+    assert largest_task_share(commission_deviations(untuned, source(records))) < 0.3
