@@ -11,9 +11,9 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.estimates.merging import sketch_per_group
 from tallyhouse.functions.orders import has_campaign, order_month
 from tallyhouse.models.orders import read_customer_histories, read_orders
+from tallyhouse.operators.merging import sketch_per_group
 from tallyhouse.sources.constants import constant_rows
 from tallyhouse.storage import TableSpec, Warehouse, materialize
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.estimates.merging import sketch_per_group
-from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.functions.orders import has_partner, order_month
 from tallyhouse.models.customers import TIERS, customer_measures
-from tallyhouse.models.orders import ORDER_TOTAL, read_orders
-from tallyhouse.operators.ranking import with_approximate_tiers
+from tallyhouse.models.orders import read_orders
+from tallyhouse.operators.merging import sketch_per_group
+from tallyhouse.operators.ranking import money_quantiles, with_approximate_tiers
 from tallyhouse.storage import materialize
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's position is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2_000
+QUANTILES = {"p50": Fraction(50, 100), "p90": Fraction(90, 100), "p99": Fraction(99, 100)}
 
 # Tracking this many partners overstates a count by at most 0.2% of the zone's records. So this share
 # separates those with 2% or more from those with less than 1%, and at most 100 can reach it.
@@ -30,19 +29,13 @@ def customer_tiers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and cuisine: the exact extremes of order value, and an estimated median, 90th and 99th percentile."""
+    """Per month and cuisine: the extremes of order value, and its median, 90th and 99th percentile.
+
+    Order values repeat so much that counting them is as cheap as a sketch, and exact.
+    """
     orders = read_orders(spark, data_dir).where(F.isnotnull("order_date") & F.isnotnull("order_total"))
-    groups = orders.groupBy(order_month().alias("month"), "cuisine").agg(
-        F.count("*").alias("records"),
-        F.min("order_total").alias("min_total"),
-        # The sketch holds doubles, which represent whole cents exactly.
-        F.percentile_approx(to_cents("order_total"), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cents"),
-        F.max("order_total").alias("max_total"),
-    )
-    quantiles = (
-        from_cents(F.get("cents", place)).cast(ORDER_TOTAL).alias(name) for place, name in enumerate(QUANTILES)
-    )
-    return groups.select("month", "cuisine", "records", "min_total", *quantiles, "max_total")
+    wanted = {"min_total": Fraction(0), **QUANTILES, "max_total": Fraction(1)}
+    return money_quantiles(orders.withColumn("month", order_month()), "order_total", wanted, ["month", "cuisine"])
 
 
 def heavy_partners_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,30 +7,34 @@ pass at most, and tells Spark when a side has become small enough to broadcast.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.keyed import stack
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.storage.scratch import Scratch, materialize
 
 _STEPS_PER_PASS = 10
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the first of itself and its neighbours in a pseudo-random order."""
+    """Per linked node: its number of `links`, and the first of itself and its neighbours in a random order."""
 
     def priority(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("node"))
 
     ends = links.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
-    return ends.groupBy("node").agg(F.min(F.least(priority("left"), priority("right")))["node"].alias("leader"))
+    leader = F.min(F.least(priority("left"), priority("right")))["node"]
+    return ends.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("links"))
 
 
-def _led(rows: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+def _led(rows: DataFrame, end: str, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace the nodes in column `end` by their leaders, where they have one."""
-    joined = rows.join(leaders.select(F.col("node").alias(end), F.col("leader").alias("_leader")), end, "left")
+    leader_of = leaders.select(F.col("node").alias(end), F.col("leader").alias("_leader"))
+    joined = replace(hubs, key=[end]).join(rows, leader_of, F.struct(*rows.columns), "left")
     return joined.withColumn(end, F.coalesce("_leader", end)).drop("_leader")
 
 
@@ -50,11 +54,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, passes = scratch.materialize(_distinct_links(links)), []
         while not passes or not links.isEmpty():
             leaders = scratch.materialize(_leaders(links, seed=len(passes)))
-            links = scratch.materialize(_distinct_links(_led(_led(links, "left", leaders), "right", leaders)))
-            passes.append(leaders)
-        final = passes.pop()
-        for leaders in reversed(passes):
-            final = _led(leaders, "leader", final)
+            hubs = HotKeys.of(leaders, ["node"], weight="links")
+            moved = _led(_led(links, "left", leaders, hubs), "right", leaders, hubs)
+            links = scratch.materialize(_distinct_links(moved))
+            passes.append((leaders, hubs))
+        final, _ = passes.pop()
+        for leaders, hubs in reversed(passes):
+            final = _led(leaders, "leader", final, hubs)
         return materialize(final.select("node", F.col("leader").alias("component")))
 
 

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 TASKS_PER_BUNDLE = 1_000
 
 
+def bundle() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle")
+
+
 def sketch_per_group(rows: DataFrame, group: Sequence[str], build: Column, merge: Column) -> DataFrame:
     """Each group's `records` and `sketch`. `build` aggregates rows, and `merge` a column named `sketch`."""
-    bundles = rows.withColumn("bundle", F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)).groupBy(*group, "bundle")
+    bundles = rows.groupBy(*group, bundle())
     partial = bundles.agg(F.count("*").alias("records"), build.alias("sketch"))
     return partial.groupBy(*group).agg(F.sum("records").alias("records"), merge.alias("sketch"))

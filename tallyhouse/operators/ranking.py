@@ -8,17 +8,20 @@ single partition for this. Here only the counts of distinct values are accumulat
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
-from tallyhouse.functions.money import or_zero, ratio, to_cents
+from tallyhouse.functions.money import from_cents, or_zero, ratio, to_cents
 from tallyhouse.operators.keyed import join_on
+from tallyhouse.operators.merging import bundle
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import materialize
 
 # The ranks from which the top and the middle tier start.
@@ -26,7 +29,8 @@ TOP_FROM = Fraction(70, 100)
 MIDDLE_FROM = Fraction(30, 100)
 
 _NULL_ORDINAL = 2**63 - 1
-_SKETCH_ACCURACY = 2_000
+_WIDE_NULL_ORDINAL = Decimal(10**37)
+_SKETCH_POINTS = 2_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,8 @@ def _ordinal(rows: DataFrame, measure: str) -> Column:
     if isinstance(data_type, DateType):
         number = F.unix_date(measure)
     elif isinstance(data_type, DecimalType) and data_type.scale <= 2:
+        if data_type.precision - data_type.scale > 16:
+            return F.coalesce((F.col(measure) * 100).cast("decimal(38,0)"), F.lit(_WIDE_NULL_ORDINAL))
         number = to_cents(measure)
     elif data_type.simpleString() in ("int", "bigint"):
         number = F.col(measure)
@@ -86,12 +92,13 @@ def _value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] =
 
 
 def _looked_up(rows: DataFrame, measure: str, by_ordinal: DataFrame) -> DataFrame:
-    """Join values to the rows' measure. Spark broadcasts a small side, and otherwise splits much-tied values."""
-    return rows.withColumn("ordinal", _ordinal(rows, measure)).join(by_ordinal, "ordinal").drop("ordinal")
+    """Join values to the rows' measure. The rows of a much-tied value are spread over several tasks."""
+    keyed = rows.withColumn("ordinal", _ordinal(rows, measure).cast(by_ordinal.schema["ordinal"].dataType))
+    return look_up(keyed, by_ordinal, ["ordinal"], spread_by=F.struct(*rows.columns)).drop("ordinal")
 
 
 def with_percent_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    """Add an exact rank column for each `{rank column: measure}`. `rows` are scanned twice."""
+    """Add an exact rank column for each `{rank column: measure}`. `rows` are scanned several times."""
     rank = F.coalesce(ratio("below", F.col("overall") - 1), F.lit(0.0))
     ranked = materialize(_value_counts(rows, list(ranks.values())).select("measure", "ordinal", rank.alias("rank")))
 
@@ -131,7 +138,7 @@ def with_tiers(rows: DataFrame, tiers: Mapping[str, Tiering], by: Sequence[str]
     if by:
         with_cuts = rows.join(materialize(cuts), list(by))
     else:
-        with_cuts = rows.withColumns({name: F.lit(cut).cast("bigint") for name, cut in cuts.first().asDict().items()})
+        with_cuts = rows.withColumns({name: F.lit(cut) for name, cut in cuts.first().asDict().items()})
 
     def label(name: str, tiering: Tiering) -> Column:
         value = _ordinal(rows, tiering.measure)
@@ -140,8 +147,23 @@ def with_tiers(rows: DataFrame, tiers: Mapping[str, Tiering], by: Sequence[str]
     return with_cuts.select(*rows.columns, *(label(name, tiering) for name, tiering in tiers.items()))
 
 
+def money_quantiles(rows: DataFrame, amount: str, quantiles: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
+    """Per group: its `records`, and for each quantile the least `amount` that at least that share of them don't exceed.
+
+    The amounts must not be null. They are counted by value, so no task sees more than a block of distinct ones.
+    """
+    counts = rows.groupBy(*by, _ordinal(rows, amount).alias("ordinal")).agg(F.count("*").alias("weight"))
+
+    def quantile(share: Fraction) -> Column:
+        falls_short = (F.col("below") == 0) | (F.col("below") * share.denominator < F.col("overall") * share.numerator)
+        return from_cents(F.max(F.when(falls_short, F.col("ordinal")))).cast(rows.schema[amount].dataType)
+
+    values = (quantile(share).alias(name) for name, share in quantiles.items())
+    return _accumulated(counts, by).groupBy(*by).agg(F.max("overall").alias("records"), *values)
+
+
 def with_approximate_tiers(rows: DataFrame, tiers: Mapping[str, Tiering]) -> DataFrame:
-    """Like `with_tiers`, but from quantile sketches of fixed size.
+    """Like `with_tiers`, but from quantile sketches of fixed size, one per bundle of tasks.
 
     Only a row whose rank is within 0.001 of a boundary can land on its other side. Equal values
     still share a tier.
@@ -150,11 +172,17 @@ def with_approximate_tiers(rows: DataFrame, tiers: Mapping[str, Tiering]) -> Dat
     if count < 2:
         return rows.withColumns({name: F.lit(tiering.bottom) for name, tiering in tiers.items()})
 
-    # A rank reaches a boundary exactly if the value exceeds the one at this place in sorted order.
-    quantiles = [(ceil(rank * (count - 1)) - 0.5) / count for rank in (TOP_FROM, MIDDLE_FROM)]
     values = {name: _ordinal(rows, tiering.measure).cast("double") for name, tiering in tiers.items()}
-    sketches = (F.percentile_approx(value, quantiles, _SKETCH_ACCURACY).alias(name) for name, value in values.items())
-    cuts = rows.agg(*sketches).first()
+    evenly = F.expr(f"array({', '.join(f'{(point + 0.5) / _SKETCH_POINTS}D' for point in range(_SKETCH_POINTS))})")
+    sketches = (F.percentile_approx(value, evenly, _SKETCH_POINTS).alias(name) for name, value in values.items())
+    bundles = rows.groupBy(bundle()).agg((F.count("*") / _SKETCH_POINTS).alias("weight"), *sketches)
+    points = bundles.unpivot("weight", list(tiers), "tier", "points").withColumn("ordinal", F.explode("points"))
+    merged = _accumulated(points.groupBy("tier", "ordinal").agg(F.sum("weight").alias("weight")), ["tier"])
+
+    # A rank reaches a boundary exactly if the value exceeds the one at this place in sorted order.
+    places = (math.ceil(rank * (count - 1)) - 0.5 for rank in (TOP_FROM, MIDDLE_FROM))
+    found = merged.groupBy("tier").agg(*(F.max(F.when(F.col("below") < place, F.col("ordinal"))) for place in places))
+    cuts = {name: (top, middle) for name, top, middle in found.collect()}
     return rows.withColumns(
         {name: tiers[name].label(value > cuts[name][0], value > cuts[name][1]) for name, value in values.items()}
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, count_or_zero, or_zero, ratio, to_cents, total_or_zero
 from tallyhouse.functions.orders import partner_id
 from tallyhouse.models.orders import read_orders
-from tallyhouse.operators.keyed import repeated_keys, with_keys
+from tallyhouse.operators.keyed import repeated_keys
+from tallyhouse.operators.skew import look_up
 from tallyhouse.sources.constants import constant_rows
 from tallyhouse.sources.readers import read_delivered_orders, read_raw_orders, spread_out
 from tallyhouse.sources.schema import AMOUNT_COLUMNS, ID_COLUMNS, SOURCE_SCHEMA, TEXT_COLUMNS
@@ -67,7 +68,7 @@ def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that has several records: how many, in how many versions, and the revenue counted too often."""
     records = read_delivered_orders(spark, data_dir).where(F.isnotnull("order_id"))
     # The few resent ids are found from one narrow column, so that only their records are compared in full.
-    resent = with_keys(records, materialize(repeated_keys(records, ["order_id"])))
+    resent = look_up(records, materialize(repeated_keys(records, ["order_id"])), ["order_id"], "index_id", "left_semi")
     versions = resent.groupBy(*(name for name in SOURCE_SCHEMA.names if name != "index_id")).agg(
         F.count("*").alias("records"),
         F.min("load_no").alias("first_load"),

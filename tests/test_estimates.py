@@ -6,10 +6,12 @@ import bisect
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import sql
 from tallyhouse.estimates import audiences, distributions
 from tallyhouse.models.customers import TIERS
+from tallyhouse.operators import merging
 from tests import samples
 from tests.comparison import connect
 from tests.samples import order, rows_of
@@ -33,8 +35,19 @@ def crowded_dir(tmp_path_factory):
     return samples.write_orders(tmp_path_factory.mktemp("crowded"), records)
 
 
-@pytest.fixture(params=["odd", "crowded"])
-def data_dir(request):
+@pytest.fixture(scope="module")
+def bundled_dir(spark, crowded_dir, tmp_path_factory):
+    """The crowded records in files of unequal sizes and values."""
+    folder = tmp_path_factory.mktemp("bundled")
+    records = spark.read.parquet(f"{crowded_dir}/raw_orders.parquet")
+    records.repartition(6, F.floor(F.col("gmv") / 60)).write.parquet(str(folder / "raw_orders.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(params=["odd", "crowded", "bundled"])
+def data_dir(request, monkeypatch):
+    if request.param == "bundled":
+        monkeypatch.setattr(merging, "TASKS_PER_BUNDLE", 1)
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -77,6 +90,14 @@ def test_campaign_overlap(spark, data_dir):
         assert in_both == pytest.approx(len(reach[a] & reach[b]), abs=max(2, 0.05 * either))
 
 
+def test_the_overlap_takes_the_twenty_largest_campaigns_and_breaks_ties_by_name(spark, source):
+    sizes = {f"Large {number:02}": 3 for number in range(18)}
+    sizes |= {"Tied c": 2, "Tied b": 2, "Tied a": 2, "A small one": 1}
+    data_dir = source([order(promo_name=name) for name, size in sizes.items() for _ in range(size)])
+    pairs = [row[:2] for row in rows_of(audiences.campaign_overlap_approx(spark, data_dir))]
+    assert len(pairs) == 190 and set(sizes) - {name for pair in pairs for name in pair} == {"Tied c", "A small one"}
+
+
 def test_tiers_slip_only_next_to_a_boundary(spark, data_dir):
     ranks = {row[0]: row for row in exact(data_dir, sql.statement("customer_percent_ranks"))}
     result = rows_of(distributions.customer_tiers_approx(spark, data_dir))
