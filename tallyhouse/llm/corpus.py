@@ -49,6 +49,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def struct_of(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct `result` as columns.
 

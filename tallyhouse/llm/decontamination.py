@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import let, read_documents, read_table, row_key, unused_name, whole_text, with_fields, words_of
+from tallyhouse.llm.corpus import (
+    let,
+    read_documents,
+    read_table,
+    row_key,
+    unused_name,
+    whole_text,
+    with_fields,
+    words_of,
+)
 from tallyhouse.operators.skew import look_up
 from tallyhouse.storage.scratch import Scratch, materialize
 

@@ -83,7 +83,10 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     """Per non-empty set: a number `node`, the `key` of a text that has it, and its `copies` and their first id."""
     copies = described.where(F.col("size") > 0).groupBy("digest", "size")
     return copies.agg(
-        F.min("row").alias("node"), F.min("key").alias("key"), F.count("*").alias("copies"), F.min("doc_id").alias("first")
+        F.min("row").alias("node"),
+        F.min("key").alias("key"),
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("first"),
     )
 
 
@@ -142,7 +145,7 @@ def _members(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
     offering = prefixes.where(F.size("offers") > 0)
     load = offering.agg(F.sum(F.col("size") + _SET_OVERHEAD)).first()[0] or 1
     binned = offering.withColumn("bin", F.pmod("anchor", F.lit(math.ceil(2 * load / shard_shingles))))
-    laned = binned.join(_lanes(binned, "bin", shard_shingles), "bin")
+    laned = look_up(binned, _lanes(binned, "bin", shard_shingles), ["bin"], "node")
     return laned.select("node", "size", "offers", F.xxhash64("bin", _lane()).alias("shard"))
 
 
@@ -182,7 +185,7 @@ def search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 def _search(sets: DataFrame, members: DataFrame, routes: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     """A tile is a shard and one lane of its queries. Both are bounded, however many sets resemble each other."""
     lanes = _lanes(routes, "shard", capacity)
-    queries = routes.join(lanes, "shard").withColumns({"lane": _lane(), "role": F.lit("query")})
+    queries = look_up(routes, lanes, ["shard"], "node").withColumns({"lane": _lane(), "role": F.lit("query")})
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     indexed = members.join(lanes, "shard").withColumns({"lane": every_lane, "role": F.lit("member")})
     roles = (F.max(F.col("role") == role).alias(f"is_{role}") for role in ("query", "member"))

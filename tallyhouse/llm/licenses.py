@@ -68,7 +68,7 @@ def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: in
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
-    """Words are runs of letters and digits, without regard to ASCII case, so comment marks and wrapping don't matter."""
+    """Words are runs of letters and digits in any ASCII case, so comment marks and wrapping don't matter."""
     data, offsets = utf8_of(pc.ascii_lower(texts))
     in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
     # Outside ASCII, signs, spaces and punctuation mostly lie in U+0080 to U+00BF and U+2000 to U+2FFF.
@@ -139,7 +139,8 @@ class TemplateIndex:
             seeds = zip((own_hits - own.start).tolist(), grams[own_hits].tolist())
             character_starts = offsets[row] + np.flatnonzero(data[offsets[row] : offsets[row + 1]] & 0xC0 != 0x80)
             for number, coverage, found in self._best_matches(words.hashes[own].tolist(), seeds):
-                span = np.searchsorted(character_starts, [words.starts[own][found.first_word], words.ends[own][found.last_word]])
+                byte_span = [words.starts[own][found.first_word], words.ends[own][found.last_word]]
+                span = np.searchsorted(character_starts, byte_span)
                 matches[row].append((self._templates[number].license, self._templates[number].form, coverage, *span))
         return pa.array(matches, _MATCHES)
 
@@ -157,7 +158,8 @@ def find_licenses(
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.scan(batch["text"]) for batch in bounded_batches([pa.record_batch({"text": texts})])])
+        batches = bounded_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([index.scan(batch["text"]) for batch in batches])
 
     return documents.withColumn("licenses", F.arrow_udf(scan, from_arrow_type(_MATCHES))("text"))
 

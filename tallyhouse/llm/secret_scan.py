@@ -7,6 +7,7 @@ second. The scan is one expression per document, without a shuffle.
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from tallyhouse.llm.corpus import (
     number_array,
     read_documents,
     read_table,
+    struct_of,
     whole_text,
     with_fields,
     words_of,
@@ -28,12 +30,13 @@ from tallyhouse.llm.corpus import (
 
 @dataclass(frozen=True)
 class SecretForm:
-    """The secret is `group` of a match and ends with it. A match whose secret is too short is dropped."""
+    """The secret is `group` of a match and ends with it. One that is too short or ordinary is dropped."""
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    min_score_per_character: float = -math.inf
 
 
 # An assigned password or token, a cloud access key id, and a long hexadecimal string.
@@ -155,30 +158,46 @@ def _running_totals(numbers: Column) -> Column:
     return let(numbers.cast("array<int>"), scan)
 
 
-def _secrets(text: Column, form: SecretForm, rank: int, model: RandomnessModel, min_score: float) -> Column:
-    """The spans of one form. A match ends where the lengths of all gaps and matches up to it add up to."""
+def _judged(match: Column, form: SecretForm, model: RandomnessModel) -> Column:
+    """The match's length as `reach`, and its secret's `length`, `score`, and whether it counts as one."""
+    secret = F.regexp_extract(match, form.pattern, form.group) if form.group else match
+
+    def describe(score: Column) -> Column:
+        is_secret = (F.length(secret) >= form.min_length) & (score >= form.min_score_per_character * F.length(secret))
+        return struct_of(reach=F.length(match), length=F.length(secret), score=score, is_secret=is_secret)
+
+    return let(model.score(secret), describe)
+
+
+def _spans(text: Column, form: SecretForm, rank: int, model: RandomnessModel) -> Column:
+    """The secrets of one form. A match ends where the lengths of all gaps and matches up to it add up to."""
+
+    def span(match: Column, end: Column) -> Column:
+        start, kind = end - match["length"], F.lit(form.kind)
+        found = struct_of(start=start, rank=F.lit(rank), end=end, kind=kind, score=match["score"])
+        return F.when(match["is_secret"], found)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, form.pattern), 1, F.size(matches))
         ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["reach"]))
-        spans = F.zip_with(matches, ends, lambda match, end: F.when(match["is_secret"], span(match, end)))
-        return F.when(F.array_contains(matches["is_secret"], True), F.array_compact(spans)).otherwise(F.array())
+        spans = F.array_compact(F.zip_with(matches, ends, span))
+        return F.when(F.array_contains(matches["is_secret"], True), spans).otherwise(F.array())
+
+    return let(F.transform(words_of(text, form.pattern), lambda match: _judged(match, form, model)), locate)
 
-    def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - match["length"], "rank": F.lit(rank), "end": end, "kind": F.lit(form.kind)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), match["score"].alias("score"))
 
-    def judge(match: Column) -> Column:
-        secret = F.regexp_extract(match, form.pattern, form.group) if form.group else match
+def _reported(spans: Column) -> Column:
+    """The sorted spans without their rank, and without the random ones that a known form has found too."""
 
-        def describe(score: Column) -> Column:
-            is_secret = (F.length(secret) >= form.min_length) & (score >= min_score * F.length(secret))
-            fields = {"reach": F.length(match), "length": F.length(secret), "score": score, "is_secret": is_secret}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def is_new(span: Column, at: Column) -> Column:
+        before = (F.get(spans, at - back) for back in range(1, len(KNOWN_FORMS) + 1))
+        extents_before = F.array(*(F.array(other["start"], other["end"]) for other in before))
+        return (span["kind"] != RANDOM_KIND) | ~F.array_contains(extents_before, F.array(span["start"], span["end"]))
 
-        return let(model.score(secret), describe)
+    def published(span: Column) -> Column:
+        return struct_of(**{name: span[name] for name in ("kind", "start", "end", "score")})
 
-    return let(F.transform(words_of(text, form.pattern), judge), locate)
+    return F.transform(F.filter(spans, is_new), published)
 
 
 def find_secrets(
@@ -193,28 +212,14 @@ def find_secrets(
     A null or empty text has no spans. Rows are scanned each on its own, so repeated rows and null
     ids need no rule. The work grows with a text's length, and as n log n with its matches.
     """
-    text = whole_text()
-    known = F.concat(*(_secrets(text, form, rank, model, float("-inf")) for rank, form in enumerate(KNOWN_FORMS)))
-    tokens = SecretForm(RANDOM_KIND, f"{_TOKEN_CHARACTER}{{{min_length},}}")
-    found = F.concat(known, _secrets(text, tokens, len(KNOWN_FORMS), model, min_score_per_character))
-
-    def report(spans: Column) -> Column:
-        def is_new(span: Column, at: Column) -> Column:
-            extent = F.array(span["start"], span["end"])
-            before = (F.get(spans, at - back) for back in range(1, len(KNOWN_FORMS) + 1))
-            extents_before = F.array(*(F.array(other["start"], other["end"]) for other in before))
-            return (span["kind"] != RANDOM_KIND) | ~F.array_contains(extents_before, extent)
-
-        def published(span: Column) -> Column:
-            return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score")))
-
-        return F.struct(F.transform(F.filter(spans, is_new), published).alias("secrets"))
-
-    return with_fields(documents, let(F.sort_array(found), report))
+    tokens = SecretForm(RANDOM_KIND, f"{_TOKEN_CHARACTER}{{{min_length},}}", 0, min_length, min_score_per_character)
+    found = F.concat(*(_spans(whole_text(), form, rank, model) for rank, form in enumerate([*KNOWN_FORMS, tokens])))
+    return with_fields(documents, struct_of(secrets=let(F.sort_array(found), _reported)))
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

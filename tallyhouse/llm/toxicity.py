@@ -47,7 +47,8 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
     def with_stems(words: Column) -> Column:
         long_words = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
-        return F.array_union(words, F.transform(long_words, lambda word: F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit("."))))
+        stems = F.transform(long_words, lambda word: F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit(".")))
+        return F.array_union(words, stems)
 
     terms = let(F.array_distinct(words_of(F.lower(whole_text()), _TERM)), with_stems)
     return with_fields(rows, F.struct(terms.alias("terms"))).drop("text")
@@ -108,7 +109,8 @@ def _fit_link(sample: DataFrame, counts: DataFrame, link: int, max_terms: int, h
 def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
     flags = (F.max((F.col(name).cast("int") != 0).cast("int")) for name in categories)
     labelled = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.array(*flags).alias("labels"))
-    chosen = bounded_sample(labelled.where(F.forall("labels", lambda flag: flag.isNotNull())), max_rows, F.col("doc_id"))
+    complete = labelled.where(F.forall("labels", lambda flag: flag.isNotNull()))
+    chosen = bounded_sample(complete, max_rows, F.col("doc_id"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return _with_terms(first_per_key(texts, ["doc_id"], [F.xxhash64("text")]))
 
@@ -156,7 +158,7 @@ class ToxicityChain:
         return cls(tuple(categories), tuple(links))
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Every document with, per category, `<category>_probability` and `<category>`: whether it is above `threshold`.
+        """Every document with each `<category>_probability`, and as `<category>` whether that is above `threshold`.
 
         A null or empty text gets the probabilities of a text without telling terms. A term counts
         once, however long the text. Rows are scored each on its own, so repeated rows and null ids need no rule.

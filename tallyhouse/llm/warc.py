@@ -21,7 +21,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import let, read_table, with_fields
+from tallyhouse.llm.corpus import let, read_table
 from tallyhouse.operators.skew import HotKeys, look_up, shuffle_partitions
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch, freeing_shuffle_files, new_shared_folder
@@ -47,9 +47,9 @@ def sha1_base32(payload: Column | str) -> Column:
     return let(F.sha1(payload), respell)
 
 
-def header_field(header: Column | str, name: str) -> Column:
-    """The value of a WARC header field, or null."""
-    fields = F.substring_index(F.decode(header, "ISO-8859-1"), "\r\n\r\n", 1)
+def header_field(record: str, name: str) -> Column:
+    """The value of a WARC header field in the bytes of a record or of its header; null if there is none."""
+    fields = F.decode(F.substring_index(F.col(record).cast("string"), "\r\n\r\n", 1).cast("binary"), "ISO-8859-1")
     return F.nullif(F.regexp_extract(fields, rf"(?i)\r\n{name}:[ \t]*([^\r]*)", 1), F.lit(""))
 
 
@@ -70,7 +70,8 @@ def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     distinct = copies.agg(F.count("*").alias("n_records"), F.first("payload").alias("payload"))
     with freeing_shuffle_files(spark), _passing_table(spark) as table:
         headers.write.parquet(f"{path}/headers", compression="zstd")
-        distinct.write.bucketBy(buckets, "sha256").saveAsTable(table, "parquet", path=f"{path}/payloads", compression="zstd")
+        bucketed = distinct.write.bucketBy(buckets, "sha256")
+        bucketed.saveAsTable(table, "parquet", path=f"{path}/payloads", compression="zstd")
     Folder(spark, path).create_once("manifest.json", json.dumps({"buckets": buckets}))
 
 
@@ -176,18 +177,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     payload = F.coalesce("payload", F.raise_error(F.concat(F.lit("missing payload "), F.hex("sha256"))))
     record = F.concat("header", F.when(F.col("holds_payload"), payload).otherwise(F.lit(b"")), F.lit(RECORD_END))
-    return in_buckets.unionByName(spread).select("file", "position", "header", payload.alias("payload"), record.alias("record"))
+    joined = in_buckets.unionByName(spread)
+    return joined.select("file", "position", "header", payload.alias("payload"), record.alias("record"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages; per record read back, its payload's size and digest, its type and the page it refers to."""
     path = new_shared_folder(spark, "archive")
     archive_pages(read_table(spark, data_dir, "pages"), path)
-    header = F.substring("record", 1, F.octet_length("header"))
-    return with_fields(read_archive(spark, path), F.struct(header.alias("header"))).select(
-        header_field("header", "Page-ID").cast("long").alias("page_id"),
+    return read_archive(spark, path).select(
+        header_field("record", "Page-ID").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         sha1_base32("payload").alias("payload_digest"),
-        header_field("header", "WARC-Type").alias("record_type"),
-        header_field("header", "Refers-To-Page-ID").cast("long").alias("refers_to"),
+        header_field("record", "WARC-Type").alias("record_type"),
+        header_field("record", "Refers-To-Page-ID").cast("long").alias("refers_to"),
     )

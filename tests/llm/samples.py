@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
         (4, prose("same id"), "en", None),
         (5, prose("long", 30_000), "en", "web"),
         (6, "x" * 200_000, "en", "web"),
-        (7, "Ünï 🎉 a b   c\x00d　\n\n一二三。 İ ß\r\né  ", "fr", "Web"),
+        (7, "Ünï 🎉 a\u00a0b \u2003 c\x00d\u3000\n\n一二三。 İ ß\r\né  ", "fr", "Web"),
         (-(2**63), "one", "en", "web"),
         (2**63 - 1, "one two", "en", "web"),
     ]

@@ -13,7 +13,9 @@ QUESTION = "{0} buys {2} {4} of rice and {1} buys {3} {4} of it. {0} gives {5} {
 ORIGINAL = QUESTION.format("Tom", "Mia", 12, 7, "kg", 3, "Mia")
 SHORT = "Which river runs through the oldest town of the land?"
 PASSAGE = prose("benchmark", 40)
-ITEMS = [(1, ORIGINAL), (2, PASSAGE), (2, PASSAGE), (3, SHORT), (4, None), (5, ""), (6, "one two"), (None, prose("nameless"))]
+ODD_ITEMS = [(2, PASSAGE), (4, None), (5, ""), (6, "one two"), (None, prose("nameless"))]
+ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, SHORT), *ODD_ITEMS]
+EDITED = " ".join([*words(PASSAGE)[:9], "so", *words(PASSAGE)[9:18], "x", *words(PASSAGE)[19:27]])
 
 CASES = {
     "as written": (ORIGINAL, 1),
@@ -23,7 +25,7 @@ CASES = {
     "two names that become one": (QUESTION.format("Ann", "Ann", 4, 9, "grams", 2, "Ann"), None),
     "in capitals": (PASSAGE.upper(), 2),
     "in title case without stops": (PASSAGE.title().replace(".", " \n "), 2),
-    "with a word put in and one changed": (" ".join([*words(PASSAGE)[:9], "so", *words(PASSAGE)[9:18], "x", *words(PASSAGE)[19:27]]), 2),
+    "with a word put in and one changed": (EDITED, 2),
     "thirteen of its words": (" ".join(words(PASSAGE)[10:23]), 2),
     "twelve of its words": (" ".join(words(PASSAGE)[10:22]), None),
     "two far apart phrases": (" ".join([*words(PASSAGE)[:8], prose("between"), *words(PASSAGE)[20:28]]), None),
@@ -57,7 +59,8 @@ def test_the_evidence_tells_a_copy_from_a_re_parameterised_item(verdicts):
 
 def test_odd_rows_stay_and_every_leaking_row_goes_also_without_a_broadcast(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 0)
-    leaking = [(4, PASSAGE), (None, PASSAGE), (None, PASSAGE), (8, prose("nameless")), (9, f"{prose(9, 20_000)} {SHORT}")]
+    leaking = [(4, PASSAGE), (None, PASSAGE), (None, PASSAGE), (8, prose("nameless"))]
+    leaking += [(9, f"{prose(9, 20_000)} {SHORT}")]
     leaking += [(key, ORIGINAL) for key in range(100, 400)]
     rows = with_clashing_columns(documents(spark, odd_rows() + leaking), "key hash tokens contaminated")
     assert rows_of(drop_leaks(rows, benchmark).drop("n_chars")) == in_order((*row, *["mine"] * 4) for row in odd_rows())
@@ -65,4 +68,5 @@ def test_odd_rows_stay_and_every_leaking_row_goes_also_without_a_broadcast(spark
 
 def test_empty_tables_hold_no_leaks(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).isEmpty()
-    assert rows_of(find_leaks(documents(spark, [(1, PASSAGE)]), benchmark.limit(0)), "contaminated", "n_items") == [(False, 0)]
+    unchallenged = find_leaks(documents(spark, [(1, PASSAGE)]), benchmark.limit(0))
+    assert rows_of(unchallenged, "contaminated", "n_items") == [(False, 0)]

@@ -31,12 +31,12 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
             links.update((one, other))
             for member in (joined := groups[one] | groups[other]):
                 groups[member] = joined
-    firsts = (min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups)
-    return in_order((row[0], len(own), first, links[at]) for at, (row, own, first) in enumerate(zip(rows, sets, firsts)))
+    firsts = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
+    return in_order((row[0], len(sets[at]), firsts[at], links[at]) for at, row in enumerate(rows))
 
 
 def corpus() -> list[tuple]:
-    """A hot group of near copies, one of exact copies, a chain, a shared passage, ties at the threshold and odd rows."""
+    """Hot groups of near and of exact copies, a chain, a shared passage, ties at the threshold and odd rows."""
     draw, base, sliding = random.Random(1), words(prose("base", 100)), words(prose("chain", 300))
 
     def edited(count: int) -> str:
@@ -69,9 +69,10 @@ def test_divide_skip_finds_the_sets_with_enough_overlap(sets, query, overlap, fi
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAbé\x00  \n\x0b", max_size=40), min_size=2, max_size=4), st.integers(1, 4))
+@given(st.lists(st.none() | st.text("aAbé\x00\u00a0 \n\x0b", max_size=40), min_size=2, max_size=4), st.integers(1, 4))
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
-    hashed, plain = [set(one) for one in shingle_sets(pa.array(texts, pa.string()), width)], [shingles(text, width) for text in texts]
+    hashed = [set(one) for one in shingle_sets(pa.array(texts, pa.string()), width)]
+    plain = [shingles(text, width) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 

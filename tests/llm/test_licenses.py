@@ -30,7 +30,8 @@ def test_a_wide_band_scores_as_a_full_alignment(template, words):
     table = np.zeros((len(template) + 1, len(words) + 1), int)
     for i, wanted in enumerate(template):
         for j, word in enumerate(words):
-            table[i + 1, j + 1] = max(0, table[i, j] + (2 if word == wanted else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
+            paired = table[i, j] + (2 if word == wanted else -1)
+            table[i + 1, j + 1] = max(0, paired, table[i, j + 1] - 1, table[i + 1, j] - 1)
     assert align(template, words, diagonal=0, band=12).score == table.max()
 
 
@@ -75,7 +76,8 @@ def test_every_notice_of_a_long_text_is_reported_and_odd_rows_get_a_row_of_nulls
     rows = with_clashing_columns(documents(spark, [(0, text), *odd_rows()]), "licenses coverage")
     rows.write.parquet(str(tmp_path / "documents.parquet"))
     reserved = [(0, "LicenseRef-All-Rights-Reserved", start, start + 19) for start in (0, 21)]
-    expected = [*reserved, (0, "MIT", len(text) - len(notice), len(text)), *((row[0], None, None, None) for row in odd_rows())]
+    unlicensed = [(row[0], None, None, None) for row in odd_rows()]
+    expected = [*reserved, (0, "MIT", len(text) - len(notice), len(text)), *unlicensed]
     assert rows_of(document_licenses(spark, str(tmp_path)), "doc_id", "license", "start", "end") == in_order(expected)
 
 

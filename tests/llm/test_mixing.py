@@ -13,7 +13,8 @@ from tests.samples import rows_of
 def reshared_step_by_step(sizes: list[int], weights: list[int], total: float) -> list[float]:
     capped: set[int] = set()
     while True:
-        rest, open_weight = total - sum(2 * sizes[at] for at in capped), sum(weights) - sum(weights[at] for at in capped)
+        rest = total - sum(2 * sizes[at] for at in capped)
+        open_weight = sum(weights) - sum(weights[at] for at in capped)
         targets = [2 * size if at in capped else rest * weights[at] / open_weight for at, size in enumerate(sizes)]
         if not (above := {at for at, size in enumerate(sizes) if targets[at] > 2 * size}):
             return targets
@@ -31,8 +32,9 @@ def test_targets_equal_resharing_the_excess_until_none_is_left(seed):
 def test_rates_are_exponential_tilts_that_meet_source_targets_and_hold_language_shares(spark):
     draw = random.Random(1)
     sources = draw.choices(["hot", "a", "b"], [3, 1, 1], k=4000)
+    german_share = {"hot": 0.2, "a": 0.6, "b": 0.6}
     rows = [
-        (key, "w " * int(draw.lognormvariate(3, 1)), "de" if draw.random() < (0.2 if source == "hot" else 0.6) else "en", source)
+        (key, "w " * int(draw.lognormvariate(3, 1)), "de" if draw.random() < german_share[source] else "en", source)
         for key, source in enumerate(sources)
     ]
     plan = plan_mix(documents(spark, rows), {"hot": 2, "a": 1, "b": 1}, max_copies=4, balance=["lang"]).toPandas()
@@ -59,11 +61,13 @@ def test_sources_win_where_languages_cannot_keep_their_shares(spark):
 def test_odd_rows_are_mixed_as_planned_in_every_run_and_layout(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()), "row size tilt copies constraints")
     plan = plan_mix(rows, **STANDARD_MIX).collect()
-    assert in_order((row.doc_id, row["size"]) for row in plan) == in_order((row[0], len(words(row[1]))) for row in odd_rows())
+    sizes = in_order((row[0], len(words(row[1]))) for row in odd_rows())
+    assert in_order((row.doc_id, row["size"]) for row in plan) == sizes
     assert all(0 <= row.copies <= 2 and row.tilt == "mine" for row in plan)
     mixed = mix_documents(rows.repartition(3), **STANDARD_MIX)
     assert mixed.columns == rows.columns
-    assert rows_of(mixed, "doc_id", "text") == in_order((row.doc_id, row.text) for row in plan for _ in range(row.copies))
+    planned = in_order((row.doc_id, row.text) for row in plan for _ in range(row.copies))
+    assert rows_of(mixed, "doc_id", "text") == planned
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]], ids=["no rows", "no words"])

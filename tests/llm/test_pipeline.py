@@ -13,7 +13,8 @@ ITEM = prose("benchmark", 30)
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    constant_rows(spark, [(1, ITEM), (None, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = constant_rows(spark, [(1, ITEM), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 

@@ -26,11 +26,13 @@ def test_the_counts_equal_a_brute_force_count(spark):
     pieces = ["a ", "b ", "é ", "#\t", "a\n", "\n", " \n", "🎉|\r\n"]
     rows = odd_rows() + [(key, "".join(draw.choices(pieces, k=key))) for key in range(10, 120)]
     rows += [(200, prose(1, 49)), (201, prose(1, 50)), (202, f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}")]
-    assert rows_of(judge_quality(documents(spark, rows)), *COUNTS) == in_order(brute_force_counts(*row[:2]) for row in rows)
+    expected = in_order(brute_force_counts(*row[:2]) for row in rows)
+    assert rows_of(judge_quality(documents(spark, rows)), *COUNTS) == expected
 
 
 def test_each_rule_removes_its_lines_and_leaves_prose_and_blank_lines(spark):
-    good = [prose(1, 30), "", "It costs $5 and/or 10% more, as table 3 > table 2 shows for all the years.", "", prose(2, 60)]
+    with_signs = "It costs $5 and/or 10% more, as table 3 > table 2 shows for all the years."
+    good = [prose(1, 30), "", with_signs, "", prose(2, 60)]
     navigation = ["Home | News | About us", "Shop > Shoes > Sale.", "» Read more..."]
     boilerplate = ["This site uses cookies.", "© 2020 Example. All Rights Reserved."]
     # Junk that is made up for the test.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.secret_scan import RandomnessModel, document_secrets, find_secrets, labelled_samples
 from tallyhouse.sources.constants import constant_rows
 from tests.llm.samples import documents, in_order, odd_rows, prose, runs_no_python, with_clashing_columns, words
-from tests.samples import rows_of
 
 SAMPLES = "token string, is_random boolean"
 FORMS = (
@@ -31,7 +30,8 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
         if len(match[group]) >= length
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return doc_id, *(sum(span[1] == rank for span in spans) for rank in range(3)), hashlib.sha256(listed.encode()).hexdigest()
+    counts = (sum(span[1] == rank for span in spans) for rank in range(len(FORMS)))
+    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def model(spark):
 
 def test_known_forms_equal_a_brute_force_scan(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ["Token", "API_KEY", "apikey", "paſſwd", "secret'", " = ", ":", '"', "abc12", "0f" * 6, "AKIA", "X9" * 8, "🎉", " ", "\n"]
+    pieces = ["Token", "API_KEY", "apikey", "paſſwd", "secret'", " = ", ":", '"']
+    pieces += ["abc12", "0f" * 6, "AKIA", "X9" * 8, "🎉", " ", "\n"]
     rows = odd_rows() + [(key, "".join(draw.choices(pieces, k=60))) for key in range(10, 150)]
     rows += [(200, "token=token: abcdefg"), (201, "é🎉 token=" + "ab" * 12), (202, f"{'c0ffee' * 4} " * 3000)]
     with_clashing_columns(documents(spark, rows), "secrets spans").write.parquet(str(tmp_path / "documents.parquet"))
@@ -55,10 +56,12 @@ def test_unseen_random_strings_are_found_and_unseen_identifiers_are_not(spark, m
     draw, vocabulary = random.Random(2), [word.strip(".") for word in words(prose("held out", 500))]
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
     keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 40))) for _ in range(200)]
-    styles = ["_".join, "/".join, lambda parts: "".join(map(str.title, parts)), lambda parts: "-".join([*parts, "2024"])]
+    styles = ["_".join, "/".join]
+    styles += [lambda parts: "".join(map(str.title, parts)), lambda parts: "-".join([*parts, "2024"])]
     names = [draw.choice(styles)(draw.sample(vocabulary, 4)) for _ in range(200)]
     rows = documents(spark, enumerate(f"🎉 see {token}, then go" for token in keys + names))
-    found = [[row.text[span.start : span.end] for span in row.secrets] for row in find_secrets(rows, model).orderBy("doc_id").collect()]
+    scanned = find_secrets(rows, model).orderBy("doc_id").collect()
+    found = [[row.text[span.start : span.end] for span in row.secrets] for row in scanned]
     assert sum(spans == [key] for spans, key in zip(found, keys)) >= 196
     assert sum(map(bool, found[200:])) <= 1
 
@@ -68,7 +71,8 @@ def test_the_model_follows_its_labels_and_needs_both_kinds(spark):
         model = RandomnessModel.train(constant_rows(spark, samples, SAMPLES))
         return list(spark.range(1).select(*(model.score(F.lit(token)) for token in ("abab", "aabb"))).first())
 
-    random_score, ordinary_score = scores(("ab" * 200, True), ("aa" * 100 + "bb" * 100, False), (None, True), ("é", None))
+    unusable = [(None, True), ("é", None)]
+    random_score, ordinary_score = scores(("ab" * 200, True), ("aa" * 100 + "bb" * 100, False), *unusable)
     assert random_score > 0 > ordinary_score
     assert scores(("abab", True)) == scores() == [0, 0]
 

@@ -17,7 +17,8 @@ def is_gapless(placed, place: str = "place") -> bool:
 
 def test_stored_shards_hold_every_text_in_near_equal_bytes_and_keep_copies_together(spark, data_root):
     stored = document_shards(spark, str(data_root / "sf0.01")).toPandas().sort_values("doc_id")
-    texts = [text.encode() for text in pq.read_table(data_root / "sf0.01/documents.parquet").sort_by("doc_id")["text"].to_pylist()]
+    source = pq.read_table(data_root / "sf0.01/documents.parquet").sort_by("doc_id")
+    texts = [text.encode() for text in source["text"].to_pylist()]
     assert list(zip(stored["size"], stored.text_crc32)) == [(len(text) + 1, zlib.crc32(text)) for text in texts]
     loads = stored.groupby("shard")["size"].sum()
     assert list(loads.index) == list(range(8)) and loads.max() < 1.01 * loads.min()
@@ -25,7 +26,8 @@ def test_stored_shards_hold_every_text_in_near_equal_bytes_and_keep_copies_toget
 
 
 def test_a_third_of_the_rows_with_one_text_are_spread_over_shards_and_tasks(spark, tmp_path):
-    placed = shard_documents(documents(spark, [(key, prose(key % 3 and key, 10)) for key in range(1500)]), 8, str(tmp_path))
+    copies = documents(spark, [(key, prose(key % 3 and key, 10)) for key in range(1500)])
+    placed = shard_documents(copies, 8, str(tmp_path))
     rows = placed.toPandas()
     loads = rows.groupby("shard").n_chars.sum()
     assert loads.max() < 1.02 * loads.min() and is_gapless(rows) and largest_task_share(placed) < 0.2
@@ -33,7 +35,8 @@ def test_a_third_of_the_rows_with_one_text_are_spread_over_shards_and_tasks(spar
 
 def test_rebalancing_stores_a_new_version_and_moves_only_the_edited_slots(spark, tmp_path):
     rows, path = documents(spark, [(key, prose(key, 5 + key % 40)) for key in range(1000)]), str(tmp_path)
-    before, again, grown = (shard_documents(rows, shards, path).toPandas().set_index("doc_id").sort_index() for shards in (4, 4, 5))
+    placings = (shard_documents(rows, shards, path).toPandas() for shards in (4, 4, 5))
+    before, again, grown = (placed.set_index("doc_id").sort_index() for placed in placings)
     assert before.equals(again) and set(grown.map_version) == {2} and before.virtual_slot.equals(grown.virtual_slot)
     moved = grown[grown.shard != before.shard]
     assert set(moved.shard) == {4} and moved.n_chars.sum() == pytest.approx(grown.n_chars.sum() / 5, rel=0.03)

@@ -19,7 +19,8 @@ from tallyhouse.llm.tokenizing import TextEncoder
 from tests.llm.samples import documents, in_order, odd_rows, with_clashing_columns
 from tests.samples import rows_of
 
-PIECES = ["a", "Zo", "é", "à", "ß", "9", "'s", "'", ".", ",", " ", "\n", "\t", "\x1c", "\x85", " ", " ", " ", " ", "　", "🎉", "<|endoftext|>"]
+SPACES = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u205f", "\u3000"]
+PIECES = ["a", "Zo", "é", "à", "ß", "9", "'s", "'", ".", ",", "🎉", "<|endoftext|>", *SPACES]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -74,7 +75,8 @@ def test_the_sample_corpus_comes_back_from_the_files_in_order(spark, data_root,
     stored = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id")
     encoded = [plain_ids(text) for text in stored["text"].to_pylist()]
     lengths = [len(ids) // 4 for ids in encoded]
-    expected = zip(stored["doc_id"].to_pylist(), itertools.accumulate(lengths, initial=0), lengths, map(zlib.crc32, encoded))
+    starts = itertools.accumulate(lengths, initial=0)
+    expected = zip(stored["doc_id"].to_pylist(), starts, lengths, map(zlib.crc32, encoded))
     assert rows_of(document_token_ids(spark, str(data_root / "sf0.001"))) == list(expected)
 
 
@@ -82,7 +84,8 @@ def test_odd_rows_make_one_gapless_stream_over_many_parts_and_any_range_can_be_r
     rows = with_clashing_columns(documents(untuned, odd_rows()), "part ids start")
     write_token_files(rows, str(tmp_path), tokenizer_file(), end_id=2, block_ids=64)
     stored = read_token_files(untuned, str(tmp_path)).orderBy("start").collect()
-    assert in_order((row.doc_id, row.ids) for row in stored) == in_order((row[0], plain_ids(row[1])) for row in odd_rows())
+    expected = in_order((row[0], plain_ids(row[1])) for row in odd_rows())
+    assert in_order((row.doc_id, row.ids) for row in stored) == expected
     assert [(row.doc_id,) for row in stored] == in_order(row[:1] for row in odd_rows())
     assert [row.start + row.n_tokens for row in stored] == list(itertools.accumulate(row.n_tokens for row in stored))
 
@@ -93,7 +96,7 @@ def test_odd_rows_make_one_gapless_stream_over_many_parts_and_any_range_can_be_r
         assert b"".join(ids for _, ids in pieces) == stream[4 * start : 4 * stop]
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None)], [(1, 0, 1)])], ids=["no rows", "only the end id"])
+@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None)], [(1, 0, 1)])], ids=["no rows", "one end id"])
 def test_a_corpus_without_text_can_be_stored(spark, tmp_path, rows, expected):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(), end_id=2)
     assert rows_of(read_token_files(spark, str(tmp_path)).drop("ids")) == expected

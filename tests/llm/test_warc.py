@@ -52,7 +52,8 @@ def test_the_first_page_of_each_payload_is_the_response_and_the_others_revisit_i
     firsts, expected = {}, []
     for page_id, _, html in in_order(pages):
         payload = (html or "").encode()
-        expected.append((page_id, len(payload), sha1(payload), "revisit" if payload in firsts else "response", firsts.get(payload)))
+        record_type = "revisit" if payload in firsts else "response"
+        expected.append((page_id, len(payload), sha1(payload), record_type, firsts.get(payload)))
         firsts.setdefault(payload, page_id)
     assert rows_of(archived_pages(spark, str(tmp_path))) == in_order(expected)
 
@@ -60,7 +61,8 @@ def test_the_first_page_of_each_payload_is_the_response_and_the_others_revisit_i
 def test_page_records_are_valid_and_small_payloads_are_not_revisited(spark, tmp_path):
     archive_pages(constant_rows(spark, ODD_PAGES, PAGES), str(tmp_path / "archive"), min_revisit_bytes=12)
     stored = b"".join(row.record for row in read_archive(spark, str(tmp_path / "archive")).collect())
-    parsed = [(dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", header.decode())), payload) for header, payload in parse_records(io.BytesIO(stored))]
+    records = parse_records(io.BytesIO(stored))
+    parsed = [(dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", header.decode())), payload) for header, payload in records]
     responses = {fields["WARC-Record-ID"]: payload for fields, payload in parsed if fields["WARC-Type"] == "response"}
     assert len(parsed) == 9 and len(responses) == 8
     for fields, _ in parsed:
@@ -70,7 +72,8 @@ def test_page_records_are_valid_and_small_payloads_are_not_revisited(spark, tmp_
 
 def test_warc_files_come_back_byte_for_byte_and_each_payload_is_stored_once(spark, tmp_path):
     binary = bytes(range(256)) + b"\r\n\r\n"
-    first, second = [record(b"software: test", b"WARC-Type: warcinfo"), response(binary)], [response(binary), response(b"")]
+    first = [record(b"software: test", b"WARC-Type: warcinfo"), response(binary)]
+    second = [response(binary), response(b"")]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc").write_bytes(b"".join(first))
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
@@ -78,7 +81,8 @@ def test_warc_files_come_back_byte_for_byte_and_each_payload_is_stored_once(spar
     write_warc_files(read_archive(spark, str(tmp_path / "archive")), str(tmp_path / "out"))
     written = b"".join(gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("out/part-*")))
     assert written == b"".join(first + second)
-    assert sorted(pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist()) == [b"", binary, b"software: test"]
+    payloads = pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist()
+    assert sorted(payloads) == [b"", binary, b"software: test"]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
