@@ -16,6 +16,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.models.orders import read_customer_histories
 from tallyhouse.operators.keyed import stack
 from tallyhouse.operators.running import overall_max, running_count, with_running_columns
+from tallyhouse.operators.skew import look_up
 from tallyhouse.storage import materialize
 
 CUTOFF = datetime.date(2024, 9, 30)
@@ -58,10 +59,11 @@ def store_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime.d
     customers, tried = materialize(customers), visits.drop("zone")
     charts = materialize(_charts(tried, customers))
 
-    local = _positions_to_look_at(customers).join(charts, ["chart", "position"])
+    local = look_up(_positions_to_look_at(customers), charts, ["chart", "position"], spread_by="customer_id")
     lengths = materialize(charts.groupBy("chart").agg(F.max("position").alias("length")))
     may_run_out = customers.join(lengths, "chart", "left").where(or_zero("length") < F.col("tried") + RECOMMENDATIONS)
-    platform = _positions_to_look_at(may_run_out).drop("chart").join(charts.where(F.isnull("chart")), "position")
+    further = _positions_to_look_at(may_run_out).drop("chart")
+    platform = look_up(further, charts.where(F.isnull("chart")), ["position"], spread_by="customer_id")
     offers = stack([local, platform, tried.withColumn("was_tried", F.lit(True))]).groupBy("customer_id", "store_name")
     untried = offers.agg(F.max("score").alias("score"), F.count("was_tried").alias("was_tried")).where("was_tried = 0")
 

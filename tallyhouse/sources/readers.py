@@ -69,6 +69,14 @@ def read_untyped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, source_path(data_dir, "raw_orders_text"), schema.UNTYPED_SCHEMA)
 
 
+def read_trial_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_declared(spark, source_path(data_dir, "trial_orders"), schema.SOURCE_SCHEMA)
+
+
+def read_campaign_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_declared(spark, source_path(data_dir, "campaign_trials"), schema.TRIAL_SCHEMA)
+
+
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, source_path(data_dir, "order_files"), schema.FILE_LINE_SCHEMA)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -65,6 +66,16 @@ UNTYPED_SCHEMA = StructType(
     [StructField(field.name, _ID if field.name in ID_COLUMNS else _TEXT) for field in SOURCE_SCHEMA]
 )
 
+TRIAL_SCHEMA = StructType(
+    [
+        _field("campaign_name", _TEXT, "The campaign on trial."),
+        _field("customer_id", _ID, "A customer of the market, with or without orders."),
+        _field("held_out", BooleanType(), "Whether the campaign was withheld from them, by lot."),
+        _field("start_date", DateType(), "First day of the offer."),
+        _field("end_date", DateType(), "Last day on which the trial is observed."),
+    ]
+)
+
 FILE_LINE_SCHEMA = StructType(
     [
         _field("file_name", _TEXT, "The uploaded file."),

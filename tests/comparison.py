@@ -8,7 +8,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ("raw_orders", "order_revisions", "raw_orders_v2", "raw_orders_text", "order_files")
+SOURCE_TABLES = (
+    "raw_orders",
+    "order_revisions",
+    "raw_orders_v2",
+    "raw_orders_text",
+    "order_files",
+    "trial_orders",
+    "campaign_trials",
+)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -168,6 +168,17 @@ def odd_text_orders(seed: int = 3) -> list[dict]:
     return records
 
 
+def odd_trials() -> list[dict]:
+    """Two trials with repeated rows and customers who never order. Nobody is held out of the second."""
+    period = {"start_date": day("2024-02-16"), "end_date": day("2024-06-30")}
+    trials = [
+        period | {"campaign_name": name, "customer_id": key, "held_out": name == "Spring" and key % 2 == 0}
+        for name in ("Spring", "Autumn")
+        for key in (7, *range(100, 200))
+    ]
+    return trials + trials[:5]
+
+
 def write_odd_tables(folder: Path) -> str:
     orders = odd_orders()
     later = [record | {"channel": "app"} for record in odd_orders(4, 80) + [order("2025-01-15"), order("2024-12-20")]]
@@ -177,6 +188,8 @@ def write_odd_tables(folder: Path) -> str:
     write_table(folder, "raw_orders_v2", later, SECOND_LAYOUT)
     write_table(folder, "raw_orders_text", odd_text_orders(), schema.UNTYPED_SCHEMA)
     write_table(folder, "order_files", uploads + uploads[:5], schema.FILE_LINE_SCHEMA)
+    write_table(folder, "trial_orders", orders, schema.SOURCE_SCHEMA)
+    write_table(folder, "campaign_trials", odd_trials(), schema.TRIAL_SCHEMA)
     return write_orders(folder, orders)
 
 
@@ -185,4 +198,6 @@ def write_empty_tables(folder: Path) -> str:
     write_table(folder, "raw_orders_v2", [], SECOND_LAYOUT)
     write_table(folder, "raw_orders_text", [], schema.UNTYPED_SCHEMA)
     write_table(folder, "order_files", [], schema.FILE_LINE_SCHEMA)
+    write_table(folder, "trial_orders", [], schema.SOURCE_SCHEMA)
+    write_table(folder, "campaign_trials", [], schema.TRIAL_SCHEMA)
     return write_orders(folder, [])

@@ -283,3 +283,10 @@ def test_abuse_scores_single_out_habits_and_not_one_odd_order(spark, source):
     scores = abuse.promotion_abuse_scores(spark, source(ordinary + refunder + discounter + resent))
     flagged = rows_of(scores.where("needs_review"), "party_type", "orders", "main_sign")
     assert flagged == [("customer", 8, "refunds"), ("partner", 40, "deep_discounts")]
+
+
+def test_in_the_trial_market_a_few_parties_are_put_up_for_review_but_not_the_largest(spark, data_root, tmp_path):
+    (tmp_path / "raw_orders.parquet").symlink_to(data_root / "sf0.1/trial_orders.parquet")
+    scores = abuse.promotion_abuse_scores(spark, str(tmp_path)).toPandas().sort_values("orders")
+    for _, parties in scores.groupby("party_type"):
+        assert 0 < parties.needs_review.mean() < 0.05 and not parties.needs_review.iloc[-1]
