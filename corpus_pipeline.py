@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix: clean, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written to the shared folder and read
-back as the next one's input, so a lost executor costs part of one stage at most.
+back as the next one's input, so a lost executor costs part of one stage at most. Every stage
+passes further columns through, whatever their names, works on whole texts, and keeps an empty table empty.
 """
 
 from __future__ import annotations
@@ -18,27 +19,39 @@ from tallyhouse.storage.scratch import Scratch, materialize, new_shared_folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules keep, without their failing lines."""
+    """The documents that the quality rules keep, without their failing lines and with their new `n_chars`.
+
+    Null and empty texts go. Nulls elsewhere and repeated rows stay.
+    """
     return keep_quality_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that is linked by sharing 80% of its five-word shingles."""
+    """The first document of each group that is linked by sharing 80% of its five-word shingles.
+
+    Null ids come last, and a hash of the text breaks ties. Repeated rows stay once; texts without words stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark."""
+    """The documents that hold no item of the benchmark. Null and empty texts stay, and equal texts share their fate."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document not at all, once or twice, so that the sources reach their weights."""
+    """Each document not at all, once or twice, so that the sources reach their weights.
+
+    Null is a source and a language like any other. A null text has no words, and equal rows get equal copies.
+    """
     return mix_documents(docs, **STANDARD_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row of the mix with its shard and its place in it."""
+    """Each row of the mix with its shard and its place in it, in columns that replace any of the same names.
+
+    A null text is an empty one. A document's copies take neighbouring places, and null ids sort first.
+    """
     return shard_documents(docs, STANDARD_SHARDS, new_shared_folder(spark, "slot-maps"))
 
 
