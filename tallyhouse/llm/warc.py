@@ -4,10 +4,11 @@ An archive folder holds:
 
 - `payloads/`: each distinct payload once, under its SHA-256, and bucketed by it.
 - `headers/`: per record, its exact WARC and HTTP header bytes, and the SHA-256 of its payload.
-- `manifest.json`, written last.
+- `manifest.json`: the number of buckets.
 
 Addresses are computed from the bytes, never taken from a header, and verified on every read.
-Writing shuffles the distinct payloads once. Reading shuffles only the headers.
+Writing shuffles the distinct payloads once. Reading shuffles only the headers. Later batches
+add only the payloads that are new, and always before their headers, so a failed write breaks no record.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import let, read_table
+from tallyhouse.operators.keyed import without_keys
 from tallyhouse.operators.skew import HotKeys, look_up, shuffle_partitions
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch, freeing_shuffle_files, new_shared_folder
@@ -29,7 +31,8 @@ from tallyhouse.storage.scratch import Scratch, freeing_shuffle_files, new_share
 RECORD_END = b"\r\n\r\n"
 
 _HEADERS = "file string, position long, header binary, sha256 binary, holds_payload boolean"
-_PAYLOADS = "sha256 binary, n_records long, payload binary"
+_PAYLOADS = "sha256 binary, payload binary"
+_MANIFEST = "manifest.json"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -54,31 +57,39 @@ def header_field(record: str, name: str) -> Column:
 
 
 @contextlib.contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only through its catalog. The entry names an external table, so its files outlive it."""
-    name = f"tallyhouse_payloads_{uuid.uuid4().hex}"
+def _payload_table(spark: SparkSession, path: str) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. The passing entry is an external table, whose files outlive it."""
+    name, buckets = f"tallyhouse_{uuid.uuid4().hex}", json.loads(Folder(spark, path).read_text(_MANIFEST))["buckets"]
+    layout = f"USING parquet OPTIONS (compression 'zstd') CLUSTERED BY (sha256) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({_PAYLOADS}) {layout} LOCATION :folder", {"folder": f"{path}/payloads"})
     try:
         yield name
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _stored_headers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_HEADERS).parquet(f"{path}/headers")
 
 
 def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
-    """`payloads` has one `payload` per record. Equal ones combine before the shuffle."""
-    spark, buckets = headers.sparkSession, shuffle_partitions(headers.sparkSession)
-    copies = payloads.groupBy(_address("payload").alias("sha256"))
-    distinct = copies.agg(F.count("*").alias("n_records"), F.first("payload").alias("payload"))
-    with freeing_shuffle_files(spark), _passing_table(spark) as table:
-        headers.write.parquet(f"{path}/headers", compression="zstd")
-        bucketed = distinct.write.bucketBy(buckets, "sha256")
-        bucketed.saveAsTable(table, "parquet", path=f"{path}/payloads", compression="zstd")
-    Folder(spark, path).create_once("manifest.json", json.dumps({"buckets": buckets}))
+    """Add what the archive lacks. `payloads` has one `payload` per record; equal ones combine before the shuffle."""
+    spark, folder = headers.sparkSession, Folder(headers.sparkSession, path)
+    if not folder.has(_MANIFEST):
+        folder.create_once(_MANIFEST, json.dumps({"buckets": shuffle_partitions(spark)}))
+    if folder.has("headers"):
+        headers = without_keys(headers, _stored_headers(spark, path))
+    distinct = payloads.groupBy(_address("payload").alias("sha256")).agg(F.first("payload").alias("payload"))
+    with freeing_shuffle_files(spark), _payload_table(spark, path) as table:
+        distinct.join(spark.table(table), "sha256", "left_anti").write.insertInto(table)
+        headers.write.parquet(f"{path}/headers", mode="append", compression="zstd")
 
 
 def archive_records(records: DataFrame, path: str) -> None:
-    """Store rows of (`file`, `position`, `header`, `payload`), as `read_warc_files` gives them, in a new folder.
+    """Add rows of (`file`, `position`, `header`, `payload`), as `read_warc_files` gives them, to an archive.
 
-    A null payload is an empty one. Fails if a whole payload doesn't have the SHA-1 that its header declares.
+    Rows that it holds already are skipped. A null payload is an empty one. Fails if a whole payload
+    doesn't have the SHA-1 that its header declares.
     """
     records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
     declared = F.upper(F.regexp_extract(header_field("header", "WARC-Payload-Digest"), r"^sha1:(\w{32})$", 1))
@@ -86,7 +97,8 @@ def archive_records(records: DataFrame, path: str) -> None:
     complaint = F.concat_ws(" ", F.lit("payload digest mismatch in record"), "position", F.lit("of"), "file")
     is_false = is_whole & (declared != "") & (declared != sha1_base32("payload"))
     address = F.when(is_false, F.raise_error(complaint)).otherwise(_address("payload")).alias("sha256")
-    _store(records.select("file", "position", "header", address, F.lit(True).alias("holds_payload")), records, path)
+    position = F.col("position").cast("long")
+    _store(records.select("file", position, "header", address, F.lit(True).alias("holds_payload")), records, path)
 
 
 def _lines(first_line: str, fields: Mapping[str, Column | str]) -> Column:
@@ -140,11 +152,12 @@ def _page_headers(facts: DataFrame, date: str, min_revisit_bytes: int) -> DataFr
 def archive_pages(
     pages: DataFrame, path: str, captured_at: datetime.datetime | None = None, min_revisit_bytes: int = 0
 ) -> None:
-    """Store one WARC record per row of (`page_id`, `url`, `html`) in a new folder; other columns are dropped.
+    """Add one WARC record per row of (`page_id`, `url`, `html`) to an archive; other columns are dropped.
 
-    Of equal payloads of `min_revisit_bytes` or more, the page with the least id gets a response
-    record, and the others revisit it. Null ids come last; of repeated rows, one is the response. A
-    null html is an empty payload and a null url is `about:blank`. The capture time defaults to now.
+    Of these pages' equal payloads of `min_revisit_bytes` or more, the one with the least id gets a
+    response record, and the others revisit it. Null ids come last; of repeated rows, one is the
+    response. A null html is an empty payload, a very long one is stored whole, and a null url is
+    `about:blank`. The capture time defaults to now.
     """
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -153,10 +166,7 @@ def archive_pages(
 
 
 def _verified_payloads(spark: SparkSession, path: str) -> DataFrame:
-    buckets = json.loads(Folder(spark, path).read_text("manifest.json"))["buckets"]
-    with _passing_table(spark) as table:
-        layout = f"USING parquet CLUSTERED BY (sha256) INTO {int(buckets)} BUCKETS LOCATION :folder"
-        spark.sql(f"CREATE TABLE {table} ({_PAYLOADS}) {layout}", {"folder": f"{path}/payloads"})
+    with _payload_table(spark, path) as table:
         payloads = spark.table(table)
     complaint = F.concat(F.lit("damaged payload "), F.hex("sha256"))
     is_intact = _address("payload") == F.col("sha256")
@@ -168,9 +178,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     A page's revisit record doesn't hold the payload that it stands for. Fails on a damaged or missing payload.
     """
-    headers, payloads = spark.read.schema(_HEADERS).parquet(f"{path}/headers"), _verified_payloads(spark, path)
+    headers, payloads = _stored_headers(spark, path), _verified_payloads(spark, path)
     # The few payloads of very many records leave their buckets, so that several tasks can share those records.
-    popular = HotKeys.of(payloads, ["sha256"], weight="n_records")
+    popular = HotKeys.of(headers, ["sha256"])
     is_popular = popular.lanes > 1
     in_buckets = headers.where(~is_popular).join(payloads, "sha256", "left")
     spread = popular.join(headers.where(is_popular), payloads.where(is_popular), "header", "left")

@@ -70,14 +70,15 @@ def test_page_records_are_valid_and_small_payloads_are_not_revisited(spark, tmp_
         assert fields["WARC-Payload-Digest"] == f"sha1:{sha1(payload)}"
 
 
-def test_warc_files_come_back_byte_for_byte_and_each_payload_is_stored_once(spark, tmp_path):
+def test_overlapping_batches_of_warc_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_path):
     binary = bytes(range(256)) + b"\r\n\r\n"
     first = [record(b"software: test", b"WARC-Type: warcinfo"), response(binary)]
     second = [response(binary), response(b"")]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc").write_bytes(b"".join(first))
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    archive_records(read_warc_files(spark, str(tmp_path / "in")), str(tmp_path / "archive"))
+    for batch in ("in/a.warc", "in"):
+        archive_records(read_warc_files(spark, str(tmp_path / batch)), str(tmp_path / "archive"))
     write_warc_files(read_archive(spark, str(tmp_path / "archive")), str(tmp_path / "out"))
     written = b"".join(gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("out/part-*")))
     assert written == b"".join(first + second)
@@ -99,7 +100,7 @@ def test_a_false_digest_and_a_cut_off_record_are_refused(spark, tmp_path):
 def test_a_damaged_store_fails_the_read(spark, tmp_path, payloads, complaint):
     archive_pages(constant_rows(spark, ODD_PAGES[:1], PAGES), str(tmp_path))
     (file,) = (path for path in tmp_path.glob("payloads/part-*") if pq.read_metadata(path).num_rows)
-    pq.write_table(pq.read_table(file)[: len(payloads)].set_column(2, "payload", pa.array(payloads, pa.binary())), file)
+    pq.write_table(pq.read_table(file)[: len(payloads)].set_column(1, "payload", pa.array(payloads, pa.binary())), file)
     file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(PySparkException, match=complaint):
         read_archive(spark, str(tmp_path)).collect()
