@@ -59,7 +59,7 @@ class HuffmanCode:
         sums = np.add.reduceat(self._codes[ids] >> (bits & 31).view(np.uint64), firsts)
         words = np.append(sums >> 32, np.uint64(0))
         words[1:] |= sums & 0xFFFFFFFF
-        return words.astype(">u4").tobytes()[: (bit_ends[-1] + 7) // 8], bits[::block_ids]
+        return words.astype(">u4").tobytes()[: (bit_ends[-1] + 7) // 8], bits[::block_ids].copy()
 
     def unpack(self, packed: bytes, checkpoints: np.ndarray, block_ids: int) -> np.ndarray:
         """The `block_ids` ids from each checkpoint on. All blocks advance together, one table lookup per id.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,70 +27,85 @@ from tallyhouse.llm.corpus import number_array, read_table
 from tallyhouse.llm.huffman import HuffmanCode, code_lengths
 from tallyhouse.llm.tokenizing import TextEncoder
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import freeing_shuffle_files, new_shared_folder
+from tallyhouse.storage.scratch import Scratch, freeing_shuffle_files, new_shared_folder
 
-_SEGMENT = (
-    "part int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
-    " checkpoints array<long>, packed binary"
-)
+_LAYOUT = "part int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>"
+_RAW_SEGMENT = f"{_LAYOUT}, raw binary"
+_SEGMENT = f"{_LAYOUT}, checkpoints array<long>, packed binary"
 _SEGMENT_TEXT_BYTES = 4 << 20
 
-# Takes a task's batches, and gives for each stretch of documents: its rows, its ids, and each document's count.
-Encode = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
 
+def _save(segments: DataFrame, path: str) -> None:
+    """Rows are large and never repeat, so the writer must look at its buffers after each, and needs no dictionary."""
+    options = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+    with freeing_shuffle_files(segments.sparkSession):
+        segments.write.options(**options).parquet(path)
 
-def _encoding(spark: SparkSession, tokenizer_file: str, end_id: int) -> Encode:
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
+
+
+def _raw_segments(texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """The stream in order, cut into segments whose `raw` ids take as few whole bytes as the largest needs."""
     # A broadcast value lives as long as the Python worker, so its tasks can share one encoder and its memory of words.
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        start = 0
         for batch in bounded_batches(batches, _SEGMENT_TEXT_BYTES):
             ids, ends = shared.value["encoder"].encode(batch["text"])
-            yield batch, np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+            ids = np.insert(ids, ends, end_id)
+            yield pa.record_batch(
+                {
+                    "part": batch["part"][:1],
+                    "start_in_part": [start],
+                    "n_tokens": [len(ids)],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "doc_tokens": [np.diff(ends, prepend=0).astype(np.int64) + 1],
+                    "raw": [ids.astype(np.min_scalar_type(ids.max())).tobytes()],
+                }
+            )
+            start += len(ids)
+
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, _RAW_SEGMENT)
+
 
-    return encode
+def _raw_ids(segment: pa.StructScalar) -> np.ndarray:
+    raw = segment["raw"].as_buffer()
+    return np.frombuffer(raw, f"u{len(raw) // segment['n_tokens'].as_py()}")
 
 
-def _global_counts(texts: DataFrame, encode: Encode) -> np.ndarray:
-    """How often each id occurs in all documents. A task sends one row per id, and so the driver gets one too."""
+def _global_counts(raw_segments: DataFrame) -> np.ndarray:
+    """How often each id occurs in all documents. Each task, and then the aggregate, gives one row per id."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for _, ids, _ in encode(batches):
-            counted = np.bincount(ids, minlength=len(totals))
+        for segment in _rows(batches):
+            counted = np.bincount(_raw_ids(segment), minlength=len(totals))
             totals = counted + np.pad(totals, (0, len(counted) - len(totals)))
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    summed = texts.select("text").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
-    ids, totals = (column.to_numpy() for column in summed.columns)
+    summed = raw_segments.select("n_tokens", "raw").mapInArrow(count, "id long, count long").groupBy("id").sum("count")
+    ids, totals = (column.to_numpy() for column in summed.toArrow().columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
     return counts
 
 
-def _segments(texts: DataFrame, encode: Encode, lengths: np.ndarray, block_ids: int) -> DataFrame:
+def _packed_segments(raw_segments: DataFrame, lengths: np.ndarray, block_ids: int) -> DataFrame:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, start = HuffmanCode(lengths), 0
-        for batch, ids, doc_tokens in encode(batches):
-            packed, checkpoints = code.pack(ids, block_ids)
-            yield pa.record_batch(
-                {
-                    "part": batch["part"][:1],
-                    "start_in_part": [start],
-                    "n_tokens": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "doc_tokens": [doc_tokens.astype(np.int64)],
-                    "checkpoints": [checkpoints.copy()],
-                    "packed": [packed],
-                }
-            )
-            start += len(ids)
+        code = HuffmanCode(lengths)
+        for batch in batches:
+            packed, checkpoints = zip(*(code.pack(_raw_ids(segment), block_ids) for segment in _rows([batch])))
+            layout = batch.drop_columns("raw")
+            yield layout.append_column("checkpoints", pa.array(checkpoints)).append_column("packed", pa.array(packed))
 
-    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, _SEGMENT)
+    return raw_segments.mapInArrow(pack, _SEGMENT)
 
 
 def _stored_segments(spark: SparkSession, path: str) -> DataFrame:
@@ -102,20 +117,20 @@ def write_token_files(
 ) -> None:
     """Store the ids of all documents in a new folder, by ascending `doc_id`, with `end_id` after each.
 
-    `tokenizer_file` is a `tokenizers` definition that the calling process can read. One pass counts
-    the ids of the whole corpus, from which the best code of at most `max_bits` bits is made. A
-    second pass sorts, encodes and packs; staging the raw ids instead would double the disk needed.
+    `tokenizer_file` is a `tokenizers` definition that the calling process can read. The texts are
+    sorted and tokenized once, into the shared folder. The counts of all those ids give the best code
+    of at most `max_bits` bits, with which they are then packed where they lie.
 
     A null or empty text is just the end id. Null ids come last, and a hash of the text orders equal
     ids; repeated rows are all stored. A very long text makes a longer segment. Other columns are dropped.
     """
     spark = documents.sparkSession
-    texts, encode = documents.select(F.col("doc_id").cast("long"), "text"), _encoding(spark, tokenizer_file, end_id)
-    lengths = code_lengths(_global_counts(texts, encode), max_bits)
-    with freeing_shuffle_files(spark):
-        # Rows are large, so the writer must look at its buffers after each one.
-        writer = _segments(texts, encode, lengths, block_ids).write.option("parquet.page.size.row.check.min", 1)
-        writer.option("parquet.enable.dictionary", False).parquet(f"{path}/segments")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    with Scratch(spark) as scratch:
+        _save(_raw_segments(texts, tokenizer_file, end_id), scratch.path)
+        raw_segments = spark.read.schema(_RAW_SEGMENT).parquet(scratch.path)
+        lengths = code_lengths(_global_counts(raw_segments), max_bits)
+        _save(_packed_segments(raw_segments, lengths, block_ids), f"{path}/segments")
 
     part_tokens = dict(_stored_segments(spark, path).groupBy("part").sum("n_tokens").collect())
     sizes = (part_tokens.get(part, 0) for part in range(max(part_tokens, default=0) + 1))
@@ -136,10 +151,6 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, np.ndarray, int]:
     return segments, np.array(manifest["code_lengths"], np.uint8), manifest["block_ids"]
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: `doc_id`, its `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit bytes."""
     segments, lengths, block_ids = _open(spark, path)
@@ -181,7 +192,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
 
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Store all documents as byte-level BPE ids; per document read back, its place, length and a checksum of its ids."""
+    """Store all documents as byte-level BPE ids; per document read back, its place, its length and a checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = new_shared_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file, end_id=2)

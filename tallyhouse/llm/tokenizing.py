@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +14,24 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrow_text import is_space, utf8_of
 
 _IDS = pa.list_(pa.uint32())
-_MAX_REMEMBERED_BYTES = 64 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
+_MARKS = ".,;:!?#$%&*)"
+# Latin or Cyrillic letters after at most one space, which a byte-level tokenizer hands to its model uncut.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# Such a model spells the bytes that Latin-1 doesn't print as the characters from U+0100 on.
+_UNPRINTED = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
+_BYTE_SPELLING = {byte: byte for byte in range(256)} | {byte: 0x100 + place for place, byte in enumerate(_UNPRINTED)}
 
 
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no byte-level token spans: where white space begins, and between a letter and a stop or comma."""
+    """Places that no byte-level token spans: where white space begins, and between a letter and a mark."""
     before, here = data[:-1], data[1:]
     # The last but one byte of every non-ASCII space is one of these. After such a character, white space may go on.
     after_wide_space = np.zeros(len(here), bool)
     wide = np.flatnonzero(before >= 0x80)
     after_wide_space[wide] = np.isin(data[wide - 1], (0xC2, 0x80, 0x81, 0x9A, 0xA0))
     space_begins = is_space(here) & (before > 0x20) & ~after_wide_space
-    mark_follows = ((here == ord(".")) | (here == ord(","))) & ((before | 0x20) - ord("a") < 26)
+    mark_follows = np.isin(np.arange(256), list(_MARKS.encode())).take(here) & ((before | 0x20) - ord("a") < 26)
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = space_begins | mark_follows
     begins[offsets] = True
@@ -37,7 +43,11 @@ def _encodes_piecewise(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not definition["normalizer"]
     reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or token["content"].isalpha()
+        or set(token["content"]) & set(string.whitespace + _MARKS)
         for token in definition["added_tokens"]
     )
     return is_plain and not splitter["add_prefix_space"] and not reaches_out
@@ -56,18 +66,27 @@ class TextEncoder:
         self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        batches = itertools.batched(texts.to_pylist(), 1000)
+        batches = (texts.slice(start, 1000).to_pylist() for start in range(0, len(texts), 1000))
         encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return pa.array([one.ids for one in itertools.chain.from_iterable(encoded)], _IDS)
+        return pa.array((one.ids for batch in encoded for one in batch), _IDS)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, which takes a third of the time."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (word.encode().decode("latin-1").translate(_BYTE_SPELLING) for word in words.to_pylist())
+        return pa.array(([token.id for token in tokenize(word)] for word in spelled), _IDS)
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece. The hash table is built on the few new pieces, not on the many remembered ones."""
         found = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        pieces, piece_ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._piece_ids, self._tokenize(new)])
+        new = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        pieces = pa.concat_arrays([self._pieces, words, others])
+        piece_ids = pa.concat_arrays([self._piece_ids, self._tokenize_words(words), self._tokenize(others)])
         # Frequent words come early, so a full memory just stays as it is.
         if pieces.nbytes + piece_ids.nbytes <= _MAX_REMEMBERED_BYTES:
             self._pieces, self._piece_ids = pieces, piece_ids

@@ -20,7 +20,7 @@ from tests.llm.samples import documents, in_order, odd_rows, with_clashing_colum
 from tests.samples import rows_of
 
 SPACES = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u205f", "\u3000"]
-PIECES = ["a", "Zo", "é", "à", "ß", "9", "'s", "'", ".", ",", "🎉", "<|endoftext|>", *SPACES]
+PIECES = ["a", "Zo", "é", "à", "ß", "ж", "×", "!", "9", "'s", "'", ".", ",", "🎉", "<|endoftext|>", *SPACES]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
