@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -20,6 +23,16 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20)
             yield batch.slice(first, stop - first)
 
 
+def text_function(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Callable[[str], Column]:
+    """A column function that passes the texts to `compute` in bounded batches."""
+
+    def in_batches(texts: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([compute(batch["text"]) for batch in batches])
+
+    return F.arrow_udf(in_batches, from_arrow_type(result))
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins; the last offset is the end. Null is empty."""
     _, offsets, data = (texts := texts.fill_null("").cast(pa.large_string())).buffers()
@@ -31,6 +44,14 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_letter_or_digit(data: np.ndarray) -> np.ndarray:
+    """Outside ASCII, all counts as a letter but U+0080 to U+00BF and U+2000 to U+2FFF, which hold most signs."""
+    found = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+    for first_byte, length in ((0xC2, 2), (0xE2, 3)):
+        found[np.minimum(np.flatnonzero(data == first_byte)[:, None] + np.arange(length), len(data) - 1)] = False
+    return found
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -38,7 +59,7 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span, summed from its eight-byte chunks and their places."""
     chunks = (ends - starts + 7) >> 3
     first_chunks = np.cumsum(chunks) - chunks
@@ -74,4 +95,4 @@ class Words:
         joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[offsets] = False
         starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-        return cls(starts, ends, _hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+        return cls(starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets))

@@ -18,9 +18,8 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.arrow_text import Words, bounded_batches, utf8_of, window_hashes
+from tallyhouse.llm.arrow_text import Words, is_letter_or_digit, text_function, utf8_of, window_hashes
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.license_templates import Template, standard_templates
 
@@ -70,11 +69,7 @@ def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: in
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """Words are runs of letters and digits in any ASCII case, so comment marks and wrapping don't matter."""
     data, offsets = utf8_of(pc.ascii_lower(texts))
-    in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
-    # Outside ASCII, signs, spaces and punctuation mostly lie in U+0080 to U+00BF and U+2000 to U+2FFF.
-    for first_byte, length in ((0xC2, 2), (0xE2, 3)):
-        in_word.put(np.flatnonzero(data == first_byte)[:, None] + np.arange(length), False, mode="clip")
-    return data, offsets, Words.split(data, offsets, in_word)
+    return data, offsets, Words.split(data, offsets, is_letter_or_digit(data))
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -156,12 +151,7 @@ def find_licenses(
     each on its own, so repeated rows and null ids need no rule, and in time linear in their length.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage)
-
-    def scan(texts: pa.Array) -> pa.Array:
-        batches = bounded_batches([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([index.scan(batch["text"]) for batch in batches])
-
-    return documents.withColumn("licenses", F.arrow_udf(scan, from_arrow_type(_MATCHES))("text"))
+    return documents.withColumn("licenses", text_function(index.scan, _MATCHES)("text"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

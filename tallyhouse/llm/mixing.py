@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_documents, row_key, unpacked, whole_text, word_count
+from tallyhouse.llm.solvers import conjugate_gradients
 from tallyhouse.storage.scratch import Scratch, materialize
 
 # The weight of each source, or a rule that makes the weights from the sorted names of all sources.
@@ -72,22 +73,6 @@ def _constraint_pairs(cells: DataFrame) -> DataFrame:
     return cells.withColumn("first", F.explode("constraints")).withColumn("second", F.explode("constraints"))
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray):
-    """Solve a sparse positive definite system."""
-    solution, residual = np.zeros_like(wanted), wanted
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(10 * len(wanted)):
-        if error <= 1e-16 * first_error:
-            break
-        image = multiply(direction)
-        length = error / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
-    return solution
-
-
 @dataclass(frozen=True)
 class _Dual:
     """The dual problem over `cells`, the token counts of the documents that share all their constraints."""
@@ -126,7 +111,7 @@ class _Dual:
         def times_hessian(vector: np.ndarray) -> np.ndarray:
             return np.bincount(first, slopes * vector[second], len(vector)) + damping * vector
 
-        return objective, gradient, _conjugate_gradients(times_hessian, own["slope"].to_numpy() + damping, -gradient)
+        return objective, gradient, conjugate_gradients(times_hessian, own["slope"].to_numpy() + damping, -gradient)
 
     def solve(self, multipliers: np.ndarray) -> np.ndarray:
         """Newton iterations from the given start. A step that doesn't lower the objective is halved."""
@@ -142,9 +127,7 @@ class _Dual:
         raise RuntimeError("entropy balancing did not converge")
 
 
-def _constraint_table(
-    cells: DataFrame, weights: Weights, total_share: float, max_copies: int
-) -> pd.DataFrame:
+def _constraint_table(cells: DataFrame, weights: Weights, total_share: float, max_copies: int) -> pd.DataFrame:
     """Per constraint `id`: the tokens it has, its `target`, and a `start` for its multiplier."""
     if _constraint_pairs(cells).select("first", "second").distinct().count() > MAX_CONSTRAINT_PAIRS:
         raise ValueError("the sources and balanced columns have too many values; group the rare ones")

@@ -2,108 +2,128 @@
 
 Each category has a logistic regression on the terms of a text and on the probabilities of the
 categories before it. In training, those probabilities come from models that didn't see the row, so
-a later link learns how far to trust them on new text. Scoring is one pass without a shuffle.
+a later link learns how far to trust them on new text.
+
+Spark samples the labelled documents, counts their terms and picks the telling ones. Only which of
+those each sampled row holds is collected for the fits. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.llm.corpus import (
-    bounded_sample,
-    let,
-    read_documents,
-    read_table,
-    unpacked,
-    whole_text,
-    with_fields,
-    words_of,
-)
-from tallyhouse.operators.keyed import first_per_key, stack
+from tallyhouse.llm.arrow_text import Words, hash_spans, is_letter_or_digit, is_space, text_function, utf8_of
+from tallyhouse.llm.corpus import bounded_sample, read_documents, read_table, unpacked
+from tallyhouse.llm.solvers import conjugate_gradients
+from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch
 
-# A word, or a run of signs.
-_TERM = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}.,]+"
-_STEM_LENGTH = 5
+_TERMS = pa.list_(pa.int64())
+_STEM_BYTES = 5
 # The ridge penalty, in units of one row's loss.
 _RIDGE = 0.1
-_TRAINING_TASKS = 8
+_MAX_NEWTON_STEPS = 50
 
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `terms`: its words, runs of signs and word stems."""
+def terms_of(texts: pa.Array) -> pa.ListArray:
+    """Per text, the hashes of its words, of their stems and of its runs of signs, repeats included."""
+    data, offsets = utf8_of(pc.utf8_lower(texts))
+    in_word = is_letter_or_digit(data)
+    words = Words.split(data, offsets, in_word)
+    signs = Words.split(data, offsets, ~(in_word | is_space(data) | (data == ord(".")) | (data == ord(","))))
+    stem_starts = words.starts[words.ends - words.starts > _STEM_BYTES]
+    stems = ~hash_spans(data, stem_starts, stem_starts + _STEM_BYTES)
+    starts = np.concatenate([words.starts, stem_starts, signs.starts])
+    in_order = np.argsort(starts, kind="stable")
+    hashes = np.concatenate([words.hashes, stems, signs.hashes])[in_order].view(np.int64)
+    return pa.ListArray.from_arrays(np.searchsorted(starts[in_order], offsets), hashes)
 
-    def with_stems(words: Column) -> Column:
-        long_words = F.filter(words, lambda word: F.length(word) > _STEM_LENGTH)
-        stems = F.transform(long_words, lambda word: F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit(".")))
-        return F.array_union(words, stems)
 
-    terms = let(F.array_distinct(words_of(F.lower(whole_text()), _TERM)), with_stems)
-    return with_fields(rows, F.struct(terms.alias("terms"))).drop("text")
+def _distinct_terms(texts: pa.Array) -> pa.ListArray:
+    return pa.array(map(np.unique, terms_of(texts).to_numpy(zero_copy_only=False)), _TERMS)
 
 
-def _probability(link: int) -> str:
-    return f"probability_{link}"
+class _Features:
+    """A sparse matrix with a row per text: which terms it holds, the earlier probabilities, and a constant."""
 
+    def __init__(self, vocabulary: Sequence[int], terms: pa.ListArray, earlier: np.ndarray):
+        places = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int64()))
+        rows = pc.list_parent_indices(terms).filter(places.is_valid()).to_numpy()
+        self._width = len(vocabulary)
+        cells = np.unique(rows * self._width + places.drop_null().to_numpy())
+        self._rows, self._columns = np.divmod(cells, max(self._width, 1))
+        self._dense = np.column_stack([earlier, np.ones(len(terms))])
 
-@dataclass(frozen=True)
-class Link:
-    """One category's model. Without rows of both classes there is none, and the `prior` stands for every text."""
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, weights[self._columns], len(self._dense)) + self._dense @ weights[self._width :]
 
-    number: int
-    prior: float
-    model: PipelineModel | None = None
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(self._columns, per_row[self._rows], self._width), per_row @ self._dense)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        if not self.model:
-            return rows.withColumn(_probability(self.number), F.lit(self.prior))
-        probability = vector_to_array(F.col("probability"))[1].alias(_probability(self.number))
-        return self.model.transform(rows).select(*rows.columns, probability)
 
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
-def _telling_terms(counts: DataFrame, link: int, rows: int, positives: int, max_terms: int) -> list[str]:
-    """The terms whose presence goes with the label, by a G-test that allows for the number of terms tried."""
-    totals = counts.groupBy("term").agg(F.sum("rows").alias("rows"), F.sum(f"positives_{link}").alias("positives"))
 
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
+def _newton_step(features: _Features, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    predicted = _probability(features.times(weights))
+    gradient, curvature = features.transposed_times(predicted - labels) + _RIDGE * weights, predicted * (1 - predicted)
 
-    apart = log_likelihood(F.col("positives"), F.col("rows"))
-    apart += log_likelihood(positives - F.col("positives"), rows - F.col("rows"))
-    gain = apart - log_likelihood(F.lit(positives), F.lit(rows))
-    telling = totals.where(gain >= F.log(totals.select(F.count("*")).scalar())).orderBy(gain.desc(), "term")
-    return [row["term"] for row in telling.limit(max_terms).collect()]
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        return features.transposed_times(curvature * features.times(vector)) + _RIDGE * vector
+
+    return conjugate_gradients(times_hessian, features.transposed_times(curvature) + _RIDGE, -gradient, accuracy=0.03)
+
+
+@dataclass(frozen=True)
+class Link:
+    """One category's model: a weight per term of its vocabulary, one per earlier category, and an intercept."""
+
+    vocabulary: list[int]
+    weights: list[float]
+
+    @classmethod
+    def fit(cls, vocabulary: list[int], terms: pa.ListArray, earlier: np.ndarray, labels: np.ndarray) -> Link:
+        """Without rows of both classes, every text gets the only label seen, or else 0."""
+        if labels.all() or not labels.any():
+            return cls([], [0.0] * earlier.shape[1] + [math.inf if labels.any() else -math.inf])
+        features = _Features(vocabulary, terms, earlier)
+
+        def loss(weights: np.ndarray) -> float:
+            return np.logaddexp(0, (1 - 2 * labels) * features.times(weights)).sum() + _RIDGE * weights @ weights / 2
 
+        weights = np.zeros(len(vocabulary) + earlier.shape[1] + 1)
+        for _ in range(_MAX_NEWTON_STEPS):
+            step, before = _newton_step(features, labels, weights), loss(weights)
+            while (after := loss(weights + step)) > before:
+                step /= 2
+            weights += step
+            if before - after < 1e-4 * before:
+                break
+        return cls(vocabulary, weights.tolist())
 
-def _fit_link(sample: DataFrame, counts: DataFrame, link: int, max_terms: int, held_out: int | None) -> Link:
-    """Choose the terms and fit their weights, both without the rows of fold `held_out`."""
-    in_training = ~F.col("fold").eqNullSafe(held_out)
-    training = sample.where(in_training).withColumn("label", F.col("labels")[link])
-    rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, rows):
-        return Link(link, positives / max(rows, 1))
+    def predict(self, terms: pa.ListArray, earlier: np.ndarray) -> np.ndarray:
+        return _probability(_Features(self.vocabulary, terms, earlier).times(np.array(self.weights)))
 
-    # A vocabulary must not be empty, and no term is a space.
-    terms = _telling_terms(counts.where(in_training), link, rows, positives, max_terms) or [" "]
-    features = [
-        CountVectorizerModel.from_vocabulary(terms, "terms", "present", binary=True),
-        VectorAssembler(inputCols=["present", *map(_probability, range(link))], outputCol="features"),
-    ]
-    vectors = PipelineModel(features).transform(training).select("features", "label").coalesce(_TRAINING_TASKS)
-    regression = LogisticRegression(regParam=_RIDGE / rows, standardization=False, maxIter=40, tol=1e-4)
-    return Link(link, positives / rows, PipelineModel([*features, regression.fit(vectors)]))
+
+def _predict_in_turn(links: Sequence[Link], texts: pa.Array) -> pa.ListArray:
+    terms, earlier = terms_of(texts), np.empty((len(texts), 0))
+    for link in links:
+        earlier = np.column_stack([earlier, link.predict(terms, earlier)])
+    return pa.array(earlier.tolist())
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
@@ -112,13 +132,49 @@ def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
     complete = labelled.where(F.forall("labels", lambda flag: flag.isNotNull()))
     chosen = bounded_sample(complete, max_rows, F.col("doc_id"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return _with_terms(first_per_key(texts, ["doc_id"], [F.xxhash64("text")]))
+    terms = text_function(_distinct_terms, _TERMS)("text").alias("terms")
+    return first_per_key(texts, ["doc_id"], [F.xxhash64("text")]).select("doc_id", "labels", terms)
+
+
+def _term_counts(sample: DataFrame, links: int) -> DataFrame:
+    """Per fold and term: the `rows` that hold it, and each link's positives among them. Term null is in all rows."""
+    positives = (F.sum(F.col("labels")[link]) for link in range(links))
+    occurrences = sample.select("fold", "labels", F.explode(F.array_append("terms", F.lit(None))).alias("term"))
+    return occurrences.groupBy("term", "fold").agg(F.count("*").alias("rows"), F.array(*positives).alias("positives"))
+
+
+def _telling_terms(counts: DataFrame, max_terms: int, link: int, held_out: int | None) -> list[int]:
+    """The terms that go with the label outside fold `held_out`, by a G-test that allows for the number of terms."""
+    totals = counts.where(~F.col("fold").eqNullSafe(held_out)).groupBy("term")
+    totals = totals.agg(F.sum("rows").alias("rows"), F.sum(F.col("positives")[link]).alias("positives"))
+    tried, rows, positives = totals.agg(F.count("*"), F.max("rows"), F.max("positives")).first()
+
+    def log_likelihood(hits: Column, trials: Column) -> Column:
+        return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
+
+    apart = log_likelihood(F.col("positives"), F.col("rows"))
+    apart += log_likelihood(F.lit(positives) - F.col("positives"), F.lit(rows) - F.col("rows"))
+    gain = apart - log_likelihood(F.lit(positives), F.lit(rows))
+    telling = totals.where(gain > math.log(tried + 1)).orderBy(gain.desc(), "term")
+    return [row["term"] for row in telling.limit(max_terms).collect()]
+
+
+def _collected(sample: DataFrame, vocabulary: set[int]) -> pa.Table:
+    """The sample with only the terms of the `vocabulary`, in a fixed order."""
+    wanted = pa.array(vocabulary, pa.int64())
+
+    def known(terms: pa.Array) -> pa.Array:
+        is_wanted = pc.is_in(terms.values, wanted)
+        offsets = np.append(0, np.cumsum(is_wanted))[terms.offsets]
+        return pa.ListArray.from_arrays(offsets, terms.values.filter(is_wanted))
+
+    return sample.withColumn("terms", F.arrow_udf(known, "array<long>")("terms")).toArrow().sort_by("doc_id")
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    categories: tuple[str, ...]
-    links: tuple[Link, ...]
+    # Each category's model, in the order of the chain.
+    links: dict[str, Link]
 
     @classmethod
     def train(
@@ -130,7 +186,7 @@ class ToxicityChain:
         folds: int = 3,
         max_terms: int = 2000,
     ) -> ToxicityChain:
-        """Fit one link per category, in their order, on a sample of at most `max_rows` labelled documents.
+        """Fit one link of at most `max_terms` terms per category, on a sample of at most `max_rows` labelled documents.
 
         `labels` has `doc_id` and a 0/1 or boolean column per category. A document with several
         label rows is in every category that any of them names. One without an id, or without a
@@ -138,24 +194,28 @@ class ToxicityChain:
         """
         if folds < 2 or not categories:
             raise ValueError("need two or more folds, and a category")
-        spark, links = documents.sparkSession, []
-        with Scratch(spark) as scratch:
+        # Nothing follows the last link, so it needs no out-of-fold predictions.
+        last = len(categories) - 1
+        fits = [(link, fold) for link in range(last) for fold in (None, *range(folds))] + [(last, None)]
+        with Scratch(documents.sparkSession) as scratch:
             sample = _training_sample(documents, labels, categories, max_rows)
             sample = scratch.materialize(sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))))
-            positives = (F.sum(F.col("labels")[link]).alias(f"positives_{link}") for link in range(len(categories)))
-            occurrences = sample.select("fold", "labels", F.explode("terms").alias("term")).groupBy("term", "fold")
-            counts = scratch.materialize(occurrences.agg(F.count("*").alias("rows"), *positives))
-
-            for number in range(len(categories)):
-                # Nothing follows the last link, so it needs no out-of-fold predictions.
-                held_out = [None, *range(folds)] if number + 1 < len(categories) else [None]
-                fits = (functools.partial(_fit_link, sample, counts, number, max_terms, fold) for fold in held_out)
-                link, *fold_links = side_by_side(spark, *fits)
-                links.append(link)
-                if fold_links:
-                    parts = (one.predict(sample.where(F.col("fold") == fold)) for fold, one in enumerate(fold_links))
-                    sample = scratch.materialize(stack(parts))
-        return cls(tuple(categories), tuple(links))
+            counts = scratch.materialize(_term_counts(sample, len(categories)))
+            choices = (functools.partial(_telling_terms, counts, max_terms, *fit) for fit in fits)
+            vocabularies = side_by_side(documents.sparkSession, *choices)
+            rows = _collected(sample, set().union(*vocabularies))
+
+        terms, fold_of = rows["terms"].combine_chunks(), rows["fold"].to_numpy()
+        truth = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories))
+        out_of_fold, links = np.zeros(truth.shape), {}
+        for (link, fold), vocabulary in zip(fits, vocabularies):
+            seen = fold_of != fold
+            fitted = Link.fit(vocabulary, terms.filter(seen), out_of_fold[seen, :link], truth[seen, link])
+            if fold is None:
+                links[categories[link]] = fitted
+            else:
+                out_of_fold[~seen, link] = fitted.predict(terms.filter(~seen), out_of_fold[~seen, :link])
+        return cls(links)
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Every document with each `<category>_probability`, and as `<category>` whether that is above `threshold`.
@@ -163,29 +223,22 @@ class ToxicityChain:
         A null or empty text gets the probabilities of a text without telling terms. A term counts
         once, however long the text. Rows are scored each on its own, so repeated rows and null ids need no rule.
         """
-        scored = _with_terms(documents.select(F.struct("*").alias("row"), "text"))
-        added = {}
-        for category, link in zip(self.categories, self.links):
-            scored, probability = link.predict(scored), F.col(_probability(link.number))
+        predict = functools.partial(_predict_in_turn, list(self.links.values()))
+        probabilities = text_function(predict, pa.list_(pa.float64()))("text")
+        scored, added = documents.select(F.struct("*").alias("row"), probabilities.alias("probabilities")), {}
+        for place, category in enumerate(self.links):
+            probability = F.col("probabilities")[place]
             added |= {category: probability > threshold, f"{category}_probability": probability}
         return unpacked(scored, added)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the chain in a new folder."""
-        for link in self.links:
-            if link.model:
-                link.model.save(f"{path}/link-{link.number}")
-        priors = {category: link.prior for category, link in zip(self.categories, self.links)}
-        Folder(spark, path).create_once("priors.json", json.dumps(priors))
+        Folder(spark, path).create_once("chain.json", json.dumps(dataclasses.asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityChain:
-        priors = json.loads(Folder(spark, path).read_text("priors.json"))
-        links = (
-            Link(number, prior, PipelineModel.load(f"{path}/link-{number}") if 0 < prior < 1 else None)
-            for number, prior in enumerate(priors.values())
-        )
-        return cls(tuple(priors), tuple(links))
+        stored = json.loads(Folder(spark, path).read_text("chain.json"))
+        return cls({category: Link(**link) for category, link in stored["links"].items()})
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

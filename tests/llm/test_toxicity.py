@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from tallyhouse.llm import toxicity
-from tallyhouse.llm.toxicity import ToxicityChain, document_toxicity
+from tallyhouse.llm.toxicity import Link, ToxicityChain, document_toxicity
 from tallyhouse.sources.constants import constant_rows
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.samples import rows_of
@@ -31,17 +31,16 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def training(spark, corpus):
-    """The chain, and for each fit its link, held-out fold, model and the rows that it was given."""
+    """The chain, and for each fit its model, the terms of its rows and their earlier probabilities."""
     texts, labels = corpus
-    fits, fit_link = [], toxicity._fit_link
+    fits, fit = [], Link.fit
 
-    def watched(sample, counts, link, max_terms, held_out):
-        fitted = fit_link(sample, counts, link, max_terms, held_out)
-        fits.append((link, held_out, fitted.predict(sample).drop("terms").toPandas().set_index("doc_id").sort_index()))
-        return fitted
+    def watched(vocabulary, terms, earlier, truth):
+        fits.append((fit(vocabulary, terms, earlier, truth), terms, earlier))
+        return fits[-1][0]
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(toxicity, "_fit_link", watched)
+        patch.setattr(Link, "fit", watched)
         known = constant_rows(spark, labels[:TRAINING_ROWS], LABELS)
         return ToxicityChain.train(documents(spark, texts), known, CATEGORIES, max_rows=500, folds=2), fits
 
@@ -54,13 +53,15 @@ def test_held_out_texts_get_their_categories_also_from_a_stored_chain(spark, cor
 
 
 def test_later_links_learn_from_out_of_fold_probabilities_of_a_bounded_sample(training):
-    chain, fits = training
-    seen = {(link, held_out): rows for link, held_out, rows in fits}
-    given = seen[1, None]
-    assert len(given) == 500 and not given.probability_0.equals(seen[0, None].probability_0)
-    for fold in (0, 1):
-        assert given.probability_0[given.fold == fold].equals(seen[0, fold].probability_0[given.fold == fold])
-    assert min(chain.links[2].model.stages[-1].coefficients.toArray()[-2:]) > 1
+    chain, ((whole, all_terms, _), (first, first_terms, _), (second, second_terms, _), (_, _, given), *_) = training
+
+    def predicted(link: Link, terms) -> list[float]:
+        return link.predict(terms, np.empty((len(terms), 0))).tolist()
+
+    assert len(all_terms) == len(first_terms) + len(second_terms) == 500
+    assert sorted(given[:, 0]) == sorted(predicted(first, second_terms) + predicted(second, first_terms))
+    assert sorted(given[:, 0]) != sorted(predicted(whole, all_terms))
+    assert min(chain.links["severe"].weights[-3:-1]) > 1
 
 
 def test_odd_rows_are_scored_and_a_long_text_does_not_hide_an_insult(spark, training):
