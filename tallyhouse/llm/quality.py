@@ -6,12 +6,23 @@ All of it is one expression per document, without a shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, let, read_documents, unused_name, whole_text, with_fields, word_count, words_of
+from tallyhouse.llm.corpus import (
+    WORD,
+    let,
+    read_documents,
+    struct_of,
+    unused_name,
+    whole_text,
+    with_fields,
+    word_count,
+    words_of,
+)
 
 # What web pages say around their content.
 BOILERPLATE_PHRASES = (
@@ -45,10 +56,12 @@ NAVIGATION_LABELS = (
 )
 
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = r"[#*$%&|<>{}^~\\]|[!?](?=[!?])"
+# These two begin with one character class, by which the matcher skips ordinary text fastest.
+_NOISE = r"[#*$%&|<>{}^~\\!?](?:(?<![!?])|(?=[!?]))"
+_MENU_SEPARATOR = r"[|>»›•·/](?:(?<=\|)|(?<=\s.)(?=\s))"
 _SENTENCE_END = r"""[.!?…:;؟।]["'”’»)\]]*(?!\S)|[。！？]"""
-_MENU_SEPARATOR = r"\||[>»›•·/](?<=\s.)(?=\s)"
 _RULES = ("navigation", "boilerplate", "punctuation")
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -63,7 +76,7 @@ class QualityRules:
     # A line whose separators leave entries this short, on average, is a menu.
     max_menu_entry_words: int = 3
     # A longer line may mention a boilerplate phrase as part of its prose.
-    max_boilerplate_words: int = 25
+    max_boilerplate_chars: int = 160
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
 
@@ -75,22 +88,21 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line breaks, or null. A blank line breaks none."""
 
-    def judge(words: Column) -> Column:
-        is_menu = let(
-            F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-            lambda separators: (separators > 0) & (words - separators <= rules.max_menu_entry_words * (separators + 1)),
-        )
-        is_label = line.rlike(rf"^\P{{L}}*{_any_of(rules.navigation_labels)}\P{{L}}*$")
-        is_notice = (words <= rules.max_boilerplate_words) & line.rlike(_any_of(rules.boilerplate_phrases))
-        is_noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_per_word * words
-        return (
-            F.when(words == 0, None)
-            .when(is_menu | is_label, "navigation")
-            .when(is_notice, "boilerplate")
-            .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
-        )
+    # Most lines have neither separators nor noise, and so their words are never counted.
+    def is_menu(separators: Column) -> Column:
+        return (separators > 0) & (word_count(line) - separators <= rules.max_menu_entry_words * (separators + 1))
 
-    return let(word_count(line), judge)
+    def is_noisy(noise: Column) -> Column:
+        return (noise > 0) & (noise > rules.max_noise_per_word * word_count(line))
+
+    is_short = F.length(line) <= rules.max_boilerplate_chars
+    is_label = line.rlike(rf"^\P{{L}}*{_any_of(rules.navigation_labels)}\P{{L}}*$")
+    return (
+        F.when(~line.rlike(WORD), None)
+        .when(let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu) | (is_short & is_label), "navigation")
+        .when(is_short & line.rlike(rf"(?<!\w){_any_of(rules.boilerplate_phrases)}"), "boilerplate")
+        .when(let(F.regexp_count(line, F.lit(_NOISE)), is_noisy) | ~line.rlike(_SENTENCE_END), "punctuation")
+    )
 
 
 def _without_repeats(lines: Column) -> Column:
@@ -114,21 +126,35 @@ def _cleaning(text: Column, rules: QualityRules) -> Column:
     return let(F.transform(F.split(text, "\n"), judge), summarize)
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. The key must lead their order, so that sorting pairs them."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), keep)
+
+
 def _repeated_word_count(words: Column) -> Column:
-    """Sorting the three-word windows brings the equal ones together."""
+    """Each three-word window is first one number: its hash and its place. Words are compared where hashes tie."""
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one["text"].isin(F.get(windows, place - 1)["text"], F.get(windows, place + 1)["text"])
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS).bitwiseOR(at)
 
-        places = F.transform(F.filter(windows, has_twin)["at"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(at: Column) -> Column:
+        return struct_of(text=F.concat_ws(" ", *window(at)), at=at)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    tied = _with_twins(F.transform(first_words, hashed), lambda number: F.shiftright(number, _PLACE_BITS))
+    places = F.transform(tied, lambda number: number.bitwiseAND(2**_PLACE_BITS - 1))
+    repeated = _with_twins(F.transform(places, spelled), lambda one: one["text"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _statistics(text: Column) -> Column:
