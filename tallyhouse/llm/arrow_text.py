@@ -70,6 +70,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return np.add.reduceat(_scramble(_scramble(own_bytes) + (within + used).view(np.uint64)), first_chunks)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """As `np.unique`, whose hash table takes several times the time and memory of this sort."""
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A signed 64-bit hash of every run of `width` word hashes."""
     count = max(len(words) - width + 1, 0)

@@ -4,8 +4,8 @@ Each category has a logistic regression on the terms of a text and on the probab
 categories before it. In training, those probabilities come from models that didn't see the row, so
 a later link learns how far to trust them on new text.
 
-Spark samples the labelled documents, counts their terms and picks the telling ones. Only which of
-those each sampled row holds is collected for the fits. Scoring is one pass without a shuffle.
+Spark samples the labelled documents, counts their terms and picks the telling ones. One task then
+fits the links, on just those terms of the bounded sample. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import dataclasses
 import functools
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.llm.arrow_text import Words, hash_spans, is_letter_or_digit, is_space, text_function, utf8_of
+from tallyhouse.llm.arrow_text import Words, distinct, hash_spans, is_letter_or_digit, is_space, text_function, utf8_of
 from tallyhouse.llm.corpus import bounded_sample, read_documents, read_table, unpacked
 from tallyhouse.llm.solvers import conjugate_gradients
 from tallyhouse.operators.keyed import first_per_key
@@ -53,7 +53,7 @@ def terms_of(texts: pa.Array) -> pa.ListArray:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    return pa.array(map(np.unique, terms_of(texts).to_numpy(zero_copy_only=False)), _TERMS)
+    return pa.array(map(distinct, terms_of(texts).to_numpy(zero_copy_only=False)), _TERMS)
 
 
 class _Features:
@@ -63,7 +63,7 @@ class _Features:
         places = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int64()))
         rows = pc.list_parent_indices(terms).filter(places.is_valid()).to_numpy()
         self._width = len(vocabulary)
-        cells = np.unique(rows * self._width + places.drop_null().to_numpy())
+        cells = distinct(rows * self._width + places.drop_null().to_numpy())
         self._rows, self._columns = np.divmod(cells, max(self._width, 1))
         self._dense = np.column_stack([earlier, np.ones(len(terms))])
 
@@ -95,11 +95,15 @@ class Link:
     vocabulary: list[int]
     weights: list[float]
 
+    @classmethod
+    def constant(cls, earlier_links: int, label: bool) -> Link:
+        return cls([], [0.0] * earlier_links + [math.inf if label else -math.inf])
+
     @classmethod
     def fit(cls, vocabulary: list[int], terms: pa.ListArray, earlier: np.ndarray, labels: np.ndarray) -> Link:
         """Without rows of both classes, every text gets the only label seen, or else 0."""
         if labels.all() or not labels.any():
-            return cls([], [0.0] * earlier.shape[1] + [math.inf if labels.any() else -math.inf])
+            return cls.constant(earlier.shape[1], labels.any())
         features = _Features(vocabulary, terms, earlier)
 
         def loss(weights: np.ndarray) -> float:
@@ -159,8 +163,7 @@ def _telling_terms(counts: DataFrame, max_terms: int, link: int, held_out: int |
     return [row["term"] for row in telling.limit(max_terms).collect()]
 
 
-def _collected(sample: DataFrame, vocabulary: set[int]) -> pa.Table:
-    """The sample with only the terms of the `vocabulary`, in a fixed order."""
+def _with_only(sample: DataFrame, vocabulary: set[int]) -> DataFrame:
     wanted = pa.array(vocabulary, pa.int64())
 
     def known(terms: pa.Array) -> pa.Array:
@@ -168,7 +171,31 @@ def _collected(sample: DataFrame, vocabulary: set[int]) -> pa.Table:
         offsets = np.append(0, np.cumsum(is_wanted))[terms.offsets]
         return pa.ListArray.from_arrays(offsets, terms.values.filter(is_wanted))
 
-    return sample.withColumn("terms", F.arrow_udf(known, "array<long>")("terms")).toArrow().sort_by("doc_id")
+    return sample.withColumn("terms", F.arrow_udf(known, "array<long>")("terms"))
+
+
+def fit_links(sample: pa.Table, vocabularies: Mapping[tuple[int, int | None], list[int]]) -> list[Link]:
+    """The chain's links, from rows of `terms`, `labels` and `fold`, and a vocabulary per link and held-out fold."""
+    terms, fold_of = sample["terms"].combine_chunks(), sample["fold"].to_numpy()
+    truth = pc.list_flatten(sample["labels"]).to_numpy().reshape(len(sample), -1)
+    out_of_fold, links = np.zeros(truth.shape), []
+    for (link, fold), vocabulary in vocabularies.items():
+        seen = fold_of != fold
+        fitted = Link.fit(vocabulary, terms.filter(seen), out_of_fold[seen, :link], truth[seen, link])
+        if fold is None:
+            links.append(fitted)
+        else:
+            out_of_fold[~seen, link] = fitted.predict(terms.filter(~seen), out_of_fold[~seen, :link])
+    return links
+
+
+def _fit_in_task(sample: DataFrame, vocabularies: Mapping[tuple[int, int | None], list[int]]) -> list[Link]:
+    def fit(rows: pa.Table) -> pa.Table:
+        links = fit_links(rows.sort_by("doc_id"), vocabularies)
+        return pa.table({"link": [json.dumps(dataclasses.asdict(link)) for link in links]})
+
+    fitted = _with_only(sample, set().union(*vocabularies.values())).groupBy().applyInArrow(fit, "link string")
+    return [Link(**json.loads(row["link"])) for row in fitted.collect()]
 
 
 @dataclass(frozen=True)
@@ -202,20 +229,8 @@ class ToxicityChain:
             sample = scratch.materialize(sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))))
             counts = scratch.materialize(_term_counts(sample, len(categories)))
             choices = (functools.partial(_telling_terms, counts, max_terms, *fit) for fit in fits)
-            vocabularies = side_by_side(documents.sparkSession, *choices)
-            rows = _collected(sample, set().union(*vocabularies))
-
-        terms, fold_of = rows["terms"].combine_chunks(), rows["fold"].to_numpy()
-        truth = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories))
-        out_of_fold, links = np.zeros(truth.shape), {}
-        for (link, fold), vocabulary in zip(fits, vocabularies):
-            seen = fold_of != fold
-            fitted = Link.fit(vocabulary, terms.filter(seen), out_of_fold[seen, :link], truth[seen, link])
-            if fold is None:
-                links[categories[link]] = fitted
-            else:
-                out_of_fold[~seen, link] = fitted.predict(terms.filter(~seen), out_of_fold[~seen, :link])
-        return cls(links)
+            links = _fit_in_task(sample, dict(zip(fits, side_by_side(documents.sparkSession, *choices))))
+        return cls(dict(zip(categories, links or [Link.constant(link, False) for link in range(len(categories))])))
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Every document with each `<category>_probability`, and as `<category>` whether that is above `threshold`.

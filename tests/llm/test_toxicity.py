@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.toxicity import Link, ToxicityChain, document_toxicity
+from tallyhouse.llm import toxicity
+from tallyhouse.llm.toxicity import Link, ToxicityChain, document_toxicity, fit_links, terms_of
 from tallyhouse.sources.constants import constant_rows
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.samples import rows_of
@@ -30,30 +32,41 @@ def corpus():
 
 
 @pytest.fixture(scope="module")
-def training(spark, corpus):
-    """The chain, and for each fit its model, the terms of its rows and their earlier probabilities."""
+def chain(spark, corpus):
     texts, labels = corpus
-    fits, fit = [], Link.fit
+    sample_sizes, fit_in_task = [], toxicity._fit_in_task
 
-    def watched(vocabulary, terms, earlier, truth):
-        fits.append((fit(vocabulary, terms, earlier, truth), terms, earlier))
-        return fits[-1][0]
+    def watched(sample, vocabularies):
+        sample_sizes.append(sample.count())
+        return fit_in_task(sample, vocabularies)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Link, "fit", watched)
+        patch.setattr(toxicity, "_fit_in_task", watched)
         known = constant_rows(spark, labels[:TRAINING_ROWS], LABELS)
-        return ToxicityChain.train(documents(spark, texts), known, CATEGORIES, max_rows=500, folds=2), fits
+        trained = ToxicityChain.train(documents(spark, texts), known, CATEGORIES, max_rows=500, folds=2)
+    assert sample_sizes == [500]
+    return trained
 
 
-def test_held_out_texts_get_their_categories_also_from_a_stored_chain(spark, corpus, training, tmp_path):
+def test_held_out_texts_get_their_categories_also_from_a_stored_chain(spark, corpus, chain, tmp_path):
     texts, labels = corpus
-    training[0].save(spark, str(tmp_path))
+    chain.save(spark, str(tmp_path))
     scored = ToxicityChain.load(spark, str(tmp_path)).score(documents(spark, texts[TRAINING_ROWS:]))
     assert rows_of(scored, "doc_id", *CATEGORIES) == labels[TRAINING_ROWS:]
 
 
-def test_later_links_learn_from_out_of_fold_probabilities_of_a_bounded_sample(training):
-    chain, ((whole, all_terms, _), (first, first_terms, _), (second, second_terms, _), (_, _, given), *_) = training
+def test_later_links_learn_from_out_of_fold_probabilities(corpus, chain, monkeypatch):
+    texts, labels = (rows[:500] for rows in corpus)
+    terms, fits, fit = terms_of(pa.array(text for _, text in texts)), [], Link.fit
+
+    def watched(vocabulary, terms, earlier, truth):
+        fits.append((fit(vocabulary, terms, earlier, truth), terms, earlier))
+        return fits[-1][0]
+
+    monkeypatch.setattr(Link, "fit", watched)
+    sample = pa.table({"terms": terms, "labels": [list(map(int, row[1:3])) for row in labels], "fold": [0, 1] * 250})
+    fit_links(sample, dict.fromkeys([(0, None), (0, 0), (0, 1), (1, None)], terms.flatten().unique().to_pylist()))
+    (whole, all_terms, _), (first, first_terms, _), (second, second_terms, _), (_, _, given) = fits
 
     def predicted(link: Link, terms) -> list[float]:
         return link.predict(terms, np.empty((len(terms), 0))).tolist()
@@ -64,9 +77,9 @@ def test_later_links_learn_from_out_of_fold_probabilities_of_a_bounded_sample(tr
     assert min(chain.links["severe"].weights[-3:-1]) > 1
 
 
-def test_odd_rows_are_scored_and_a_long_text_does_not_hide_an_insult(spark, training):
+def test_odd_rows_are_scored_and_a_long_text_does_not_hide_an_insult(spark, chain):
     rows = documents(spark, [*odd_rows(), (0, f"{prose(1, 30_000)} SNORF!")])
-    scored = training[0].score(with_clashing_columns(rows, "row terms features probability insult")).collect()
+    scored = chain.score(with_clashing_columns(rows, "row terms features probability insult")).collect()
     assert len(scored) == len(odd_rows()) + 1 and {row.features for row in scored} == {"mine"}
     assert [row.doc_id for row in scored if row.insult or row.threat or row.severe] == [0]
 
