@@ -257,8 +257,8 @@ class ToxicityChain:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it is toxic and whether it is spam (labelled as low quality), with both probabilities."""
+    """Per document: whether it is toxic, and the probabilities of that and of spam (labelled as low quality)."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("spam"), "toxic")
     chain = ToxicityChain.train(read_table(spark, data_dir, "documents"), labels, ["spam", "toxic"])
     scored = chain.score(read_documents(spark, data_dir))
-    return scored.select("doc_id", "toxic", "toxic_probability", "spam", "spam_probability")
+    return scored.select("doc_id", "toxic", "toxic_probability", "spam_probability")
