@@ -89,7 +89,8 @@ def spread_out(records: DataFrame, by: str = "index_id") -> DataFrame:
     """
     cores = records.sparkSession.sparkContext.defaultParallelism
     splits = records.select(F.spark_partition_id())
-    busy_splits = splits.rdd.getNumPartitions()
+    # Only the last split with rows is opened, and none of its columns is read.
+    busy_splits = max((split + 1 for (split,) in splits.tail(1)), default=0)
     if cores / 2 < busy_splits <= 2 * cores:
         busy_splits = splits.distinct().count()
     return records.repartition(cores, by) if busy_splits <= cores / 2 else records
