@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +79,14 @@ def _transitions(token: Column) -> Column:
     return let(states, steps)
 
 
+def _log_probabilities(counts: Mapping[int, int]) -> Iterator[float]:
+    """Per transition, the log of its smoothed share of all steps from its state."""
+    for state in range(_STATES):
+        leaving = [counts.get(state * _STATES + following, 0) + _SMOOTHING for following in range(_STATES)]
+        total = sum(leaving)
+        yield from (math.log(count / total) for count in leaving)
+
+
 @dataclass(frozen=True)
 class RandomnessModel:
     """Per transition: the log of its probability in random strings over that in ordinary identifiers."""
@@ -93,14 +101,12 @@ class RandomnessModel:
         """
         usable = samples.where(F.col("is_random").isNotNull() & (F.length("token") > 0))
         steps = usable.select(F.col("is_random").cast("int"), F.explode(_transitions(F.col("token"))).alias("step"))
-        counts = np.zeros((2, _STATES * _STATES))
-        for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
-            counts[is_random, step] = count
-        if not counts.any(axis=1).all():
-            counts[:] = 0
-        counts = counts.reshape(2, _STATES, _STATES) + _SMOOTHING
-        ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
-        return cls(tuple((random - ordinary).round(4).ravel().tolist()))
+        counted = steps.groupBy("is_random", "step").count().collect()
+        ordinary, random = ({step: count for label, step, count in counted if label == kind} for kind in (0, 1))
+        if not (ordinary and random):
+            return cls((0.0,) * _STATES**2)
+        pairs = zip(_log_probabilities(random), _log_probabilities(ordinary))
+        return cls(tuple(round(if_random - if_ordinary, 4) for if_random, if_ordinary in pairs))
 
     def score(self, token: Column) -> Column:
         """The token's log-likelihood ratio: above 0 if it looks more random than ordinary."""
