@@ -14,7 +14,7 @@ import dataclasses
 import functools
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,11 @@ from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import Scratch
 
 _TERMS = pa.list_(pa.int64())
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6, 8)
+# Terms are even numbers. With this bit set, one stands for the fact that a text holds it more than once.
+_REPEATED = 1
+# A term in fewer rows can hardly pass the test for telling terms, so it doesn't raise the bar for the others.
+_MIN_TESTABLE_ROWS = 5
 # The ridge penalty, in units of one row's loss.
 _RIDGE = 0.1
 _MAX_NEWTON_STEPS = 50
@@ -44,16 +48,29 @@ def terms_of(texts: pa.Array) -> pa.ListArray:
     in_word = is_letter_or_digit(data)
     words = Words.split(data, offsets, in_word)
     signs = Words.split(data, offsets, ~(in_word | is_space(data) | (data == ord(".")) | (data == ord(","))))
-    stem_starts = words.starts[words.ends - words.starts > _STEM_BYTES]
-    stems = ~hash_spans(data, stem_starts, stem_starts + _STEM_BYTES)
-    starts = np.concatenate([words.starts, stem_starts, signs.starts])
+    stem_starts = [words.starts[words.ends - words.starts > length] for length in _STEM_BYTES]
+    stems = (~hash_spans(data, starts, starts + length) for starts, length in zip(stem_starts, _STEM_BYTES))
+    starts = np.concatenate([words.starts, *stem_starts, signs.starts])
     in_order = np.argsort(starts, kind="stable")
-    hashes = np.concatenate([words.hashes, stems, signs.hashes])[in_order].view(np.int64)
+    hashes = np.concatenate([words.hashes, *stems, signs.hashes])[in_order].view(np.int64) & ~_REPEATED
     return pa.ListArray.from_arrays(np.searchsorted(starts[in_order], offsets), hashes)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    return pa.array(map(distinct, terms_of(texts).to_numpy(zero_copy_only=False)), _TERMS)
+def _with_repeats_marked(terms: pa.ListArray) -> pa.ListArray:
+    """Per text, its distinct terms and the marks of those that it repeats. One stem can be chance; two seldom are."""
+
+    def marked(own: np.ndarray) -> np.ndarray:
+        own = np.sort(own)
+        own[1:] |= own[1:] == own[:-1]
+        return distinct(own)
+
+    return pa.array(map(marked, terms.to_numpy(zero_copy_only=False)), _TERMS)
+
+
+def _among(terms: pa.ListArray, vocabulary: Iterable[int]) -> pa.ListArray:
+    is_wanted = pc.is_in(terms.values, pa.array(vocabulary, pa.int64()))
+    offsets = np.append(0, np.cumsum(is_wanted))[terms.offsets]
+    return pa.ListArray.from_arrays(offsets, terms.values.filter(is_wanted))
 
 
 class _Features:
@@ -124,7 +141,8 @@ class Link:
 
 
 def _predict_in_turn(links: Sequence[Link], texts: pa.Array) -> pa.ListArray:
-    terms, earlier = terms_of(texts), np.empty((len(texts), 0))
+    known = {term & ~_REPEATED for link in links for term in link.vocabulary}
+    terms, earlier = _with_repeats_marked(_among(terms_of(texts), known)), np.empty((len(texts), 0))
     for link in links:
         earlier = np.column_stack([earlier, link.predict(terms, earlier)])
     return pa.array(earlier.tolist())
@@ -136,7 +154,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
     complete = labelled.where(F.forall("labels", lambda flag: flag.isNotNull()))
     chosen = bounded_sample(complete, max_rows, F.col("doc_id"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    terms = text_function(_distinct_terms, _TERMS)("text").alias("terms")
+    terms = text_function(lambda batch: _with_repeats_marked(terms_of(batch)), _TERMS)("text").alias("terms")
     return first_per_key(texts, ["doc_id"], [F.xxhash64("text")]).select("doc_id", "labels", terms)
 
 
@@ -151,7 +169,8 @@ def _telling_terms(counts: DataFrame, max_terms: int, link: int, held_out: int |
     """The terms that go with the label outside fold `held_out`, by a G-test that allows for the number of terms."""
     totals = counts.where(~F.col("fold").eqNullSafe(held_out)).groupBy("term")
     totals = totals.agg(F.sum("rows").alias("rows"), F.sum(F.col("positives")[link]).alias("positives"))
-    tried, rows, positives = totals.agg(F.count("*"), F.max("rows"), F.max("positives")).first()
+    testable = F.count_if(F.col("rows") >= _MIN_TESTABLE_ROWS)
+    tried, rows, positives = totals.agg(testable, F.max("rows"), F.max("positives")).first()
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
@@ -164,12 +183,8 @@ def _telling_terms(counts: DataFrame, max_terms: int, link: int, held_out: int |
 
 
 def _with_only(sample: DataFrame, vocabulary: set[int]) -> DataFrame:
-    wanted = pa.array(vocabulary, pa.int64())
-
     def known(terms: pa.Array) -> pa.Array:
-        is_wanted = pc.is_in(terms.values, wanted)
-        offsets = np.append(0, np.cumsum(is_wanted))[terms.offsets]
-        return pa.ListArray.from_arrays(offsets, terms.values.filter(is_wanted))
+        return _among(terms, vocabulary)
 
     return sample.withColumn("terms", F.arrow_udf(known, "array<long>")("terms"))
 
@@ -235,8 +250,8 @@ class ToxicityChain:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Every document with each `<category>_probability`, and as `<category>` whether that is above `threshold`.
 
-        A null or empty text gets the probabilities of a text without telling terms. A term counts
-        once, however long the text. Rows are scored each on its own, so repeated rows and null ids need no rule.
+        A null or empty text gets the probabilities of a text without telling terms. A term counts twice at
+        most, however long the text. Rows are scored each on its own, so repeated rows and null ids need no rule.
         """
         predict = functools.partial(_predict_in_turn, list(self.links.values()))
         probabilities = text_function(predict, pa.list_(pa.float64()))("text")

@@ -102,4 +102,4 @@ def test_held_out_sample_documents_are_judged_right(spark, data_root, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1/documents.parquet")
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 as labelled")
     judged = document_toxicity(spark, str(tmp_path)).where("doc_id % 4 = 0").join(held_out, "doc_id").toPandas()
-    assert judged.toxic[judged.labelled].mean() > 0.8 and judged.toxic[~judged.labelled].mean() < 0.005
+    assert judged.toxic[judged.labelled].mean() > 0.88 and judged.toxic[~judged.labelled].mean() < 0.005
