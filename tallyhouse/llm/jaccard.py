@@ -4,12 +4,14 @@ A set of n shingles can only be linked to sets with which it shares T = threshol
 
 1. Equal sets are folded into one, which stands for all its copies.
 2. A set with more than n - T shingles that no other document has can have no link, and is set aside.
-3. The rest are dealt into index shards of bounded size, similar sets mostly into the same one.
-4. Linked sets share one of their rarest shingles. That tells to which shards each must go as a query.
-5. A task builds a shard's inverted index and answers a bounded share of its queries by DivideSkip.
-6. It returns link counts and one spanning link per set, never all pairs. Spark joins those into components.
-
-Steps 2 and 4 only skip comparisons that can't succeed. Shingles are compared by 64-bit hashes.
+3. A crowd of close copies that overflows a shard becomes a clique, whose inner links are known without a search.
+4. All sets are dealt into index shards of bounded size, similar ones mostly together and each clique on its own.
+5. Linked sets share one of their rarest shingles. That tells to which shards each must go as a query.
+6. A task builds a shard's inverted index and answers a bounded share of its queries by DivideSkip.
+7. It returns link counts and one spanning link per set, never all pairs. Spark joins those into components.
+
+Steps 2 and 5 only skip comparisons that can't succeed, and step 3 those that can't fail. Shingles are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrow_text import Words, bounded_batches, is_space, utf8_of, window_hashes
+from tallyhouse.llm.cliques import find_cliques, links_within
 from tallyhouse.llm.corpus import read_documents, row_key, unused_name
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.operators.graph import connected_components
@@ -38,6 +41,7 @@ from tallyhouse.storage.scratch import Scratch, materialize
 _SCREENING_MARGIN = 0.15
 # What a set weighs in a shard besides its shingles.
 _SET_OVERHEAD = 100
+_NO_CLIQUE = -1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -112,7 +116,7 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return chosen.mapInArrow(shingle, "node long, size long, copies long, shingles array<long>")
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _prefixes(sets: DataFrame, cliques: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Per set, its rarest shared shingles: it shares one that it `seeks` with any smaller linked set that `offers` it.
 
     The smaller set of a link shares a greater part of itself, so it needs to offer fewer.
@@ -128,7 +132,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
         return F.slice("shared", 1, F.greatest(length, F.lit(0)).cast("int"))
 
     seeks, offers = prefix(threshold).alias("seeks"), prefix(2 * threshold / (1 + threshold)).alias("offers")
-    return ordered.select("node", "size", "anchor", seeks, offers).where(F.size("seeks") > 0)
+    prefixes = ordered.select("node", "size", "anchor", seeks, offers).where(F.size("seeks") > 0)
+    return prefixes.join(cliques.select("node", "clique"), "node", "left").fillna({"clique": _NO_CLIQUE})
 
 
 def _lanes(rows: DataFrame, key: str, capacity: int) -> DataFrame:
@@ -144,18 +149,28 @@ def _members(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
     """The `shard` of each set that can be found. Near copies mostly share their least shingle, the `anchor`."""
     offering = prefixes.where(F.size("offers") > 0)
     load = offering.agg(F.sum(F.col("size") + _SET_OVERHEAD)).first()[0] or 1
-    binned = offering.withColumn("bin", F.pmod("anchor", F.lit(math.ceil(2 * load / shard_shingles))))
+    by_anchor = F.pmod("anchor", F.lit(math.ceil(2 * load / shard_shingles)))
+    # The negative bins hold one clique each.
+    by_clique = F.when(F.col("clique") != _NO_CLIQUE, -1 - F.col("clique"))
+    binned = offering.withColumn("bin", F.coalesce(by_clique, by_anchor))
     laned = look_up(binned, _lanes(binned, "bin", shard_shingles), ["bin"], "node")
-    return laned.select("node", "size", "offers", F.xxhash64("bin", _lane()).alias("shard"))
+    return laned.select("node", "size", "clique", "offers", F.xxhash64("bin", _lane()).alias("shard"))
+
 
+def _routes(prefixes: DataFrame, members: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The shards in which each set must be sought: those that offer one of its shingles in a set of fitting size.
 
-def _routes(prefixes: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shards in which each set must be sought: those that offer one of its shingles in a set of fitting size."""
-    offered = members.select("shard", "size", F.explode("offers").alias("shingle")).groupBy("shingle", "shard")
-    directory = offered.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    sought = prefixes.select("node", "size", F.explode("seeks").alias("shingle"))
+    A shingle leads first to cliques and only then to their shards, so a set never meets those of its own clique.
+    """
+    offered = members.select("clique", "shard", "size", F.explode("offers").alias("shingle"))
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    directory = scratch.materialize(offered.groupBy("shingle", "clique", "shard").agg(*sizes))
+    sought = prefixes.select("node", "size", F.col("clique").alias("own"), F.explode("seeks").alias("shingle"))
+    sought = look_up(sought, directory.select("shingle", "clique").distinct(), ["shingle"], "node")
+    sought = scratch.materialize(sought.where((F.col("own") == _NO_CLIQUE) | (F.col("own") != F.col("clique"))))
     fits = (F.col("smallest") <= F.col("size")) & (F.col("largest") >= _least_overlap(F.col("size"), threshold))
-    return look_up(sought, directory, ["shingle"], "node").where(fits).select("shard", "node", "size").distinct()
+    routes = look_up(sought, directory, ["shingle", "clique"], "node").where(fits)
+    return routes.select("shard", "node", "size").distinct()
 
 
 def search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -221,10 +236,12 @@ def _link(documents: DataFrame, width: int, similarity: float, shard_shingles: i
         sets = scratch.materialize(_distinct_sets(described))
         linkable = scratch.materialize(_linkable(sets, described, threshold))
         linkable = scratch.materialize(_with_shingles(linkable, texts, width))
-        prefixes = scratch.materialize(_prefixes(linkable, threshold, scratch))
+        cliques = scratch.materialize(find_cliques(linkable, threshold, shard_shingles, scratch))
+        prefixes = scratch.materialize(_prefixes(linkable, cliques, threshold, scratch))
         members = scratch.materialize(_members(prefixes, shard_shingles))
-        routes = scratch.materialize(_routes(prefixes, members, threshold))
-        found = scratch.materialize(_search(linkable, members, routes, threshold, shard_shingles))
+        routes = scratch.materialize(_routes(prefixes, members, threshold, scratch))
+        searched = _search(linkable, members, routes, threshold, shard_shingles)
+        found = scratch.materialize(stack([searched, links_within(cliques)]))
         rows, copied = described.select("key", "doc_id", "size", "digest"), HotKeys.of(sets, ["digest"], "copies")
         return materialize(copied.join(rows, _components(sets, found, scratch), "key", "left").drop("digest"))
 
@@ -240,8 +257,9 @@ def jaccard_components(
 
     A null text, or one without words, is linked with nothing. Repeated rows are linked with each
     other. Rows with a null id link like any other, but name a component only if it has no other id.
-    Other columns are dropped. Counting the links among g different near copies takes g * g steps,
-    which are spread over tiles; exact copies cost nothing extra.
+    Other columns are dropped. Exact copies cost nothing extra, and a crowd of near copies within
+    half the linking distance of its centre takes one comparison each. Counting the links among g
+    looser copies takes g * g steps, which are spread over tiles.
     """
     return _link(documents, width, similarity, shard_shingles).select(
         "doc_id",

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import jaccard
+from tallyhouse.llm.cliques import find_cliques, links_within
 from tallyhouse.llm.divide_skip import InvertedIndex, merge_skip
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_components, shingle_sets
+from tallyhouse.storage.scratch import Scratch
 from tests.llm.samples import documents, in_order, odd_rows, prose, with_clashing_columns, words
 from tests.samples import rows_of
 
@@ -83,6 +87,43 @@ def test_components_and_link_counts_equal_a_comparison_of_all_pairs(spark, width
     assert rows_of(result) == brute_force(corpus(), width, percent)
 
 
+def near_copies(seed: str, count: int, edits: int) -> list[str]:
+    draw, base = random.Random(f"{seed} {edits}"), words(prose(seed, 120))
+    edited_places = (set(draw.sample(range(len(base)), edits)) for _ in range(count))
+    return [
+        " ".join(f"edit{copy}" if at in places else word for at, word in enumerate(base))
+        for copy, places in enumerate(edited_places)
+    ]
+
+
+def test_cliques_keep_their_exact_links_to_copies_and_looser_neighbours(spark):
+    close = near_copies("crowd", 150, 1)
+    extended = [f"{text} {prose('appendix', 14)}" for text in close[:60]]
+    texts = close + close[:10] + extended + near_copies("crowd", 30, 2) + near_copies("other crowd", 60, 1)
+    rows = list(enumerate(texts))
+    assert rows_of(jaccard_components(documents(spark, rows), shard_shingles=2_000)) == brute_force(rows, 5, 80)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    searches, search = [], jaccard._search
+
+    def watched(sets, members, routes, *settings):
+        searches.append(routes.count())
+        return search(sets, members, routes, *settings)
+
+    monkeypatch.setattr(jaccard, "_search", watched)
+    result = jaccard_components(documents(spark, enumerate(near_copies("crowd", 3000, 1))), shard_shingles=2_000)
+    assert set(rows_of(result, "component_id", "n_links")) == {(0, 2999)} and searches == [0]
+
+
+def test_a_clique_ends_at_half_the_linking_distance_from_its_centre(spark):
+    rows = [(node, size, 2, list(range(size))) for node, size in enumerate([100, 100, 100, 90, 89])]
+    sets = spark.createDataFrame(rows, "node long, size long, copies long, shingles array<long>")
+    with Scratch(spark) as scratch:
+        cliques = find_cliques(sets, Fraction(4, 5), 100, scratch)
+        assert rows_of(links_within(cliques)) == [(node, 0, 6) for node in range(4)]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     gone = [(9, text), (None, text), (8, f"{text} more"), (4, prose("repeated"), "en", "books")]
