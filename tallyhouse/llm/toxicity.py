@@ -40,6 +40,7 @@ _MIN_TESTABLE_ROWS = 5
 # The ridge penalty, in units of one row's loss.
 _RIDGE = 0.1
 _MAX_NEWTON_STEPS = 50
+_BLOCK_ROWS = 256
 
 
 def terms_of(texts: pa.Array) -> pa.ListArray:
@@ -74,21 +75,33 @@ def _among(terms: pa.ListArray, vocabulary: Iterable[int]) -> pa.ListArray:
 
 
 class _Features:
-    """A sparse matrix with a row per text: which terms it holds, the earlier probabilities, and a constant."""
+    """A sparse matrix with a row per text: which terms it holds, the earlier probabilities, and a constant.
+
+    The terms lie in blocks of rows, so that the working arrays of a product stay small and in the processor's cache.
+    """
 
     def __init__(self, vocabulary: Sequence[int], terms: pa.ListArray, earlier: np.ndarray):
-        places = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int64()))
-        rows = pc.list_parent_indices(terms).filter(places.is_valid()).to_numpy()
-        self._width = len(vocabulary)
-        cells = distinct(rows * self._width + places.drop_null().to_numpy())
-        self._rows, self._columns = np.divmod(cells, max(self._width, 1))
+        self._width, self._blocks = len(vocabulary), []
         self._dense = np.column_stack([earlier, np.ones(len(terms))])
+        known = pa.array(vocabulary, pa.int64())
+        for first in range(0, len(terms), _BLOCK_ROWS):
+            block = terms.slice(first, _BLOCK_ROWS)
+            columns = pc.index_in(block.flatten(), known)
+            holders = pc.list_parent_indices(block).filter(columns.is_valid()).to_numpy()
+            rows, starts, lengths = np.unique(first + holders, return_index=True, return_counts=True)
+            self._blocks.append((rows, starts, lengths, columns.drop_null().to_numpy().astype(np.intp)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], len(self._dense)) + self._dense @ weights[self._width :]
+        per_row = self._dense @ weights[self._width :]
+        for rows, starts, _, columns in self._blocks:
+            per_row[rows] += np.add.reduceat(weights[columns], starts)
+        return per_row
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(self._columns, per_row[self._rows], self._width), per_row @ self._dense)
+        per_term = np.zeros(self._width)
+        for rows, _, lengths, columns in self._blocks:
+            per_term += np.bincount(columns, np.repeat(per_row[rows], lengths), self._width)
+        return np.append(per_term, per_row @ self._dense)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
