@@ -14,6 +14,7 @@ import dataclasses
 import functools
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.llm.arrow_text import Words, distinct, hash_spans, is_letter_or_digit, is_space, text_function, utf8_of
@@ -83,18 +85,19 @@ class _Features:
     def __init__(self, vocabulary: Sequence[int], terms: pa.ListArray, earlier: np.ndarray):
         self._width, self._blocks = len(vocabulary), []
         self._dense = np.column_stack([earlier, np.ones(len(terms))])
-        known = pa.array(vocabulary, pa.int64())
+        known = pa.array(vocabulary, terms.type.value_type)
         for first in range(0, len(terms), _BLOCK_ROWS):
             block = terms.slice(first, _BLOCK_ROWS)
             columns = pc.index_in(block.flatten(), known)
             holders = pc.list_parent_indices(block).filter(columns.is_valid()).to_numpy()
             rows, starts, lengths = np.unique(first + holders, return_index=True, return_counts=True)
-            self._blocks.append((rows, starts, lengths, columns.drop_null().to_numpy().astype(np.intp)))
+            columns = columns.drop_null().to_numpy().astype(np.min_scalar_type(self._width))
+            self._blocks.append((rows, starts, lengths, columns))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         per_row = self._dense @ weights[self._width :]
         for rows, starts, _, columns in self._blocks:
-            per_row[rows] += np.add.reduceat(weights[columns], starts)
+            per_row[rows] += np.add.reduceat(weights.take(columns), starts)
         return per_row
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
@@ -195,11 +198,15 @@ def _telling_terms(counts: DataFrame, max_terms: int, link: int, held_out: int |
     return [row["term"] for row in telling.limit(max_terms).collect()]
 
 
-def _with_only(sample: DataFrame, vocabulary: set[int]) -> DataFrame:
-    def known(terms: pa.Array) -> pa.Array:
-        return _among(terms, vocabulary)
+def _numbered(sample: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
+    """The sample with only these terms, each as its place among them, which takes a fraction of a hash's room."""
+    wanted, kind = pa.array(vocabulary, pa.int64()), pa.list_(pa.int16() if len(vocabulary) < 2**15 else pa.int32())
 
-    return sample.withColumn("terms", F.arrow_udf(known, "array<long>")("terms"))
+    def places(terms: pa.Array) -> pa.Array:
+        known = _among(terms, vocabulary)
+        return pa.ListArray.from_arrays(known.offsets, pc.index_in(known.values, wanted)).cast(kind)
+
+    return sample.withColumn("terms", F.arrow_udf(places, from_arrow_type(kind))("terms"))
 
 
 def fit_links(sample: pa.Table, vocabularies: Mapping[tuple[int, int | None], list[int]]) -> list[Link]:
@@ -218,12 +225,14 @@ def fit_links(sample: pa.Table, vocabularies: Mapping[tuple[int, int | None], li
 
 
 def _fit_in_task(sample: DataFrame, vocabularies: Mapping[tuple[int, int | None], list[int]]) -> list[Link]:
+    terms = sorted(set().union(*vocabularies.values()))
+    places = {fit: [bisect_left(terms, term) for term in vocabulary] for fit, vocabulary in vocabularies.items()}
+
     def fit(rows: pa.Table) -> pa.Table:
-        links = fit_links(rows.sort_by("doc_id"), vocabularies)
-        return pa.table({"link": [json.dumps(dataclasses.asdict(link)) for link in links]})
+        return pa.table({"weights": [link.weights for link in fit_links(rows.sort_by("doc_id"), places)]})
 
-    fitted = _with_only(sample, set().union(*vocabularies.values())).groupBy().applyInArrow(fit, "link string")
-    return [Link(**json.loads(row["link"])) for row in fitted.collect()]
+    fitted = _numbered(sample, terms).groupBy().applyInArrow(fit, "weights array<double>")
+    return [Link(vocabularies[link, None], row["weights"]) for link, row in enumerate(fitted.collect())]
 
 
 @dataclass(frozen=True)
