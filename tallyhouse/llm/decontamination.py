@@ -59,7 +59,7 @@ _MAX_DRIFT = 4
 @dataclass(frozen=True)
 class LeakRules:
     window: int = 6
-    # A window with fewer tokens that aren't placeholders proves nothing, unless its slots are unchanged.
+    # An occurrence with fewer tokens that aren't placeholders counts only as far as its slots are unchanged.
     min_fixed_tokens: int = 3
     # This many unchanged tokens of an item make a leak, however long the item is.
     min_verbatim_tokens: int = 13
@@ -112,32 +112,39 @@ def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
-def _aligned_tokens(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per `occurrence` of an item in a text, one row for each token of the item and the token that it `became`."""
-    shift = F.col("at") - F.col("item_at")
-    by_shift = Window.partitionBy("key", "item_id").orderBy(shift)
-    begins = F.when(shift - F.lag(shift).over(by_shift) <= _MAX_DRIFT, 0).otherwise(1)
+def _aligned_tokens(matches: DataFrame) -> DataFrame:
+    """Per `occurrence` of an item in a text, one row for each token of the item and the token that it `became`.
+
+    A run of placeholders, such as a list of numbers, also matches itself a few tokens further on.
+    So a token is paired at the shift at which the most tokens match, and at the least of equal ones.
+    """
+    by_shift = Window.partitionBy("key", "item_id").orderBy("shift")
+    begins = F.when(F.col("shift") - F.lag("shift").over(by_shift) <= _MAX_DRIFT, 0).otherwise(1)
+    shifted = matches.withColumn("shift", F.col("at") - F.col("item_at")).withColumn("begins", begins)
     verbatim = F.col("tokens") == F.col("item_tokens")
-    fixed_tokens = F.size(F.filter("shape", lambda token: ~token.isin(_NUMBER, _UNIT, _NAME)))
-    telling = matches.where(verbatim | (fixed_tokens >= rules.min_fixed_tokens)).withColumn("begins", begins)
-    numbered = telling.withColumn("occurrence", F.sum("begins").over(by_shift))
+    numbered = shifted.withColumns({"occurrence": F.sum("begins").over(by_shift), "verbatim": verbatim})
 
-    offset = F.col("offset")
+    offset, occurrence = F.col("offset"), ("key", "item_id", "item_length", "occurrence")
     slot = F.when(F.col("shape")[offset].isin(_NUMBER, _UNIT, _NAME), F.col("shape")[offset])
-    return (
+    pairs = (
         numbered.select("*", F.posexplode("tokens").alias("offset", "became"))
         .groupBy(
-            *("key", "item_id", "item_length", "occurrence", "became"),
+            *(*occurrence, "shift", "became"),
             (F.col("item_at") + offset).alias("place"),
             F.col("item_tokens")[offset].alias("was"),
         )
-        .agg(F.max(slot).alias("slot"), F.max(verbatim).alias("verbatim"))
+        .agg(F.max(slot).alias("slot"), F.max(slot.isNull()).alias("fixed"), F.max("verbatim").alias("verbatim"))
+        .withColumn("support", F.count("*").over(Window.partitionBy(*occurrence, "shift")))
     )
+    pair = F.struct((F.col("place") + F.col("shift")).alias("at"), "slot", "fixed", "was", "became")
+    best = F.min_by(pair, F.struct(-F.col("support"), "shift")).alias("pair")
+    paired = pairs.groupBy(*occurrence, "place").agg(best, F.max("verbatim").alias("verbatim"))
+    return paired.select(*occurrence, "place", "pair.*", "verbatim")
 
 
 def _judge_occurrences(aligned: DataFrame, rules: LeakRules) -> DataFrame:
-    """A group holds a few rows per token of one benchmark item."""
-    rows = F.collect_list(F.struct("place", "slot", "was", "became", "verbatim")).alias("rows")
+    """A group holds at most one row per token of one benchmark item."""
+    rows = F.collect_list(F.struct("place", "at", "slot", "fixed", "was", "became", "verbatim")).alias("rows")
     occurrences = aligned.groupBy("key", "item_id", "item_length", "occurrence").agg(rows)
 
     def distinct(tokens: Column, *fields: str) -> Column:
@@ -156,14 +163,18 @@ def _judge_occurrences(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     conflicts += ambiguities(of_kind(_NUMBER), "was") / 2
     slots = of_kind(_NUMBER, _UNIT, _NAME)
     measured = occurrences.select(
-        *("key", "item_id"),
-        (distinct(F.col("rows"), "place") / F.col("item_length")).alias("coverage"),
+        *("key", "item_id", "item_length"),
+        # A token of the text covers one of the item at most, so a short list doesn't cover a long one.
+        (distinct(F.col("rows"), "at") / F.col("item_length")).alias("coverage"),
+        F.size(F.filter("rows", lambda token: token["fixed"])).alias("fixed_tokens"),
         distinct(F.filter("rows", lambda token: token["verbatim"]), "place").alias("verbatim_tokens"),
         distinct(F.filter(slots, lambda token: token["was"] != token["became"]), "place").alias("changed_slots"),
         F.greatest(1 - conflicts / F.greatest(distinct(slots, "was"), F.lit(1)), F.lit(0.0)).alias("consistency"),
     )
     reworded = (F.col("coverage") >= rules.min_coverage) & (F.col("consistency") >= rules.min_consistency)
-    return measured.where(reworded | (F.col("verbatim_tokens") >= rules.min_verbatim_tokens))
+    unchanged = F.col("verbatim_tokens") / F.col("item_length") >= rules.min_coverage
+    telling = unchanged | (F.col("fixed_tokens") >= rules.min_fixed_tokens)
+    return measured.where((reworded & telling) | (F.col("verbatim_tokens") >= rules.min_verbatim_tokens))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -179,7 +190,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         windows = _windows(documents.select(row_key().alias("key"), "text"), "key", rules.window)
         hits = scratch.materialize(windows.drop("shape", "length").join(hashes, "hash", "left_semi").distinct())
         matches = look_up(hits, items, ["hash"], spread_by="key")
-        leaks = _judge_occurrences(_aligned_tokens(matches, rules), rules)
+        leaks = _judge_occurrences(_aligned_tokens(matches), rules)
         best = F.max(F.struct("coverage", "verbatim_tokens", "consistency", "changed_slots", "item_id")).alias("best")
         per_item = leaks.groupBy("key", "item_id").agg(best)
         return materialize(per_item.groupBy("key").agg(F.count("*").alias("n_items"), F.max("best").alias("best")))

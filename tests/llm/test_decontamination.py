@@ -14,7 +14,18 @@ ORIGINAL = QUESTION.format("Tom", "Mia", 12, 7, "kg", 3, "Mia")
 SHORT = "Which river runs through the oldest town of the land?"
 PASSAGE = prose("benchmark", 40)
 ODD_ITEMS = [(2, PASSAGE), (4, None), (5, ""), (6, "one two"), (None, prose("nameless"))]
-ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, SHORT), *ODD_ITEMS]
+INTEREST = "Find the simple interest on ${} at {}% for {} years."
+TRIANGLE = "Find the area of a triangle with sides {}, {} and {}."
+DRIVES = "{} drives {} miles in {} hours and {} drives {} miles in {} hours. Who is faster?"
+MEAN = "Find the mean of {}."
+SLOT_DENSE_ITEMS = [
+    (7, INTEREST.format(5000, 8, 3)),
+    (8, TRIANGLE.format("13 cm", "14 cm", "15 cm")),
+    (9, DRIVES.format("Tom", 120, 2, "Mia", 90, 3)),
+    (10, MEAN.format(list(range(10, 24)))),
+    (11, "Add 2 kg, 3 kg, 4 kg, 5 kg."),
+]
+ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, SHORT), *ODD_ITEMS, *SLOT_DENSE_ITEMS]
 EDITED = " ".join([*words(PASSAGE)[:9], "so", *words(PASSAGE)[9:18], "x", *words(PASSAGE)[19:27]])
 
 CASES = {
@@ -31,6 +42,15 @@ CASES = {
     "two far apart phrases": (" ".join([*words(PASSAGE)[:8], prose("between"), *words(PASSAGE)[20:28]]), None),
     "a whole short item": (SHORT, 3),
     "only placeholders": ("Ann Bob 3 kg 4 kg Carl 5 6 7 Dora 8 miles", None),
+    "dense in numbers": (INTEREST.format(720, 5, 4), 7),
+    "dense in units": (TRIANGLE.format("5 cm", "12 cm", "13 cm"), 8),
+    "dense in names and numbers": (DRIVES.format("Ann", 200, 4, "Bob", 75, 5), 9),
+    "dense in units that part": (TRIANGLE.format("5 cm", "12 kg", "13 miles"), None),
+    "a list of other numbers": (MEAN.format(list(range(50, 64))), 10),
+    "a far shorter list": (MEAN.format(list(range(50, 56))), None),
+    "a list without its question": (str(list(range(50, 90))), None),
+    "too few plain words": ("Add 6 kg, 7 kg, 8 kg, 9 kg.", None),
+    "too few plain words, as written": ("Add 2 kg, 3 kg, 4 kg, 5 kg.", 11),
 }
 
 
@@ -57,6 +77,20 @@ def test_the_evidence_tells_a_copy_from_a_re_parameterised_item(verdicts):
     assert (variant.coverage, variant.verbatim_tokens, variant.changed_slots, variant.consistency) == (1, 0, 11, 1)
 
 
+@pytest.mark.parametrize(
+    ("case", "changed_slots"),
+    [
+        ("dense in numbers", 3),
+        ("dense in units", 3),
+        ("dense in names and numbers", 6),
+        ("a list of other numbers", 14),
+        ("too few plain words, as written", 0),
+    ],
+)
+def test_a_slot_dense_item_is_covered_whole_and_each_slot_has_one_value(verdicts, case, changed_slots):
+    assert (verdicts[case].coverage, verdicts[case].changed_slots, verdicts[case].consistency) == (1, changed_slots, 1)
+
+
 def test_odd_rows_stay_and_every_leaking_row_goes_also_without_a_broadcast(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 0)
     leaking = [(4, PASSAGE), (None, PASSAGE), (None, PASSAGE), (8, prose("nameless"))]
