@@ -76,7 +76,7 @@ class QualityRules:
     # A line whose separators leave entries this short, on average, is a menu.
     max_menu_entry_words: int = 3
     # A longer line may mention a boilerplate phrase as part of its prose.
-    max_boilerplate_chars: int = 160
+    max_boilerplate_words: int = 25
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
 
@@ -88,19 +88,19 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line breaks, or null. A blank line breaks none."""
 
-    # Most lines have neither separators nor noise, and so their words are never counted.
+    # Most lines have no separators, noise or boilerplate phrase, and so their words are never counted.
     def is_menu(separators: Column) -> Column:
         return (separators > 0) & (word_count(line) - separators <= rules.max_menu_entry_words * (separators + 1))
 
     def is_noisy(noise: Column) -> Column:
         return (noise > 0) & (noise > rules.max_noise_per_word * word_count(line))
 
-    is_short = F.length(line) <= rules.max_boilerplate_chars
+    has_phrase = line.rlike(rf"(?<!\w){_any_of(rules.boilerplate_phrases)}")
     is_label = line.rlike(rf"^\P{{L}}*{_any_of(rules.navigation_labels)}\P{{L}}*$")
     return (
         F.when(~line.rlike(WORD), None)
-        .when(let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu) | (is_short & is_label), "navigation")
-        .when(is_short & line.rlike(rf"(?<!\w){_any_of(rules.boilerplate_phrases)}"), "boilerplate")
+        .when(let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu) | is_label, "navigation")
+        .when(has_phrase & (word_count(line) <= rules.max_boilerplate_words), "boilerplate")
         .when(let(F.regexp_count(line, F.lit(_NOISE)), is_noisy) | ~line.rlike(_SENTENCE_END), "punctuation")
     )
 

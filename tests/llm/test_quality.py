@@ -43,6 +43,17 @@ def test_each_rule_removes_its_lines_and_leaves_prose_and_blank_lines(spark):
     assert (judged.n_navigation_lines, judged.n_boilerplate_lines, judged.n_punctuation_lines) == (3, 2, 3)
 
 
+def test_notices_and_labels_are_known_by_their_words_however_many_characters_they_have(spark):
+    # Lines of a web page that are made up for the test.
+    notice = " ".join(["This website uses cookies for", *["personalization"] * 19, "purposes."])
+    mention = " ".join(["She uses cookies", *["a"] * 22, "lot."])
+    label = f"Read more {'.' * 200}"
+    assert len(words(notice)) == 25 and len(words(mention)) == 26 and len(mention) < 160 < len(notice)
+    judged = judge_quality(documents(spark, [(1, notice), (2, mention), (3, label)]))
+    measures = rows_of(judged, "doc_id", "clean_text", "n_boilerplate_lines", "n_navigation_lines", "lost_share")
+    assert measures == [(1, "", 1, 0, 1), (2, mention, 0, 0, 0), (3, "", 0, 1, 1)]
+
+
 def test_a_document_that_loses_too_much_is_rejected_and_the_others_keep_their_columns(spark):
     menu = " | ".join(words(prose("menu")))
     rows = documents(spark, [(1, f"{prose(1, 300)}\n{menu}"), (2, f"{prose(2, 60)}\n{menu}"), (3, None)])
