@@ -12,6 +12,7 @@ from tallyhouse.models.customers import engagement_tiers, snapshot_from_ledger,
 from tallyhouse.models.growth import monthly_growth
 from tallyhouse.models.ledgers import campaign_running_totals, customer_running_totals
 from tallyhouse.models.orders import clean_orders, unreadable_expiry_texts
+from tallyhouse.quality import figures
 from tests.samples import day, frame, odd_orders, order, rows_of
 
 
@@ -97,3 +98,19 @@ def test_unknown_revenue_ranks_highest_and_a_lone_customer_lowest(cleaned):
     assert rows_of(two, "customer_id", "monetary_segment") == [(1, "High-Value Customers"), (2, "Bargain Shoppers")]
     alone = engagement_tiers(snapshot_from_orders(cleaned(order())))
     assert rows_of(alone, "activity_status", "frequency_segment") == [("Churned", "One-Time Buyers")]
+
+
+def test_each_table_is_added_up_before_its_figures_meet_the_others(cleaned, monkeypatch):
+    orders = cleaned(*(order("2024-01-10") for _ in range(30)), order("2024-01-11"), order(None, gmv=None))
+    tiers = engagement_tiers(snapshot_from_orders(orders))
+    tables = {"orders_clean": orders, "growth_monthly": monthly_growth(orders), "customer_tiers": tiers}
+    parts, stack = [], figures.stack
+    monkeypatch.setattr(figures, "stack", lambda given: parts.extend(given) or stack(parts))
+    found = figures.monthly_figures(tables | {"other": orders, "empty": orders.limit(0)})
+    found = found.where(F.col("table_name").isin("orders_clean", "other", "empty"))
+    assert rows_of(found, "table_name", "month", "row_count", "revenue_sum") == [
+        ("orders_clean", day("2024-01-01"), 31, 310),
+        ("orders_clean", None, 1, None),
+        ("other", None, 32, None),
+    ]
+    assert parts[0].count() == 3
