@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(28,2)"
+# The cents of 900 million such amounts, each as great as can be, still add up within 64 bits.
+SMALL_AMOUNT = "decimal(10,2)"
 
 
 def _column(value: Column | str) -> Column:
@@ -61,5 +63,10 @@ def to_cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("bigint")
 
 
+def small_to_cents(amount: Column | str) -> Column:
+    """A faster `to_cents` for a `SMALL_AMOUNT`. It is exact, since a double has five digits to spare."""
+    return F.rint(_column(amount).cast("double") * 100).cast("bigint")
+
+
 def from_cents(cents: Column | str) -> Column:
     return (_column(cents) * Decimal("0.01")).cast(TOTAL)

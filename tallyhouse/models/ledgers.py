@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL
+from tallyhouse.functions.money import SMALL_AMOUNT, TOTAL, from_cents, small_to_cents
 from tallyhouse.functions.ordering import ORDER_SEQUENCE
 from tallyhouse.functions.orders import cashback_status, has_campaign
 from tallyhouse.operators import running
@@ -89,12 +89,22 @@ def _with_amounts(orders: DataFrame) -> DataFrame:
     )
 
 
+def _addend(entries: DataFrame, amount: str) -> Column:
+    """Small amounts are added as cents. Spark keeps even their decimal sums as byte strings, which is much slower."""
+    return small_to_cents(amount) if (amount, SMALL_AMOUNT) in entries.dtypes else F.col(amount)
+
+
+def _total(entries: DataFrame, amount: str, addends: Column) -> Column:
+    """The total that a sum of `_addend`s stands for."""
+    return from_cents(addends) if (amount, SMALL_AMOUNT) in entries.dtypes else _typed(amount, addends)
+
+
 def _accumulated(
     entries: DataFrame, key: str, order: tuple[str, ...], totals: Mapping[str, str], also: Mapping[str, RunningColumn]
 ) -> DataFrame:
-    sums = {name: running.running_sum(amount) for name, amount in totals.items()}
+    sums = {name: running.running_sum(_addend(entries, amount)) for name, amount in totals.items()}
     ledger = with_running_columns(entries, key, order, sums | also)
-    return ledger.withColumns({name: _typed(amount, F.col(name)) for name, amount in totals.items()})
+    return ledger.withColumns({name: _total(entries, amount, F.col(name)) for name, amount in totals.items()})
 
 
 def customer_entries(orders: DataFrame) -> DataFrame:

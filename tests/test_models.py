@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 from decimal import Decimal
 
 import pytest
@@ -114,3 +115,14 @@ def test_each_table_is_added_up_before_its_figures_meet_the_others(cleaned, monk
         ("other", None, 32, None),
     ]
     assert parts[0].count() == 3
+
+
+def test_small_amounts_run_up_as_exact_cents(cleaned, capsys):
+    amounts = [Decimal(text) for text in ("0.29", "1.15", "-0.57", "-99999999.99", "0.00")]
+    amounts += [Decimal("99999999.99") - Decimal(cents) / 100 for cents in range(200)]
+    ledger = customer_running_totals(cleaned(order(), *(order(discount=amount) for amount in amounts), order()))
+    totals = [total for _, total in rows_of(ledger, "index_id", "running_discount_applied")]
+    assert totals == [None, *itertools.accumulate(amounts), sum(amounts)]
+    assert ("running_discount_applied", "decimal(28,2)") in ledger.dtypes
+    ledger.select("running_discount_applied").explain()
+    assert "sum(discount" not in capsys.readouterr().out
