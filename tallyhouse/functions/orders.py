@@ -25,6 +25,15 @@ def partner_id() -> Column:
     return F.md5(F.concat("store_name", "branch_name"))
 
 
+def packed_partner_id(name: str) -> Column:
+    """A `partner_id` as its 16 bytes. Shuffles can't compress its hexadecimal digits."""
+    return F.to_binary(name, F.lit("hex"))
+
+
+def unpacked_partner_id(name: str) -> Column:
+    return F.lower(F.hex(name))
+
+
 def discount_percentage(discount: Column, order_value: Column) -> Column:
     """Discount per hundred of order value; 0 for orders without a positive value."""
     percentage = (discount * 100).cast("double") / order_value.cast("double")

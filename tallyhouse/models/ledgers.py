@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import SMALL_AMOUNT, TOTAL, from_cents, small_to_cents
 from tallyhouse.functions.ordering import ORDER_SEQUENCE
-from tallyhouse.functions.orders import cashback_status, has_campaign
+from tallyhouse.functions.orders import cashback_status, has_campaign, packed_partner_id, unpacked_partner_id
 from tallyhouse.operators import running
 from tallyhouse.operators.running import RunningColumn, with_running_columns
 
@@ -129,7 +129,9 @@ def accumulate_customers(entries: DataFrame, **also: RunningColumn) -> DataFrame
         "last_order_date": running.overall_max("order_date"),
         "previous_order_date": running.last_known("order_date", before_this_row=True),
     }
-    ledger = _accumulated(entries, "customer_id", CUSTOMER_SEQUENCE, CUSTOMER_TOTALS, along_history | also)
+    packed = entries.withColumn("last_partner_id", packed_partner_id("last_partner_id"))
+    ledger = _accumulated(packed, "customer_id", CUSTOMER_SEQUENCE, CUSTOMER_TOTALS, along_history | also)
+    ledger = ledger.withColumn("last_partner_id", unpacked_partner_id("last_partner_id"))
     gap = F.datediff("order_date", "previous_order_date")
     return ledger.withColumn("days_since_last_order", gap).drop("previous_order_date")
 
@@ -148,7 +150,9 @@ def partner_entries(orders: DataFrame) -> DataFrame:
 
 def accumulate_partners(entries: DataFrame, **also: RunningColumn) -> DataFrame:
     """Add the ledger's totals to its entries, and the further running columns in `also`."""
-    return _accumulated(entries, "partner_id", ORDER_SEQUENCE, PARTNER_TOTALS, also)
+    packed = entries.withColumn("partner_id", packed_partner_id("partner_id"))
+    ledger = _accumulated(packed, "partner_id", ORDER_SEQUENCE, PARTNER_TOTALS, also)
+    return ledger.withColumn("partner_id", unpacked_partner_id("partner_id"))
 
 
 def partner_running_totals(orders: DataFrame) -> DataFrame:

@@ -150,11 +150,12 @@ def with_running_columns(
     `rows` are scanned more than once, so they shouldn't be costly to compute.
     """
     hot_keys = find_hot_keys(rows, key, order)
+    # Left to shuffle by itself, a window would compute its operands first and send them along.
     if hot_keys is None:
         frames = Frames([key], order)
-        return rows.withColumns({name: column.within(frames) for name, column in columns.items()})
+        return rows.repartition(key).withColumns({name: column.within(frames) for name, column in columns.items()})
 
-    sliced = hot_keys.number_slices(rows)
+    sliced = hot_keys.number_slices(rows).repartition(key, SLICE)
     in_slice, across_slices = Frames([key, SLICE], order), Frames([key], [SLICE])
     windowed = sliced.withColumns({name: column.within(in_slice) for name, column in columns.items()})
 

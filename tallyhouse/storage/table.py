@@ -32,6 +32,8 @@ _MONTH = "stored_month"
 # A row's address: its file, its block of 64 rows in the file, and its bit in the block.
 ADDRESS = ("stored_file", "stored_block", "stored_bit")
 _REPLACED = "file bigint, block bigint, bits bigint"
+# At its lightest level Zstandard is about as fast as Snappy, and its files are a third smaller.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class DuplicateKey(ValueError):
@@ -262,7 +264,7 @@ class Table:
         # A window leaves its rows in this order already, in which case Spark skips the sort.
         order = [F.asc_nulls_last(column) if column == spec.date_column else F.asc(column) for column in spec.sort_by]
         rows = rows.sortWithinPartitions(*months, *order) if months or order else rows
-        parquet_writer(rows).partitionBy(*months).save(path)
+        parquet_writer(rows).options(**_COMPRESSION).partitionBy(*months).save(path)
 
         noted = written.get
         dates = Dates(*(noted[note] for note in Dates._fields))

@@ -107,3 +107,11 @@ def test_page_rank_is_within_its_bound_on_a_cycle_with_a_dead_end_and_an_island(
     nodes = constant_rows(spark, [(node,) for node in range(6)], "node int")
     scores = page_rank(nodes, constant_rows(spark, edges, "source int, target int, weight bigint"))
     assert [score for _, score in rows_of(scores)] == pytest.approx(exact_page_rank(6, edges), rel=1e-3)
+
+
+@pytest.mark.parametrize("count", [3, 400])
+def test_the_operands_of_running_columns_are_computed_after_the_shuffle(spark, capsys, count):
+    rows = spark.range(count).withColumn("key", F.col("id") % 2)
+    running.with_running_columns(rows, "key", ["id"], {"total": running.running_sum(F.sqrt("id"))}).explain()
+    after_the_shuffle, _, _ = capsys.readouterr().out.partition("Exchange hashpartitioning")
+    assert "SQRT" in after_the_shuffle

@@ -182,3 +182,12 @@ def test_working_files_lie_in_the_shared_folder_and_scratch_removes_only_its_own
         assert Path(scratch.path).is_dir()
     assert not Path(scratch.path).exists()
     assert kept.count() == 1
+
+
+def test_a_table_takes_less_room_than_a_plain_write_of_its_rows(spark, warehouse, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).withColumn("digest", F.md5(F.col("id").cast("string")))
+    rows.write.parquet(str(tmp_path / "plain"))
+    warehouse.store(replace(SPEC, date_column=None), rows)
+    folders = (Path(warehouse.path), tmp_path / "plain")
+    stored, plain = (sum(file.stat().st_size for file in folder.rglob("*.parquet")) for folder in folders)
+    assert stored < 0.7 * plain
