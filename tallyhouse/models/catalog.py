@@ -121,7 +121,7 @@ CUSTOMER_SNAPSHOT = Model(
         column_notes=SNAPSHOT_NOTES,
     ),
     upstream=CUSTOMER_LEDGER.spec,
-    build=customers.snapshot_from_ledger,
+    build=customers.current_snapshot,
     mark=Mark.AFTER_LAST_DAY,
     key=("customer_id",),
 )

@@ -63,6 +63,15 @@ def snapshot_from_ledger(ledger: DataFrame) -> DataFrame:
     return latest.select(*(F.col(sources.get(name, name)).alias(name) for name in SNAPSHOT_COLUMNS))
 
 
+def current_snapshot(ledger: DataFrame) -> DataFrame:
+    """`snapshot_from_ledger` for a whole ledger, or for all its rows from some day on.
+
+    Every row names its customer's last day, so only that day's rows and the undated ones have to be sorted.
+    """
+    day = F.col("order_date")
+    return snapshot_from_ledger(ledger.where(day.isNull() | (day == F.col("last_order_date"))))
+
+
 def single_order_summaries(orders: DataFrame, *also: Column | str) -> DataFrame:
     """Each order as the summary of a customer who placed only that one, ready for `combine_summaries`."""
     places = (zip(ORDER_SEQUENCE, names) for names in (_FIRST_ORDER, _LAST_ORDER))

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models import catalog, customers
 from tallyhouse.models.customers import engagement_tiers, snapshot_from_ledger, snapshot_from_orders
 from tallyhouse.models.growth import monthly_growth
 from tallyhouse.models.ledgers import campaign_running_totals, customer_running_totals
@@ -126,3 +127,16 @@ def test_small_amounts_run_up_as_exact_cents(cleaned, capsys):
     assert ("running_discount_applied", "decimal(28,2)") in ledger.dtypes
     ledger.select("running_discount_applied").explain()
     assert "sum(discount" not in capsys.readouterr().out
+
+
+def test_the_stored_snapshot_sorts_only_the_rows_that_can_be_a_customers_latest(cleaned, monkeypatch):
+    records = [order(f"2024-01-{date}", customer_id=key) for key in (1, 2, None) for date in (10, 11, 12, 13, 13)]
+    ledger, sorted_rows = customer_running_totals(cleaned(*records, order(None, customer_id=2))), []
+
+    def watch(rows):
+        sorted_rows.append(rows.count())
+        return snapshot_from_ledger(rows)
+
+    monkeypatch.setattr(customers, "snapshot_from_ledger", watch)
+    assert rows_of(catalog.CUSTOMER_SNAPSHOT.build(ledger)) == rows_of(snapshot_from_ledger(ledger))
+    assert sorted_rows == [7]
