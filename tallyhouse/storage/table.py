@@ -171,12 +171,12 @@ class Table:
         """Put `rows` in the place of the `outdated` ones, which were picked from `read_addressed`."""
         current = self._existing()
         if not current.includes(run):
-            added, replaced = side_by_side(
+            added, kept = side_by_side(
                 self.spark,
                 lambda: self._extended(current.emptied(), _conformed(rows, current.columns)),
-                lambda: self._write_addresses(outdated),
+                lambda: self._without(current, self._write_addresses(outdated)),
             )
-            self._publish(self._exchanged(current, replaced, added), run)
+            self._publish(_combined(kept, added), run)
 
     def update_to(self, rows: DataFrame) -> None:
         """Make a table of distinct rows hold just `rows`, writing only those that differ."""
@@ -216,15 +216,14 @@ class Table:
         touched, replaced = current.only(may_match), {}
         if touched.folders:
             replaced = self._write_addresses(with_keys(self._rows(touched, addressed=True), keys))
-        self._publish(self._exchanged(current, replaced, added), run)
+        self._publish(_combined(self._without(current, replaced), added), run)
 
-    def _exchanged(self, current: Version, replaced: dict[str, int], added: Version) -> Version:
+    def _without(self, current: Version, replaced: dict[str, int]) -> Version:
         """Once most stored rows are replaced, the others are copied. That never writes more than was replaced."""
         kept = replace(current, replaced=current.replaced | replaced)
         if kept.replaced and 2 * sum(kept.replaced.values()) > kept.stored_rows:
-            kept = self._extended(kept.emptied(), self._rows(kept))
-        stored_rows = kept.stored_rows + added.stored_rows
-        return replace(kept, schema=added.schema, folders=kept.folders | added.folders, stored_rows=stored_rows)
+            return self._extended(kept.emptied(), self._rows(kept))
+        return kept
 
     def _synced(self, current: Version, layout: StructType) -> Version:
         """The version adapted to a new layout.
@@ -331,6 +330,11 @@ class Table:
         return current
 
 
+def _combined(kept: Version, added: Version) -> Version:
+    stored_rows = kept.stored_rows + added.stored_rows
+    return replace(kept, schema=added.schema, folders=kept.folders | added.folders, stored_rows=stored_rows)
+
+
 def _address() -> dict[str, Column]:
     """A file is known by its own and its folder's name, so a warehouse can be moved."""
     file, row = F.substring_index("_metadata.file_path", "/", -2), F.col("_metadata.row_index")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -191,3 +192,17 @@ def test_a_table_takes_less_room_than_a_plain_write_of_its_rows(spark, warehouse
     folders = (Path(warehouse.path), tmp_path / "plain")
     stored, plain = (sum(file.stat().st_size for file in folder.rglob("*.parquet")) for folder in folders)
     assert stored < 0.7 * plain
+
+
+def test_the_remaining_rows_are_copied_while_the_new_ones_are_written(warehouse, things, monkeypatch):
+    table = warehouse.table(SPEC)
+    table.overwrite(things((1, None, 0), (2, None, 0), (3, None, 0)))
+    both_writes, write = threading.Barrier(2, timeout=60), table._write
+
+    def write_together(rows):
+        both_writes.wait()
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", write_together)
+    table.exchange(table.read_addressed().where("id < 3"), things((1, None, 1)))
+    assert rows_of(table.read(), "id", "value") == [(1, 1), (3, 0)]
