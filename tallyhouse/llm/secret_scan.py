@@ -179,8 +179,10 @@ def _spans(text: Column, form: SecretForm, rank: int, model: RandomnessModel) ->
     """The secrets of one form. A match ends where the lengths of all gaps and matches up to it add up to."""
 
     def span(match: Column, end: Column) -> Column:
-        start, kind = end - match["length"], F.lit(form.kind)
-        found = struct_of(start=start, rank=F.lit(rank), end=end, kind=kind, score=match["score"])
+        start, match_start = end - match["length"], end - match["reach"]
+        found = struct_of(
+            start=start, rank=F.lit(rank), end=end, kind=F.lit(form.kind), score=match["score"], match_start=match_start
+        )
         return F.when(match["is_secret"], found)
 
     def locate(matches: Column) -> Column:
@@ -201,7 +203,7 @@ def _reported(spans: Column) -> Column:
         return (span["kind"] != RANDOM_KIND) | ~F.array_contains(extents_before, F.array(span["start"], span["end"]))
 
     def published(span: Column) -> Column:
-        return struct_of(**{name: span[name] for name in ("kind", "start", "end", "score")})
+        return struct_of(**{name: span[name] for name in ("kind", "start", "end", "score", "match_start")})
 
     return F.transform(F.filter(spans, is_new), published)
 
@@ -209,7 +211,10 @@ def _reported(spans: Column) -> Column:
 def find_secrets(
     documents: DataFrame, model: RandomnessModel, min_length: int = 16, min_score_per_character: float = 0.5
 ) -> DataFrame:
-    """Every document with its `secrets`: spans of (kind, start, end, score), by start and then by kind.
+    """Every document with its `secrets`: spans of (kind, start, end, score, match_start), by start and then by kind.
+
+    The secret runs from `start` to `end`. Its whole match begins at `match_start`: at the name in
+    an assignment, and at `start` in all other kinds.
 
     Places count code points from 0, the end excluded. Every match of the `KNOWN_FORMS` is reported.
     The model adds, as kind `random`, the other tokens of `min_length` or more characters whose
@@ -224,12 +229,21 @@ def find_secrets(
 
 
 def _listed(spans: Column) -> Column:
-    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-    return F.array_join(spelled, ",")
+    """The whole matches as kind:start:end, by where they start and then by kind."""
+    kinds = F.lit([*(form.kind for form in KNOWN_FORMS), RANDOM_KIND])
+
+    def entry(span: Column) -> Column:
+        spelled = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return struct_of(start=span["match_start"], rank=F.array_position(kinds, span["kind"]), spelled=spelled)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["spelled"], ",")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets of each kind it holds, a digest of those of known forms, and all spans."""
+    """Per document: how many secrets of each kind it holds, a digest of those of known forms, and all spans.
+
+    Digest and spans are of whole matches, so an assignment runs from its name to the end of its value.
+    """
     model = RandomnessModel.train(labelled_samples(read_table(spark, data_dir, "documents")))
 
     def count(kind: str) -> Column:

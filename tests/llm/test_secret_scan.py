@@ -24,7 +24,7 @@ FORMS = (
 
 def brute_force(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, length) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -52,6 +52,30 @@ def test_known_forms_equal_a_brute_force_scan(spark, tmp_path):
     assert all(len(re.findall(r"\w+:\d+:\d+", row.spans)) == sum(row[1:4]) + row.n_random for row in found)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # Made-up credentials.
+    listed = {
+        "🎉 Token = 'abcdef'": "assign:2:17",
+        "password=abcde": "",
+        f"api_key: AKIA{'X9' * 8}": "assign:0:29,access:9:29",
+        f'secret="{"0f" * 12}"': "assign:0:32,hex:8:32",
+        f"{'0f' * 12}apikey=abcdef": "hex:0:25,assign:24:37",
+        f"AKIA{'X9' * 8}TOKEN=abcdef": "access:0:25,assign:20:32",
+    }
+    documents(spark, enumerate(listed)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    known = [",".join(span for span in row.spans.split(",") if not span.startswith("random")) for row in found]
+    assert known == list(listed.values())
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in known]
+
+
+def test_a_span_tells_the_secret_from_the_match_around_it(spark, model):
+    # A made-up password.
+    row = find_secrets(documents(spark, [(1, "é passwd: 'hunter22' ok")]), model).first()
+    parts = [(row.text[span.match_start : span.start], row.text[span.start : span.end]) for span in row.secrets]
+    assert parts == [("passwd: '", "hunter22")]
+
+
 def test_unseen_random_strings_are_found_and_unseen_identifiers_are_not(spark, model):
     draw, vocabulary = random.Random(2), [word.strip(".") for word in words(prose("held out", 500))]
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
